@@ -139,10 +139,10 @@ def duckdb_rows(sql: str, folder: str) -> tuple[list[str], list[tuple]]:
 
 def assert_matches_sql(frame: DataFrame, sql: str, folder: str) -> None:
     columns, rows = duckdb_rows(sql, folder)
-    assert frame.columns == columns
+    assert frame.columns == columns, f"{frame.columns} instead of {columns}"
     assert rows, "the comparison needs rows to mean anything"
     actual, expected = rows_of(frame), bag(*rows)
-    assert (list(actual - expected)[:5], list(expected - actual)[:5]) == ([], [])
+    assert actual == expected, f"unexpected {list(actual - expected)[:3]}, missing {list(expected - actual)[:3]}"
 
 
 @contextmanager

@@ -28,6 +28,11 @@ def one_of(value: str, allowed: Iterable[Scalar]) -> str:
     return f"{value} IN ({listed})" if listed else "false"
 
 
+def null_if_among(text: str, tokens: Iterable[str]) -> str:
+    """``text``, or null where it is exactly one of ``tokens``."""
+    return f"if({one_of(text, tokens)}, NULL, {text})"
+
+
 def label_or_null(code: str, labels: Mapping[str, str | None]) -> str:
     """The label of ``code``; null for a code that has none."""
     entries = ", ".join(f"{literal(key)}, {literal(label)}" for key, label in labels.items())

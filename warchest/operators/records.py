@@ -47,6 +47,14 @@ def parse_records(lines: DataFrame, dataset: Dataset, extra_date_formats: Sequen
     )
 
 
+def loadable_records(lines: DataFrame, dataset: Dataset) -> DataFrame:
+    """The records of ``parse_records`` that a load would keep."""
+    records = parse_records(lines, dataset)
+    # A filter, here or later, would be pushed below the projections with a copy of the cleaning and splitting for
+    # every field it tests. Filters cannot pass a generator.
+    return records.selectExpr(f"inline(if(rejection IS NULL, array(struct({', '.join(records.columns[:-1])})), NULL))")
+
+
 def _rejection(dataset: Dataset) -> str:
     first = "CAST(substring_index(faults, ' ', 1) AS INT)"
     names = ", ".join(literal(field.name) for field in dataset.fields)

@@ -97,7 +97,7 @@ def _unfinished_build(warehouse: Warehouse, run_date: date, cycles: list[int] |
     builds = (warehouse.progress(f"daily_build/{run_date}/{number}") for number in itertools.count(1))
     last = None
     for build in builds:
-        if not build.started:
+        if not any(build):
             break
         last = build
     if last is not None and scope in last and _COMPLETE not in last:

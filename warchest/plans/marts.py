@@ -41,10 +41,10 @@ def candidate_totals(contributions: DataFrame, links: DataFrame, candidates: Dat
     return totals.withColumnRenamed("transaction_amt", "total_contributions")
 
 
-def state_totals(contributions: DataFrame) -> DataFrame:
+def state_totals(contributions: DataFrame, also_by: Sequence[str] = ()) -> DataFrame:
     """What individuals gave, by their state."""
-    in_states = contributions.where(one_of("state", STATES))
-    return aggregate(in_states, [*cycle_of(contributions), "state"], sum_indiv_contr=total("transaction_amt"))
+    by = [*also_by, *cycle_of(contributions), "state"]
+    return aggregate(contributions.where(one_of("state", STATES)), by, sum_indiv_contr=total("transaction_amt"))
 
 
 def committee_spending(expenditures: DataFrame, committees: DataFrame, by: Sequence[str] | None = None) -> DataFrame:

@@ -17,7 +17,7 @@ from warchest.codes import CODEBOOKS, CODED_FIELDS, DEFAULT_CYCLES
 from warchest.datasets import DATASETS, TRANSACTION_DATASETS
 from warchest.functions.dates import election_cycle
 from warchest.functions.fingerprints import fingerprint
-from warchest.functions.literals import one_of
+from warchest.functions.literals import null_if_among, one_of
 from warchest.functions.money import total
 from warchest.operators.joins import balanced_join
 from warchest.operators.rows import aggregate, listed_rows, union_all
@@ -146,7 +146,7 @@ def check_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = open_tables(spark, data_dir)
     parts = []
     for name, fields in ACCEPTED_VALUES.items():
-        strays = [f"'{field}', if({one_of(field, accepted)}, NULL, {field})" for field, accepted in fields.items()]
+        strays = [f"'{field}', {null_if_among(field, accepted)}" for field, accepted in fields.items()]
         stacked = f"stack({len(strays)}, {', '.join(strays)}) AS (column_name, bad_value)"
         parts.append(tables.dataset(name).selectExpr(f"'{name}' AS table_name", stacked))
     bad = union_all(parts).where("bad_value IS NOT NULL")

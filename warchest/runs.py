@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
@@ -17,16 +17,16 @@ Result = TypeVar("Result")
 
 log = logging.getLogger(__name__)
 
-CONCURRENT_STEPS = 10
 
-
-def side_by_side(spark: SparkSession, step: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
-    """Submit ``step`` for all items at once, so that small tables use the cores a large one leaves idle.
+def side_by_side(
+    spark: SparkSession, step: Callable[[Item], Result], items: Iterable[Item], at_once: int = 10
+) -> list[Result]:
+    """Submit ``step`` for several items at once, so that small tables use the cores a large one leaves idle.
 
     Every item gets its turn even if another fails; the first failure is raised at the end.
     """
     inherit_job_group = inheritable_thread_target(spark)
-    with ThreadPoolExecutor(CONCURRENT_STEPS) as pool:
+    with ThreadPoolExecutor(at_once) as pool:
         futures = [pool.submit(inherit_job_group(step), item) for item in items]
     return [future.result() for future in futures]
 
@@ -47,9 +47,8 @@ class Progress:
         self._folder = folder
         self._finished = set(folder.names())
 
-    @property
-    def started(self) -> bool:
-        return bool(self._finished)
+    def __iter__(self) -> Iterator[str]:
+        return iter(sorted(self._finished))
 
     def __contains__(self, step: str) -> bool:
         return step in self._finished
