@@ -1,4 +1,4 @@
-"""Slow, obvious single-process versions of the parsing that has no SQL statement."""
+"""Slow, obvious single-process versions of what has no SQL statement."""
 
 from __future__ import annotations
 
@@ -7,11 +7,12 @@ import io
 import re
 import zipfile
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from datetime import date
 from decimal import ROUND_HALF_UP, Context, Decimal
 from html.parser import HTMLParser
 
+import numpy as np
 import pyarrow.parquet as pq
 
 from warchest.datasets import DATASETS, Dataset
@@ -113,3 +114,24 @@ def html_rows(body: str) -> list[list[str]]:
     parser = _Tables()
     parser.feed(body)
     return [[" ".join(text.split()) for text in row] for row in parser.rows[1:]]
+
+
+def groups_of(edges: Iterable[tuple]) -> set[frozenset]:
+    """The connected components of ``edges``."""
+    group: dict = {}
+    for a, b in edges:
+        smaller, larger = sorted((group.setdefault(a, {a}), group.setdefault(b, {b})), key=len)
+        larger |= smaller
+        group.update(dict.fromkeys(smaller, larger))
+    return set(map(frozenset, group.values()))
+
+
+def exact_page_rank(edges: list[tuple]) -> dict:
+    """PageRank of (source, target, weight) edges, by solving its linear equations."""
+    place = {node: number for number, node in enumerate({node for edge in edges for node in edge[:2]})}
+    size = len(place)
+    flow = np.zeros((size, size))
+    for source, target, weight in edges:
+        flow[place[target], place[source]] += weight
+    flow[:, flow.sum(axis=0) == 0] = 1
+    return dict(zip(place, np.linalg.solve(np.eye(size) - 0.85 * flow / flow.sum(axis=0), np.full(size, 0.15 / size))))

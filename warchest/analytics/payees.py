@@ -1,0 +1,33 @@
+"""The vendors that committees pay."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from warchest.functions.text import ascii_upper
+from warchest.operators.joins import balanced_join
+from warchest.operators.rows import aggregate, union_all
+from warchest.operators.set_joins import similar_texts
+from warchest.sources.files import materialize
+from warchest.sources.inputs import open_tables
+
+
+def similar_payee_names(spark: SparkSession, data_dir: str, *, threshold: float = 0.8) -> DataFrame:
+    """Every pair of nearly equal payee names in a state: typos and suffixes that split a vendor over dashboard rows.
+
+    Similarity is the Jaccard index of the names' trigrams, ignoring ASCII case and extra spaces. Names that differ
+    only in those are compared once, as one form.
+    """
+    payments = open_tables(spark, data_dir).dataset("operating_expenditures")
+    form = f"trim(regexp_replace({ascii_upper('name')}, ' +', ' ')) AS form"
+    names = payments.where("state IS NOT NULL").select("state", "name").distinct().selectExpr("*", form)
+    names = materialize(names, "payees").where("length(form) >= 3")
+    forms = aggregate(names, ["state", "form AS item"], spellings="count(*)")
+
+    respelled = forms.where("spellings > 1").selectExpr("state", "item AS a", "item AS b", "1D AS similarity")
+    pairs = union_all([similar_texts(forms, ["state"], threshold), respelled])
+    for side in "ab":
+        pairs = balanced_join(pairs, names.toDF("state", f"name_{side}", side), [side, "state"])
+    return pairs.where("a != b OR name_a < name_b").selectExpr(
+        "state", "least(name_a, name_b) AS name_a", "greatest(name_a, name_b) AS name_b", "similarity"
+    )

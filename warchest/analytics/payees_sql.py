@@ -1,0 +1,20 @@
+"""What the payee analyses compute, as plain DuckDB SQL. The tests hold the Spark plans to it."""
+
+from __future__ import annotations
+
+from string import ascii_lowercase, ascii_uppercase
+
+SIMILAR_PAYEES = f"""
+WITH forms AS (
+    SELECT DISTINCT state, name,
+           trim(regexp_replace(translate(name, '{ascii_lowercase}', '{ascii_uppercase}'), ' +', ' ', 'g'), ' ') AS form
+    FROM operating_expenditures
+),
+grams AS (
+    SELECT *, count(*) OVER (PARTITION BY state, name) AS size
+    FROM (SELECT DISTINCT state, name, substr(form, unnest(range(1, length(form) - 1)), 3) AS gram FROM forms)
+)
+SELECT state, a.name AS name_a, b.name AS name_b, count(*) / (min(a.size) + min(b.size) - count(*)) AS similarity
+FROM grams a JOIN grams b USING (state, gram)
+WHERE a.name < b.name GROUP BY ALL HAVING similarity >= 0.8
+"""

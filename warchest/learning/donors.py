@@ -1,0 +1,107 @@
+"""Models of how donors behave: who will give again, and what kinds of donor there are."""
+
+from __future__ import annotations
+
+from pyspark.ml import Pipeline
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.ml.feature import StandardScaler, VectorAssembler
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from warchest.analytics.donors import donor_gifts
+from warchest.codes import DEFAULT_CYCLES
+from warchest.functions.literals import one_of
+from warchest.functions.money import total
+from warchest.operators.rows import aggregate
+from warchest.runs import side_by_side
+from warchest.sources.files import materialize
+from warchest.sources.warehouse import Warehouse
+
+SEGMENTS = 5
+KMEANS_STARTS = 3
+
+# The month of the cycle in which a gift was made, from 0 to 23; mistyped and missing dates go to its ends.
+_MONTH = "least(23, greatest(0, (year(transaction_dt) - cycle_year + 1) * 12 + month(transaction_dt) - 1))"
+# Distinct months and committees are counted as bits of a word, which needs no second shuffle.
+_RETURN_FEATURES = {
+    "frequency": "log(count(*))",
+    "typical_gift": "avg(log1p(transaction_amt))",
+    "active_months": f"log(bit_count(bit_or(shiftleft(1L, {_MONTH}))))",
+    "breadth": "log(bit_count(bit_or(shiftleft(1L, pmod(hash(cmte_id), 63)))))",
+    "recency": f"max({_MONTH}) / 23",
+}
+
+
+def donor_return_model(
+    spark: SparkSession, data_dir: str, *, cycle: int = DEFAULT_CYCLES[-1], output: str | None = None
+) -> DataFrame:
+    """For the donors of the cycle before ``cycle``: the probability that they give in it, and whether they did.
+
+    A logistic regression learns from the step one cycle earlier, so nothing from ``cycle`` reaches a prediction. The
+    model, the predictions and the area under their ROC curve go to ``<output>/models/donor_return``.
+    """
+    warehouse, folder = Warehouse(spark, output), "models/donor_return"
+    gifts = donor_gifts(spark, data_dir).where(one_of("cycle_year", [cycle - 4, cycle - 2, cycle]))
+    next_cycle = "lead(cycle_year) OVER (PARTITION BY name, zip5 ORDER BY cycle_year)"
+    habits = aggregate(
+        gifts, ["name", "zip5", "cycle_year"], gifts="count(*)", total=total("transaction_amt"), **_RETURN_FEATURES
+    )
+    habits = habits.selectExpr("*", f"double({next_cycle} <=> cycle_year + 2) AS label")
+    habits = materialize(habits.where(f"cycle_year < {cycle}"), "donor-habits")
+
+    examples = habits.where(f"cycle_year = {cycle - 4}")
+    if examples.isEmpty():
+        raise ValueError(f"There are no donors of {cycle - 4} to learn from")
+    features = VectorAssembler(inputCols=list(_RETURN_FEATURES), outputCol="features")
+    model = Pipeline(stages=[features, LogisticRegression(family="binomial", regParam=0.05, tol=1e-4)]).fit(examples)
+
+    def predict_and_score() -> DataFrame:
+        scored = model.transform(habits.where(f"cycle_year = {cycle - 2}"))
+        outcome = [vector_to_array("probability")[1].alias("probability"), F.expr("label = 1 AS gave_again")]
+        stored = warehouse.publish(scored.select("name", "zip5", "gifts", "total", *outcome), f"{folder}/predictions")
+        area = BinaryClassificationEvaluator(rawPredictionCol="probability").evaluate(
+            stored.selectExpr("probability", "double(gave_again) AS label")
+        )
+        metrics = aggregate(stored, [], donors="count(*)", returned="count_if(gave_again)")
+        warehouse.publish(metrics.withColumn("area_under_roc", F.lit(area)), f"{folder}/metrics")
+        return stored
+
+    def save() -> None:
+        model.write().overwrite().save((warehouse.root / f"{folder}/model").path)
+
+    return side_by_side(spark, lambda step: step(), [predict_and_score, save])[0]
+
+
+def donor_segments(
+    spark: SparkSession, data_dir: str, *, cycle: int = DEFAULT_CYCLES[-1], output: str | None = None
+) -> DataFrame:
+    """Sort a cycle's donors into five segments by how often, how much and to how many committees they give.
+
+    K-means runs on the standardised logarithms of the three figures, from a few starts of which the tightest wins.
+    Each segment's size and centre, also in gifts, dollars and committees, go to ``<output>/models/donor_segments``.
+    """
+    warehouse, folder = Warehouse(spark, output), "models/donor_segments"
+    figures = {"gifts": "count(*)", "total": total("transaction_amt"), "committees": "count(DISTINCT cmte_id)"}
+    gifts = donor_gifts(spark, data_dir).where(one_of("cycle_year", [cycle]))
+    donors = materialize(aggregate(gifts, ["name", "zip5"], **figures), "donors")
+    if donors.isEmpty():
+        return donors.selectExpr("*", "0 AS segment")
+
+    logs = donors.withColumn("logs", array_to_vector(F.array(*map(F.log1p, figures))))
+    scaled = StandardScaler(inputCol="logs", outputCol="features", withMean=True).fit(logs).transform(logs)
+    starts = [KMeans(k=SEGMENTS, seed=seed, tol=1e-2, predictionCol="segment") for seed in range(KMEANS_STARTS)]
+    fitted = side_by_side(spark, lambda start: start.fit(scaled), starts)
+    segmented = min(fitted, key=lambda model: model.summary.trainingCost).transform(scaled)
+
+    centres = aggregate(
+        segmented.withColumn("point", vector_to_array("features")),
+        ["segment"],
+        donors="count(*)",
+        centre=f"array({', '.join(f'avg(point[{axis}])' for axis in range(len(figures)))})",
+        **{f"typical_{figure}": f"expm1(avg(log1p({figure})))" for figure in figures},
+    )
+    warehouse.publish(centres, f"{folder}/centres")
+    return segmented.select(*donors.columns, "segment")

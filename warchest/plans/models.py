@@ -90,7 +90,7 @@ class Models:
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._plans:
-            self._plans[name] = self._model(name) if name in MODELS else self._dataset(name)
+            self._plans[name] = self._model(name) if name in MODELS else self.in_cycles(self.tables.dataset(name))
         return self._plans[name]
 
     def __setitem__(self, name: str, rows: DataFrame) -> None:
@@ -104,14 +104,14 @@ class Models:
         """
         return self._model(name, by=grain) if grain and name not in self._plans else self[name]
 
+    def in_cycles(self, rows: DataFrame) -> DataFrame:
+        """The raw ``rows``, stored or streaming, as these models read them."""
+        if self.cycles is not None:
+            rows = rows.where(one_of("cycle_year", self.cycles))
+        return rows if self._per_cycle else rows.drop("cycle_year")
+
     def _model(self, name: str, **options: object) -> DataFrame:
         model = MODELS[name]
         if model.materialized == VIEW:
             options["codebooks"] = self.codebooks
         return model.build(*(self.at_grain(source, model.grain) for source in model.reads), **options)
-
-    def _dataset(self, name: str) -> DataFrame:
-        rows = self.tables.dataset(name)
-        if self.cycles is not None:
-            rows = rows.where(one_of("cycle_year", self.cycles))
-        return rows if self._per_cycle else rows.drop("cycle_year")

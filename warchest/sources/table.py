@@ -68,7 +68,7 @@ class Table:
         if touched:
             stored = self.read().where(one_of(column, touched))
             unchanged = balanced_join(stored, changes.select(*keys), keys, "left_anti", nulls_match=True)
-            self.replace(unchanged.unionByName(changes))
+            self.replace(unchanged.unionByName(changes).hint("rebalance", column))
 
     @cached_property
     def _struct(self) -> StructType:

@@ -43,7 +43,7 @@ class Warehouse:
 
     def staged(self, dataset: Dataset) -> Table:
         """Every record of a download, typed but not yet judged, by cycle and snapshot."""
-        schema = f"{_record_schema(dataset)}, cycle_year INT, snapshot STRING"
+        schema = f"{record_schema(dataset)}, cycle_year INT, snapshot STRING"
         return Table(self.root / f"staged/{dataset.name}", schema, ["cycle_year", "snapshot"])
 
     def raw(self, dataset: Dataset) -> Table:
@@ -51,7 +51,7 @@ class Warehouse:
 
         They share a parent folder so that one pass over the lines fills both and one commit replaces both.
         """
-        schema = f"{_record_schema(dataset)}, outcome STRING, cycle_year INT"
+        schema = f"{record_schema(dataset)}, outcome STRING, cycle_year INT"
         return Table(self.root / f"raw/{dataset.name}", schema, ["outcome", "cycle_year"])
 
     def loaded(self, dataset: Dataset) -> DataFrame:
@@ -77,5 +77,6 @@ class Warehouse:
         )
 
 
-def _record_schema(dataset: Dataset) -> str:
+def record_schema(dataset: Dataset) -> str:
+    """The stored form of a parsed record: its typed fields, its origin, and why it was rejected if it was."""
     return f"{dataset.exact_schema}, {ORIGIN_SCHEMA}, rejection {REJECTION_TYPE}"
