@@ -11,7 +11,7 @@ from pyspark.ml import PipelineModel
 from tests.brute_force import table_rows
 from tests.support import bag, duckdb_rows, rows_of, write_tables
 from warchest.functions.names import generation, plain_words, surname_first
-from warchest.learning import categories, donors, matching
+from warchest.learning import behaviour, categories, matching
 from warchest.sources.warehouse import Warehouse
 
 DONOR_FIGURES = """
@@ -40,7 +40,7 @@ def test_categories_beat_the_baseline_on_held_out_labels_and_the_model_reloads(s
 
 
 def test_return_probabilities_rank_held_out_donors_and_ignore_their_cycle(spark, sample_tables, tmp_path, output):
-    found = donors.donor_return_model(spark, sample_tables, output=output).collect()
+    found = behaviour.donor_return_model(spark, sample_tables, output=output).collect()
     returned = {row[:2] for row in duckdb_rows(DONOR_FIGURES.format(2024), sample_tables)[1]}
     expected = [(*row[:4], row[:2] in returned) for row in duckdb_rows(DONOR_FIGURES.format(2022), sample_tables)[1]]
     assert bag(*((*row[:4], row.gave_again) for row in found)) == bag(*expected)
@@ -52,12 +52,12 @@ def test_return_probabilities_rank_held_out_donors_and_ignore_their_cycle(spark,
     assert reported == pytest.approx(area, abs=0.01)
 
     earlier = [row for row in table_rows(sample_tables, "individual_contributions") if row["cycle_year"] < 2024]
-    blind = donors.donor_return_model(spark, write_tables(tmp_path / "in", individual_contributions=earlier)).collect()
+    blind = behaviour.donor_return_model(spark, write_tables(tmp_path / "in", individual_contributions=earlier)).collect()
     assert {row[:2]: row.probability for row in blind} == pytest.approx({row[:2]: row.probability for row in found})
 
 
 def test_segments_explain_most_of_the_variance(spark, rough_tables, output):
-    found = donors.donor_segments(spark, rough_tables, output=output).collect()
+    found = behaviour.donor_segments(spark, rough_tables, output=output).collect()
     assert bag(*(row[:5] for row in found)) == bag(*duckdb_rows(DONOR_FIGURES.format(2024), rough_tables)[1])
     points, segments = np.log1p(np.array([row[2:5] for row in found], float)), np.array([row.segment for row in found])
     points = (points - points.mean(axis=0)) / points.std(axis=0)
@@ -70,7 +70,7 @@ def test_segments_explain_most_of_the_variance(spark, rough_tables, output):
 
 def test_identical_donors_share_one_segment(spark, tmp_path):
     tables = write_tables(tmp_path, individual_contributions=[{"name": name, "cmte_id": None} for name in "ABC"])
-    assert rows_of(donors.donor_segments(spark, tables), "committees", "segment") == {(0, 0): 3}
+    assert rows_of(behaviour.donor_segments(spark, tables), "committees", "segment") == {(0, 0): 3}
 
 
 def test_names_come_apart_in_either_order(spark):
