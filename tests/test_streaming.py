@@ -8,6 +8,7 @@ import pytest
 
 from tests.support import assert_matches_sql, bag, line, rows_of, write_tables
 from warchest.plans import models_sql
+from warchest.sources.inputs import TableFolder
 from warchest.streaming import records, records_sql, totals, totals_sql
 
 GIFTS = "individual_contributions"
@@ -63,3 +64,16 @@ def test_a_filing_that_lands_later_revises_its_week_despite_a_far_future_date(sp
     weeks = totals.stream_weekly_outside_spending(spark, tables, output=output)
     assert rows_of(weeks) == bag(["H1", date(2024, 1, 1), 2, 5, 7], ["H1", date(2032, 1, 5), 1, 0, 0])
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+
+
+def test_a_table_of_many_files_is_streamed_without_a_copy(spark, tmp_path, output):
+    source = TableFolder(spark, write_tables(tmp_path / "one", individual_contributions=[{}] * 20))
+    tables = str(tmp_path / "many")
+    source.codebook_entries().write.parquet(f"{tables}/codebooks.parquet")
+    for appended in (20, 40):
+        writer = source.dataset(GIFTS).write.option("maxRecordsPerFile", 1).partitionBy("cycle_year")
+        writer.parquet(f"{tables}/{GIFTS}.parquet", mode="append")
+        live = totals.stream_state_totals(spark, tables, deliveries=2, output=output)
+        assert rows_of(live) == bag([2024, "CA", appended, appended * 100])
+    assert len(commits(output)) == 3
+    assert not list(Path(output, "streams").rglob("*.parquet"))

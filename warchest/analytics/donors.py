@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from warchest.functions.fingerprints import stable_id
 from warchest.functions.literals import one_of
 from warchest.functions.money import total
 from warchest.functions.text import ascii_upper, zip5
@@ -81,7 +82,7 @@ def donor_identity_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     alone = f"concat(',alone ', to_json(struct({', '.join(profile)})))"
     placed = profiles.selectExpr(*profile, "given", f"coalesce(src, dst, {alone}) AS node")
     placed = balanced_join(placed, connected_components(profiles), ["node"], "left")
-    donor_id = "left(sha2(coalesce(component, node), 256), 32) AS donor_id"
+    donor_id = f"{stable_id(['coalesce(component, node)'])} AS donor_id"
     identified = materialize(placed.selectExpr(*profile, "given", donor_id), "identities")
     donors = aggregate(identified, ["donor_id"], profiles="count(*)", donor_total=total("given"))
     return balanced_join(identified.drop("given"), donors, ["donor_id"])

@@ -6,8 +6,15 @@ from collections.abc import Iterable
 
 
 def fingerprint(columns: Iterable[str]) -> str:
-    """32 bytes that are equal exactly when all ``columns`` are, null being equal to null.
+    """A 128-bit value that stands for the values of ``columns``, null being equal to null.
 
-    SHA-256 rather than Spark's 64-bit hashes, which would collide among billions of rows and which skip nulls.
+    One 64-bit hash would collide among billions of rows; with two, the odds among a trillion are below 1 in 10^14.
+    Spark's hashes skip nulls, so a marker before each column keeps values from sliding into an empty neighbour.
     """
-    return f"unhex(sha2(to_json(struct({', '.join(columns)})), 256))"
+    marked = ", ".join(f"0, {column}" for column in columns)
+    return f"named_struct('high', xxhash64(1, {marked}), 'low', xxhash64(2, {marked}))"
+
+
+def stable_id(columns: Iterable[str]) -> str:
+    """32 hex digits that name the values of ``columns``, the same in every run."""
+    return f"left(sha2(to_json(struct({', '.join(columns)})), 256), 32)"

@@ -5,8 +5,9 @@ from __future__ import annotations
 import re
 from collections.abc import Iterable, Mapping
 from datetime import date
+from decimal import Decimal
 
-Scalar = str | int | date | None
+Scalar = str | int | Decimal | date | None
 
 
 def literal(value: Scalar) -> str:
@@ -15,6 +16,8 @@ def literal(value: Scalar) -> str:
         return "NULL"
     if isinstance(value, date):
         return f"DATE '{value.isoformat()}'"
+    if isinstance(value, Decimal):
+        return f"{value:f}BD"
     if not isinstance(value, str):
         return str(int(value))
     if re.fullmatch(r"[\w ,./:-]*", value, re.ASCII):

@@ -28,7 +28,7 @@ from warchest.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-_LEDGER_SCHEMA = "archive_id BIGINT, archive_path STRING, error STRING, dataset STRING, cycle_year INT"
+_UNREADABLE_SCHEMA = "archive_id BIGINT, archive_path STRING, error STRING, dataset STRING, cycle_year INT"
 
 
 class Batch(NamedTuple):
@@ -60,7 +60,7 @@ class ArchiveIngest:
         self.run_date = run_date or date.today()
         self.extra_date_formats = extra_date_formats
         self._archives = open_archives(warehouse.spark, source)
-        self._ledger = warehouse.table("ledgers/archives", _LEDGER_SCHEMA, "dataset", "cycle_year")
+        self._unreadable = warehouse.table("quarantine/archives", _UNREADABLE_SCHEMA, "dataset", "cycle_year")
         self._progress = warehouse.progress("archives")
 
         wanted = self._archives.where(one_of("dataset", [dataset.name for dataset in self.datasets]))
@@ -82,7 +82,6 @@ class ArchiveIngest:
         archives = self._archives.where(_covers(batches))
         unzipped = with_one_retry(lambda: Unzipped(archives), "Unzipping")
         lines = unzipped.lines().selectExpr("*", f"DATE '{self.run_date}' AS run_date")
-        entries = archives.join(unzipped.unreadable().drop("archive_path"), "archive_id", "left")
 
         def load_together(dataset: Dataset, together: list[Batch]) -> None:
             downloads = [Download(dataset.name, batch.cycle_year, self.run_date) for batch in together]
@@ -100,7 +99,7 @@ class ArchiveIngest:
                 log.warning("Loading %s failed; trying each cycle once more", dataset.name, exc_info=True)
                 side_by_side(self.warehouse.spark, lambda batch: load_together(dataset, [batch]), own, at_once=1)
 
-        self._ledger.replace(entries.repartition(len(batches), "dataset", "cycle_year"))
+        self._unreadable.replace(unzipped.unreadable(), [batch[:2] for batch in batches])
         named = {batch.dataset for batch in batches}
         side_by_side(self.warehouse.spark, load_dataset, [item for item in self.datasets if item.name in named])
 
@@ -129,7 +128,9 @@ class ArchiveIngest:
         )
 
     def _archives_and_records(self) -> DataFrame:
-        return union_all([self._ledger.read(), raw_figures(self.warehouse, self.datasets)]).where(_covers(self.batches))
+        archives = self._archives.select("dataset", "cycle_year", "archive_id", "archive_path")
+        parts = [archives, self._unreadable.read().drop("archive_path"), raw_figures(self.warehouse, self.datasets)]
+        return union_all(parts).where(_covers(self.batches))
 
 
 def bulk_ingest(
@@ -145,7 +146,7 @@ def bulk_ingest(
     """Load the zipped bulk files of the given datasets and cycles (default: all) and report control totals.
 
     ``data_dir`` holds a ``bulk_archives`` table or the ZIP files themselves. Loaded cycles are replaced and others
-    stay. Over-long records go to the quarantine, and unreadable archives are noted in ``ledgers/archives``.
+    stay. Over-long records go to the quarantine, and unreadable archives are listed in ``quarantine/archives``.
     ``run_date`` (default: today) names the staged snapshot of a cycle that is not over yet.
     """
     ingest = ArchiveIngest(Warehouse(spark, output), data_dir, datasets, cycles, run_date, extra_date_formats)

@@ -2,19 +2,23 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from collections.abc import Callable
 
-from warchest.datasets import DATASETS
+from pyspark.sql import DataFrame, SparkSession
+
+from warchest.datasets import DATASETS, Field
 from warchest.functions.casts import SLASHED_DATE_FORMAT, is_number, parse_date, parse_number
 from warchest.functions.literals import one_of
 from warchest.functions.text import cleaned_line, holds_record, valid_text
-from warchest.operators.records import parse_records, split_records
+from warchest.operators.records import split_records
 from warchest.operators.rows import aggregate, spread, union_all
 from warchest.sources.downloads import DOWNLOAD_COLUMNS
+from warchest.sources.files import materialize
 from warchest.sources.inputs import TableFolder
 from warchest.sources.warehouse import Warehouse
 
+_MOST_FIELDS = max(len(dataset.fields) for dataset in DATASETS.values())
+
 
 def line_repair_cleanup(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Write every download as cleaned UTF-8 text, and say of each line whether it was repaired and fits its layout."""
@@ -43,19 +47,30 @@ def load_rejected_rows(spark: SparkSession, data_dir: str, *, output: str | None
     blank lines add up to a separate count of the input.
     """
     lines = _known_lines(spark, data_dir)
-    origin = ["line_id", *DOWNLOAD_COLUMNS]
-    records = union_all(
-        parse_records(lines.where(f"dataset = '{name}'"), dataset).select(*origin, "rejection")
-        for name, dataset in DATASETS.items()
-    )
-    parsed = Observation()
-    counts = [F.expr("count_if(rejection IS NULL) AS loadable"), F.expr("count(rejection) AS rejected")]
-    rejected = records.observe(parsed, *counts).where("rejection IS NOT NULL").select(*origin, "rejection.*")
+    text = "get(texts, field.position)"
+    exceeds = f"if(field.type = 'STRING', length({text}) > field.size, {_too_large(text, 'field.type')})"
+    faults = f"filter({_declared_fields(lambda field: field.size is not None)}, field -> {exceeds})"
+    rejection = """struct(
+        line_id, dataset, cycle_year, run_date, faults[0].name AS field_name, texts[faults[0].position] AS field_text,
+        if(faults[0].type = 'STRING', 'width', 'precision') AS reason, size(faults) AS bad_fields, raw_line
+    )"""
+    records = split_records(lines, _MOST_FIELDS).selectExpr("*", f"{faults} AS faults")
+    # All loadable records share the null key, so each task hands on its rejections and a single count.
+    tally = aggregate(records, [f"if(size(faults) > 0, {rejection}, NULL) AS rejection"], records="count(*)")
+    tally = materialize(tally, "rejections")
+    rejected = tally.where("rejection IS NOT NULL").select("rejection.*")
     quarantine = Warehouse(spark, output).publish(rejected, "quarantine/records")
 
-    received = aggregate(lines, [], lines="count(*)", blank=f"count_if(NOT {holds_record('raw_line')})").first()
-    if parsed.get["loadable"] + quarantine.count() + received.blank != received.lines:
-        raise RuntimeError(f"Lines went missing: received {received.asDict()}, parsed {parsed.get}")
+    counted = union_all(
+        [
+            lines.selectExpr("1 AS received", f"int(NOT {holds_record('raw_line')}) AS blank"),
+            tally.where("rejection IS NULL").selectExpr("records AS loadable"),
+            quarantine.selectExpr("1 AS rejected"),
+        ]
+    )
+    counts = aggregate(counted, [], **{name: f"coalesce(sum({name}), 0)" for name in counted.columns}).first()
+    if counts.loadable + counts.rejected + counts.blank != counts.received:
+        raise RuntimeError(f"The lines do not add up: {counts.asDict()}")
     return quarantine.drop("raw_line")
 
 
@@ -64,29 +79,21 @@ def cast_loss_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
     ``recoverable`` is the part of the lost dates that adding the format ``MM/dd/yyyy`` would save.
     """
-    typed_fields = {
-        name: [(position, field) for position, field in enumerate(dataset.fields) if field.parse_as != "text"]
-        for name, dataset in DATASETS.items()
-    }
-    layouts = []
-    for name, fields in typed_fields.items():
-        entries = ", ".join(f"struct('{field.name}', {position}, '{field.exact_type}')" for position, field in fields)
-        layouts.append(f"WHEN '{name}' THEN array({entries})")
-    number_types = sorted({field.exact_type for fields in typed_fields.values() for _, field in fields} - {"DATE"})
-    fits = " ".join(f"WHEN '{type_}' THEN {parse_number('text', type_)} IS NOT NULL" for type_ in number_types)
+    values = (
+        split_records(_known_lines(spark, data_dir), _MOST_FIELDS)
+        .selectExpr("dataset", "texts", f"inline({_declared_fields(lambda field: field.parse_as != 'text')})")
+        .selectExpr("dataset", "name AS field_name", "type", "get(texts, position) AS text")
+    )
     verdict = f"""CASE
         WHEN text IS NULL THEN NULL
-        WHEN CASE sql_type {fits} ELSE {parse_date("text")} IS NOT NULL END THEN 'kept'
-        WHEN sql_type = 'DATE' THEN if({parse_date("text", [SLASHED_DATE_FORMAT])} IS NULL, 'lost', 'recoverable')
+        WHEN type = 'DATE' THEN CASE
+            WHEN {parse_date("text")} IS NOT NULL THEN 'kept'
+            WHEN {parse_date("text", [SLASHED_DATE_FORMAT])} IS NOT NULL THEN 'recoverable'
+            ELSE 'lost'
+        END
+        WHEN {_fits("text", "type")} THEN 'kept'
         ELSE if({is_number("text")}, 'too_large', 'lost')
     END"""
-
-    widest = max(len(dataset.fields) for dataset in DATASETS.values())
-    values = (
-        split_records(_known_lines(spark, data_dir), widest)
-        .selectExpr("*", f"inline(CASE dataset {' '.join(layouts)} END) AS (field_name, position, sql_type)")
-        .selectExpr("dataset", "field_name", "sql_type", "get(texts, position) AS text")
-    )
     verdicts = aggregate(values, ["dataset", "field_name", f"{verdict} AS verdict"], texts="count(*)")
     return aggregate(
         verdicts,
@@ -100,3 +107,28 @@ def cast_loss_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _known_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return TableFolder(spark, data_dir).lines().where(one_of("dataset", DATASETS))
+
+
+def _declared_fields(wanted: Callable[[Field], bool]) -> str:
+    """The ``wanted`` fields of each line's own dataset, as an array. With it one scan serves all ten layouts."""
+    layouts = []
+    for name, dataset in DATASETS.items():
+        entries = (
+            f"struct('{field.name}' AS name, {position} AS position, '{field.exact_type}' AS type, "
+            f"{field.size or 0} AS size)"
+            for position, field in enumerate(dataset.fields)
+            if wanted(field)
+        )
+        layouts.append(f"WHEN '{name}' THEN array({', '.join(entries)})")
+    return f"CASE dataset {' '.join(layouts)} END"
+
+
+def _fits(text: str, type_name: str) -> str:
+    """True if ``text`` is a number that the type named by ``type_name`` can hold."""
+    types = {field.exact_type for dataset in DATASETS.values() for field in dataset.fields if field.parse_as == "number"}
+    casts = " ".join(f"WHEN '{name}' THEN {parse_number(text, name)} IS NOT NULL" for name in sorted(types))
+    return f"CASE {type_name} {casts} END"
+
+
+def _too_large(text: str, type_name: str) -> str:
+    return f"NOT {_fits(text, type_name)} AND {is_number(text)}"

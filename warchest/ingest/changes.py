@@ -15,7 +15,7 @@ from warchest.operators.lookups import Codebooks
 from warchest.operators.records import loadable_records, parse_records
 from warchest.operators.rows import listed_rows, union_all
 from warchest.plans import marts
-from warchest.sources.downloads import Download, belongs_to, by_run_date, list_downloads, newest
+from warchest.sources.downloads import Download, belongs_to, by_run_date, lines_of, list_downloads, newest
 from warchest.sources.files import materialize
 from warchest.sources.inputs import TableFolder, open_tables
 from warchest.sources.table import Table
@@ -66,9 +66,9 @@ def contribution_upsert(spark: SparkSession, data_dir: str, *, output: str | Non
     merged = warehouse.table(f"merged/{_GIFTS.name}", _MERGED_SCHEMA, "cycle_year")
     unmerged = warehouse.table("quarantine/unmerged_contributions", _UNMERGED_SCHEMA, "cycle_year", "run_date")
     progress = warehouse.progress("contribution_upsert")
-    lines = TableFolder(spark, data_dir).lines()
+    lines = lines_of(TableFolder(spark, data_dir).lines(), [_GIFTS])
 
-    if pending := [download for download in list_downloads(lines, [_GIFTS]) if _step(download) not in progress]:
+    if pending := [download for download in list_downloads(lines) if _step(download) not in progress]:
         records = materialize(parse_records(lines.where(belongs_to(pending)), _GIFTS), "parsed")
         set_aside = records.where("rejection IS NOT NULL OR sub_id IS NULL")
         unmerged.replace(set_aside.selectExpr("*", "coalesce(rejection.reason, 'no_key') AS reason"))
@@ -110,10 +110,10 @@ def state_mart_refresh(spark: SparkSession, data_dir: str, *, output: str | None
     progress = warehouse.progress("state_mart_refresh")
     tables = TableFolder(spark, data_dir)
     applied = {download.cycle_year: download.run_date for download in sorted(map(_download, progress))}
-    downloads = list_downloads(tables.lines(), [_GIFTS])
+    lines = lines_of(tables.lines(), [_GIFTS])
 
-    if pending := [item for item in downloads if item.run_date > applied.get(item.cycle_year, date.min)]:
-        records = loadable_records(tables.lines().where(belongs_to(pending)), _GIFTS)
+    if pending := [item for item in list_downloads(lines) if item.run_date > applied.get(item.cycle_year, date.min)]:
+        records = loadable_records(lines.where(belongs_to(pending)), _GIFTS)
         listed = Codebooks(tables.codebook_entries()).decode(records, "rpt_tp", "transaction_tp")
         totals = materialize(marts.state_totals(listed, also_by=["dataset", "run_date"]), "state-totals")
         for run_date, arrived in by_run_date(pending).items():
@@ -126,13 +126,15 @@ def state_mart_refresh(spark: SparkSession, data_dir: str, *, output: str | None
 
 def latest_amendments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each gift from a person once, as last reported. The marts, by contrast, add up every copy and amendment."""
-    shown = "cycle_year cmte_id tran_id sub_id file_num amndt_ind name transaction_dt transaction_amt versions"
-    return current_filings(open_tables(spark, data_dir).dataset(_GIFTS.name)).select(*shown.split())
+    gifts = open_tables(spark, data_dir).dataset(_GIFTS.name)
+    shown = "cycle_year cmte_id tran_id sub_id file_num amndt_ind name transaction_dt transaction_amt".split()
+    the_rest = fingerprint(column for column in gifts.columns if column not in shown)
+    return current_filings(gifts.selectExpr(*shown, f"{the_rest} AS the_rest")).drop("the_rest")
 
 
 def _all_records(spark: SparkSession, data_dir: str, dataset: Dataset) -> tuple[DataFrame, list[Download]]:
-    lines = TableFolder(spark, data_dir).lines().where(f"dataset = '{dataset.name}'")
-    return loadable_records(lines, dataset), list_downloads(lines, [dataset])
+    lines = lines_of(TableFolder(spark, data_dir).lines(), [dataset])
+    return loadable_records(lines, dataset), list_downloads(lines)
 
 
 def _calendar(spark: SparkSession, downloads: Sequence[Download]) -> DataFrame:

@@ -6,52 +6,38 @@ The ``ingest_*`` jobs load the newest download of each cycle and return the raw
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterable, Sequence
 from datetime import date
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 
 from warchest.datasets import SUMMARY_DATASETS, Dataset, select_datasets
 from warchest.functions.literals import literal, one_of
 from warchest.functions.money import total
-from warchest.ingest.loading import IS_LOADED, load_records, raw_figures, stage_records
+from warchest.ingest.loading import load_records, stage_records
 from warchest.operators.records import parse_records
 from warchest.operators.rows import aggregate, listed_rows, union_all
 from warchest.runs import side_by_side
 from warchest.sources.downloads import (
-    Download,
     belongs_to,
     by_run_date,
+    lines_of,
     list_downloads,
     newest,
     of_dataset,
     read_text_lines,
+    sorted_into_folders,
 )
 from warchest.sources.inputs import TableFolder
 from warchest.sources.warehouse import Warehouse
 
 _LOAD_LEDGER_SCHEMA = (
-    "dataset STRING, cycle_year INT, loaded_from DATE, table_rows BIGINT, amount DECIMAL(24,2), run_date DATE"
+    "run_date DATE, dataset STRING, cycle_year INT, loaded_from DATE, table_rows BIGINT, amount DECIMAL(24,2)"
 )
 
 
-def load_downloads(
-    warehouse: Warehouse,
-    lines: DataFrame,
-    datasets: Sequence[Dataset],
-    downloads: Sequence[Download],
-    extra_date_formats: Sequence[str] = (),
-) -> None:
-    """Let each of ``downloads``, at most one per dataset and cycle, replace that cycle of its raw table."""
-
-    def load(dataset: Dataset) -> None:
-        own = of_dataset(downloads, dataset)
-        records = parse_records(lines.where(belongs_to(own)), dataset, extra_date_formats)
-        load_records(warehouse, dataset, records, [download.cycle_year for download in own])
-
-    side_by_side(warehouse.spark, load, datasets)
-
-
 def ingest_newest(
     spark: SparkSession,
     data_dir: str,
@@ -62,8 +48,15 @@ def ingest_newest(
     """Load the newest download of each cycle of ``datasets``. Several datasets come back as one wide table."""
     warehouse = Warehouse(spark, output)
     chosen = select_datasets(datasets)
-    lines = TableFolder(spark, data_dir).lines()
-    load_downloads(warehouse, lines, chosen, newest(list_downloads(lines, chosen)), extra_date_formats)
+    lines = lines_of(TableFolder(spark, data_dir).lines(), chosen)
+    downloads = newest(list_downloads(lines))
+
+    def load(dataset: Dataset) -> None:
+        own = of_dataset(downloads, dataset)
+        records = parse_records(lines.where(belongs_to(own)), dataset, extra_date_formats)
+        load_records(warehouse, dataset, records, [download.cycle_year for download in own])
+
+    side_by_side(spark, load, chosen)
     loaded = union_all(warehouse.loaded(dataset).selectExpr("*", f"'{dataset.name}' AS dataset") for dataset in chosen)
     fields = dict.fromkeys(column for dataset in chosen for column in dataset.columns)
     return loaded.selectExpr("line_id", *(["dataset"] if len(chosen) > 1 else []), *fields, "cycle_year")
@@ -141,8 +134,9 @@ def stage_cycle_snapshots(
     """
     warehouse = Warehouse(spark, output)
     chosen = select_datasets(datasets)
-    lines = TableFolder(spark, data_dir).lines()
-    kept = newest(list_downloads(lines, chosen), slot=lambda download: download.snapshot)
+    lines = lines_of(TableFolder(spark, data_dir).lines(), chosen)
+    kept = newest(list_downloads(lines), slot=lambda download: download.snapshot)
+    lines = sorted_into_folders(lines, "dataset")
 
     def stage(dataset: Dataset) -> DataFrame:
         own = of_dataset(kept, dataset)
@@ -165,26 +159,33 @@ def stage_cycle_snapshots(
 def load_cycle_refresh(
     spark: SparkSession, data_dir: str, *, datasets: Iterable[str | Dataset] | None = None, output: str | None = None
 ) -> DataFrame:
-    """Load every download, day by day, and record in ``ledgers/loads`` what each cycle holds after each day.
+    """Load every download in order, and record in ``ledgers/loads`` what each cycle held after each day.
 
     The publisher corrects and withdraws records in place, so a download replaces its whole cycle, even when empty.
+    Datasets advance independently of each other.
     """
     warehouse = Warehouse(spark, output)
     chosen = select_datasets(datasets)
-    lines = TableFolder(spark, data_dir).lines()
-    ledger = warehouse.table("ledgers/loads", _LOAD_LEDGER_SCHEMA, "run_date")
-    days = by_run_date(list_downloads(lines, chosen))
-    held: list[Download] = []
-    for run_date, downloads in days.items():
-        load_downloads(warehouse, lines, chosen, downloads)
-        held = newest([*held, *downloads])
-        cycles = listed_rows(spark, held, "dataset STRING, cycle_year INT, loaded_from DATE")
-        figures = aggregate(
-            union_all([cycles, raw_figures(warehouse, chosen).where(IS_LOADED)]),
-            ["dataset", "cycle_year"],
-            loaded_from="max(loaded_from)",
-            table_rows="count(outcome)",
-            amount=total("amount"),
-        )
-        ledger.replace(figures.where("loaded_from IS NOT NULL").selectExpr("*", f"{literal(run_date)} AS run_date"))
-    return ledger.read().where(one_of("run_date", days)).selectExpr("run_date", "* EXCEPT (run_date)")
+    lines = lines_of(TableFolder(spark, data_dir).lines(), chosen)
+    days = by_run_date(list_downloads(lines))
+    lines = sorted_into_folders(lines, "dataset", "run_date")
+
+    def refresh(dataset: Dataset) -> list[tuple]:
+        records = parse_records(lines, dataset)
+        held, stored, ledger = [], {}, []
+        for run_date, downloads in days.items():
+            if own := of_dataset(downloads, dataset):
+                load_records(warehouse, dataset, records.where(belongs_to(own)), [item.cycle_year for item in own])
+                held, stored = newest([*held, *own]), _cycle_figures(warehouse, dataset)
+            ledger += [(run_date, *download, *stored.get(download.cycle_year, (0, None))) for download in held]
+        return ledger
+
+    ledger = itertools.chain.from_iterable(side_by_side(spark, refresh, chosen))
+    return warehouse.publish(listed_rows(spark, ledger, _LOAD_LEDGER_SCHEMA), "ledgers/loads")
+
+
+def _cycle_figures(warehouse: Warehouse, dataset: Dataset) -> dict[int, tuple[int, Decimal | None]]:
+    """Rows and money in each cycle of a raw table, as stored."""
+    amount = total(dataset.amount or "NULL")
+    figures = aggregate(warehouse.loaded(dataset), ["cycle_year"], table_rows="count(*)", amount=amount)
+    return {row.cycle_year: (row.table_rows, row.amount) for row in figures.collect()}

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pyspark.ml import Pipeline
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import StandardScaler, VectorAssembler
@@ -59,9 +59,9 @@ def donor_return_model(
     model = Pipeline(stages=[features, LogisticRegression(family="binomial", regParam=0.05, tol=1e-4)]).fit(examples)
 
     def predict_and_score() -> DataFrame:
-        scored = model.transform(habits.where(f"cycle_year = {cycle - 2}"))
-        outcome = [vector_to_array("probability")[1].alias("probability"), F.expr("label = 1 AS gave_again")]
-        stored = warehouse.publish(scored.select("name", "zip5", "gifts", "total", *outcome), f"{folder}/predictions")
+        outcome = [f"{_probability(model.stages[-1])} AS probability", "label = 1 AS gave_again"]
+        scored = habits.where(f"cycle_year = {cycle - 2}").selectExpr("name", "zip5", "gifts", "total", *outcome)
+        stored = warehouse.publish(scored, f"{folder}/predictions")
         area = BinaryClassificationEvaluator(rawPredictionCol="probability").evaluate(
             stored.selectExpr("probability", "double(gave_again) AS label")
         )
@@ -105,3 +105,9 @@ def donor_segments(
     )
     warehouse.publish(centres, f"{folder}/centres")
     return segmented.select(*donors.columns, "segment")
+
+
+def _probability(regression: LogisticRegressionModel) -> str:
+    """The fitted formula as a plain expression, which runs in generated code and ships no model to the tasks."""
+    terms = (f"{weight}D * {feature}" for weight, feature in zip(regression.coefficients.toArray(), _RETURN_FEATURES))
+    return f"1 / (1 + exp(-(double('{regression.intercept}') + {' + '.join(terms)})))"

@@ -7,7 +7,7 @@ import json
 from pyspark.sql import DataFrame, SparkSession
 
 from warchest.analytics.donors import real_employer
-from warchest.functions.fingerprints import fingerprint
+from warchest.functions.fingerprints import fingerprint, stable_id
 from warchest.functions.money import total
 from warchest.functions.names import generation, plain_words, surname_first
 from warchest.operators.joins import balanced_join
@@ -44,7 +44,7 @@ def donor_fuzzy_matching(
         middle="if(middles, middle, NULL)",
         generation="if(generations, generation, NULL)",
     )
-    donor_id = f"lower(left(hex({fingerprint(['entity', 'middle', 'generation'])}), 32)) AS donor_id"
+    donor_id = f"{stable_id(['entity', 'middle', 'generation'])} AS donor_id"
     return person.selectExpr(*RECORD, "gifts", "total", donor_id, "match_probability")
 
 

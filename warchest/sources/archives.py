@@ -27,7 +27,7 @@ def open_archives(spark: SparkSession, source: str) -> DataFrame:
     tasks open them by ``uri`` later, so they may be of any size.
     """
     tables = TableFolder(spark, source)
-    if tables.has("bulk_archives"):
+    if tables.location("bulk_archives").exists():
         archives = tables.archives()
     else:
         files = spark.read.load(source, "binaryFile", recursiveFileLookup=True, pathGlobFilter="*.zip")
@@ -74,7 +74,7 @@ class Unzipped:
 
     def unreadable(self) -> DataFrame:
         """One row per archive that could not be read in full, with the reason."""
-        return self._blocks.where("error IS NOT NULL").select("archive_id", "archive_path", "error")
+        return self._blocks.where("error IS NOT NULL").drop("member", "first_line", "block")
 
 
 def _with_dataset(rows: DataFrame) -> DataFrame:

@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from warchest.datasets import Dataset
 from warchest.functions.dates import current_cycle
 from warchest.functions.literals import literal, one_of
+from warchest.operators.rows import spread
+from warchest.sources.files import materialize
 
 FINAL_SNAPSHOT = "final"
 
@@ -29,13 +31,21 @@ class Download(NamedTuple):
 DOWNLOAD_COLUMNS = list(Download._fields)
 
 
-def list_downloads(lines: DataFrame, datasets: Iterable[Dataset]) -> list[Download]:
-    """The downloads of ``datasets`` in ``lines``, oldest first: at most one per dataset, cycle and calendar day."""
-    known = lines.where(one_of("dataset", [dataset.name for dataset in datasets]))
-    found = [Download(*row) for row in known.select(*DOWNLOAD_COLUMNS).distinct().collect()]
+def lines_of(lines: DataFrame, datasets: Iterable[Dataset]) -> DataFrame:
+    return lines.where(one_of("dataset", [dataset.name for dataset in datasets]))
+
+
+def list_downloads(lines: DataFrame) -> list[Download]:
+    """The downloads in ``lines``, oldest first: at most one per dataset, cycle and calendar day."""
+    found = [Download(*row) for row in lines.select(*DOWNLOAD_COLUMNS).distinct().collect()]
     return sorted(found, key=lambda download: (download.run_date, download))
 
 
+def sorted_into_folders(lines: DataFrame, *columns: str) -> DataFrame:
+    """``lines`` split by ``columns`` in one pass, for jobs whose many loads would otherwise each scan all of them."""
+    return materialize(spread(lines, *DOWNLOAD_COLUMNS), "lines", columns)
+
+
 def newest(
     downloads: Iterable[Download], slot: Callable[[Download], Hashable] = lambda download: None
 ) -> list[Download]:

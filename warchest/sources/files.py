@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,6 +39,10 @@ class Folder:
         entries = self._fs.listStatusIterator(self._entry())
         return entries.next().getPath().getName() if entries.hasNext() else None
 
+    def file_count(self) -> int:
+        """The number of files at or below this path."""
+        return self._fs.getContentSummary(self._entry()).getFileCount()
+
     def make(self) -> Folder:
         self._fs.mkdirs(self._entry())
         return self
@@ -96,13 +101,14 @@ def scratch_folder(spark: SparkSession, purpose: str) -> Folder:
     return Folder(spark, shared).make_temporary(purpose)
 
 
-def materialize(rows: DataFrame, purpose: str = "rows") -> DataFrame:
+def materialize(rows: DataFrame, purpose: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write ``rows`` to shared scratch space and read them back.
 
     This cuts the lineage in a way that outlives any executor, and tells the planner the true size of the rows, on
-    which its choice between a broadcast and a shuffle rests.
+    which its choice between a broadcast and a shuffle rests. With ``partition_by``, steps that each filter on those
+    columns read only their own share.
     """
     spark = rows.sparkSession
     path = scratch_folder(spark, purpose).path
-    rows.write.mode("append").parquet(path)
+    rows.write.parquet(path, mode="append", partitionBy=list(partition_by) or None)
     return spark.read.schema(rows.schema).parquet(path)

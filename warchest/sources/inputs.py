@@ -17,6 +17,9 @@ class RawTables(Protocol):
     def dataset(self, name: str) -> DataFrame:
         """The declared fields of a dataset, and ``cycle_year``."""
 
+    def location(self, name: str) -> Folder:
+        """Where the files of a dataset with a table of its own lie."""
+
     def codebook_entries(self) -> DataFrame:
         """Rows of ``codebook``, ``code`` and ``description``."""
 
@@ -51,11 +54,11 @@ class TableFolder:
         schema = "file_id BIGINT, kind STRING, subject STRING, fetched_at TIMESTAMP_NTZ, body STRING"
         return self._read("metadata_files", schema).where(f"kind = '{kind}'").drop("kind")
 
-    def has(self, table: str) -> bool:
-        return self.folder.exists(f"{table}.parquet")
+    def location(self, name: str) -> Folder:
+        return self.folder / f"{name}.parquet"
 
     def _read(self, table: str, schema: str) -> DataFrame:
-        return self.folder.spark.read.schema(schema).parquet(f"{self.folder.path}/{table}.parquet")
+        return self.folder.spark.read.schema(schema).parquet(self.location(table).path)
 
 
 def open_tables(spark: SparkSession, data_dir: str) -> RawTables:

@@ -67,6 +67,10 @@ class Warehouse:
         """The declared fields and ``cycle_year`` of a raw table."""
         return self.loaded(DATASETS[name]).selectExpr(*DATASETS[name].columns, "cycle_year")
 
+    def location(self, name: str) -> Folder:
+        """Where the files of a raw table lie."""
+        return self.root / f"raw/{name}/outcome={LOADED}"
+
     def codebook_entries(self) -> DataFrame:
         """The published lookup tables as rows of ``codebook``, ``code`` and ``description``."""
         return union_all(

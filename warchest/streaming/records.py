@@ -3,25 +3,26 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from warchest.datasets import Dataset, select_datasets
 from warchest.functions.fingerprints import fingerprint
-from warchest.functions.literals import one_of
 from warchest.functions.money import total
 from warchest.functions.text import holds_record
 from warchest.ingest.loading import IS_LOADED, IS_REJECTED, OUTCOME, record_figures
 from warchest.operators.records import parse_records
 from warchest.operators.rows import aggregate, union_all
 from warchest.runs import side_by_side
-from warchest.sources.downloads import DOWNLOAD_COLUMNS
+from warchest.sources.downloads import DOWNLOAD_COLUMNS, lines_of
 from warchest.sources.inputs import TableFolder, open_tables
 from warchest.sources.table import Table
 from warchest.sources.warehouse import Warehouse, record_schema
 from warchest.streaming.replay import DELIVERIES, replay
 
+_GIFTS = "individual_contributions"
 _DISTINCT_GIFTS = "live/distinct_contributions"
 
 
@@ -34,9 +35,9 @@ def stream_line_ingest(
     output: str | None = None,
 ) -> DataFrame:
     """Stream raw lines into the typed tables under ``<output>/live/records``, and account for every download's lines."""
-    warehouse, chosen = Warehouse(spark, output), select_datasets(datasets)
-    lines = TableFolder(spark, data_dir).lines()
-    replay(lines, lambda stream: typed_records(stream, chosen, warehouse), warehouse, "lines", deliveries)
+    warehouse, tables, chosen = Warehouse(spark, output), TableFolder(spark, data_dir), select_datasets(datasets)
+    stream = partial(typed_records, datasets=chosen, warehouse=warehouse)
+    replay(tables.location("bulk_lines"), tables.lines().schema, stream, warehouse, "lines", deliveries)
     records = [record_figures(_record_table(warehouse, dataset).read(), dataset) for dataset in chosen]
     return aggregate(
         union_all([*records, _blank_line_table(warehouse).read()]),
@@ -52,10 +53,10 @@ def stream_dedup_contributions(
     spark: SparkSession, data_dir: str, *, deliveries: int = DELIVERIES, output: str | None = None
 ) -> DataFrame:
     """Stream the gifts from people into ``<output>/live/distinct_contributions``, leaving out every repeated row."""
-    warehouse = Warehouse(spark, output)
-    gifts = open_tables(spark, data_dir).dataset("individual_contributions")
-    replay(gifts, lambda stream: distinct_gifts(stream, warehouse), warehouse, "distinct_contributions", deliveries)
-    stored = spark.read.schema(gifts.schema).parquet((warehouse.root / _DISTINCT_GIFTS).make().path)
+    warehouse, tables = Warehouse(spark, output), open_tables(spark, data_dir)
+    schema, stream = tables.dataset(_GIFTS).schema, partial(distinct_gifts, warehouse=warehouse)
+    replay(tables.location(_GIFTS), schema, stream, warehouse, "distinct_contributions", deliveries)
+    stored = spark.read.schema(schema).parquet((warehouse.root / _DISTINCT_GIFTS).make().path)
     return stored.select(*"sub_id cycle_year cmte_id tran_id name transaction_dt transaction_amt".split())
 
 
@@ -81,11 +82,11 @@ def typed_records(lines: DataFrame, datasets: Sequence[Dataset], warehouse: Ware
         finally:
             batch.unpersist()
 
-    return lines.where(one_of("dataset", tables)).writeStream.foreachBatch(store)
+    return lines_of(lines, datasets).writeStream.foreachBatch(store)
 
 
 def distinct_gifts(gifts: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
-    """Append each row the first time it is seen, however long ago. The state holds 32 bytes per row, not the row."""
+    """Append each row the first time it is seen, however long ago. The state holds fingerprints, not rows."""
     first_seen = gifts.selectExpr("*", f"{fingerprint(gifts.columns)} AS content").dropDuplicates(["content"])
     path = (warehouse.root / _DISTINCT_GIFTS).path
     return first_seen.drop("content").writeStream.format("parquet").option("path", path)

@@ -6,16 +6,19 @@ Each stream in this package is a function from a streaming DataFrame to a writer
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from warchest.sources.files import Folder
 from warchest.sources.warehouse import Warehouse
 
 DELIVERIES = 3
-MAX_BATCH_BYTES = 256 << 30
+FEW_FILES = 16
+MAX_BATCH_FILES = 20_000
 
 # No filing is ever too late, so state is never evicted. RocksDB keeps it off the heap.
 _STATE_SETTINGS = {
@@ -28,7 +31,7 @@ _STATE_SETTINGS = {
 
 def watch_folder(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """The rows of the Parquet files that land anywhere below ``path``, as a stream."""
-    reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, maxBytesPerTrigger=MAX_BATCH_BYTES)
+    reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, maxFilesPerTrigger=MAX_BATCH_FILES)
     return reader.parquet(path)
 
 
@@ -51,25 +54,34 @@ def start(writer: DataStreamWriter, warehouse: Warehouse, name: str) -> Streamin
 
 
 def replay(
-    rows: DataFrame,
+    table: Folder,
+    schema: StructType,
     stream: Callable[[DataFrame], DataStreamWriter],
     warehouse: Warehouse,
     name: str,
     deliveries: int = DELIVERIES,
 ) -> None:
-    """Feed all ``rows`` to ``stream`` in several deliveries, stopping it after each and resuming it for the next.
+    """Feed ``stream`` all rows of the Parquet ``table`` that it has not had yet, in about ``deliveries`` batches.
 
-    The deliveries land in ``streams/<name>/inbox``. A later call does not deliver the rows again: it finishes an
-    interrupted replay and takes in whatever other files have landed there since.
+    A table of many files is read where it lies, a share of the files per batch. One of few files is first dealt into
+    deliveries, which land in ``streams/<name>/inbox`` one by one; the stream stops after each and resumes from its
+    checkpoint for the next. Either way a later call finishes an interrupted replay and takes in any new files.
     """
-    folder = warehouse.root / f"streams/{name}"
+    spark, folder = warehouse.spark, warehouse.root / f"streams/{name}"
+    files = table.file_count()
+    if files > FEW_FILES and not folder.exists("dealt"):
+        files_per_batch = min(math.ceil(files / deliveries), MAX_BATCH_FILES)
+        rows = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(table.path)
+        start(stream(rows).trigger(availableNow=True), warehouse, name).awaitTermination()
+        return
+
     waiting, inbox = folder / "waiting", (folder / "inbox").make()
     if not folder.exists("dealt"):
+        rows = spark.read.schema(schema).parquet(table.path)
         dealt = rows.selectExpr("*", f"int(rand(0) * {int(deliveries)}) AS delivery")
         dealt.write.mode("overwrite").partitionBy("delivery").parquet(waiting.path)
         folder.write_text("dealt", "")
-
-    writer = stream(watch_folder(warehouse.spark, inbox.path, rows.schema)).trigger(availableNow=True)
+    writer = stream(watch_folder(spark, inbox.path, schema)).trigger(availableNow=True)
     for delivery in [entry for entry in waiting.names() if entry.startswith("delivery=")] or [None]:
         if delivery:
             folder.move(f"waiting/{delivery}", f"inbox/{delivery}")

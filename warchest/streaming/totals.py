@@ -7,6 +7,7 @@ comes. Their state is one row per total, not per filing.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
@@ -29,6 +30,7 @@ from warchest.streaming.replay import DELIVERIES, replay
 # Keyed tables are stored in this many buckets, and a batch rewrites only those it changes.
 BUCKETS = 8
 
+_GIFTS, _MONEY = "individual_contributions", "committee_contributions"
 _CANDIDATE_SCHEMA = (
     f"{', '.join(f'{column} STRING' for column in CANDIDATE_KEY)}, total_contributions {TOTAL_TYPE}, "
     "last_batch BIGINT, bucket INT"
@@ -43,9 +45,8 @@ def stream_state_totals(
 ) -> DataFrame:
     """Stream the gifts from people into ``<output>/live/state_totals``: their count and sum per cycle and state."""
     warehouse, tables = Warehouse(spark, output), open_tables(spark, data_dir)
-    codebooks = Codebooks(tables.codebook_entries())
-    gifts = tables.dataset("individual_contributions")
-    replay(gifts, lambda stream: state_totals(stream, codebooks, warehouse), warehouse, "state_totals", deliveries)
+    stream = partial(state_totals, codebooks=Codebooks(tables.codebook_entries()), warehouse=warehouse)
+    replay(tables.location(_GIFTS), tables.dataset(_GIFTS).schema, stream, warehouse, "state_totals", deliveries)
     return _state_table(warehouse).read().select("cycle_year", "state", "row_count", "sum_indiv_contr")
 
 
@@ -58,9 +59,9 @@ def stream_candidate_totals(
     output: str | None = None,
 ) -> DataFrame:
     """Stream the gifts from people into ``<output>/live/candidate_totals``, which ends up equal to the candidate mart."""
-    warehouse, models = Warehouse(spark, output), Models.open(spark, data_dir, cycles)
-    gifts = models.tables.dataset("individual_contributions")
-    replay(gifts, lambda stream: candidate_totals(stream, models, warehouse), warehouse, "candidate_totals", deliveries)
+    warehouse, tables = Warehouse(spark, output), open_tables(spark, data_dir)
+    stream = partial(candidate_totals, models=Models(tables, cycles), warehouse=warehouse)
+    replay(tables.location(_GIFTS), tables.dataset(_GIFTS).schema, stream, warehouse, "candidate_totals", deliveries)
     return _candidate_table(warehouse).read().drop("last_batch", "bucket")
 
 
@@ -68,9 +69,9 @@ def stream_weekly_outside_spending(
     spark: SparkSession, data_dir: str, *, deliveries: int = DELIVERIES, output: str | None = None
 ) -> DataFrame:
     """Stream outside spending into ``<output>/live/weekly_outside_spending``, by candidate and the week it happened."""
-    warehouse = Warehouse(spark, output)
-    money = open_tables(spark, data_dir).dataset("committee_contributions")
-    replay(money, lambda stream: weekly_outside_spending(stream, warehouse), warehouse, "outside_spending", deliveries)
+    warehouse, tables = Warehouse(spark, output), open_tables(spark, data_dir)
+    stream = partial(weekly_outside_spending, warehouse=warehouse)
+    replay(tables.location(_MONEY), tables.dataset(_MONEY).schema, stream, warehouse, "outside_spending", deliveries)
     return _week_table(warehouse).read().drop("bucket")
 
 
