@@ -79,7 +79,8 @@ def dataset_of(path: str) -> tuple[Dataset, int] | None:
 
 
 def documents(folder: str, kind: str) -> Iterator[dict]:
-    return (file | {"body": file["body"] or ""} for file in table_rows(folder, "metadata_files") if file["kind"] == kind)
+    files = table_rows(folder, "metadata_files")
+    return (file | {"body": file["body"] or ""} for file in files if file["kind"] == kind)
 
 
 def csv_records(body: str, delimiter: str) -> list[list[str]]:

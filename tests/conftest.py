@@ -16,7 +16,13 @@ def spark() -> Iterator[SparkSession]:
     session = build_session(
         "warchest-tests",
         local_cores=min(8, os.cpu_count()),
-        settings={"spark.driver.memory": "6g", "spark.ui.showConsoleProgress": "false"},
+        settings={
+            "spark.driver.memory": "6g",
+            # Hundreds of short queries spend more on the optimising compiler than they gain from it.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g -XX:+UseParallelGC",
+            "spark.buffer.pageSize": "1m",
+            "spark.ui.showConsoleProgress": "false",
+        },
     )
     session.sparkContext.setLogLevel("ERROR")
     yield session

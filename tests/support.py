@@ -126,7 +126,7 @@ def rows_of(frame: DataFrame, *columns: str) -> Counter:
 
 
 def bag(*rows: Iterable) -> Counter:
-    return Counter(tuple(float(f"{value:.12g}") if isinstance(value, float) else value for value in row) for row in rows)
+    return Counter(tuple(float(f"{item:.12g}") if isinstance(item, float) else item for item in row) for row in rows)
 
 
 def duckdb_rows(sql: str, folder: str) -> tuple[list[str], list[tuple]]:

@@ -17,16 +17,13 @@ from warchest.analytics import (
     contributions_sql,
     donors,
     donors_sql,
-    payees,
-    payees_sql,
+    spending,
+    spending_sql,
     transfers,
     transfers_sql,
 )
-from warchest.quality import reconciliation, reconciliation_sql
 
 JOB_SQL = {
-    reconciliation.candidate_summary_reconciliation: reconciliation_sql.CANDIDATE_SUMMARY_GAPS,
-    reconciliation.pac_summary_reconciliation: reconciliation_sql.COMMITTEE_SUMMARY_GAPS,
     candidates.candidate_finance_overview: candidates_sql.CANDIDATE_FINANCES,
     candidates.top_contributors_per_candidate: candidates_sql.TOP_SUPPORTERS_PER_CANDIDATE,
     candidates.quarterly_committee_money: candidates_sql.COMMITTEE_MONEY_BY_QUARTER,
@@ -35,10 +32,13 @@ JOB_SQL = {
     contributions.cumulative_fundraising: contributions_sql.RUNNING_RECEIPTS,
     donors.donor_retention: donors_sql.RETAINED_DONORS,
     donors.committee_donor_overlap: donors_sql.SHARED_DONORS,
+    donors.committee_donor_mix: donors_sql.DONOR_MIX,
+    donors.excess_contributions: donors_sql.GIFTS_OVER_THE_LIMIT,
     transfers.transfer_reconciliation: transfers_sql.MATCHED_PAYMENTS,
     transfers.committee_networks: transfers_sql.COMMITTEE_NETWORKS,
     transfers.money_trail_hops: transfers_sql.CORPORATE_MONEY_TRAILS,
-    payees.similar_payee_names: payees_sql.SIMILAR_PAYEES,
+    spending.similar_payee_names: spending_sql.SIMILAR_PAYEES,
+    spending.committee_burn_rate: spending_sql.MONTHLY_BURN,
 }
 
 
@@ -60,6 +60,22 @@ def test_receipts_match_up_to_thirty_days_away_wherever_the_periods_fall(spark,
     assert rows_of(found, "receipts", "lag_days") == {(3, -30): 70, (0, None): 2}
 
 
+def test_only_what_stands_after_amendments_and_refunds_can_exceed_the_limit(spark, tmp_path):
+    def gave(name, *amounts, **details):
+        base = {"name": name, "transaction_pgi": "P2024", **details}
+        return [base | {"transaction_amt": amount, "file_num": number} for number, amount in enumerate(amounts)]
+
+    gifts = gave("OVER", 3000, 301) + gave("AT LIMIT", 3300) + gave("REFUNDED", 4000, -700)
+    gifts += gave("AMENDED", 5000, 500, tran_id="T1") + gave("MEMO", 5000, memo_cd="X")
+    gifts += gave("TO A PAC", 5000, cmte_id="C2")
+    gifts += gave("TWO ELECTIONS", 3300) + gave("TWO ELECTIONS", 3300, transaction_pgi="G2024")
+    committees = [{"cmte_dsgn": "P"}, {"cmte_dsgn": "P"}, {"cmte_id": "C2", "cmte_dsgn": "U"}]
+    found = donors.excess_contributions(
+        spark, write_tables(tmp_path, individual_contributions=gifts, committee_master=committees)
+    )
+    assert rows_of(found) == bag([2024, "C1", "P2024", "OVER", "90001", 2, 3301, 1])
+
+
 def test_influence_is_within_a_percent_of_the_solved_equations(spark, rough_tables):
     payments = [
         (row["cmte_id"], row["other_id"], float(row["transaction_amt"]))

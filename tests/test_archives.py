@@ -89,7 +89,8 @@ def test_archives_give_the_ranking_of_their_loaded_records(spark, sample_tables,
 
 def test_a_folder_of_odd_archives(spark, tmp_path, output):
     # Damaged archives made up for the test.
-    bad_checksum = zipped({"a.txt": b"fine\n", "b.txt": b"spoiled\n"}, zipfile.ZIP_STORED).replace(b"spoiled", b"SPOILED")
+    intact = zipped({"a.txt": b"fine\n", "b.txt": b"spoiled\n"}, zipfile.ZIP_STORED)
+    bad_checksum = intact.replace(b"spoiled", b"SPOILED")
     over_wide = line(GIFTS, state="CAL") + b"\xff"
     members = {"a.txt": b"C1\r\n\r\nC2", "empty.txt": b"", "old/a.txt": b"C3\n", "b.txt": over_wide + b"\n"}
     files = {

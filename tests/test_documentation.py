@@ -13,7 +13,8 @@ from warchest.sources.warehouse import Warehouse
 
 # Odd pages and files made up for the tests.
 ODD_PAGE = """<!-- <tr><td>hidden</td></tr> --><table><TR><th>Code</th></TR><track>
-<tr><th>x</th><td title="a > b"> A&nbsp;&nbsp;<b>1</b>\n</td><TD>&lt;b&gt; &amp;lt; &eacute;&#x1F600;&#146; 1 < 2</TD></tr>
+<tr><th>x</th><td title="a > b"> A&nbsp;&nbsp;<b>1</b>
+</td><TD>&lt;b&gt; &amp;lt; &eacute;&#x1F600;&#146; 1 < 2</TD></tr>
 <tr><td>alone</td></tr></table><table><tr ><td></td><td>"q" | r<!-- note --></td></tr></table>"""
 ODD_CSV = '\r\n\n"co\nde"|text\r\nNA|NULL\n"a|b"|"say ""hi""\r\nagain"|extra\n\n""\n b"c |"d"e\nalone\n|\nNA|last'
 
@@ -92,7 +93,8 @@ def test_dictionary_files_equal_a_csv_parser(spark, files):
 
 
 def test_the_first_keyword_of_a_type_name_decides():
-    kinds = {"datetime": "date", "POINT": "integer", "Timestamp": "timestamp", "TIME": "time", "CLOB": "text", None: "text"}
+    kinds = {"datetime": "date", "POINT": "integer", "Timestamp": "timestamp", "TIME": "time"}
+    kinds |= {"CLOB": "text", None: "text"}
     assert {name: Field.declared("field", name).parse_as for name in kinds} == kinds
 
 

@@ -58,7 +58,8 @@ def test_staging_replaces_only_its_own_snapshot_and_can_be_repeated(spark, tmp_p
         assert rows_of(staged) == bag([GIFTS, 2024, "2024-08-01", AUGUST, 3, 2], [GIFTS, 2024, "final", MARCH, 1, 1])
 
     blank = write_tables(tmp_path / "b", bulk_lines=download(JUNE, b" "))
-    assert rows_of(downloads.stage_cycle_snapshots(spark, blank, output=output)) == bag([GIFTS, 2024, "final", JUNE, 0, 0])
+    staged = downloads.stage_cycle_snapshots(spark, blank, output=output)
+    assert rows_of(staged) == bag([GIFTS, 2024, "final", JUNE, 0, 0])
     assert rows_of(Warehouse(spark, output).staged(DATASETS[GIFTS]).read(), "snapshot") == {("2024-08-01",): 3}
 
 
@@ -183,7 +184,8 @@ def test_the_state_mart_drops_vanished_states_and_leaves_other_cycles_untouched(
 
 
 def test_only_the_last_report_of_a_gift_counts(spark, tmp_path):
-    reports = [("A", None, 1), ("A", 1, 2), ("A", 2, 3), ("A", 2, 3), ("A", 2, 4), ("B", None, 5), (None, 1, 6), (None, 2, 7)]
+    reports = [("A", None, 1), ("A", 1, 2), ("A", 2, 3), ("A", 2, 3), ("A", 2, 4)]
+    reports += [("B", None, 5), (None, 1, 6), (None, 2, 7)]
     rows = [{"tran_id": tran_id, "file_num": file_num, "sub_id": sub_id} for tran_id, file_num, sub_id in reports]
     current = changes.latest_amendments(spark, write_tables(tmp_path, individual_contributions=rows))
     assert rows_of(current, "sub_id", "versions") == bag([3, 4], [4, 4], [5, 1], [6, 1], [7, 1])

@@ -35,7 +35,8 @@ def test_awkward_texts_survive_delimited_files(spark, tmp_path, delimiter):
 
 def test_columns_match_in_any_case_and_the_table_is_never_altered(spark, output):
     warehouse, target = Warehouse(spark, output), DATASETS["cand_comm_linkage"]
-    staged = spark.createDataFrame([(2024, "x", "H1"), (2024, "x", "H" * 10)], "CYCLE_YEAR INT, extra STRING, Cand_Id STRING")
+    rows = [(2024, "x", "H1"), (2024, "x", "H" * 10)]
+    staged = spark.createDataFrame(rows, "CYCLE_YEAR INT, extra STRING, Cand_Id STRING")
     for _ in range(2):
         loaded = exchange.load_matching_columns(warehouse, target, {"odd": staged})
         assert rows_of(loaded) == bag(["odd", "H1", *[None] * 6, 2024])

@@ -52,7 +52,8 @@ def test_return_probabilities_rank_held_out_donors_and_ignore_their_cycle(spark,
     assert reported == pytest.approx(area, abs=0.01)
 
     earlier = [row for row in table_rows(sample_tables, "individual_contributions") if row["cycle_year"] < 2024]
-    blind = behaviour.donor_return_model(spark, write_tables(tmp_path / "in", individual_contributions=earlier)).collect()
+    without_2024 = write_tables(tmp_path / "in", individual_contributions=earlier)
+    blind = behaviour.donor_return_model(spark, without_2024).collect()
     assert {row[:2]: row.probability for row in blind} == pytest.approx({row[:2]: row.probability for row in found})
 
 
@@ -84,8 +85,9 @@ def test_names_come_apart_in_either_order(spark):
         "ANONYMOUS": (["ANONYMOUS"], None),
         " . ": (None, None),
     }
-    names = spark.createDataFrame([[name] for name in expected], "name STRING").selectExpr("*", f"{plain_words('name')} AS w")
-    assert {row[0]: row[1:] for row in names.selectExpr("name", surname_first("w"), generation("w")).collect()} == expected
+    names = spark.createDataFrame([[name] for name in expected], "name STRING")
+    parts = names.selectExpr("*", f"{plain_words('name')} AS w").selectExpr("name", surname_first("w"), generation("w"))
+    assert {row[0]: row[1:] for row in parts.collect()} == expected
 
 
 def invented_donors(count):
@@ -98,7 +100,8 @@ def invented_donors(count):
 
     def job():
         employer = chance.choice(["RETIRED", *[f"FIRM {chance.randrange(500)}"] * 4])
-        return {"employer": employer, "occupation": "RETIRED" if employer == "RETIRED" else f"JOB {chance.randrange(40)}"}
+        occupation = "RETIRED" if employer == "RETIRED" else f"JOB {chance.randrange(40)}"
+        return {"employer": employer, "occupation": occupation}
 
     for person in range(count):
         surname, given = f"FAMILY{chance.randrange(count // 5)}", chance.choice(["ANN", "AL", "BO", "CY", "DEE", "EVE"])

@@ -58,7 +58,8 @@ def test_only_gifts_lose_an_unknown_amendment_code(spark, tmp_path):
     row = [{"amndt_ind": "X", "zip_code": "021381234"}]
     tables = write_tables(tmp_path, individual_contributions=row, committee_transactions=row)
     assert rows_of(publish.stg_individual_contributions(spark, tables), "amndt_ind", "zip_code") == bag([None, "02138"])
-    assert rows_of(publish.stg_committee_transactions(spark, tables), "amndt_ind", "zip_code") == bag(["X", "021381234"])
+    transfers = publish.stg_committee_transactions(spark, tables)
+    assert rows_of(transfers, "amndt_ind", "zip_code") == bag(["X", "021381234"])
 
 
 def test_codebooks_too_large_to_inline_are_joined_with_the_same_result(spark, rough_tables):

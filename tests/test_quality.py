@@ -6,8 +6,20 @@ from pathlib import Path
 
 import pytest
 
+from tests.brute_force import csv_records, documents, table_rows
 from tests.support import assert_matches_sql, bag, rows_of, write_tables
-from warchest.quality import marts, marts_sql, sources, sources_sql
+from warchest.datasets import DATASETS, Field
+from warchest.quality import (
+    attrition,
+    attrition_sql,
+    drift,
+    marts,
+    marts_sql,
+    reconciliation,
+    reconciliation_sql,
+    sources,
+    sources_sql,
+)
 from warchest.sources.warehouse import Warehouse
 
 CHECK_SQL = {
@@ -19,6 +31,11 @@ CHECK_SQL = {
     sources.election_cycle_audit: sources_sql.FILING_TIMING,
     marts.mart_quality_report: marts_sql.MART_CHECK_FAILURES,
     marts.mart_check_failures: marts_sql.CANDIDATE_PROBLEMS,
+    reconciliation.candidate_summary_reconciliation: reconciliation_sql.CANDIDATE_SUMMARY_GAPS,
+    reconciliation.pac_summary_reconciliation: reconciliation_sql.COMMITTEE_SUMMARY_GAPS,
+    reconciliation.memo_itemization_check: reconciliation_sql.ITEMISED_PAYMENTS,
+    attrition.mart_row_attrition: attrition_sql.ROW_FATES,
+    attrition.candidate_net_receipts: attrition_sql.GROSS_TO_NET_RECEIPTS,
 }
 
 
@@ -95,3 +112,43 @@ def test_mart_checks_find_planted_faults(spark, register, unregistered):
         ["cand_name", "valid_candidates", unregistered],
         ["total_contributions", "nonnegative", 1],
     )
+
+
+def newest_records(tables, kind, delimiter):
+    editions = sorted(documents(tables, kind), key=lambda file: (file["fetched_at"], file["file_id"]))
+    return {file["subject"]: records for file in editions if (records := csv_records(file["body"], delimiter))}
+
+
+def test_codebook_drift_equals_comparing_dictionaries(spark, sample_tables):
+    expected = []
+    for codebook, records in newest_records(sample_tables, "codebook_csv", "|").items():
+        entries = [row for row in table_rows(sample_tables, "codebooks") if row["codebook"] == codebook]
+        in_use = {row["code"]: row["description"] for row in entries}
+        published = {code: label or None for code, label in reversed(records) if code}
+        for code in {code for code, _ in in_use.items() ^ published.items()}:
+            change = "added" if code not in in_use else "relabelled" if code in published else "removed"
+            expected.append((codebook, code, change, in_use.get(code), published.get(code)))
+    assert rows_of(drift.codebook_drift(spark, sample_tables)) == bag(*expected)
+
+
+def test_dictionary_drift_equals_comparing_layouts(spark, sample_tables):
+    expected = set()
+    for name, records in newest_records(sample_tables, "dictionary_csv", ",").items():
+        named = [(pos, record) for pos, record in enumerate(records) if record[0] not in ("", "NULL", "null")]
+        published = {record[0]: (pos, Field.declared(*record)) for pos, record in reversed(named)}
+        expected |= {(name, field.name) for _, field in set(published.values()) ^ set(enumerate(DATASETS[name].fields))}
+    assert rows_of(drift.dictionary_drift(spark, sample_tables), "dataset", "field_name") == bag(*expected)
+
+
+def test_dictionary_drift_names_each_kind_of_change(spark, tmp_path):
+    fields = ["CAND_ID,VARCHAR2(9)", 'CAND_ELECTION_YR,"Number (5,1)"', "FEC_ELECTION_YR,NUMBER(4)", "NOTE,CLOB"]
+    fields += ["CMTE_TP,VARCHAR(1)", "CMTE_ID,VARCHAR(9)", "LINKAGE_ID,NUMBER(12)"]
+    body = "\n".join(["attribute,data_type", *fields])
+    dictionary = {"kind": "dictionary_csv", "subject": "cand_comm_linkage", "body": body}
+    tables = write_tables(tmp_path, metadata_files=[dictionary])
+    assert rows_of(drift.dictionary_drift(spark, tables).drop("dataset")) == bag(
+        ["cand_election_yr", "retyped", 2, 2, "number(4)", "number(5,1)"],
+        ["note", "added", None, 4, None, "text"],
+        ["cmte_id", "moved", 4, 6, "text(9)", "text(9)"],
+        ["cmte_dsgn", "removed", 6, None, "text(1)", None],
+    )

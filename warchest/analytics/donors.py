@@ -4,16 +4,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from warchest.codes import CONTRIBUTION_LIMITS, IS_MEMO, SMALL_DONOR_DOLLARS
 from warchest.functions.fingerprints import stable_id
 from warchest.functions.literals import one_of
-from warchest.functions.money import total
+from warchest.functions.money import as_total, or_zero, total
 from warchest.functions.text import ascii_upper, zip5
+from warchest.operators.changes import current_filings
 from warchest.operators.graphs import connected_components
 from warchest.operators.joins import balanced_join
 from warchest.operators.rows import aggregate
 from warchest.operators.set_joins import overlapping_sets
 from warchest.sources.files import materialize
-from warchest.sources.inputs import open_tables
+from warchest.sources.inputs import RawTables, open_tables
 
 # A donor as one text. The length keeps a short ZIP code from running into the name.
 DONOR_KEY = "concat(length(zip5), zip5, name)"
@@ -28,9 +30,9 @@ def with_donor(contributions: DataFrame) -> DataFrame:
     return identified.selectExpr("*", f"{zip5('zip_code')} AS zip5")
 
 
-def donor_gifts(spark: SparkSession, data_dir: str) -> DataFrame:
+def donor_gifts(tables: RawTables) -> DataFrame:
     """The rows with a donor and a positive amount: gifts, as opposed to refunds and corrections."""
-    return with_donor(open_tables(spark, data_dir).dataset("individual_contributions")).where("transaction_amt > 0")
+    return with_donor(tables.dataset("individual_contributions")).where("transaction_amt > 0")
 
 
 def real_employer(employer: str) -> str:
@@ -40,7 +42,7 @@ def real_employer(employer: str) -> str:
 
 def donor_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each committee's donors per cycle: all, kept from the cycle before, never seen before, and lost."""
-    gifts = donor_gifts(spark, data_dir).where("cmte_id IS NOT NULL")
+    gifts = donor_gifts(open_tables(spark, data_dir)).where("cmte_id IS NOT NULL")
     histories = aggregate(gifts, ["cmte_id", "name", "zip5"], cycles="collect_set(cycle_year)")
     cycles_concerned = "explode(array_union(cycles, transform(cycles, cycle -> cycle + 2))) AS cycle_year"
     gave, gave_before = "array_contains(cycles, cycle_year)", "array_contains(cycles, cycle_year - 2)"
@@ -56,11 +58,52 @@ def donor_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def committee_donor_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs of committees with two or more donors in common in a cycle, and how alike their donor bases are."""
-    gifts = donor_gifts(spark, data_dir).where("cmte_id IS NOT NULL")
-    pairs = overlapping_sets(gifts.selectExpr("cycle_year", "cmte_id AS item", f"{DONOR_KEY} AS element"), ["cycle_year"])
+    gifts = donor_gifts(open_tables(spark, data_dir)).where("cmte_id IS NOT NULL")
+    donor_bases = gifts.selectExpr("cycle_year", "cmte_id AS item", f"{DONOR_KEY} AS element")
+    pairs = overlapping_sets(donor_bases, ["cycle_year"])
     return pairs.toDF("cycle_year", "cmte_a", "cmte_b", "shared_donors", "jaccard")
 
 
+def committee_donor_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How broad each committee's base is per cycle: its money from small donors, its largest donor, its concentration.
+
+    ``effective_donors`` is the number of equal donors that would be as concentrated: the inverse Herfindahl index.
+    """
+    gifts = donor_gifts(open_tables(spark, data_dir)).where("cmte_id IS NOT NULL")
+    small = f"given <= {SMALL_DONOR_DOLLARS}"
+    return aggregate(
+        aggregate(gifts, ["cycle_year", "cmte_id", "name", "zip5"], given=total("transaction_amt")),
+        ["cycle_year", "cmte_id"],
+        donors="count(*)",
+        raised=total("given"),
+        small_donors=f"count_if({small})",
+        from_small_donors=or_zero(total("given", where=small)),
+        from_largest_donor="max(given)",
+        effective_donors="pow(sum(given), 2) / double(sum(given * given))",
+    )
+
+
+def excess_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The donors who gave a candidate's own committee more for one election than the cycle's legal limit.
+
+    Each gift counts once, as last reported and net of refunds filed as negative amounts; memo rows are left out. The
+    rows are leads for a compliance review, not findings: a candidate's own money, for one, has no limit.
+    """
+    read = open_tables(spark, data_dir).dataset
+    needed = ["name", "zip_code", "transaction_pgi", "transaction_amt", "memo_cd"]
+    gifts = with_donor(current_filings(read("individual_contributions"), needed))
+    limits = " ".join(f"WHEN {cycle} THEN {dollars}" for cycle, dollars in CONTRIBUTION_LIMITS.items())
+    totals = aggregate(
+        gifts.where(f"transaction_pgi IS NOT NULL AND NOT {IS_MEMO}"),
+        ["cycle_year", "cmte_id", "transaction_pgi AS election", "name", "zip5"],
+        gifts="count(*)",
+        total=total("transaction_amt"),
+    )
+    over = totals.selectExpr("*", f"{as_total(f'total - CASE cycle_year {limits} END')} AS excess").where("excess > 0")
+    authorized = read("committee_master").where("cmte_dsgn IN ('P', 'A')").select("cmte_id", "cycle_year").distinct()
+    return balanced_join(over, authorized, authorized.columns, "left_semi")
+
+
 def donor_identity_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give one ``donor_id`` to all spellings, ZIP codes and employers of a person, with what they gave in all.
 

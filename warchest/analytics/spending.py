@@ -1,9 +1,11 @@
-"""The vendors that committees pay."""
+"""What committees pay out: to which vendors, and how fast."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from warchest.codes import IS_MEMO
+from warchest.functions.money import as_total, or_zero, total
 from warchest.functions.text import ascii_upper
 from warchest.operators.joins import balanced_join
 from warchest.operators.rows import aggregate, union_all
@@ -31,3 +33,24 @@ def similar_payee_names(spark: SparkSession, data_dir: str, *, threshold: float
     return pairs.where("a != b OR name_a < name_b").selectExpr(
         "state", "least(name_a, name_b) AS name_a", "greatest(name_a, name_b) AS name_b", "similarity"
     )
+
+
+def committee_burn_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each committee's gifts from people against its operating costs, month by month, without memo rows.
+
+    ``balance`` is the difference so far in the cycle, and ``burn_rate`` the dollars spent so far per dollar raised.
+    """
+    read = open_tables(spark, data_dir).dataset
+    flows = union_all(
+        read(dataset)
+        .where(f"cmte_id IS NOT NULL AND transaction_dt IS NOT NULL AND NOT {IS_MEMO}")
+        .selectExpr("*", "trunc(transaction_dt, 'MONTH') AS month_start", f"transaction_amt AS {flow}")
+        for dataset, flow in (("individual_contributions", "raised"), ("operating_expenditures", "spent"))
+    )
+    by = ["cycle_year", "cmte_id", "month_start"]
+    so_far = "sum({}) OVER (PARTITION BY cycle_year, cmte_id ORDER BY month_start)".format
+    return aggregate(flows, by, raised=or_zero(total("raised")), spent=or_zero(total("spent"))).selectExpr(
+        "*",
+        f"{as_total(so_far('raised - spent'))} AS balance",
+        f"if({so_far('raised')} > 0, double({so_far('spent')}) / double({so_far('raised')}), NULL) AS burn_rate",
+    )

@@ -29,7 +29,8 @@ FROM (SELECT cmte_id, min(root) AS network_id FROM reach GROUP BY ALL)
 CORPORATE_MONEY_TRAILS = f"""
 WITH RECURSIVE
 payments AS (
-    SELECT DISTINCT cmte_id AS payer, other_id AS payee FROM {_TIES} AND transaction_tp LIKE '2%' AND transaction_amt > 0
+    SELECT DISTINCT cmte_id AS payer, other_id AS payee
+    FROM {_TIES} AND transaction_tp LIKE '2%' AND transaction_amt > 0
 ),
 trails(cmte_id, hops, source_id) USING KEY (cmte_id) AS (
     SELECT DISTINCT cmte_id, 0, cmte_id FROM committee_master WHERE org_tp = 'C' AND cmte_id IS NOT NULL

@@ -37,6 +37,13 @@ SPENT_FOR = ("24E", "24F")
 SPENT_AGAINST = ("24A", "24N")
 INDEPENDENT_EXPENDITURES = ("24A", "24E")
 
+# A memo row itemises money that another row already reports.
+IS_MEMO = "memo_cd <=> 'X'"
+
+# Dollars one person may give a candidate's committee per election, by cycle, and the most a small donor gives in all.
+CONTRIBUTION_LIMITS = {2016: 2700, 2018: 2700, 2020: 2800, 2022: 2900, 2024: 3300, 2026: 3500}
+SMALL_DONOR_DOLLARS = 200
+
 # The four codebooks, with the names of the code and label columns of their lookup tables.
 CODEBOOKS = {
     "parties": ("party_code", "party"),

@@ -11,8 +11,8 @@ def fingerprint(columns: Iterable[str]) -> str:
     One 64-bit hash would collide among billions of rows; with two, the odds among a trillion are below 1 in 10^14.
     Spark's hashes skip nulls, so a marker before each column keeps values from sliding into an empty neighbour.
     """
-    marked = ", ".join(f"0, {column}" for column in columns)
-    return f"named_struct('high', xxhash64(1, {marked}), 'low', xxhash64(2, {marked}))"
+    marked = "".join(f", 0, {column}" for column in columns)
+    return f"named_struct('high', xxhash64(1{marked}), 'low', xxhash64(2{marked}))"
 
 
 def stable_id(columns: Iterable[str]) -> str:

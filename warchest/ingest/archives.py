@@ -122,7 +122,7 @@ class ArchiveIngest:
         return aggregate(
             union_all([self._archives_and_records(), ignored]),
             ["archive_id"],
-            status="CASE WHEN count(dataset) = 0 THEN 'ignored' WHEN count(error) > 0 THEN 'unreadable' ELSE 'loaded' END",
+            status="if(count(dataset) = 0, 'ignored', if(count(error) > 0, 'unreadable', 'loaded'))",
             loaded_rows=f"count_if({IS_LOADED})",
             rejected_rows=f"count_if({IS_REJECTED})",
         )

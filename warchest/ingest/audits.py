@@ -125,7 +125,8 @@ def _declared_fields(wanted: Callable[[Field], bool]) -> str:
 
 def _fits(text: str, type_name: str) -> str:
     """True if ``text`` is a number that the type named by ``type_name`` can hold."""
-    types = {field.exact_type for dataset in DATASETS.values() for field in dataset.fields if field.parse_as == "number"}
+    fields = (field for dataset in DATASETS.values() for field in dataset.fields)
+    types = {field.exact_type for field in fields if field.parse_as == "number"}
     casts = " ".join(f"WHEN '{name}' THEN {parse_number(text, name)} IS NOT NULL" for name in sorted(types))
     return f"CASE {type_name} {casts} END"
 

@@ -128,8 +128,7 @@ def latest_amendments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each gift from a person once, as last reported. The marts, by contrast, add up every copy and amendment."""
     gifts = open_tables(spark, data_dir).dataset(_GIFTS.name)
     shown = "cycle_year cmte_id tran_id sub_id file_num amndt_ind name transaction_dt transaction_amt".split()
-    the_rest = fingerprint(column for column in gifts.columns if column not in shown)
-    return current_filings(gifts.selectExpr(*shown, f"{the_rest} AS the_rest")).drop("the_rest")
+    return current_filings(gifts, shown).select(*shown, "versions")
 
 
 def _all_records(spark: SparkSession, data_dir: str, dataset: Dataset) -> tuple[DataFrame, list[Download]]:

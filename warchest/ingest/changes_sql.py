@@ -22,6 +22,16 @@ def _keyed_downloads(name: str) -> str:
     )"""
 
 
+def _standing(table: str) -> str:
+    return f"""
+    SELECT *, count(*) OVER filed AS versions
+    FROM (SELECT *, if(cmte_id IS NULL OR tran_id IS NULL, row_number() OVER (), 0) AS alone
+          FROM (SELECT DISTINCT * FROM {table}))
+    WINDOW filed AS (PARTITION BY cycle_year, cmte_id, tran_id, alone)
+    QUALIFY file_num IS NOT DISTINCT FROM max(file_num) OVER filed
+    """
+
+
 CHANGED_GIFTS = f"""
 WITH {_keyed_downloads("individual_contributions")}
 SELECT cycle_year, calendar.run_date, sub_id,
@@ -45,7 +55,8 @@ COMMITTEE_VERSIONS = f"""
 WITH {_keyed_downloads("committee_master")},
 runs AS (
     SELECT cycle_year, cmte_id, {_TRACKED}, island, min(run_date) AS valid_from, max(n) + 1 AS n
-    FROM (SELECT *, n - row_number() OVER (PARTITION BY cycle_year, cmte_id, {_TRACKED} ORDER BY n) AS island FROM keyed)
+    FROM (SELECT *, n - row_number() OVER (PARTITION BY cycle_year, cmte_id, {_TRACKED} ORDER BY n) AS island
+          FROM keyed)
     GROUP BY ALL
 )
 SELECT cycle_year, cmte_id, valid_from, run_date AS valid_to, {_TRACKED}
@@ -64,11 +75,10 @@ FROM held JOIN {decoded_transactions("gifts", "len(faults) = 0")} USING (cycle_y
 WHERE state {IN_STATES} GROUP BY ALL
 """
 
-CURRENT_GIFTS = """
-SELECT cycle_year, cmte_id, tran_id, sub_id, file_num, amndt_ind, name, transaction_dt, transaction_amt,
-       count(*) OVER gift AS versions
-FROM (SELECT *, if(cmte_id IS NULL OR tran_id IS NULL, row_number() OVER (), 0) AS alone
-      FROM (SELECT DISTINCT * FROM individual_contributions))
-WINDOW gift AS (PARTITION BY cycle_year, cmte_id, tran_id, alone)
-QUALIFY file_num IS NOT DISTINCT FROM max(file_num) OVER gift
+STANDING_GIFTS = _standing("individual_contributions")
+STANDING_EXPENDITURES = _standing("operating_expenditures")
+
+CURRENT_GIFTS = f"""
+SELECT cycle_year, cmte_id, tran_id, sub_id, file_num, amndt_ind, name, transaction_dt, transaction_amt, versions
+FROM ({STANDING_GIFTS})
 """

@@ -22,6 +22,9 @@ from warchest.sources.warehouse import Warehouse
 UNDECLARED_TYPE = "VARCHAR(420)"
 MAX_LAYOUT_FIELDS = 1000
 
+_PARSE_CASES = " ".join(f"WHEN contains(upper(data_type), '{keyword}') THEN '{kind}'" for keyword, kind in PARSE_RULES)
+PARSE_AS = f"CASE {_PARSE_CASES} ELSE 'text' END AS parse_as"
+
 
 def codebook_page_extract(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Take the codes and their meanings off saved codebook pages and write them as pipe-delimited files."""
@@ -59,10 +62,8 @@ def codebook_load(spark: SparkSession, data_dir: str, *, output: str | None = No
 
 def dictionary_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read all editions of the data dictionaries, and say for each field how its declared type is parsed."""
-    rules = " ".join(f"WHEN contains(upper(data_type), '{keyword}') THEN '{kind}'" for keyword, kind in PARSE_RULES)
-    return dictionary_records(TableFolder(spark, data_dir)).selectExpr(
-        "file_id", "subject", "pos", "attribute", "data_type", f"CASE {rules} ELSE 'text' END AS parse_as"
-    )
+    fields = dictionary_records(TableFolder(spark, data_dir))
+    return fields.selectExpr("file_id", "subject", "pos", "attribute", "data_type", PARSE_AS)
 
 
 def documented_dataset(spark: SparkSession, data_dir: str, name: str) -> Dataset:

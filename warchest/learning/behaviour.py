@@ -18,6 +18,7 @@ from warchest.functions.money import total
 from warchest.operators.rows import aggregate
 from warchest.runs import side_by_side
 from warchest.sources.files import materialize
+from warchest.sources.inputs import open_tables
 from warchest.sources.warehouse import Warehouse
 
 SEGMENTS = 5
@@ -44,7 +45,7 @@ def donor_return_model(
     model, the predictions and the area under their ROC curve go to ``<output>/models/donor_return``.
     """
     warehouse, folder = Warehouse(spark, output), "models/donor_return"
-    gifts = donor_gifts(spark, data_dir).where(one_of("cycle_year", [cycle - 4, cycle - 2, cycle]))
+    gifts = donor_gifts(open_tables(spark, data_dir)).where(one_of("cycle_year", [cycle - 4, cycle - 2, cycle]))
     next_cycle = "lead(cycle_year) OVER (PARTITION BY name, zip5 ORDER BY cycle_year)"
     habits = aggregate(
         gifts, ["name", "zip5", "cycle_year"], gifts="count(*)", total=total("transaction_amt"), **_RETURN_FEATURES
@@ -85,7 +86,7 @@ def donor_segments(
     """
     warehouse, folder = Warehouse(spark, output), "models/donor_segments"
     figures = {"gifts": "count(*)", "total": total("transaction_amt"), "committees": "count(DISTINCT cmte_id)"}
-    gifts = donor_gifts(spark, data_dir).where(one_of("cycle_year", [cycle]))
+    gifts = donor_gifts(open_tables(spark, data_dir)).where(one_of("cycle_year", [cycle]))
     donors = materialize(aggregate(gifts, ["name", "zip5"], **figures), "donors")
     if donors.isEmpty():
         return donors.selectExpr("*", "0 AS segment")

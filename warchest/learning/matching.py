@@ -37,7 +37,9 @@ def donor_fuzzy_matching(
     (Warehouse(spark, output).root / "models/donor_matching").write_text("probabilities.json", _describe(linkage))
 
     linked = materialize(linkage.records, "linked-records")
-    clashes = aggregate(linked, ["entity"], **{f"{mark}s": f"min({mark}) != max({mark})" for mark in ("middle", "generation")})
+    clashes = aggregate(
+        linked, ["entity"], middles="min(middle) != max(middle)", generations="min(generation) != max(generation)"
+    )
     person = with_columns(
         balanced_join(linked, clashes.where("middles OR generations"), ["entity"], "left"),
         entity=f"coalesce(entity, {fingerprint(RECORD)})",

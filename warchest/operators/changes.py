@@ -10,6 +10,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from warchest.functions.fingerprints import fingerprint
 from warchest.operators.joins import balanced_join
 from warchest.operators.rows import aggregate
 
@@ -64,17 +65,19 @@ def differences(history: DataFrame, key: str, value: str) -> DataFrame:
     return linked.selectExpr("cycle_year", key, events).where("run_date IS NOT NULL")
 
 
-def current_filings(transactions: DataFrame) -> DataFrame:
+def current_filings(transactions: DataFrame, columns: Sequence[str]) -> DataFrame:
     """``transactions`` without copies and without rows that a later report of the same ``tran_id`` supersedes.
 
-    ``versions`` counts the distinct rows of each transaction. A row without a committee or ``tran_id`` stands alone.
-    Only amended transactions are joined back, and no window has to hold all versions of one.
+    The result has the transaction's key, ``file_num``, the other ``columns`` and ``versions``, the number of distinct
+    rows filed for it. A row without a committee or ``tran_id`` stands alone. The remaining columns travel as a
+    fingerprint, only amended transactions are joined back, and no window has to hold all versions of one.
     """
     key = ["cmte_id", "tran_id", "cycle_year"]
-    distinct = transactions.distinct()
+    kept = list(dict.fromkeys([*key, "file_num", *columns]))
+    the_rest = fingerprint(column for column in transactions.columns if column not in kept)
+    distinct = transactions.selectExpr(*kept, f"{the_rest} AS the_rest").distinct()
     identified = "count_if(cmte_id IS NOT NULL AND tran_id IS NOT NULL)"
     amended = aggregate(distinct, key, versions=identified, last_report="max(file_num)").where("versions > 1")
-    current = balanced_join(distinct, amended, key, "left", nulls_match=True).where(
-        "versions IS NULL OR file_num <=> last_report"
-    )
-    return current.selectExpr(*transactions.columns, "coalesce(versions, 1) AS versions")
+    flagged = balanced_join(distinct, amended, key, "left", nulls_match=True)
+    current = flagged.where("versions IS NULL OR file_num <=> last_report")
+    return current.selectExpr(*kept, "coalesce(versions, 1) AS versions")

@@ -101,4 +101,5 @@ def _leaders(edges: DataFrame, seed: int) -> DataFrame:
 def _relabel(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
     """Replace each node in ``column`` by its leader, if it has one."""
     joined = balanced_join(rows, leaders.selectExpr(f"node AS {column}", "leader AS _leader"), [column], "left")
-    return joined.selectExpr(*(f"coalesce(_leader, {name}) AS {name}" if name == column else name for name in rows.columns))
+    relabelled = f"coalesce(_leader, {column}) AS {column}"
+    return joined.selectExpr(*(relabelled if name == column else name for name in rows.columns))

@@ -96,7 +96,7 @@ def _agreeing_pairs(
 
 
 def _exactly(at_least: np.ndarray) -> np.ndarray:
-    """From the pairs agreeing on at least each pattern's fields to those agreeing on just these: inclusion-exclusion."""
+    """The pairs that agree on just each pattern's fields, by inclusion and exclusion from those that agree on more."""
     exact, patterns = at_least.copy(), np.arange(len(at_least))
     for bit in 1 << np.arange(len(at_least).bit_length() - 1):
         lacking = patterns[patterns & bit == 0]
@@ -146,5 +146,7 @@ def _matches(
     group = ["block", "pattern", "compared"]
     anchors = aggregate(members, group, anchor="min(profile)", size="sum(copies)").where("size > 1")
     return aggregate(
-        balanced_join(members, anchors, group), ["profile", "anchor"], probability=f"max(element_at({chances}, pattern))"
+        balanced_join(members, anchors, group),
+        ["profile", "anchor"],
+        probability=f"max(element_at({chances}, pattern))",
     )

@@ -47,7 +47,7 @@ def overlapping_sets(members: DataFrame, scope: Sequence[str]) -> DataFrame:
 
 
 def similar_texts(texts: DataFrame, scope: Sequence[str], threshold: float) -> DataFrame:
-    """All pairs ``a < b`` of texts of one scope whose trigram sets have a Jaccard ``similarity`` of ``threshold`` or more.
+    """All pairs ``a < b`` of texts of one scope whose trigram sets reach ``threshold`` in Jaccard ``similarity``.
 
     ``texts`` has the ``scope`` columns and ``item``, each row once. The first two trigrams that a similar pair shares
     lie within a short rare prefix of both texts. Pairs of prefix trigrams are therefore the join keys, which are far
@@ -62,7 +62,8 @@ def similar_texts(texts: DataFrame, scope: Sequence[str], threshold: float) -> D
 
     grams = texts.selectExpr(*scope, "item", f"explode({trigrams('item')}) AS gram")
     counted = balanced_join(grams, aggregate(grams, [*scope, "gram"], texts="count(*)"), ["gram", *scope])
-    ordered = aggregate(counted, [*scope, "item"], size="count(*)", grams="sort_array(collect_list(struct(texts, gram))).gram")
+    rarest_first = "sort_array(collect_list(struct(texts, gram))).gram"
+    ordered = aggregate(counted, [*scope, "item"], size="count(*)", grams=rarest_first)
     prefix = f"int(least(size, size * {denominator - numerator} DIV {denominator} + 2))"
     keys = (
         ordered.selectExpr("*", f"explode(sequence(int(least(size, 2)), {prefix})) AS second")
@@ -81,7 +82,8 @@ def similar_texts(texts: DataFrame, scope: Sequence[str], threshold: float) -> D
         size_b="max(size_b)",
         shared=f"size(array_intersect({trigrams('a')}, {trigrams('b')}))",
     )
-    return verified.where(enough("shared")).selectExpr(*scope, "a", "b", "shared / (size_a + size_b - shared) AS similarity")
+    similarity = "shared / (size_a + size_b - shared) AS similarity"
+    return verified.where(enough("shared")).selectExpr(*scope, "a", "b", similarity)
 
 
 def trigrams(text: str) -> str:

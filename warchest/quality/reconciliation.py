@@ -8,9 +8,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from warchest.analytics.candidates import candidate_sums
-from warchest.codes import INDEPENDENT_EXPENDITURES
+from warchest.codes import INDEPENDENT_EXPENDITURES, IS_MEMO
 from warchest.functions.literals import one_of
 from warchest.functions.money import as_total, or_zero, total
+from warchest.operators.changes import current_filings
 from warchest.operators.joins import balanced_join
 from warchest.operators.rows import aggregate, union_all
 from warchest.sources.inputs import open_tables
@@ -59,5 +60,26 @@ def pac_summary_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def memo_itemization_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Set the memo rows that itemise an expenditure, such as a card bill, against the payment they name.
+
+    Both sides count as last reported. ``status`` is ``orphaned`` if the committee filed no such payment in the cycle,
+    ``exceeds`` if the items add up to more than it, and otherwise ``within``.
+    """
+    expenditures = open_tables(spark, data_dir).dataset("operating_expenditures")
+    rows = current_filings(expenditures, ["transaction_amt", "memo_cd", "back_ref_tran_id"])
+    payments = aggregate(
+        rows,
+        ["cycle_year", "cmte_id", f"if({IS_MEMO}, back_ref_tran_id, tran_id) AS payment_id"],
+        payment_rows=f"count_if(NOT {IS_MEMO})",
+        paid=total("transaction_amt", where=f"NOT {IS_MEMO}"),
+        memo_rows=f"count_if({IS_MEMO})",
+        itemized=total("transaction_amt", where=IS_MEMO),
+    )
+    status = "if(payment_rows = 0, 'orphaned', if(itemized > paid, 'exceeds', 'within')) AS status"
+    itemised = payments.where("memo_rows > 0 AND cmte_id IS NOT NULL AND payment_id IS NOT NULL")
+    return itemised.selectExpr("* EXCEPT (payment_rows)", status)
+
+
 def _gap(reported: str, itemized: str) -> str:
     return as_total(f"{reported} - {or_zero(itemized)}")

@@ -65,7 +65,8 @@ def source_checks(spark: SparkSession, tables: RawTables, cycles: Iterable[int]
     declared += [
         (name, field, "relationships", {name, parent}) for name in PARENTS for field, parent in PARENTS[name].items()
     ]
-    parts = [listed_rows(spark, [(*check, 0 if reads <= present else None) for *check, reads in declared], _CHECK_SCHEMA)]
+    so_far = [(*check, 0 if reads <= present else None) for *check, reads in declared]
+    parts = [listed_rows(spark, so_far, _CHECK_SCHEMA)]
     if present:
         parts.append(_key_failures(datasets, entries))
     if any(check == "relationships" and reads <= present for _, _, check, reads in declared):
@@ -178,7 +179,8 @@ def _key_columns(name: str) -> list[str]:
 
 def _key_failures(datasets: Mapping[str, DataFrame], codebook_entries: DataFrame | None) -> DataFrame:
     keys = [
-        rows.selectExpr(*_key_columns(name), f"'{DATASETS[name].key}' AS column_name") for name, rows in datasets.items()
+        rows.selectExpr(*_key_columns(name), f"'{DATASETS[name].key}' AS column_name")
+        for name, rows in datasets.items()
     ]
     if codebook_entries is not None:
         keys.append(codebook_entries.selectExpr("codebook AS table_name", "code AS key_value", "'code' AS column_name"))
@@ -190,7 +192,8 @@ def _key_failures(datasets: Mapping[str, DataFrame], codebook_entries: DataFrame
         repeated="count_if(key_value IS NOT NULL AND copies > 1)",
         missing="sum(if(key_value IS NULL, copies, 0))",
     )
-    return failures.selectExpr(*CHECK[:2], "stack(2, 'unique', repeated, 'not_null', missing) AS (check_name, failures)")
+    stacked = "stack(2, 'unique', repeated, 'not_null', missing) AS (check_name, failures)"
+    return failures.selectExpr(*CHECK[:2], stacked)
 
 
 def _if_present(read: Callable[[], DataFrame]) -> DataFrame | None:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import StructType
 
 from warchest.functions.literals import null_if_among
 
@@ -50,7 +50,7 @@ def read_delimited(
     rows = spark.read.options(**_dialect(delimiter), multiLine=True).schema(schema).csv(path)
     return rows.selectExpr(
         *(
-            f"{null_if_among(field.name, null_tokens)} AS {field.name}" if field.dataType == StringType() else field.name
-            for field in rows.schema
+            f"{null_if_among(name, null_tokens)} AS {name}" if data_type == "string" else name
+            for name, data_type in rows.dtypes
         )
     )

@@ -42,7 +42,8 @@ class TableFolder:
 
     def lines(self) -> DataFrame:
         """Unzipped lines. Those that share dataset, cycle and run date are one download of a whole file."""
-        return self._read("bulk_lines", "line_id BIGINT, dataset STRING, cycle_year INT, run_date DATE, raw_line BINARY")
+        schema = "line_id BIGINT, dataset STRING, cycle_year INT, run_date DATE, raw_line BINARY"
+        return self._read("bulk_lines", schema)
 
     def archives(self) -> DataFrame:
         """ZIP files, one per row."""

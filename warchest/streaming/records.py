@@ -34,7 +34,7 @@ def stream_line_ingest(
     deliveries: int = DELIVERIES,
     output: str | None = None,
 ) -> DataFrame:
-    """Stream raw lines into the typed tables under ``<output>/live/records``, and account for every download's lines."""
+    """Stream raw lines into the typed tables under ``<output>/live/records``, and account for every line."""
     warehouse, tables, chosen = Warehouse(spark, output), TableFolder(spark, data_dir), select_datasets(datasets)
     stream = partial(typed_records, datasets=chosen, warehouse=warehouse)
     replay(tables.location("bulk_lines"), tables.lines().schema, stream, warehouse, "lines", deliveries)

@@ -58,7 +58,7 @@ def stream_candidate_totals(
     deliveries: int = DELIVERIES,
     output: str | None = None,
 ) -> DataFrame:
-    """Stream the gifts from people into ``<output>/live/candidate_totals``, which ends up equal to the candidate mart."""
+    """Stream the gifts from people into ``<output>/live/candidate_totals``, a live copy of the candidate mart."""
     warehouse, tables = Warehouse(spark, output), open_tables(spark, data_dir)
     stream = partial(candidate_totals, models=Models(tables, cycles), warehouse=warehouse)
     replay(tables.location(_GIFTS), tables.dataset(_GIFTS).schema, stream, warehouse, "candidate_totals", deliveries)
@@ -78,7 +78,8 @@ def stream_weekly_outside_spending(
 def state_totals(gifts: DataFrame, codebooks: Codebooks, warehouse: Warehouse) -> DataStreamWriter:
     """Publish all totals after each batch; there are at most 51 per cycle."""
     in_states = staging.individual_contributions(gifts, codebooks).where(one_of("state", STATES))
-    totals = aggregate(in_states, ["cycle_year", "state"], row_count="count(*)", sum_indiv_contr=total("transaction_amt"))
+    by = ["cycle_year", "state"]
+    totals = aggregate(in_states, by, row_count="count(*)", sum_indiv_contr=total("transaction_amt"))
     table = _state_table(warehouse)
     return totals.writeStream.outputMode("complete").foreachBatch(
         lambda batch, _: table.replace(batch.repartition("cycle_year"))
