@@ -159,6 +159,6 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
 
 def final_plan(frame: DataFrame) -> str:
     """Run ``frame`` and return the physical plan that adaptive execution ended up with."""
-    frame.collect()
     with settings(frame.sparkSession, {"spark.sql.maxMetadataStringLength": "10000"}):
+        frame.collect()
         return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]

@@ -5,13 +5,14 @@ from __future__ import annotations
 import logging
 from collections.abc import Iterable, Sequence
 from datetime import date
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from warchest.codes import DEFAULT_CYCLES
 from warchest.datasets import Dataset, select_datasets
-from warchest.functions.literals import one_of
+from warchest.functions.literals import literal, one_of
 from warchest.functions.money import total
 from warchest.functions.text import line_text
 from warchest.ingest.loading import IS_LOADED, IS_REJECTED, load_records, raw_figures, stage_records
@@ -79,29 +80,12 @@ class ArchiveIngest:
         """
         if not batches:
             return
-        archives = self._archives.where(_covers(batches))
-        unzipped = with_one_retry(lambda: Unzipped(archives), "Unzipping")
-        lines = unzipped.lines().selectExpr("*", f"DATE '{self.run_date}' AS run_date")
-
-        def load_together(dataset: Dataset, together: list[Batch]) -> None:
-            downloads = [Download(dataset.name, batch.cycle_year, self.run_date) for batch in together]
-            records = parse_records(lines.where(_covers(together)), dataset, self.extra_date_formats)
-            staged = stage_records(self.warehouse, dataset, records, downloads)
-            load_records(self.warehouse, dataset, staged, [batch.cycle_year for batch in together])
-            for batch in together:
-                self._progress.finish(batch.step)
-
-        def load_dataset(dataset: Dataset) -> None:
-            own = [batch for batch in batches if batch.dataset == dataset.name]
-            try:
-                load_together(dataset, own)
-            except Exception:
-                log.warning("Loading %s failed; trying each cycle once more", dataset.name, exc_info=True)
-                side_by_side(self.warehouse.spark, lambda batch: load_together(dataset, [batch]), own, at_once=1)
-
-        self._unreadable.replace(unzipped.unreadable(), [batch[:2] for batch in batches])
         named = {batch.dataset for batch in batches}
-        side_by_side(self.warehouse.spark, load_dataset, [item for item in self.datasets if item.name in named])
+        archives = self._archives.where(_covers(batches))
+        with with_one_retry(lambda: Unzipped(archives), "Unzipping") as unzipped:
+            self._unreadable.replace(unzipped.unreadable(), [batch[:2] for batch in batches])
+            load = partial(self._load_dataset, lines=unzipped.lines(), batches=batches)
+            side_by_side(self.warehouse.spark, load, [dataset for dataset in self.datasets if dataset.name in named])
 
     def control_totals(self) -> DataFrame:
         """Archives, rows, filled values and money per dataset and cycle, counted from the written tables."""
@@ -127,6 +111,23 @@ class ArchiveIngest:
             rejected_rows=f"count_if({IS_REJECTED})",
         )
 
+    def _load_dataset(self, dataset: Dataset, lines: DataFrame, batches: Sequence[Batch]) -> None:
+        own = [batch for batch in batches if batch.dataset == dataset.name]
+        try:
+            self._load_cycles(dataset, lines, own)
+        except Exception:
+            log.warning("Loading %s failed; trying each cycle once more", dataset.name, exc_info=True)
+            side_by_side(lines.sparkSession, lambda batch: self._load_cycles(dataset, lines, [batch]), own, at_once=1)
+
+    def _load_cycles(self, dataset: Dataset, lines: DataFrame, batches: Sequence[Batch]) -> None:
+        downloads = [Download(dataset.name, batch.cycle_year, self.run_date) for batch in batches]
+        dated = lines.where(_covers(batches)).selectExpr("*", f"{literal(self.run_date)} AS run_date")
+        records = parse_records(dated, dataset, self.extra_date_formats)
+        staged = stage_records(self.warehouse, dataset, records, downloads)
+        load_records(self.warehouse, dataset, staged, [batch.cycle_year for batch in batches])
+        for batch in batches:
+            self._progress.finish(batch.step)
+
     def _archives_and_records(self) -> DataFrame:
         archives = self._archives.select("dataset", "cycle_year", "archive_id", "archive_path")
         parts = [archives, self._unreadable.read().drop("archive_path"), raw_figures(self.warehouse, self.datasets)]
@@ -203,14 +204,12 @@ def archives_to_dashboard(
 def zip_member_scan(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Store the lines of all archives' top-level members as valid text, and list the archives that are unreadable."""
     warehouse = Warehouse(spark, output)
-    unzipped = Unzipped(open_archives(spark, data_dir))
     text = f"{line_text('raw_line')} AS line_text"
-    tables = {
-        "unzipped/lines": unzipped.lines().selectExpr("archive_id", "member", "line_id AS line_no", text),
-        "unzipped/unreadable_archives": unzipped.unreadable(),
-    }
-    lines, _ = side_by_side(spark, lambda name: warehouse.publish(tables[name], name), tables)
-    return lines
+    with Unzipped(open_archives(spark, data_dir)) as unzipped:
+        if unreadable := warehouse.publish(unzipped.unreadable(), "unzipped/unreadable_archives").count():
+            log.warning("%d archives are unreadable; see unzipped/unreadable_archives", unreadable)
+        lines = unzipped.lines().selectExpr("archive_id", "member", "line_id AS line_no", text)
+        return warehouse.publish(lines, "unzipped/lines")
 
 
 def _covers(batches: Iterable[Batch]) -> str:

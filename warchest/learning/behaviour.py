@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, Transformer
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import StandardScaler, VectorAssembler
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.feature import SQLTransformer, VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -82,30 +82,42 @@ def donor_segments(
     """Sort a cycle's donors into five segments by how often, how much and to how many committees they give.
 
     K-means runs on the standardised logarithms of the three figures, from a few starts of which the tightest wins.
-    Each segment's size and centre, also in gifts, dollars and committees, go to ``<output>/models/donor_segments``.
+    Donors with equal figures are one weighted point. Each segment's size and centre, also in gifts, dollars and
+    committees, go to ``<output>/models/donor_segments``.
     """
     warehouse, folder = Warehouse(spark, output), "models/donor_segments"
     figures = {"gifts": "count(*)", "total": total("transaction_amt"), "committees": "count(DISTINCT cmte_id)"}
     gifts = donor_gifts(open_tables(spark, data_dir)).where(one_of("cycle_year", [cycle]))
     donors = materialize(aggregate(gifts, ["name", "zip5"], **figures), "donors")
-    if donors.isEmpty():
-        return donors.selectExpr("*", "0 AS segment")
 
-    logs = donors.withColumn("logs", array_to_vector(F.array(*map(F.log1p, figures))))
-    scaled = StandardScaler(inputCol="logs", outputCol="features", withMean=True).fit(logs).transform(logs)
-    starts = [KMeans(k=SEGMENTS, seed=seed, tol=1e-2, predictionCol="segment") for seed in range(KMEANS_STARTS)]
-    fitted = side_by_side(spark, lambda start: start.fit(scaled), starts)
-    segmented = min(fitted, key=lambda model: model.summary.trainingCost).transform(scaled)
+    moments = {name: f"array(avg(log1p({name})), stddev_pop(log1p({name})))" for name in figures}
+    axes = [
+        f"(log1p({name}) - {mean}D) / {spread}D" if (spread or 0) > 1e-9 else "0D"
+        for name, (mean, spread) in aggregate(donors, [], **moments).first().asDict().items()
+    ]
+    features = array_to_vector(F.expr(f"array({', '.join(axes)})"))
+    points = materialize(aggregate(donors, list(figures), donors="count(*)"), "points").withColumn("features", features)
+    model = _fit_segments(points)
 
+    mean = "sum(donors * {}) / sum(donors)".format
     centres = aggregate(
-        segmented.withColumn("point", vector_to_array("features")),
+        model.transform(points),
         ["segment"],
-        donors="count(*)",
-        centre=f"array({', '.join(f'avg(point[{axis}])' for axis in range(len(figures)))})",
-        **{f"typical_{figure}": f"expm1(avg(log1p({figure})))" for figure in figures},
+        donors="sum(donors)",
+        centre=f"array({', '.join(map(mean, axes))})",
+        **{f"typical_{name}": f"expm1({mean(f'log1p({name})')})" for name in figures},
     )
     warehouse.publish(centres, f"{folder}/centres")
-    return segmented.select(*donors.columns, "segment")
+    return model.transform(donors.withColumn("features", features)).drop("features")
+
+
+def _fit_segments(points: DataFrame) -> Transformer:
+    if points.limit(2).count() < 2:
+        return SQLTransformer(statement="SELECT *, 0 AS segment FROM __THIS__")
+    settings = {"k": SEGMENTS, "tol": 1e-2, "weightCol": "donors", "predictionCol": "segment"}
+    starts = [KMeans(seed=seed, **settings) for seed in range(KMEANS_STARTS)]
+    fitted = side_by_side(points.sparkSession, lambda start: start.fit(points), starts)
+    return min(fitted, key=lambda model: model.summary.trainingCost)
 
 
 def _probability(regression: LogisticRegressionModel) -> str:

@@ -6,6 +6,8 @@ Intermediate graphs are written to shared storage, so lineage stays short and su
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import DataFrame
 
 from warchest.operators.joins import balanced_join
@@ -65,26 +67,52 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.009)
 def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
     """For each ``node`` reachable from a node of ``sources``: the fewest ``hops`` and the least ``source`` that near.
 
-    Breadth-first search to any depth. Edges into nodes already reached are dropped after every few levels, so the
-    long thin tail of a search runs on what little is left of the graph.
+    Labels spread along the edges until none improves. After every few steps the nodes that are settled leave the graph
+    and chains in the rest are shortened, so a long thin tail takes logarithmically many steps on a small table.
     """
-    frontier = sources.distinct().selectExpr("node", "0 AS hops", "node AS source")
-    found, depth = [frontier], 0
-    while True:
-        unreached = balanced_join(edges, found[-1].selectExpr("node AS dst"), ["dst"], "left_anti")
-        edges = materialize(unreached.select("src", "dst"), "edges")
-        # An edge of length zero from each target to itself lets it keep the best label it has had.
-        links = edges.selectExpr("stack(2, src, dst, 1, dst, dst, 0) AS (src, dst, length)").distinct()
-        labels = frontier
+    labels = materialize(sources.distinct().selectExpr("node", "0L AS hops", "node AS source"), "labels")
+    edges = edges.where("src != dst").selectExpr("src", "dst", "1L AS length")
+    settled = []
+    for depth in itertools.count(STEPS_PER_WRITE, STEPS_PER_WRITE):
+        # An edge of length zero from each node to itself lets it keep the best label it has had.
+        nodes = union_all([edges.select("dst"), labels.selectExpr("node AS dst")]).distinct()
+        links = materialize(union_all([edges, nodes.selectExpr("dst AS src", "dst", "0L AS length")]), "links")
         for _ in range(STEPS_PER_WRITE):
-            offers = balanced_join(links, labels.withColumnRenamed("node", "src"), ["src"])
-            best = "min(named_struct('hops', hops + length, 'source', source))"
-            labels = aggregate(offers, ["dst AS node"], best=best).select("node", "best.*")
-        found.append(materialize(labels, "labels"))
-        depth += STEPS_PER_WRITE
-        frontier = found[-1].where(f"hops = {depth}")
-        if frontier.isEmpty():
-            return union_all(found)
+            labels = _best_offers(links, labels)
+        labels = materialize(labels, "labels")
+        if labels.where("improved").isEmpty():
+            return union_all([*settled, labels]).selectExpr("node", "int(hops) AS hops", "source")
+        settled.append(labels.where(f"hops < {depth}"))
+        edges = _shorten_chains(_unsettled_edges(links, labels, depth))
+        labels = labels.where(f"hops >= {depth}")
+
+
+def _best_offers(links: DataFrame, labels: DataFrame) -> DataFrame:
+    offers = balanced_join(links, labels.withColumnRenamed("node", "src"), ["src"])
+    offer = "named_struct('hops', hops + length, 'source', source)"
+    best = aggregate(offers, ["dst AS node"], best=f"min({offer})", own=f"min(if(length = 0, {offer}, NULL))")
+    return best.selectExpr("node", "best.*", "best IS DISTINCT FROM own AS improved")
+
+
+def _unsettled_edges(links: DataFrame, labels: DataFrame, depth: int) -> DataFrame:
+    """The edges between nodes at ``depth`` or beyond. ``sole`` marks the only edge into a node without a label."""
+    edges = links.where("length > 0")
+    for end in ("dst", "src"):
+        edges = balanced_join(edges, labels.selectExpr(f"node AS {end}", f"hops AS {end}_hops"), [end], "left")
+        edges = edges.where(f"coalesce({end}_hops, {depth}) >= {depth}")
+    ways_in = aggregate(edges, ["dst"], sole="count(*) = 1 AND count(dst_hops) = 0")
+    return materialize(balanced_join(edges, ways_in, ["dst"]).select("src", "dst", "length", "sole"), "edges")
+
+
+def _shorten_chains(edges: DataFrame, doublings: int = 3) -> DataFrame:
+    """Let each edge out of a node with a ``sole`` way in start where that way does. No distance changes."""
+    for _ in range(doublings):
+        ways_in = edges.where("sole").selectExpr("dst AS src", "src AS start", "length AS lead_in")
+        edges = balanced_join(edges, ways_in, ["src"], "left").selectExpr(
+            "coalesce(start, src) AS src", "dst", "length + coalesce(lead_in, 0) AS length", "sole"
+        )
+    # The edges of a ring that nothing leads into would double for ever.
+    return edges.where(f"src != dst AND length < {2**31}").drop("sole")
 
 
 def _undirected(edges: DataFrame) -> DataFrame:

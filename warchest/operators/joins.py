@@ -23,14 +23,11 @@ def balanced_join(
     its partitioning, and a hot key then lands in one task. Null-safe equality hashes differently from the bare keys,
     which rules that reuse out. Null keys still match nothing unless ``nulls_match`` is set.
     """
-    if not nulls_match:
-        complete = " AND ".join(f"{key} IS NOT NULL" for key in keys)
-        right = right.where(complete)
-        if how in ("inner", "left_semi"):
-            left = left.where(complete)
     twins = {key: f"_right_{key}" for key in keys}
-    equal = " AND ".join(f"{key} <=> {twin}" for key, twin in twins.items())
-    return left.join(right.withColumnsRenamed(twins), F.expr(equal), how).drop(*twins.values())
+    conditions = [f"{key} <=> {twin}" for key, twin in twins.items()]
+    if not nulls_match:
+        conditions += [f"{key} IS NOT NULL AND {twin} IS NOT NULL" for key, twin in twins.items()]
+    return left.join(right.withColumnsRenamed(twins), F.expr(" AND ".join(conditions)), how).drop(*twins.values())
 
 
 def join_dimensions(facts: DataFrame, dimensions: Sequence[Dimension]) -> DataFrame:

@@ -32,7 +32,7 @@ def overlapping_sets(members: DataFrame, scope: Sequence[str]) -> DataFrame:
     held_back = aggregate(shared, [*scope, "item"], last="max(struct(holders, element))")
     prefixes = balanced_join(shared, held_back, ["item", *scope]).where("element != last.element")
 
-    meetings = _meetings(prefixes, ["element", *scope], "last")
+    meetings = _meetings(prefixes, prefixes, ["element", *scope], "last").where("a < b")
     pairs = aggregate(
         meetings,
         [*scope, "a", "b", "least(last_a, last_b).element AS element", "if(last_a < last_b, b, a) AS item"],
@@ -71,9 +71,15 @@ def similar_texts(texts: DataFrame, scope: Sequence[str], threshold: float) -> D
         .selectExpr(*scope, "item", "size", "second", "xxhash64(first, element_at(grams, second)) AS key")
     )
     keys = materialize(keys, "trigram-keys")
-    contested = aggregate(keys, [*scope, "key"], holders="count(*)").where("holders > 1")
-    meetings = _meetings(balanced_join(keys, contested, ["key", *scope]), ["key", *scope], "size", "second")
-    candidates = meetings.where(enough("2 + least(size_a - second_a, size_b - second_b)"))
+    # The shorter text of a pair can spare fewer trigrams, so it is found by a still shorter prefix.
+    early = f"(2 + size - second) * {numerator + denominator}L >= 2 * size * {numerator}L"
+    contested = aggregate(keys, [*scope, "key"], holders=f"count_if({early})", texts="count(*)")
+    keys = materialize(balanced_join(keys, contested.where("holders > 0 AND texts > 1"), ["key", *scope]), "contested")
+    candidates = (
+        _meetings(keys, keys.where(early), ["key", *scope], "size", "second")
+        .where(enough("2 + least(size_a - second_a, size_b - second_b)"))
+        .where("size_b < size_a OR size_b = size_a AND b < a")
+    )
     # An aggregate is a barrier to the filter below, so each candidate is verified once, not once per shared key.
     verified = aggregate(
         candidates,
@@ -83,7 +89,8 @@ def similar_texts(texts: DataFrame, scope: Sequence[str], threshold: float) -> D
         shared=f"size(array_intersect({trigrams('a')}, {trigrams('b')}))",
     )
     similarity = "shared / (size_a + size_b - shared) AS similarity"
-    return verified.where(enough("shared")).selectExpr(*scope, "a", "b", similarity)
+    similar = verified.where(enough("shared"))
+    return similar.selectExpr(*scope, "least(a, b) AS a", "greatest(a, b) AS b", similarity)
 
 
 def trigrams(text: str) -> str:
@@ -91,15 +98,18 @@ def trigrams(text: str) -> str:
     return f"array_distinct(regexp_extract_all({text}, '(?s)(?=(...)).'))"
 
 
-def _meetings(rows: DataFrame, keys: Sequence[str], *carried: str) -> DataFrame:
-    """Pairs ``a < b`` of the ``item`` values under equal ``keys``, of which there are at most ``holders``."""
+def _meetings(probes: DataFrame, indexed: DataFrame, keys: Sequence[str], *carried: str) -> DataFrame:
+    """Each ``item`` of ``probes``, as ``a``, with each one of ``indexed`` under the same ``keys``, as ``b``.
+
+    Both sides give the number of indexed items under their key as ``holders``.
+    """
     tiles = f"ceil(holders / {TILE_SIZE})"
+    # The join multiplies rows, so its task count is not left to adaptive coalescing, which only sees its input.
+    tasks = int(probes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
-    def side(name: str, tile: str) -> DataFrame:
-        return rows.selectExpr(*keys, f"{tile} AS tile", f"item AS {name}", *(f"{c} AS {c}_{name}" for c in carried))
+    def side(rows: DataFrame, name: str, tile: str) -> DataFrame:
+        columns = [f"{tile} AS tile", f"item AS {name}", *(f"{column} AS {column}_{name}" for column in carried)]
+        return rows.selectExpr(*keys, *columns).repartition(tasks, *keys, "tile")
 
-    # The join multiplies rows, so its task count is not left to adaptive coalescing, which only sees its input.
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    in_every_tile = side("a", f"explode(sequence(0L, {tiles} - 1))").repartition(tasks, *keys, "tile")
-    in_one_tile = side("b", f"pmod(xxhash64(item), {tiles})").repartition(tasks, *keys, "tile")
-    return in_every_tile.join(in_one_tile, [*keys, "tile"]).where("a < b")
+    in_every_tile = side(probes, "a", f"explode(sequence(0L, {tiles} - 1))")
+    return in_every_tile.join(side(indexed, "b", f"pmod(xxhash64(item), {tiles})"), [*keys, "tile"])

@@ -11,6 +11,8 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    # A task writes to a handful of partitions, so it can keep a file open for each instead of sorting its rows.
+    "spark.sql.maxConcurrentOutputFileWriters": "8",
     # Ten layouts times several steps overflow the default cache of 100 generated classes.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column expression makes building a plan several times slower.

@@ -9,7 +9,7 @@ from warchest.datasets import DATASETS
 from warchest.functions.literals import label_or_null
 from warchest.operators.rows import split_count
 from warchest.sources import unzip
-from warchest.sources.files import scratch_folder
+from warchest.sources.files import ScratchFolder
 from warchest.sources.inputs import TableFolder
 
 _DATASET_BY_CODE = {dataset.file_code: name for name, dataset in DATASETS.items()}
@@ -17,7 +17,7 @@ _DATASET_BY_CODE = {dataset.file_code: name for name, dataset in DATASETS.items(
 _DATASET_PATH = rf"\A[^/]+/([0-9]{{2}}([0-9]{{2}}))/({'|'.join(_DATASET_BY_CODE)})\2\.zip\z"
 
 # Small row groups let many tasks share the blocks of one large member.
-_ROW_GROUP_BYTES = 8 << 20
+_BLOCK_FORMAT = {"parquet.block.size": 8 << 20, "parquet.enable.dictionary#block": False}
 
 
 def open_archives(spark: SparkSession, source: str) -> DataFrame:
@@ -43,7 +43,8 @@ def open_archives(spark: SparkSession, source: str) -> DataFrame:
 class Unzipped:
     """``archives`` inflated once into shared scratch space, from where any number of steps can read them.
 
-    The written blocks also cut the lineage, so losing an executor later never inflates a large member again.
+    The written blocks also cut the lineage, so losing an executor later never inflates a large member again. They
+    are removed at the end of a ``with`` block.
     """
 
     def __init__(self, archives: DataFrame) -> None:
@@ -55,9 +56,15 @@ class Unzipped:
         spread = archives.repartition(tasks, "archive_id").sortWithinPartitions("dataset", "cycle_year")
         spread = spread.select("archive_id", "archive_path", content)
         blocks = _with_dataset(spread.mapInArrow(unzip.inflate, from_arrow_schema(unzip.BLOCK_SCHEMA)))
-        path = scratch_folder(spark, "unzipped").path
-        blocks.write.mode("append").option("parquet.block.size", _ROW_GROUP_BYTES).parquet(path)
-        self._blocks = spark.read.schema(blocks.schema).parquet(path)
+        self._folder = ScratchFolder(spark, "unzipped")
+        blocks.write.mode("append").options(**_BLOCK_FORMAT).parquet(self._folder.path)
+        self._blocks = spark.read.schema(blocks.schema).parquet(self._folder.path)
+
+    def __enter__(self) -> Unzipped:
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        self._folder.discard()
 
     def lines(self) -> DataFrame:
         """One row per line, with its original bytes as ``raw_line`` and its number in the member as ``line_id``."""

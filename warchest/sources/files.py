@@ -47,14 +47,6 @@ class Folder:
         self._fs.mkdirs(self._entry())
         return self
 
-    def make_temporary(self, purpose: str) -> Folder:
-        """Make a new, uniquely named subfolder that is removed when the application ends."""
-        name = f"warchest-{purpose}-{uuid.uuid4().hex}"
-        entry = self._entry(name)
-        self._fs.mkdirs(entry)
-        self._fs.deleteOnExit(entry)
-        return self / name
-
     def move(self, name: str, new_name: str) -> None:
         if not self._fs.rename(self._entry(name), self._entry(new_name)):
             raise OSError(f"Could not move {name} to {new_name} in {self.path}")
@@ -85,20 +77,28 @@ class Folder:
         return self._path_class(f"{self.path}/{name}")
 
 
-def scratch_folder(spark: SparkSession, purpose: str) -> Folder:
-    """A new folder under ``spark.checkpoint.dir`` that lasts as long as the application.
+class ScratchFolder(Folder):
+    """A new, uniquely named folder under ``spark.checkpoint.dir`` that is removed when the application ends.
 
     Only a local session may leave that setting out, because a temporary folder on one machine is out of reach of
     executors on the others.
     """
-    context = spark.sparkContext
-    shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not shared:
-        if not context.master.startswith("local"):
-            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="warchest-"))
-        shared = context.getCheckpointDir()
-    return Folder(spark, shared).make_temporary(purpose)
+
+    def __init__(self, spark: SparkSession, purpose: str) -> None:
+        context = spark.sparkContext
+        shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+        if not shared:
+            if not context.master.startswith("local"):
+                raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
+            context.setCheckpointDir(tempfile.mkdtemp(prefix="warchest-"))
+            shared = context.getCheckpointDir()
+        super().__init__(spark, f"{shared.rstrip('/')}/warchest-{purpose}-{uuid.uuid4().hex}")
+        self.make()
+        self._fs.deleteOnExit(self._entry())
+
+    def discard(self) -> None:
+        """Give the space back now. This is the only kind of folder the library ever deletes."""
+        self._fs.delete(self._entry(), True)
 
 
 def materialize(rows: DataFrame, purpose: str, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -109,6 +109,6 @@ def materialize(rows: DataFrame, purpose: str, partition_by: Sequence[str] = ())
     columns read only their own share.
     """
     spark = rows.sparkSession
-    path = scratch_folder(spark, purpose).path
+    path = ScratchFolder(spark, purpose).path
     rows.write.parquet(path, mode="append", partitionBy=list(partition_by) or None)
     return spark.read.schema(rows.schema).parquet(path)

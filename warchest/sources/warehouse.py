@@ -9,7 +9,7 @@ from warchest.datasets import DATASETS, Dataset
 from warchest.operators.records import REJECTION_TYPE
 from warchest.operators.rows import union_all
 from warchest.runs import Progress
-from warchest.sources.files import Folder, scratch_folder
+from warchest.sources.files import Folder, ScratchFolder
 from warchest.sources.table import Table
 
 # Where a record came from. For an archive, line_id is the line's number within its member.
@@ -22,7 +22,7 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, root: str | None = None) -> None:
         self.spark = spark
-        self.root = Folder(spark, root) if root else scratch_folder(spark, "warehouse")
+        self.root = Folder(spark, root) if root else ScratchFolder(spark, "warehouse")
 
     def table(self, name: str, schema: str, *partition_by: str) -> Table:
         """The partitioned table ``name``, created if absent."""

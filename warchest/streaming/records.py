@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -76,9 +78,11 @@ def typed_records(lines: DataFrame, datasets: Sequence[Dataset], warehouse: Ware
             tables[dataset.name].replace(records.selectExpr("*", OUTCOME))
 
         try:
-            blank = batch.where(f"NOT {holds_record('raw_line')}")
-            blank_lines.replace(aggregate(blank, [*DOWNLOAD_COLUMNS, "batch_id"], blank_lines="count(*)"))
-            side_by_side(warehouse.spark, store_dataset, datasets)
+            blank = f"count_if(NOT {holds_record('raw_line')})"
+            arrived = aggregate(batch, [*DOWNLOAD_COLUMNS, "batch_id"], blank_lines=blank)
+            blank_lines.replace(arrived)
+            present = {row.dataset for row in batch.select("dataset").distinct().collect()}
+            side_by_side(warehouse.spark, store_dataset, [dataset for dataset in datasets if dataset.name in present])
         finally:
             batch.unpersist()
 
@@ -87,7 +91,15 @@ def typed_records(lines: DataFrame, datasets: Sequence[Dataset], warehouse: Ware
 
 def distinct_gifts(gifts: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Append each row the first time it is seen, however long ago. The state holds fingerprints, not rows."""
-    first_seen = gifts.selectExpr("*", f"{fingerprint(gifts.columns)} AS content").dropDuplicates(["content"])
+
+    # A stream's dropDuplicates does not combine before its shuffle, so a flood of copies would all reach one task.
+    def without_nearby_copies(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            halves = np.column_stack([half.to_numpy() for half in batch["content"].flatten()])
+            yield batch.take(np.unique(halves.view("V16"), return_index=True)[1])
+
+    marked = gifts.selectExpr("*", f"{fingerprint(gifts.columns)} AS content")
+    first_seen = marked.mapInArrow(without_nearby_copies, marked.schema).dropDuplicates(["content"])
     path = (warehouse.root / _DISTINCT_GIFTS).path
     return first_seen.drop("content").writeStream.format("parquet").option("path", path)
 
