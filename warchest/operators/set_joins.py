@@ -80,13 +80,14 @@ def similar_texts(texts: DataFrame, scope: Sequence[str], threshold: float) -> D
         .where(enough("2 + least(size_a - second_a, size_b - second_b)"))
         .where("size_b < size_a OR size_b = size_a AND b < a")
     )
-    # An aggregate is a barrier to the filter below, so each candidate is verified once, not once per shared key.
+    # Each candidate is verified once, after the aggregation. If the count could be null, Catalyst would infer a null
+    # test from the filter below and push a copy of the whole verification into the join.
     verified = aggregate(
         candidates,
         [*scope, "a", "b"],
         size_a="max(size_a)",
         size_b="max(size_b)",
-        shared=f"size(array_intersect({trigrams('a')}, {trigrams('b')}))",
+        shared=f"coalesce(size(array_intersect({trigrams('a')}, {trigrams('b')})), 0)",
     )
     similarity = "shared / (size_a + size_b - shared) AS similarity"
     similar = verified.where(enough("shared"))
