@@ -1,13 +1,14 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
-from tests.support import roughen
+from tests.support import Result, collected, roughen
 from warchest.session import build_session
 
 
@@ -20,7 +21,6 @@ def spark() -> Iterator[SparkSession]:
             "spark.driver.memory": "6g",
             # Hundreds of short queries spend more on the optimising compiler than they gain from it.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g -XX:+UseParallelGC",
-            "spark.buffer.pageSize": "1m",
             "spark.ui.showConsoleProgress": "false",
         },
     )
@@ -40,6 +40,21 @@ def rough_tables(sample_tables: str, tmp_path_factory: pytest.TempPathFactory) -
     return roughen(Path(sample_tables), tmp_path_factory.mktemp("rough"))
 
 
+@pytest.fixture(scope="module")
+def finished_jobs(request: pytest.FixtureRequest, spark: SparkSession, rough_tables: str) -> dict[Callable, Future]:
+    """The jobs behind this module's ``result`` tests, run a few at a time since each leaves most cores idle."""
+    tests = [item for item in request.session.items if item.module is request.module and "result" in item.fixturenames]
+    jobs = [test.callspec.params["job"] for test in tests]
+    with ThreadPoolExecutor(4) as pool:
+        return {job: pool.submit(lambda job: collected(job(spark, rough_tables)), job) for job in jobs}
+
+
+@pytest.fixture
+def result(finished_jobs: dict[Callable, Future], job: Callable) -> Result:
+    """The columns and rows that the test's ``job`` gives for the rough tables."""
+    return finished_jobs[job].result()
+
+
 @pytest.fixture
 def output(tmp_path: Path) -> str:
     return str(tmp_path / "warehouse")

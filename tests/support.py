@@ -19,6 +19,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from warchest.datasets import DATASETS, SUMMARY_DATASETS, Field
 
+Result = tuple[list[str], list[tuple]]
+
+# All codes, people and committees in the tests are made up.
 CODEBOOK_ROWS = [
     ("parties", "HBR", "Harbor Party"),
     ("parties", "NA", "Northern 'Almanac' ${env:HOME} \\"),
@@ -129,7 +132,7 @@ def bag(*rows: Iterable) -> Counter:
     return Counter(tuple(float(f"{item:.12g}") if isinstance(item, float) else item for item in row) for row in rows)
 
 
-def duckdb_rows(sql: str, folder: str) -> tuple[list[str], list[tuple]]:
+def duckdb_rows(sql: str, folder: str) -> Result:
     with duckdb.connect() as connection:
         for name in SCHEMAS:
             connection.execute(f"CREATE VIEW {name} AS FROM '{folder}/{name}.parquet'")
@@ -137,11 +140,15 @@ def duckdb_rows(sql: str, folder: str) -> tuple[list[str], list[tuple]]:
         return list(result.columns), result.fetchall()
 
 
-def assert_matches_sql(frame: DataFrame, sql: str, folder: str) -> None:
+def collected(frame: DataFrame) -> Result:
+    return frame.columns, list(map(tuple, frame.collect()))
+
+
+def assert_matches_sql(result: Result, sql: str, folder: str) -> None:
     columns, rows = duckdb_rows(sql, folder)
-    assert frame.columns == columns, f"{frame.columns} instead of {columns}"
+    assert result[0] == columns, f"{result[0]} instead of {columns}"
     assert rows, "the comparison needs rows to mean anything"
-    actual, expected = rows_of(frame), bag(*rows)
+    actual, expected = bag(*result[1]), bag(*rows)
     assert actual == expected, f"unexpected {list(actual - expected)[:3]}, missing {list(expected - actual)[:3]}"
 
 

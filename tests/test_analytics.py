@@ -43,8 +43,8 @@ JOB_SQL = {
 
 
 @pytest.mark.parametrize("job", JOB_SQL)
-def test_analysis_matches_its_sql(spark, rough_tables, job):
-    assert_matches_sql(job(spark, rough_tables), JOB_SQL[job], rough_tables)
+def test_analysis_matches_its_sql(job, result, rough_tables):
+    assert_matches_sql(result, JOB_SQL[job], rough_tables)
 
 
 def test_receipts_match_up_to_thirty_days_away_wherever_the_periods_fall(spark, tmp_path):

@@ -174,6 +174,7 @@ def test_a_member_beyond_the_buffer_streams_in_bounded_blocks_or_not_at_all(monk
     numbered = [pair for block in blocks for pair in enumerate(block["block"].split(b"\n"), block["first_line"])]
     assert numbered == list(enumerate(lines, 1))
 
+    # Damage made up for the test.
     content[len(content) * 3 // 4] ^= 0xFF
     assert [list(row) for row in unzip.archive_blocks(io.BytesIO(content))] == [["error"]]
 

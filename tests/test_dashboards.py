@@ -32,14 +32,13 @@ RANKED_CARD_SQL = {
 
 
 @pytest.mark.parametrize("job", UNORDERED_CARD_SQL)
-def test_card_matches_its_sql(spark, rough_tables, job):
-    assert_matches_sql(job(spark, rough_tables), UNORDERED_CARD_SQL[job], rough_tables)
+def test_card_matches_its_sql(job, result, rough_tables):
+    assert_matches_sql(result, UNORDERED_CARD_SQL[job], rough_tables)
 
 
 @pytest.mark.parametrize("job", RANKED_CARD_SQL)
-def test_ranking_matches_its_sql_in_order(spark, rough_tables, job):
-    ranking = job(spark, rough_tables)
-    assert (ranking.columns, list(map(tuple, ranking.collect()))) == duckdb_rows(RANKED_CARD_SQL[job], rough_tables)
+def test_ranking_matches_its_sql_in_order(job, result, rough_tables):
+    assert result == duckdb_rows(RANKED_CARD_SQL[job], rough_tables)
 
 
 def candidates_raising(folder, totals):

@@ -38,8 +38,8 @@ JOB_SQL = {
 
 
 @pytest.mark.parametrize("job", JOB_SQL)
-def test_job_matches_its_sql(spark, rough_tables, job):
-    assert_matches_sql(job(spark, rough_tables), JOB_SQL[job], rough_tables)
+def test_job_matches_its_sql(job, result, rough_tables):
+    assert_matches_sql(result, JOB_SQL[job], rough_tables)
 
 
 def download(run_date, *raw_lines, cycle=2024, dataset=GIFTS):

@@ -6,7 +6,7 @@ from datetime import date
 
 import pytest
 
-from tests.support import assert_matches_sql, bag, rows_of, write_tables
+from tests.support import assert_matches_sql, bag, collected, rows_of, write_tables
 from warchest.datasets import DATASETS
 from warchest.ingest import exchange, exchange_sql
 from warchest.sources.warehouse import Warehouse
@@ -18,19 +18,20 @@ JOB_SQL = {
 
 
 @pytest.mark.parametrize("job", JOB_SQL)
-def test_job_matches_its_sql(spark, rough_tables, job):
-    assert_matches_sql(job(spark, rough_tables), JOB_SQL[job], rough_tables)
+def test_job_matches_its_sql(job, result, rough_tables):
+    assert_matches_sql(result, JOB_SQL[job], rough_tables)
 
 
 @pytest.mark.parametrize("delimiter", [",", "|"])
 def test_awkward_texts_survive_delimited_files(spark, tmp_path, delimiter):
+    # Awkward texts made up for the test.
     characters = ' ,|"\\\n\r\t#é\0\N{BYTE ORDER MARK}'
     texts = ["".join(text) for length in range(4) for text in itertools.product(characters, repeat=length)]
     rows = [dict.fromkeys(["cmte_id", "name", "back_ref_tran_id"], text) for text in [*texts, "NULL", "Null", " null"]]
     rows += [{"transaction_dt": day, "sub_id": 2**63 - 1, "transaction_amt": "-0.01"} for day in (date.min, date.max)]
     tables = write_tables(tmp_path, operating_expenditures=rows)
     reimported = exchange.csv_export_import(spark, tables, delimiter=delimiter)
-    assert_matches_sql(reimported, exchange_sql.REIMPORTED_EXPENDITURES, tables)
+    assert_matches_sql(collected(reimported), exchange_sql.REIMPORTED_EXPENDITURES, tables)
 
 
 def test_columns_match_in_any_case_and_the_table_is_never_altered(spark, output):

@@ -32,8 +32,8 @@ MODEL_SQL = {
 
 
 @pytest.mark.parametrize("job", MODEL_SQL)
-def test_model_matches_its_sql(spark, rough_tables, job):
-    assert_matches_sql(job(spark, rough_tables), MODEL_SQL[job], rough_tables)
+def test_model_matches_its_sql(job, result, rough_tables):
+    assert_matches_sql(result, MODEL_SQL[job], rough_tables)
 
 
 @pytest.fixture

@@ -40,8 +40,8 @@ CHECK_SQL = {
 
 
 @pytest.mark.parametrize("job", CHECK_SQL)
-def test_check_matches_its_sql(spark, rough_tables, job):
-    assert_matches_sql(job(spark, rough_tables), CHECK_SQL[job], rough_tables)
+def test_check_matches_its_sql(job, result, rough_tables):
+    assert_matches_sql(result, CHECK_SQL[job], rough_tables)
 
 
 def test_source_checks_find_planted_faults_in_the_chosen_cycle_only(spark, tmp_path):

@@ -50,6 +50,7 @@ def test_parsing_odd_lines_equals_brute_force(spark, name):
 
 
 def test_cleaning_runs_each_step_once_and_in_order(spark):
+    # Corrupted lines made up for the test.
     records = parse(spark, [b"A\xffB|", b"O'B, \"J\",|", b'q,"|', b"q,,|", b"q\r\r"], DATASETS[GIFTS])
     assert [record.cmte_id for record in records.values()] == ["AB", "OB, J", "q,", "q,", "q\r"]
 

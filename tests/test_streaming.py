@@ -6,7 +6,7 @@ from pathlib import Path
 
 import pytest
 
-from tests.support import assert_matches_sql, bag, line, rows_of, write_tables
+from tests.support import assert_matches_sql, bag, collected, line, rows_of, write_tables
 from warchest.plans import models_sql
 from warchest.sources.inputs import TableFolder
 from warchest.streaming import records, records_sql, totals, totals_sql
@@ -28,7 +28,7 @@ def commits(output):
 
 @pytest.mark.parametrize("job", STREAM_SQL)
 def test_stream_ends_up_matching_its_sql_after_several_batches(spark, rough_tables, output, job):
-    assert_matches_sql(job(spark, rough_tables, output=output), STREAM_SQL[job], rough_tables)
+    assert_matches_sql(collected(job(spark, rough_tables, output=output)), STREAM_SQL[job], rough_tables)
     assert len(commits(output)) == 3
 
 
@@ -48,7 +48,7 @@ def test_a_batch_that_was_written_but_not_committed_counts_once(spark, tmp_path,
     last = commits(output)[-1]
     last.unlink()
     last.with_name(f".{last.name}.crc").unlink(missing_ok=True)
-    assert_matches_sql(job(spark, tables, output=output, **options), STREAM_SQL[job], tables)
+    assert_matches_sql(collected(job(spark, tables, output=output, **options)), STREAM_SQL[job], tables)
     assert len(commits(output)) == 2
 
 

@@ -28,6 +28,7 @@ _OPTIONS = {
     "sittings": {"type": int, "help": "number of parts to cut the backfill into"},
     "delimiter": {"choices": [",", "|"]},
     "model_names": {"nargs": "+", "help": "build only these models and what they read"},
+    "statement": {"help": "Spark SQL over the datasets and models"},
     "candidates": {"nargs": "+", "help": "exact candidate names"},
     "office": {"help": "H, S or P"},
     "sponsor_kind": {"help": "org_tp code of the committees to start from"},

@@ -95,17 +95,20 @@ def layout(declaration: str) -> tuple[Field, ...]:
 
 
 # The publisher's record layouts, in file order. Misspelled names are the publisher's own.
-_TRANSACTION_HEAD = layout("""
+_TRANSACTION = layout("""
     cmte_id VARCHAR(9), amndt_ind VARCHAR(1), rpt_tp VARCHAR(3), transaction_pgi VARCHAR(5), image_num VARCHAR(18),
     transaction_tp VARCHAR(3), entity_tp VARCHAR(3), name VARCHAR(200), city VARCHAR(30), state VARCHAR(2),
     zip_code VARCHAR(9), employer VARCHAR(38), occupation VARCHAR(38), transaction_dt DATE,
-    transaction_amt NUMBER(14,2), other_id VARCHAR(9)
+    transaction_amt NUMBER(14,2), other_id VARCHAR(9), tran_id VARCHAR(32), file_num NUMBER(22), memo_cd VARCHAR(1),
+    memo_text VARCHAR(100), sub_id NUMBER(19)
 """)
-_TRANSACTION_TAIL = layout("""
-    tran_id VARCHAR(32), file_num NUMBER(22), memo_cd VARCHAR(1), memo_text VARCHAR(100), sub_id NUMBER(19)
+_CANDIDATE_TRANSACTION = layout("""
+    cmte_id VARCHAR(9), amndt_ind VARCHAR(1), rpt_tp VARCHAR(3), transaction_pgi VARCHAR(5), image_num VARCHAR(18),
+    transaction_tp VARCHAR(3), entity_tp VARCHAR(3), name VARCHAR(200), city VARCHAR(30), state VARCHAR(2),
+    zip_code VARCHAR(9), employer VARCHAR(38), occupation VARCHAR(38), transaction_dt DATE,
+    transaction_amt NUMBER(14,2), other_id VARCHAR(9), cand_id VARCHAR(9), tran_id VARCHAR(32), file_num NUMBER(22),
+    memo_cd VARCHAR(1), memo_text VARCHAR(100), sub_id NUMBER(19)
 """)
-_TRANSACTION = _TRANSACTION_HEAD + _TRANSACTION_TAIL
-_CANDIDATE_TRANSACTION = _TRANSACTION_HEAD + layout("cand_id VARCHAR(9)") + _TRANSACTION_TAIL
 _EXPENDITURE = layout("""
     cmte_id VARCHAR(9), amndt_ind VARCHAR(1), rpt_yr NUMBER(4), rpt_tp VARCHAR(3), image_num VARCHAR(18),
     line_num VARCHAR(420), form_tp_cd VARCHAR(8), sched_tp_cd VARCHAR(8), name VARCHAR(200), city VARCHAR(30),

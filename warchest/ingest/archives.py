@@ -5,7 +5,6 @@ from __future__ import annotations
 import logging
 from collections.abc import Iterable, Sequence
 from datetime import date
-from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +20,7 @@ from warchest.operators.rows import aggregate, union_all
 from warchest.plans.cards import top_recipients
 from warchest.plans.models import Cycles, Models
 from warchest.plans.publish import publish_mart
-from warchest.runs import side_by_side, with_one_retry
+from warchest.runs import in_turn, side_by_side
 from warchest.sources.archives import Unzipped, open_archives
 from warchest.sources.downloads import Download
 from warchest.sources.inputs import TableFolder
@@ -78,14 +77,13 @@ class ArchiveIngest:
         Datasets load side by side, each with all its cycles in one pass. If that fails, each cycle gets one more try
         by itself. A batch that fails again is raised after all the others have been loaded and recorded as finished.
         """
-        if not batches:
-            return
-        named = {batch.dataset for batch in batches}
-        archives = self._archives.where(_covers(batches))
-        with with_one_retry(lambda: Unzipped(archives), "Unzipping") as unzipped:
-            self._unreadable.replace(unzipped.unreadable(), [batch[:2] for batch in batches])
-            load = partial(self._load_dataset, lines=unzipped.lines(), batches=batches)
-            side_by_side(self.warehouse.spark, load, [dataset for dataset in self.datasets if dataset.name in named])
+        loaded: set[Batch] = set()
+        try:
+            self._load_together(batches, loaded)
+        except Exception:
+            failed = [batch for batch in batches if batch not in loaded]
+            log.warning("Loading failed; trying %d cycles once more, one by one", len(failed), exc_info=True)
+            in_turn(lambda batch: self._load_together([batch], loaded), failed)
 
     def control_totals(self) -> DataFrame:
         """Archives, rows, filled values and money per dataset and cycle, counted from the written tables."""
@@ -111,22 +109,26 @@ class ArchiveIngest:
             rejected_rows=f"count_if({IS_REJECTED})",
         )
 
-    def _load_dataset(self, dataset: Dataset, lines: DataFrame, batches: Sequence[Batch]) -> None:
-        own = [batch for batch in batches if batch.dataset == dataset.name]
-        try:
-            self._load_cycles(dataset, lines, own)
-        except Exception:
-            log.warning("Loading %s failed; trying each cycle once more", dataset.name, exc_info=True)
-            side_by_side(lines.sparkSession, lambda batch: self._load_cycles(dataset, lines, [batch]), own, at_once=1)
-
-    def _load_cycles(self, dataset: Dataset, lines: DataFrame, batches: Sequence[Batch]) -> None:
-        downloads = [Download(dataset.name, batch.cycle_year, self.run_date) for batch in batches]
-        dated = lines.where(_covers(batches)).selectExpr("*", f"{literal(self.run_date)} AS run_date")
-        records = parse_records(dated, dataset, self.extra_date_formats)
-        staged = stage_records(self.warehouse, dataset, records, downloads)
-        load_records(self.warehouse, dataset, staged, [batch.cycle_year for batch in batches])
-        for batch in batches:
-            self._progress.finish(batch.step)
+    def _load_together(self, batches: Sequence[Batch], loaded: set[Batch]) -> None:
+        if not batches:
+            return
+
+        def load_dataset(dataset: Dataset) -> None:
+            if own := [batch for batch in batches if batch.dataset == dataset.name]:
+                self._stage_and_load(dataset, lines.where(_covers(own)), [batch.cycle_year for batch in own])
+                for batch in own:
+                    self._progress.finish(batch.step)
+                loaded.update(own)
+
+        with Unzipped(self._archives.where(_covers(batches))) as unzipped:
+            self._unreadable.replace(unzipped.unreadable(), [batch[:2] for batch in batches])
+            lines = unzipped.lines().selectExpr("*", f"{literal(self.run_date)} AS run_date")
+            side_by_side(self.warehouse.spark, load_dataset, self.datasets)
+
+    def _stage_and_load(self, dataset: Dataset, lines: DataFrame, cycles: Sequence[int]) -> None:
+        records = parse_records(lines, dataset, self.extra_date_formats)
+        downloads = [Download(dataset.name, cycle, self.run_date) for cycle in cycles]
+        load_records(self.warehouse, dataset, stage_records(self.warehouse, dataset, records, downloads), cycles)
 
     def _archives_and_records(self) -> DataFrame:
         archives = self._archives.select("dataset", "cycle_year", "archive_id", "archive_path")
@@ -159,9 +161,10 @@ def bulk_ingest_restart(
     spark: SparkSession,
     data_dir: str,
     *,
-    datasets: Iterable[str | Dataset] | None = None,
+    datasets: Sequence[str | Dataset] | None = None,
     cycles: Cycles = None,
     run_date: date | None = None,
+    extra_date_formats: Sequence[str] = (),
     sittings: int = 2,
     output: str | None = None,
 ) -> DataFrame:
@@ -174,7 +177,7 @@ def bulk_ingest_restart(
     failed: set[Batch] = set()
 
     def sit(sittings_left: int) -> ArchiveIngest:
-        ingest = ArchiveIngest(Warehouse(spark, root), data_dir, datasets, cycles, run_date)
+        ingest = ArchiveIngest(Warehouse(spark, root), data_dir, datasets, cycles, run_date, extra_date_formats)
         waiting = [batch for batch in ingest.unfinished() if batch not in failed]
         share = waiting[: len(waiting) // sittings_left]
         try:
@@ -183,7 +186,7 @@ def bulk_ingest_restart(
             failed.update(set(share) & set(ingest.unfinished()))
         return ingest
 
-    return side_by_side(spark, sit, range(max(sittings, 1), 0, -1), at_once=1)[-1].ledger()
+    return in_turn(sit, range(max(sittings, 1), 0, -1))[-1].ledger()
 
 
 def archives_to_dashboard(

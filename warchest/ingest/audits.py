@@ -11,8 +11,8 @@ from warchest.functions.casts import SLASHED_DATE_FORMAT, is_number, parse_date,
 from warchest.functions.literals import one_of
 from warchest.functions.text import cleaned_line, holds_record, valid_text
 from warchest.operators.records import split_records
-from warchest.operators.rows import aggregate, spread, union_all
-from warchest.sources.downloads import DOWNLOAD_COLUMNS
+from warchest.operators.rows import aggregate, union_all
+from warchest.sources.downloads import DOWNLOAD_COLUMNS, on_all_cores
 from warchest.sources.files import materialize
 from warchest.sources.inputs import TableFolder
 from warchest.sources.warehouse import Warehouse
@@ -22,7 +22,7 @@ _MOST_FIELDS = max(len(dataset.fields) for dataset in DATASETS.values())
 
 def line_repair_cleanup(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Write every download as cleaned UTF-8 text, and say of each line whether it was repaired and fits its layout."""
-    lines = spread(_known_lines(spark, data_dir), *DOWNLOAD_COLUMNS)
+    lines = on_all_cores(_known_lines(spark, data_dir))
     repaired = f"octet_length({valid_text('raw_line')}) != octet_length(raw_line)"
     cleaned = lines.selectExpr("*", f"{cleaned_line('raw_line')} AS cleaned", f"{repaired} AS repaired")
 

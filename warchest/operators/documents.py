@@ -1,7 +1,7 @@
 """Rows out of whole documents held in a ``body`` column: HTML tables and delimited text.
 
 Both are cut up by regular expressions inside the JVM, and numbered by their place in an array, so nothing is
-shuffled. All repetitions are possessive, which keeps the matching linear and off the stack on long bodies.
+shuffled. Repeated groups are possessive, because Java would otherwise overflow its stack on a long body.
 """
 
 from __future__ import annotations

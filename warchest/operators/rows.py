@@ -27,17 +27,6 @@ def with_columns(rows: DataFrame, **columns: str) -> DataFrame:
     return rows.withColumns({name: F.expr(sql) for name, sql in columns.items()})
 
 
-def split_count(scan: DataFrame) -> int:
-    """The number of tasks that read a file scan."""
-    return scan.select().rdd.getNumPartitions()
-
-
-def spread(scan: DataFrame, *keys: str) -> DataFrame:
-    """Share a scan with fewer splits than cores among all of them. A large input is not shuffled."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, *keys) if split_count(scan) < cores else scan
-
-
 def listed_rows(spark: SparkSession, rows: Iterable[Sequence[Scalar]], schema: str) -> DataFrame:
     """A few rows of job bookkeeping as a DataFrame that needs no Python worker."""
     structs = ", ".join(f"struct({', '.join(map(literal, row))})" for row in rows)

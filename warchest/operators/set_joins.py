@@ -102,7 +102,7 @@ def trigrams(text: str) -> str:
 def _meetings(probes: DataFrame, indexed: DataFrame, keys: Sequence[str], *carried: str) -> DataFrame:
     """Each ``item`` of ``probes``, as ``a``, with each one of ``indexed`` under the same ``keys``, as ``b``.
 
-    Both sides give the number of indexed items under their key as ``holders``.
+    On both sides, ``holders`` is an upper bound on the indexed items under the key.
     """
     tiles = f"ceil(holders / {TILE_SIZE})"
     # The join multiplies rows, so its task count is not left to adaptive coalescing, which only sees its input.

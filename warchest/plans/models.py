@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -14,7 +14,7 @@ from warchest.operators.lookups import Codebooks
 from warchest.plans import marts, staging
 from warchest.sources.inputs import RawTables, open_tables
 
-Cycles = Iterable[int] | None
+Cycles = Sequence[int] | None
 VIEW, TABLE = "view", "table"
 
 

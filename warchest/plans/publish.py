@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from warchest.codes import DEFAULT_CYCLES
-from warchest.plans.models import Cycles, Models
+from warchest.datasets import DATASETS
+from warchest.plans.models import MODELS, Cycles, Models
 from warchest.sources.warehouse import Warehouse
 
 
@@ -21,6 +22,20 @@ def publish_mart(models: Models, name: str, warehouse: Warehouse) -> DataFrame:
     return publish_view(models, name)
 
 
+def run_sql(spark: SparkSession, data_dir: str, *, statement: str, cycles: Cycles = DEFAULT_CYCLES) -> DataFrame:
+    """Answer a Spark SQL ``statement`` that names any of the datasets and models.
+
+    A mart that the warehouse in ``data_dir`` has stored is read as last built; everything else is computed.
+    """
+    models, warehouse = Models.open(spark, data_dir, cycles), Warehouse(spark, data_dir)
+    for name in [*DATASETS, *MODELS]:
+        if name in statement.lower():
+            if warehouse.root.exists(f"marts/{name}"):
+                models[name] = warehouse.read(f"marts/{name}")
+            publish_view(models, name)
+    return spark.sql(statement)
+
+
 def stg_candidates(spark: SparkSession, data_dir: str, *, cycles: Cycles = DEFAULT_CYCLES) -> DataFrame:
     """Publish the view of candidates with party, district and incumbency decoded."""
     return publish_view(Models.open(spark, data_dir, cycles), "stg_candidates")

@@ -17,20 +17,33 @@ Result = TypeVar("Result")
 
 log = logging.getLogger(__name__)
 
+CONCURRENT_STEPS = 10
 
-def side_by_side(
-    spark: SparkSession, step: Callable[[Item], Result], items: Iterable[Item], at_once: int = 10
-) -> list[Result]:
+
+def side_by_side(spark: SparkSession, step: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Submit ``step`` for several items at once, so that small tables use the cores a large one leaves idle.
 
     Every item gets its turn even if another fails; the first failure is raised at the end.
     """
     inherit_job_group = inheritable_thread_target(spark)
-    with ThreadPoolExecutor(at_once) as pool:
+    with ThreadPoolExecutor(CONCURRENT_STEPS) as pool:
         futures = [pool.submit(inherit_job_group(step), item) for item in items]
     return [future.result() for future in futures]
 
 
+def in_turn(step: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
+    """Like ``side_by_side``, but one item after the other."""
+    results, failures = [], []
+    for item in items:
+        try:
+            results.append(step(item))
+        except Exception as failure:
+            failures.append(failure)
+    if failures:
+        raise failures[0]
+    return results
+
+
 def with_one_retry(step: Callable[[], Result], label: str) -> Result:
     """Run an idempotent ``step``, and once more if it fails."""
     try:

@@ -19,6 +19,9 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# On one machine, short queries lose much of their time to the default collector and to clearing large memory pages.
+LOCAL_SETTINGS = {"spark.driver.extraJavaOptions": "-XX:+UseParallelGC", "spark.buffer.pageSize": "2m"}
+
 
 def build_session(
     app_name: str = "warchest", *, local_cores: int | None = None, settings: Mapping[str, str] | None = None
@@ -26,5 +29,6 @@ def build_session(
     """Start or reuse a session. Without ``local_cores`` the master comes from ``spark-submit``."""
     builder = SparkSession.builder.appName(app_name).config(map=SETTINGS)
     if local_cores:
-        builder = builder.master(f"local[{local_cores}]").config("spark.sql.shuffle.partitions", local_cores)
+        local = {**LOCAL_SETTINGS, "spark.sql.shuffle.partitions": local_cores}
+        builder = builder.master(f"local[{local_cores}]").config(map=local)
     return builder.config(map=dict(settings or {})).getOrCreate()

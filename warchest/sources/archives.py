@@ -7,7 +7,6 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from warchest.datasets import DATASETS
 from warchest.functions.literals import label_or_null
-from warchest.operators.rows import split_count
 from warchest.sources import unzip
 from warchest.sources.files import ScratchFolder
 from warchest.sources.inputs import TableFolder
@@ -49,13 +48,13 @@ class Unzipped:
 
     def __init__(self, archives: DataFrame) -> None:
         spark = archives.sparkSession
-        content = "zip_bytes" if "zip_bytes" in archives.columns else "uri"
-        # Compressed sizes understate the work, so the task count is not left to adaptive coalescing.
-        tasks = max(spark.sparkContext.defaultParallelism, split_count(archives))
+        # Listed files are already packed into tasks by their size; a table is dealt out by the size of its rows.
+        in_table = "zip_bytes" in archives.columns
+        shares = archives.hint("rebalance", "archive_id") if in_table else archives
         # Each dataset's blocks end up in row groups of their own, which the readers of other datasets skip.
-        spread = archives.repartition(tasks, "archive_id").sortWithinPartitions("dataset", "cycle_year")
-        spread = spread.select("archive_id", "archive_path", content)
-        blocks = _with_dataset(spread.mapInArrow(unzip.inflate, from_arrow_schema(unzip.BLOCK_SCHEMA)))
+        ordered = shares.sortWithinPartitions("dataset", "cycle_year")
+        content = ordered.select("archive_id", "archive_path", "zip_bytes" if in_table else "uri")
+        blocks = _with_dataset(content.mapInArrow(unzip.inflate, from_arrow_schema(unzip.BLOCK_SCHEMA)))
         self._folder = ScratchFolder(spark, "unzipped")
         blocks.write.mode("append").options(**_BLOCK_FORMAT).parquet(self._folder.path)
         self._blocks = spark.read.schema(blocks.schema).parquet(self._folder.path)

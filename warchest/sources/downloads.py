@@ -7,14 +7,15 @@ from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from warchest.datasets import Dataset
 from warchest.functions.dates import current_cycle
 from warchest.functions.literals import literal, one_of
-from warchest.operators.rows import spread
 from warchest.sources.files import materialize
 
 FINAL_SNAPSHOT = "final"
+_LINES_PER_RUN = 50_000
 
 
 class Download(NamedTuple):
@@ -41,9 +42,17 @@ def list_downloads(lines: DataFrame) -> list[Download]:
     return sorted(found, key=lambda download: (download.run_date, download))
 
 
+def on_all_cores(lines: DataFrame) -> DataFrame:
+    """Deal a scan with fewer splits than cores out in runs of consecutive lines. A larger one is not shuffled."""
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    if lines.rdd.getNumPartitions() >= cores:
+        return lines
+    return lines.repartition(cores, *DOWNLOAD_COLUMNS, F.expr(f"line_id DIV {_LINES_PER_RUN}"))
+
+
 def sorted_into_folders(lines: DataFrame, *columns: str) -> DataFrame:
     """``lines`` split by ``columns`` in one pass, for jobs whose many loads would otherwise each scan all of them."""
-    return materialize(spread(lines, *DOWNLOAD_COLUMNS), "lines", columns)
+    return materialize(on_all_cores(lines), "lines", columns)
 
 
 def newest(
