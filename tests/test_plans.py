@@ -9,7 +9,7 @@ from types import SimpleNamespace
 import pytest
 
 from tests.support import bag, final_plan, line, rows_of, settings, write_tables
-from warchest.analytics import candidates, contributions
+from warchest.analytics import candidates, contributions, donors
 from warchest.ingest import changes, downloads
 from warchest.operators.rows import listed_rows
 from warchest.plans import dashboards
@@ -37,6 +37,7 @@ def test_the_candidate_mart_reads_five_columns_with_its_filters_pushed_down(spar
     [
         dashboards.median_indiv_contr_tot_among_cand,
         changes.latest_amendments,
+        donors.excess_contributions,
         contributions.approx_distinct_donors,
         contributions.contribution_rollup,
     ],

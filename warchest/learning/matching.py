@@ -35,19 +35,7 @@ def donor_fuzzy_matching(
     records = aggregate(gifts, RECORD, gifts="count(*)", total=total("transaction_amt"))
     linkage = link_records(_with_blocks(materialize(_comparable(records), "donor-records")), COMPARISONS, threshold)
     (Warehouse(spark, output).root / "models/donor_matching").write_text("probabilities.json", _describe(linkage))
-
-    linked = materialize(linkage.records, "linked-records")
-    clashes = aggregate(
-        linked, ["entity"], middles="min(middle) != max(middle)", generations="min(generation) != max(generation)"
-    )
-    person = with_columns(
-        balanced_join(linked, clashes.where("middles OR generations"), ["entity"], "left"),
-        entity=f"coalesce(entity, {fingerprint(RECORD)})",
-        middle="if(middles, middle, NULL)",
-        generation="if(generations, generation, NULL)",
-    )
-    donor_id = f"{stable_id(['entity', 'middle', 'generation'])} AS donor_id"
-    return person.selectExpr(*RECORD, "gifts", "total", donor_id, "match_probability")
+    return _with_donor_ids(linkage.records).select(*RECORD, "gifts", "total", "donor_id", "match_probability")
 
 
 def _comparable(records: DataFrame) -> DataFrame:
@@ -79,6 +67,21 @@ def _with_blocks(records: DataFrame) -> DataFrame:
     return named.selectExpr("*", "concat(surname, ',', coalesce(given, '')) AS block")
 
 
+def _with_donor_ids(linked: DataFrame) -> DataFrame:
+    """Add ``donor_id``: one per entity, but one per middle initial or generation where an entity has several."""
+    linked = materialize(linked, "linked-records")
+    variety = aggregate(
+        linked, ["entity"], middles="min(middle) != max(middle)", generations="min(generation) != max(generation)"
+    )
+    clashes = materialize(variety.where("middles OR generations"), "clashes")
+    person = [
+        f"coalesce(entity, {fingerprint(RECORD)})",
+        "if(middles, middle, NULL)",
+        "if(generations, generation, NULL)",
+    ]
+    return balanced_join(linked, clashes, ["entity"], "left").selectExpr("*", f"{stable_id(person)} AS donor_id")
+
+
 def _describe(linkage: Linkage) -> str:
     entries = [
         {

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 
 from warchest.functions.fingerprints import fingerprint
 from warchest.operators.joins import balanced_join
-from warchest.operators.rows import aggregate
+from warchest.operators.rows import aggregate, fenced_filter
 
 
 def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **measures: str) -> DataFrame:
@@ -79,5 +79,5 @@ def current_filings(transactions: DataFrame, columns: Sequence[str]) -> DataFram
     identified = "count_if(cmte_id IS NOT NULL AND tran_id IS NOT NULL)"
     amended = aggregate(distinct, key, versions=identified, last_report="max(file_num)").where("versions > 1")
     flagged = balanced_join(distinct, amended, key, "left", nulls_match=True)
-    current = flagged.where("versions IS NULL OR file_num <=> last_report")
-    return current.selectExpr(*kept, "coalesce(versions, 1) AS versions")
+    is_current = "versions IS NULL OR file_num <=> last_report"
+    return fenced_filter(flagged, is_current, [*kept, "coalesce(versions, 1) AS versions"])

@@ -10,6 +10,7 @@ from warchest.datasets import Dataset
 from warchest.functions.casts import DATE_FORMAT, exceeds_size, parse_field
 from warchest.functions.literals import literal
 from warchest.functions.text import cleaned_line, holds_record
+from warchest.operators.rows import fenced_filter
 
 REJECTION_TYPE = "STRUCT<field_name: STRING, field_text: STRING, reason: STRING, bad_fields: INT, raw_line: BINARY>"
 
@@ -50,9 +51,7 @@ def parse_records(lines: DataFrame, dataset: Dataset, extra_date_formats: Sequen
 def loadable_records(lines: DataFrame, dataset: Dataset) -> DataFrame:
     """The records of ``parse_records`` that a load would keep."""
     records = parse_records(lines, dataset)
-    # A filter, here or later, would be pushed below the projections with a copy of the cleaning and splitting for
-    # every field it tests. Filters cannot pass a generator.
-    return records.selectExpr(f"inline(if(rejection IS NULL, array(struct({', '.join(records.columns[:-1])})), NULL))")
+    return fenced_filter(records, "rejection IS NULL", [column for column in records.columns if column != "rejection"])
 
 
 def _rejection(dataset: Dataset) -> str:

@@ -27,6 +27,14 @@ def with_columns(rows: DataFrame, **columns: str) -> DataFrame:
     return rows.withColumns({name: F.expr(sql) for name, sql in columns.items()})
 
 
+def fenced_filter(rows: DataFrame, condition: str, columns: Sequence[str]) -> DataFrame:
+    """The ``columns`` of the rows that meet ``condition``, written as a generator so that no filter moves below it.
+
+    Pushing a filter down does harm where it copies a costly expression, or makes two uses of one shuffle differ.
+    """
+    return rows.selectExpr(f"inline(if({condition}, array(struct({', '.join(columns)})), NULL))")
+
+
 def listed_rows(spark: SparkSession, rows: Iterable[Sequence[Scalar]], schema: str) -> DataFrame:
     """A few rows of job bookkeeping as a DataFrame that needs no Python worker."""
     structs = ", ".join(f"struct({', '.join(map(literal, row))})" for row in rows)

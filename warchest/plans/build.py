@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import itertools
 from collections.abc import Iterable
 from datetime import date
 
@@ -94,13 +93,11 @@ def warehouse_daily_build(
 def _unfinished_build(warehouse: Warehouse, run_date: date, cycles: list[int] | None) -> Progress:
     """The progress of the day's last build if it stopped early and was for the same cycles, else of a new one."""
     scope = "cycles-" + ("all" if cycles is None else "-".join(map(str, cycles)))
-    builds = (warehouse.progress(f"daily_build/{run_date}/{number}") for number in itertools.count(1))
-    last = None
-    for build in builds:
-        if not any(build):
-            break
-        last = build
-    if last is not None and scope in last and _COMPLETE not in last:
+    day = f"daily_build/{run_date}"
+    builds = len((warehouse.root / f"progress/{day}").names())
+    last = warehouse.progress(f"{day}/{builds}")
+    if scope in last and _COMPLETE not in last:
         return last
-    build.finish(scope)
-    return build
+    new = warehouse.progress(f"{day}/{builds + 1}")
+    new.finish(scope)
+    return new

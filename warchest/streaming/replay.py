@@ -26,6 +26,7 @@ _STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -55,7 +56,7 @@ def start(writer: DataStreamWriter, warehouse: Warehouse, name: str) -> Streamin
 
 def replay(
     table: Folder,
-    schema: StructType,
+    schema: StructType | str,
     stream: Callable[[DataFrame], DataStreamWriter],
     warehouse: Warehouse,
     name: str,

@@ -19,7 +19,7 @@ from warchest.functions.money import TOTAL_TYPE, as_total, or_zero, total
 from warchest.operators.joins import balanced_join
 from warchest.operators.lookups import Codebooks
 from warchest.operators.rows import aggregate
-from warchest.plans import marts, staging
+from warchest.plans import marts
 from warchest.plans.marts import CANDIDATE_KEY
 from warchest.plans.models import Cycles, Models
 from warchest.sources.inputs import open_tables
@@ -31,6 +31,12 @@ from warchest.streaming.replay import DELIVERIES, replay
 BUCKETS = 8
 
 _GIFTS, _MONEY = "individual_contributions", "committee_contributions"
+# All that the streams read of these two datasets.
+_GIFT_COLUMNS = (
+    "cmte_id STRING, rpt_tp STRING, transaction_tp STRING, state STRING, transaction_amt DECIMAL(14,2), cycle_year INT"
+)
+_MONEY_COLUMNS = "cand_id STRING, transaction_tp STRING, transaction_dt DATE, transaction_amt DECIMAL(14,2)"
+
 _CANDIDATE_SCHEMA = (
     f"{', '.join(f'{column} STRING' for column in CANDIDATE_KEY)}, total_contributions {TOTAL_TYPE}, "
     "last_batch BIGINT, bucket INT"
@@ -46,7 +52,7 @@ def stream_state_totals(
     """Stream the gifts from people into ``<output>/live/state_totals``: their count and sum per cycle and state."""
     warehouse, tables = Warehouse(spark, output), open_tables(spark, data_dir)
     stream = partial(state_totals, codebooks=Codebooks(tables.codebook_entries()), warehouse=warehouse)
-    replay(tables.location(_GIFTS), tables.dataset(_GIFTS).schema, stream, warehouse, "state_totals", deliveries)
+    replay(tables.location(_GIFTS), _GIFT_COLUMNS, stream, warehouse, "state_totals", deliveries)
     return _state_table(warehouse).read().select("cycle_year", "state", "row_count", "sum_indiv_contr")
 
 
@@ -61,7 +67,7 @@ def stream_candidate_totals(
     """Stream the gifts from people into ``<output>/live/candidate_totals``, a live copy of the candidate mart."""
     warehouse, tables = Warehouse(spark, output), open_tables(spark, data_dir)
     stream = partial(candidate_totals, models=Models(tables, cycles), warehouse=warehouse)
-    replay(tables.location(_GIFTS), tables.dataset(_GIFTS).schema, stream, warehouse, "candidate_totals", deliveries)
+    replay(tables.location(_GIFTS), _GIFT_COLUMNS, stream, warehouse, "candidate_totals", deliveries)
     return _candidate_table(warehouse).read().drop("last_batch", "bucket")
 
 
@@ -71,13 +77,13 @@ def stream_weekly_outside_spending(
     """Stream outside spending into ``<output>/live/weekly_outside_spending``, by candidate and the week it happened."""
     warehouse, tables = Warehouse(spark, output), open_tables(spark, data_dir)
     stream = partial(weekly_outside_spending, warehouse=warehouse)
-    replay(tables.location(_MONEY), tables.dataset(_MONEY).schema, stream, warehouse, "outside_spending", deliveries)
+    replay(tables.location(_MONEY), _MONEY_COLUMNS, stream, warehouse, "outside_spending", deliveries)
     return _week_table(warehouse).read().drop("bucket")
 
 
 def state_totals(gifts: DataFrame, codebooks: Codebooks, warehouse: Warehouse) -> DataStreamWriter:
     """Publish all totals after each batch; there are at most 51 per cycle."""
-    in_states = staging.individual_contributions(gifts, codebooks).where(one_of("state", STATES))
+    in_states = codebooks.decode(gifts, "rpt_tp", "transaction_tp").where(one_of("state", STATES))
     by = ["cycle_year", "state"]
     totals = aggregate(in_states, by, row_count="count(*)", sum_indiv_contr=total("transaction_amt"))
     table = _state_table(warehouse)
@@ -104,8 +110,8 @@ def candidate_totals(gifts: DataFrame, models: Models, warehouse: Warehouse) ->
         )
         _upsert(table, changes, CANDIDATE_KEY)
 
-    staged = staging.individual_contributions(models.in_cycles(gifts), models.codebooks)
-    return staged.select("cmte_id", "transaction_amt").writeStream.foreachBatch(add)
+    listed = models.codebooks.decode(models.in_cycles(gifts), "rpt_tp", "transaction_tp")
+    return listed.select("cmte_id", "transaction_amt").writeStream.foreachBatch(add)
 
 
 def weekly_outside_spending(committee_money: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
