@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import shutil
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -77,13 +78,19 @@ def test_models_on_a_warehouse_read_only_their_cycle(spark, tmp_path, output):
     assert re.search(r"PartitionFilters: \[[^]]*= loaded[^]]*= 2024", scan)
 
 
-def test_an_upsert_rewrites_only_the_partitions_it_changes(spark, output):
+def test_an_upsert_rewrites_only_what_it_changes_and_mends_an_interrupted_swap(spark, output):
     schema = "key STRING, value INT, part INT"
     table = Warehouse(spark, output).table("keyed", schema, "part")
-    table.upsert(listed_rows(spark, [("a", 1, 0), (None, 2, 1), ("b", 3, 1)], schema), ["key"])
+    table.upsert(listed_rows(spark, [("a", 1, 0), (None, 2, 1), ("b", 3, 1)], schema), ["key"], batch_id=0)
     untouched = set(Path(output, "keyed/part=0").iterdir())
-    table.upsert(listed_rows(spark, [(None, 4, 1), ("c", 5, 1)], schema), ["key"])
-    assert rows_of(table.read(), "key", "value") == bag(["a", 1], [None, 4], ["b", 3], ["c", 5])
+    revisions = listed_rows(spark, [(None, 4, 1), ("c", 5, 1)], schema)
+    expected = bag(["a", 1], [None, 4], ["b", 3], ["c", 5])
+    table.upsert(revisions, ["key"], batch_id=1)
+    assert rows_of(table.read(), "key", "value") == expected
+
+    shutil.rmtree(Path(output, "keyed/part=1"))
+    table.upsert(revisions, ["key"], batch_id=1)
+    assert rows_of(table.read(), "key", "value") == expected
     assert set(Path(output, "keyed/part=0").iterdir()) == untouched
 
 

@@ -57,18 +57,23 @@ class Table:
             if earlier_file and folder.exists(earlier_file):
                 rows.drop(*self.partition_by).limit(0).write.mode("overwrite").parquet(folder.path)
 
-    def upsert(self, changes: DataFrame, keys: Sequence[str]) -> None:
+    def upsert(self, changes: DataFrame, keys: Sequence[str], batch_id: int) -> None:
         """Insert or overwrite rows by ``keys``, rewriting only the partitions they fall in. Null is a key value.
 
-        The table has one partition column, which the keys determine. ``changes`` is evaluated more than once, so it
-        should be cached or stored.
+        The merged partitions are first written beside the table. Repeating the last ``batch_id`` only copies them in
+        again, so a batch is applied exactly once even if the first try died while swapping partitions. The table has
+        one partition column, which the keys determine. ``changes`` is evaluated more than once and should be cached.
         """
         (column,) = self.partition_by
+        merged, written = Folder(self.folder.spark, f"{self.folder.path}_last_merge"), f"_batch_{batch_id}"
+        # Evaluated on a repeat too: a stream commits its state only when its batch is read.
         touched = [row[0] for row in changes.select(column).distinct().collect()]
-        if touched:
+        if not merged.exists(written):
             stored = self.read().where(one_of(column, touched))
             unchanged = balanced_join(stored, changes.select(*keys), keys, "left_anti", nulls_match=True)
-            self.replace(unchanged.unionByName(changes).hint("rebalance", column))
+            unchanged.unionByName(changes).hint("rebalance", column).write.mode("overwrite").parquet(merged.path)
+            merged.write_text(written, "")
+        self.replace(self.folder.spark.read.schema(self.schema).parquet(merged.path))
 
     @cached_property
     def _struct(self) -> StructType:

@@ -38,8 +38,7 @@ _GIFT_COLUMNS = (
 _MONEY_COLUMNS = "cand_id STRING, transaction_tp STRING, transaction_dt DATE, transaction_amt DECIMAL(14,2)"
 
 _CANDIDATE_SCHEMA = (
-    f"{', '.join(f'{column} STRING' for column in CANDIDATE_KEY)}, total_contributions {TOTAL_TYPE}, "
-    "last_batch BIGINT, bucket INT"
+    f"{', '.join(f'{column} STRING' for column in CANDIDATE_KEY)}, total_contributions {TOTAL_TYPE}, bucket INT"
 )
 _WEEK_SCHEMA = (
     f"cand_id STRING, week_start DATE, row_count BIGINT, spent_for {TOTAL_TYPE}, spent_against {TOTAL_TYPE}, bucket INT"
@@ -68,7 +67,7 @@ def stream_candidate_totals(
     warehouse, tables = Warehouse(spark, output), open_tables(spark, data_dir)
     stream = partial(candidate_totals, models=Models(tables, cycles), warehouse=warehouse)
     replay(tables.location(_GIFTS), _GIFT_COLUMNS, stream, warehouse, "candidate_totals", deliveries)
-    return _candidate_table(warehouse).read().drop("last_batch", "bucket")
+    return _candidate_table(warehouse).read().drop("bucket")
 
 
 def stream_weekly_outside_spending(
@@ -96,7 +95,7 @@ def candidate_totals(gifts: DataFrame, models: Models, warehouse: Warehouse) ->
     """Add each batch's own candidate mart to the stored totals.
 
     A batch is summed per committee before it meets the links, which a join inside the stream could not do for a busy
-    committee. Each stored total remembers the last batch it includes, so a replayed batch adds nothing twice.
+    committee. The upsert applies each batch once, so a replayed one adds nothing twice.
     """
     table = _candidate_table(warehouse)
     links, candidates = models["cand_comm_linkage"], models["stg_candidates"]
@@ -105,17 +104,15 @@ def candidate_totals(gifts: DataFrame, models: Models, warehouse: Warehouse) ->
         added = marts.candidate_totals(batch, links, candidates).withColumnRenamed("total_contributions", "added")
         both = balanced_join(added, table.read(), CANDIDATE_KEY, "left", nulls_match=True)
         new_total = as_total("coalesce(total_contributions + added, total_contributions, added)")
-        changes = both.where(f"last_batch IS NULL OR last_batch < {batch_id}").selectExpr(
-            *CANDIDATE_KEY, f"{new_total} AS total_contributions", f"{batch_id}L AS last_batch"
-        )
-        _upsert(table, changes, CANDIDATE_KEY)
+        changes = both.selectExpr(*CANDIDATE_KEY, f"{new_total} AS total_contributions")
+        _upsert(table, CANDIDATE_KEY, changes, batch_id)
 
     listed = models.codebooks.decode(models.in_cycles(gifts), "rpt_tp", "transaction_tp")
     return listed.select("cmte_id", "transaction_amt").writeStream.foreachBatch(add)
 
 
 def weekly_outside_spending(committee_money: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
-    """Overwrite the weeks that each batch revises. They come as whole totals, so a replayed batch is harmless."""
+    """Keep the totals per candidate and week as stream state, and overwrite the weeks that each batch revises."""
     spending = committee_money.where(
         f"cand_id IS NOT NULL AND transaction_dt IS NOT NULL AND {one_of('transaction_tp', SPENT_FOR + SPENT_AGAINST)}"
     )
@@ -126,16 +123,14 @@ def weekly_outside_spending(committee_money: DataFrame, warehouse: Warehouse) ->
         spent_for=or_zero(total("transaction_amt", where=one_of("transaction_tp", SPENT_FOR))),
         spent_against=or_zero(total("transaction_amt", where=one_of("transaction_tp", SPENT_AGAINST))),
     )
-    table = _week_table(warehouse)
-    return weeks.writeStream.outputMode("update").foreachBatch(
-        lambda batch, _: _upsert(table, batch, ["cand_id", "week_start"])
-    )
+    revise = partial(_upsert, _week_table(warehouse), ["cand_id", "week_start"])
+    return weeks.writeStream.outputMode("update").foreachBatch(revise)
 
 
-def _upsert(table: Table, changes: DataFrame, keys: Sequence[str]) -> None:
+def _upsert(table: Table, keys: Sequence[str], changes: DataFrame, batch_id: int) -> None:
     bucketed = changes.selectExpr("*", f"pmod(hash({', '.join(keys)}), {BUCKETS}) AS bucket").persist()
     try:
-        table.upsert(bucketed, keys)
+        table.upsert(bucketed, keys, batch_id)
     finally:
         bucketed.unpersist()
 
