@@ -21,6 +21,7 @@ from warchest.functions.literals import null_if_among, one_of
 from warchest.functions.money import total
 from warchest.operators.joins import balanced_join
 from warchest.operators.rows import aggregate, listed_rows, union_all
+from warchest.sources.files import materialize
 from warchest.sources.inputs import RawTables, open_tables
 from warchest.sources.warehouse import Warehouse
 
@@ -106,15 +107,20 @@ def check_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the keys that repeat within a cycle. One variant means harmless copies; more mean conflicting records."""
+    """List the keys that repeat within a cycle. One variant means harmless copies; more mean conflicting records.
+
+    A first pass over the key columns alone finds the repeated keys, which are usually few enough to broadcast. Only
+    their rows are then compared in full.
+    """
     tables = open_tables(spark, data_dir)
     records = union_all(
         tables.dataset(name).selectExpr(*_key_columns(name), f"{fingerprint(dataset.columns)} AS variant")
         for name, dataset in DATASETS.items()
     )
-    key = ["table_name", "cycle_year", "key_value"]
-    variants = aggregate(records.where("key_value IS NOT NULL"), [*key, "variant"], copies="count(*)")
-    return aggregate(variants, key, copies="sum(copies)", variants="count(*)").where("copies > 1")
+    key = ["key_value", "cycle_year", "table_name"]
+    repeated = materialize(aggregate(records, key, copies="count(key_value)").where("copies > 1"), "repeated-keys")
+    by = ["table_name", "cycle_year", "key_value", "copies"]
+    return aggregate(balanced_join(records, repeated, key), by, variants="count(DISTINCT variant)")
 
 
 def check_not_null(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
