@@ -4,6 +4,7 @@ import pytest
 
 from tests.support import assert_matches_sql, bag, duckdb_rows, rows_of, write_tables
 from warchest.plans import dashboards, dashboards_sql
+from warchest.plans.models import Models
 from warchest.sources.warehouse import Warehouse
 
 UNORDERED_CARD_SQL = {
@@ -80,6 +81,11 @@ def test_committee_cards_follow_the_selection(spark, tmp_path):
     assert rows_of(dashboards.total_comm_contr_against_cand(spark, tables, **chosen), "total") == bag([3])
     assert dashboards.top_contributors(spark, tables, candidates=[]).isEmpty()
 
+    models = Models.open(spark, tables, [2024])
+    selections = (["OTHER"], ["O'HARA"], None)
+    totals = [dashboards.answer(models, "top_contributors", names).first().total for names in selections]
+    assert totals == [100, 120, 220]
+
 
 def test_a_refresh_replaces_the_stored_cards_even_with_nothing(spark, tmp_path, output):
     dashboards.dashboard_refresh(spark, candidates_raising(tmp_path / "a", {"A": 7}), output=output)

@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import shutil
 from datetime import date
 from pathlib import Path
 
@@ -158,6 +159,10 @@ def test_merging_resumes_and_survives_replays_and_late_downloads(spark, tmp_path
     set_aside = Warehouse(spark, output).read("quarantine/unmerged_contributions")
     assert rows_of(set_aside, "run_date", "reason") == bag([AUGUST, "no_key"], [DECEMBER, "width"])
 
+    before_the_loss = rows_of(table)
+    shutil.rmtree(Path(output, "merged", GIFTS, "cycle_year=2024"))
+    assert rows_of(changes.contribution_upsert(spark, everything, output=output)) == before_the_loss
+
 
 def test_a_committee_that_returns_unchanged_starts_a_new_version(spark, tmp_path):
     def register(run_date, *names):

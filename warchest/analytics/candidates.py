@@ -67,7 +67,7 @@ def quarterly_committee_money(spark: SparkSession, data_dir: str, *, cycles: Cyc
     """Committee money spent for, spent against and otherwise given to each candidate, quarter by quarter."""
     models = Models.open(spark, data_dir, cycles)
     raw = "committee_contributions"
-    models[raw] = with_columns(models[raw], transaction_dt=quarter_start("transaction_dt"))
+    models = models.reading(raw, with_columns(models[raw], transaction_dt=quarter_start("transaction_dt")))
     code = "transaction_tp_code"
     return aggregate(
         models.at_grain("fct_committee_contributions", ["cand_recipient", "transaction_dt", code]),

@@ -68,7 +68,10 @@ def contribution_upsert(spark: SparkSession, data_dir: str, *, output: str | Non
     progress = warehouse.progress("contribution_upsert")
     lines = lines_of(TableFolder(spark, data_dir).lines(), [_GIFTS])
 
-    if pending := [download for download in list_downloads(lines) if _step(download) not in progress]:
+    # A run that died while swapping a cycle in leaves none; all its downloads are then merged again.
+    stored_cycles = set(map(int, merged.partition_values()))
+    finished = {download for download in map(_download, progress) if download.cycle_year in stored_cycles}
+    if pending := [download for download in list_downloads(lines) if download not in finished]:
         records = materialize(parse_records(lines.where(belongs_to(pending)), _GIFTS), "parsed")
         set_aside = records.where("rejection IS NOT NULL OR sub_id IS NULL")
         unmerged.replace(set_aside.selectExpr("*", "coalesce(rejection.reason, 'no_key') AS reason"))

@@ -22,7 +22,7 @@ def answer(models: Models, name: str, candidates: Selection = None) -> DataFrame
     """Plan the card ``name``. ``candidates`` narrows the candidate register before anything is joined to it."""
     card = CARDS[name]
     if candidates is not None:
-        models["candidate_master"] = selected(models["candidate_master"], "cand_name", candidates)
+        models = models.reading("candidate_master", selected(models["candidate_master"], "cand_name", candidates))
     return card.compute(models.at_grain(card.model, card.grain))
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import copy
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
@@ -97,6 +98,12 @@ class Models:
         """Let the models planned from now on read ``rows``, typically a stored table, as ``name``."""
         self._plans[name] = rows
 
+    def reading(self, dataset: str, rows: DataFrame) -> Models:
+        """The same models planned afresh on ``rows`` in place of ``dataset``. This set stays as it is."""
+        fresh = copy.copy(self)
+        fresh._plans = {dataset: rows}
+        return fresh
+
     def at_grain(self, name: str, grain: Sequence[str]) -> DataFrame:
         """The cheapest form of a row-level mart for a reader that only sums its amount by ``grain``.
 
