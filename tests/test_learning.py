@@ -57,6 +57,24 @@ def test_return_probabilities_rank_held_out_donors_and_ignore_their_cycle(spark,
     assert {row[:2]: row.probability for row in blind} == pytest.approx({row[:2]: row.probability for row in found})
 
 
+def test_a_single_category_is_predicted_even_from_nothing(spark, tmp_path):
+    rows = [{"cycle_year": 2022, "category_desc": "Rent's due"}, {"transaction_amt": None, "category_desc": "Unseen"}]
+    found = categories.expenditure_category_model(spark, write_tables(tmp_path, operating_expenditures=rows))
+    assert rows_of(found, "predicted_category", "confidence") == bag(["Rent's due", 1.0])
+
+
+def test_nobody_is_expected_back_if_nobody_ever_returned(spark, tmp_path):
+    rows = [{"cycle_year": 2020, "name": "A"}, {"cycle_year": 2022, "name": "B", "cmte_id": None, "zip_code": ""}]
+    found = behaviour.donor_return_model(spark, write_tables(tmp_path, individual_contributions=rows))
+    assert rows_of(found) == bag(["B", "", 1, 100, 0.0, False])
+
+
+@pytest.mark.parametrize("model", [categories.expenditure_category_model, behaviour.donor_return_model])
+def test_a_model_without_examples_says_so(spark, tmp_path, model):
+    with pytest.raises(ValueError, match="to learn from"):
+        model(spark, write_tables(tmp_path))
+
+
 def test_segments_explain_most_of_the_variance(spark, rough_tables, output):
     found = behaviour.donor_segments(spark, rough_tables, output=output).collect()
     assert bag(*(row[:5] for row in found)) == bag(*duckdb_rows(DONOR_FIGURES.format(2024), rough_tables)[1])

@@ -51,6 +51,7 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """One subcommand per job, with an option for each of its keyword arguments."""
     parser = argparse.ArgumentParser(prog="warchest", description="Spark jobs for US campaign-finance bulk files.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
     for name, job in jobs().items():

@@ -82,10 +82,12 @@ class Dataset:
 
     @property
     def exact_schema(self) -> str:
+        """The fields as DDL, in the types that ingest writes."""
         return ", ".join(f"{field.name} {field.exact_type}" for field in self.fields)
 
     @property
     def compact_schema(self) -> str:
+        """The fields as DDL, in the types of table folders."""
         return ", ".join(f"{field.name} {field.compact_type}" for field in self.fields)
 
 

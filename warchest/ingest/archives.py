@@ -69,6 +69,7 @@ class ArchiveIngest:
         self.batches = sorted(Batch(*row) for row in aggregate(wanted, Batch._fields[:2], edition=edition).collect())
 
     def unfinished(self) -> list[Batch]:
+        """The batches that no run has finished in their present edition."""
         return [batch for batch in self.batches if batch.step not in self._progress]
 
     def load(self, batches: Sequence[Batch]) -> None:

@@ -42,62 +42,76 @@ def _top_ten(rows: DataFrame, amount: str, by: str) -> DataFrame:
 
 
 def mean_raised(candidate_totals: DataFrame) -> DataFrame:
+    """The mean of the non-null totals, as a double because a decimal average keeps only six places."""
     mean = "try_divide(CAST(sum(total_contributions) AS DOUBLE), count(total_contributions))"
     return aggregate(candidate_totals, [], average=mean)
 
 
 def median_raised(candidate_totals: DataFrame) -> DataFrame:
+    """The lower median of the non-null totals."""
     return discrete_percentile(candidate_totals, "total_contributions", 0.5, "median")
 
 
 def leading_candidates(candidate_totals: DataFrame) -> DataFrame:
+    """The hundred greatest totals, with a candidate's districts added together."""
     candidate = ["cand_name", "cand_office", "cand_office_st", "party"]
     return top(aggregate(candidate_totals, candidate, total=total("total_contributions")), 100, "total", candidate)
 
 
 def raised_by_office(candidate_totals: DataFrame) -> DataFrame:
+    """The candidate totals per office."""
     return _totals(candidate_totals, "total_contributions", "cand_office")
 
 
 def raised_by_party(candidate_totals: DataFrame) -> DataFrame:
+    """The candidate totals per party label, so codes that share a label merge."""
     return _totals(candidate_totals, "total_contributions", "party")
 
 
 def given_by_state(state_totals: DataFrame) -> DataFrame:
+    """The state totals in the shape of the map."""
     return _totals(state_totals, "sum_indiv_contr", "state")
 
 
 def top_donors(contributions: DataFrame) -> DataFrame:
+    """The ten greatest sums per exact name, from any state."""
     return _top_ten(contributions, "transaction_amt", "name").withColumnRenamed("total", "total_amt")
 
 
 def top_recipients(candidate_totals: DataFrame) -> DataFrame:
+    """The ten greatest totals per shortened name; names that start alike merge."""
     named = candidate_totals.selectExpr(f"left(cand_name, {SHORT_NAME_LENGTH}) AS name", "total_contributions")
     return _top_ten(named, "total_contributions", "name")
 
 
 def spent_by_category(category_totals: DataFrame) -> DataFrame:
+    """The category totals without the uncategorised remainder."""
     return _totals(category_totals.where(f"category != '{UNCATEGORISED}'"), "transaction_amt", "category")
 
 
 def spent_by_payee(candidate_spending: DataFrame) -> DataFrame:
+    """All sums per payee and purpose, sorted across tasks by range."""
     payee = ["entity_name", "purpose"]
     return largest_first(_totals(candidate_spending, "transaction_amt", *payee), "total", payee)
 
 
 def spent_by_state(candidate_spending: DataFrame) -> DataFrame:
+    """The sums per payee's state, without payments to the country as a whole."""
     return aggregate(candidate_spending.where(one_of("state", STATES)), ["state"], total=total("transaction_amt"))
 
 
 def top_spending_candidates(candidate_spending: DataFrame) -> DataFrame:
+    """The ten greatest sums per candidate name."""
     return _top_ten(candidate_spending, "transaction_amt", "cand_name")
 
 
 def top_spending_committees(committee_spending: DataFrame) -> DataFrame:
+    """The ten greatest sums per committee name."""
     return _top_ten(committee_spending, "transaction_amt", "cmte_name")
 
 
 def recipient_names(committee_money: DataFrame) -> DataFrame:
+    """Each candidate name once."""
     return committee_money.select("cand_recipient").distinct()
 
 
@@ -107,14 +121,17 @@ def support(committee_money: DataFrame) -> DataFrame:
 
 
 def top_supporters(committee_money: DataFrame) -> DataFrame:
+    """The ten committee names with most ``support``."""
     return _top_ten(support(committee_money), "transaction_amt", "cmte_name")
 
 
 def spent_for(committee_money: DataFrame) -> DataFrame:
+    """Independent expenditures and communication costs in favour of each candidate."""
     return _outside_spending(committee_money, SPENT_FOR)
 
 
 def spent_against(committee_money: DataFrame) -> DataFrame:
+    """Independent expenditures and communication costs against each candidate."""
     return _outside_spending(committee_money, SPENT_AGAINST)
 
 

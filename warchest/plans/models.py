@@ -82,6 +82,7 @@ class Models:
 
     @classmethod
     def open(cls, spark: SparkSession, data_dir: str, cycles: Cycles, *, per_cycle: bool = False) -> Models:
+        """The models over the table folder or warehouse ``data_dir``."""
         return cls(open_tables(spark, data_dir), cycles, per_cycle=per_cycle)
 
     @cached_property

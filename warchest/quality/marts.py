@@ -37,6 +37,7 @@ def mart_checks(models: Models, marts: Iterable[str] = CHECKED_MARTS) -> DataFra
 
 
 def category_checks(category_totals: DataFrame) -> DataFrame:
+    """Count the rows of the category mart that lack a category or an amount."""
     checks = {(column, "not_null"): f"count_if({column} IS NULL)" for column in ("category", "transaction_amt")}
     return _report(category_totals, CATEGORY_MART, checks)
 

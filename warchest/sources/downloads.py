@@ -19,6 +19,8 @@ _LINES_PER_RUN = 50_000
 
 
 class Download(NamedTuple):
+    """The lines that share these three values."""
+
     dataset: str
     cycle_year: int
     run_date: date
@@ -33,6 +35,7 @@ DOWNLOAD_COLUMNS = list(Download._fields)
 
 
 def lines_of(lines: DataFrame, datasets: Iterable[Dataset]) -> DataFrame:
+    """The lines of ``datasets``; lines under any other name are ignored."""
     return lines.where(one_of("dataset", [dataset.name for dataset in datasets]))
 
 
@@ -63,6 +66,7 @@ def newest(
 
 
 def by_run_date(downloads: Iterable[Download]) -> dict[date, list[Download]]:
+    """``downloads`` grouped by day, in their given order."""
     days: dict[date, list[Download]] = {}
     for download in downloads:
         days.setdefault(download.run_date, []).append(download)

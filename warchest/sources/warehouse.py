@@ -39,6 +39,7 @@ class Warehouse:
         return self.spark.read.parquet((self.root / name).path)
 
     def progress(self, job: str) -> Progress:
+        """The durable record of what ``job`` has finished in this warehouse."""
         return Progress(self.root / f"progress/{job}")
 
     def staged(self, dataset: Dataset) -> Table:

@@ -66,11 +66,12 @@ def replay(
 
     A table of many files is read where it lies, a share of the files per batch. One of few files is first dealt into
     deliveries, which land in ``streams/<name>/inbox`` one by one; the stream stops after each and resumes from its
-    checkpoint for the next. Either way a later call finishes an interrupted replay and takes in any new files.
+    checkpoint for the next. A later call stays with the first one's choice, finishes it if it was interrupted, and
+    takes in the files added since to the folder it reads. Rewritten files count as new, so that must be append-only.
     """
     spark, folder = warehouse.spark, warehouse.root / f"streams/{name}"
     files = table.file_count()
-    if files > FEW_FILES and not folder.exists("dealt"):
+    if (files > FEW_FILES or folder.exists("checkpoint")) and not folder.exists("dealt"):
         files_per_batch = min(math.ceil(files / deliveries), MAX_BATCH_FILES)
         rows = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(table.path)
         start(stream(rows).trigger(availableNow=True), warehouse, name).awaitTermination()
