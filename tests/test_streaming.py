@@ -8,8 +8,11 @@ import pytest
 
 from tests.support import assert_matches_sql, bag, collected, line, rows_of, write_tables
 from warchest.plans import models_sql
+from warchest.plans.models import Models
 from warchest.sources.inputs import TableFolder
+from warchest.sources.warehouse import Warehouse
 from warchest.streaming import records, records_sql, totals, totals_sql
+from warchest.streaming.replay import start, watch_folder
 
 GIFTS = "individual_contributions"
 
@@ -77,3 +80,20 @@ def test_a_table_of_many_files_is_streamed_without_a_copy(spark, tmp_path, outpu
         assert rows_of(live) == bag([2024, "CA", appended, appended * 100])
     assert len(commits(output)) == 3
     assert not list(Path(output, "streams").rglob("*.parquet"))
+
+
+def test_a_running_stream_publishes_after_each_file_that_lands(spark, tmp_path, output):
+    tables = write_tables(tmp_path / "in", individual_contributions=[{}], candidate_master=[{}], cand_comm_linkage=[{}])
+    models, warehouse, inbox = Models.open(spark, tables, [2024]), Warehouse(spark, output), tmp_path / "inbox"
+    inbox.mkdir()
+    gifts = watch_folder(spark, str(inbox), models.tables.dataset(GIFTS).schema)
+    query = start(totals.candidate_totals(gifts, models, warehouse), warehouse, "candidate_totals")
+    try:
+        for landed in (1, 2):
+            (inbox / f"{landed}.parquet").hardlink_to(f"{tables}/{GIFTS}.parquet")
+            # The first wait can end with a listing that began before the file landed.
+            query.processAllAvailable()
+            query.processAllAvailable()
+            assert rows_of(warehouse.read("live/candidate_totals"), "total_contributions") == bag([100 * landed])
+    finally:
+        query.stop()
