@@ -2,7 +2,7 @@
 
 The log-odds of a row are an intercept plus one cell from each of a few lookup tables: one table per binned feature,
 and one for each of the pairs of features that explain most of what is left. The tables take turns in growing by one
-small step of a tree of depth two, so none of them gets the credit for what correlated features share.
+small step of a shallow tree, so none of them gets the credit for what correlated features share.
 """
 
 from __future__ import annotations
@@ -10,20 +10,20 @@ from __future__ import annotations
 import itertools
 import json
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 
-FEATURE_BINS = 64
+FEATURE_BINS = 256
 PAIR_BINS = 16
 LEARNING_RATE = 0.05
 MAX_CYCLES = 300
 
-# Boosting stops after this many cycles without a gain on the rows set aside, which are every so-manyth.
+# The tables are the mean of several bags. Each bag sets its own share of the rows aside, and stops after so many
+# cycles without a gain on them.
+BAGS = 4
 PATIENCE = 10
-VALIDATION_EVERY = 6
 
-_TREE_DEPTH = 2
 _RIDGE = 1.0
 _LEAST_GAIN = 1e-5
 
@@ -54,11 +54,12 @@ class AdditiveModel:
         if 0 < positives < len(labels):
             fine, coarse = ([_edges(column, bins) for column in rows.T] for bins in (FEATURE_BINS, PAIR_BINS))
             features = range(rows.shape[1])
-            model._boost([_blank_table([feature], fine) for feature in features], rows, labels)
+            model._add([_blank_table([feature], fine) for feature in features], rows, labels)
             candidates = [_blank_table(pair, coarse) for pair in itertools.combinations(features, 2)]
             chances = model.probabilities(rows)
-            candidates.sort(key=lambda table: -_quadrant_gain(_histogram(table, table.cells(rows), labels, chances)))
-            model._boost(candidates[:pairs], rows, labels)
+            histograms = (_histogram(table, table.cells(rows), labels, chances) for table in candidates)
+            strongest = np.argsort([-_quadrant_gains(histogram).max() for histogram in histograms], kind="stable")
+            model._add([candidates[number] for number in strongest[:pairs]], rows, labels)
         return model
 
     def log_odds(self, rows: np.ndarray) -> np.ndarray:
@@ -79,27 +80,34 @@ class AdditiveModel:
         ]
         return cls(stored["intercept"], tables)
 
-    def _boost(self, tables: list[LookupTable], rows: np.ndarray, labels: np.ndarray) -> None:
-        """Add ``tables``, as they stood after the cycle that did best on the rows set aside."""
-        training = len(labels) - len(labels) // VALIDATION_EVERY
-        judged = slice(training if training < len(labels) else 0, None)
-        log_odds, cells = self.log_odds(rows), [table.cells(rows) for table in tables]
-
-        def loss() -> float:
-            return np.mean(np.logaddexp(0, log_odds[judged]) - labels[judged] * log_odds[judged])
-
-        best_loss, best_cycle, best_values = loss(), 0, [table.values for table in tables]
-        for cycle in range(1, MAX_CYCLES + 1):
-            for table, own in zip(tables, cells):
-                histogram = _histogram(table, own[:training], labels[:training], _logistic(log_odds[:training]))
-                step = LEARNING_RATE * _tree(histogram, _TREE_DEPTH)
-                table.values = table.values + step
-                log_odds += step.take(own)
-            if loss() < best_loss - _LEAST_GAIN:
-                best_loss, best_cycle, best_values = loss(), cycle, [table.values for table in tables]
-            elif cycle - best_cycle >= PATIENCE:
-                break
-        self.tables += [LookupTable(table.features, table.edges, values) for table, values in zip(tables, best_values)]
+    def _add(self, tables: list[LookupTable], rows: np.ndarray, labels: np.ndarray) -> None:
+        log_odds, bag_of_row = self.log_odds(rows), np.arange(len(rows)) % BAGS
+        bags = [_boosted(tables, rows, labels, log_odds, bag_of_row == bag) for bag in np.unique(bag_of_row)]
+        self.tables += [replace(table, values=np.mean(values, axis=0)) for table, *values in zip(tables, *bags)]
+
+
+def _boosted(
+    tables: list[LookupTable], rows: np.ndarray, labels: np.ndarray, log_odds: np.ndarray, aside: np.ndarray
+) -> list[np.ndarray]:
+    """The values of ``tables`` after the cycle that did best on the rows set ``aside``."""
+    cells, judged_cells = ([table.cells(part) for table in tables] for part in (rows[~aside], rows[aside]))
+    values, fitted, wanted = [table.values for table in tables], log_odds[~aside], labels[~aside]
+
+    def loss() -> float:
+        judged = log_odds[aside] + sum(map(np.take, values, judged_cells))
+        return np.mean(np.logaddexp(0, judged) - labels[aside] * judged)
+
+    best_loss, best_cycle, best_values = loss(), 0, list(values)
+    for cycle in range(1, MAX_CYCLES + 1):
+        for number, table in enumerate(tables):
+            step = LEARNING_RATE * _tree(_histogram(table, cells[number], wanted, _logistic(fitted)))
+            values[number] = values[number] + step
+            fitted += step.take(cells[number])
+        if loss() < best_loss - _LEAST_GAIN:
+            best_loss, best_cycle, best_values = loss(), cycle, list(values)
+        elif cycle - best_cycle >= PATIENCE:
+            break
+    return best_values
 
 
 def _logistic(log_odds: np.ndarray) -> np.ndarray:
@@ -136,21 +144,14 @@ def _quadrant_gains(histogram: np.ndarray) -> np.ndarray:
     return _gain(corner) + _gain(rows - corner) + _gain(columns - corner) + _gain(total - rows - columns + corner)
 
 
-def _quadrant_gain(histogram: np.ndarray) -> float:
-    return _quadrant_gains(histogram).max()
-
-
-def _tree(histogram: np.ndarray, depth: int) -> np.ndarray:
-    """The Newton step of each cell's leaf in a tree of ``depth`` levels of cuts.
+def _tree(histogram: np.ndarray) -> np.ndarray:
+    """The Newton step of each cell's leaf in a tree with one level of cuts per feature.
 
     A pair is cut first where its quadrants gain most, since a pure interaction shows in neither feature alone.
     """
     if histogram.ndim == 3:
         halves = np.split(histogram, [_quadrant_gains(histogram).max(axis=1).argmax() + 1], axis=1)
-        return np.vstack([np.broadcast_to(_tree(half.sum(axis=1), depth - 1), half.shape[1:]) for half in halves])
+        return np.vstack([np.broadcast_to(_tree(half.sum(axis=1)), half.shape[1:]) for half in halves])
     below = histogram.cumsum(axis=1)
-    below, total = below[:, :-1], below[:, -1:]
-    if depth == 0 or not below.size:
-        return np.full(histogram.shape[1], total[0] / (total[1] + _RIDGE))
-    halves = np.split(histogram, [(_gain(below) + _gain(total - below)).argmax() + 1], axis=1)
-    return np.concatenate([_tree(half, depth - 1) for half in halves])
+    halves = np.split(histogram, [(_gain(below) + _gain(below[:, -1:] - below)).argmax() + 1], axis=1)
+    return np.concatenate([np.full(half.shape[1], half[0].sum() / (half[1].sum() + _RIDGE)) for half in halves])
