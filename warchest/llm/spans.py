@@ -47,16 +47,18 @@ def with_excerpts(text: Column, body: Callable[[Excerpt], Column]) -> Column:
 
 
 def disjoint(spans: Column) -> Column:
-    """``spans``, which are sorted by start, with each one cut back to what the earlier ones do not cover."""
+    """``spans`` by start, the longest first, with each one cut back to what the earlier ones do not cover."""
 
-    def cut_back(reaches: Column) -> Column:
-        return F.transform(spans, lambda span, at: span.withField("start", F.greatest(span.start, F.get(reaches, at - 1))))
+    def cut_back(ordered: Column) -> Column:
+        covered = F.array_prepend(running(ordered["end"], F.greatest), 0)
+        return F.zip_with(ordered, covered, lambda span, reach: span.withField("start", F.greatest(span.start, reach)))
 
-    return F.filter(let(running(spans["end"], F.greatest), cut_back), lambda span: span.start < span.end)
+    keyed = F.transform(spans, lambda span: record(start=span.start, longest_first=-span.end, span=span))
+    return F.filter(let(F.sort_array(keyed)["span"], cut_back), lambda span: span.start < span.end)
 
 
 def replaced(text: Column, spans: Column, replacement: Callable[[Column], Column]) -> Column:
-    """``text`` with ``replacement(span)`` in place of each of ``spans``, which are sorted by start and may overlap."""
+    """``text`` with ``replacement(span)`` in place of each of ``spans``, which may overlap."""
 
     def joined(apart: Column, excerpt: Excerpt) -> Column:
         def resumes(at: Column) -> Column:
@@ -65,4 +67,4 @@ def replaced(text: Column, spans: Column, replacement: Callable[[Column], Column
         parts = F.transform(apart, lambda span, at: F.concat(excerpt(resumes(at), span.start), replacement(span)))
         return F.concat_ws("", parts, excerpt(resumes(F.size(apart)), F.length(text)))
 
-    return let(let(spans, disjoint), lambda apart: with_excerpts(text, lambda excerpt: joined(apart, excerpt)))
+    return let(disjoint(spans), lambda apart: with_excerpts(text, lambda excerpt: joined(apart, excerpt)))
