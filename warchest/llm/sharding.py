@@ -17,9 +17,9 @@ from warchest.sources.files import materialize
 
 RECORD_OVERHEAD = 16
 
-# A group's size is rounded up to this many significant bits: not at all below 16 KiB, and by at most 1 part in 8,192
-# above. However large the corpus, the histogram then has fewer than 420,000 rows.
-SIZE_BITS = 14
+# A group's size is rounded up to this many significant bits: not at all below 64 KiB, and by at most 1 part in 32,768
+# above. However large the corpus, the histogram then has fewer than 1.7 million rows.
+SIZE_BITS = 16
 
 # The rows of one size or one shard are numbered in this many independent lanes.
 LANES = 1024
