@@ -37,7 +37,8 @@ def derive_records(records: DataFrame) -> DataFrame:
         *("carried", "refers_to", "target_uri", "date", "source_block", "source_payload", "source_intact"),
         F.inline(F.when(responses.is_response, _blocks(responses))),
     )
-    derived = derived.withColumn("sha1", F.sha1("block")).withColumn("block_digest", warc.labelled_digest(F.col("sha1")))
+    derived = derived.withColumn("sha1", F.sha1("block"))
+    derived = derived.withColumn("block_digest", warc.labelled_digest(derived.sha1))
     headers = {
         "WARC-Type": derived.warc_type,
         "WARC-Record-ID": derived.record_id,
@@ -125,7 +126,8 @@ def _blocks(responses: DataFrame) -> Column:
         )
 
     metadata = block("metadata", _metadata(responses), F.when(text.isNotNull(), ids["conversion"]))
-    return F.slice(F.array(metadata, block("conversion", text, ids["metadata"])), 1, F.when(text.isNull(), 1).otherwise(2))
+    conversion = block("conversion", text, ids["metadata"])
+    return F.slice(F.array(metadata, conversion), 1, F.when(text.isNull(), 1).otherwise(2))
 
 
 def _metadata(responses: DataFrame) -> Column:

@@ -53,8 +53,8 @@ class Similarity:
 def jaccard_join(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """``docs`` with ``n_links``, the number of other rows they are linked to, and ``class_id``.
 
-    A class is all rows joined by any chain of links, and is named by its least non-null ``doc_id``. A text of fewer
-    than ``n`` words is a single n-gram, so null, empty and blank texts are copies of each other. Long texts are
+    A class is all rows joined by any chain of links, and is named by its least ``doc_id``, if it has any. A text of
+    fewer than ``n`` words is a single n-gram, so null, empty and blank texts are copies of each other. Long texts are
     compared in full, repeated rows are linked like any copies, an empty table gives no rows, and columns named like
     the two results are replaced.
     """
@@ -99,7 +99,9 @@ def _nodes(docs: DataFrame, similarity: Similarity) -> DataFrame:
         F.octet_length(F.expr(_TEXT)).alias("bytes"),
         band_hashes(whole_text()).alias("buckets"),
     )
-    nodes = aggregate(rows, ["key"], first="min(place)", copies="count(*)", bytes="max(bytes)", buckets="first(buckets)")
+    nodes = aggregate(
+        rows, ["key"], first="min(place)", copies="count(*)", bytes="max(bytes)", buckets="first(buckets)"
+    )
     return nodes.withColumn("node", F.monotonically_increasing_id())
 
 

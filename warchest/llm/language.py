@@ -75,7 +75,10 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.5) -> DataFrame:
-    """The rows of ``docs`` that score above ``min_score``, unchanged. A model without languages only asks for a letter."""
+    """The rows of ``docs`` that score above ``min_score``, unchanged.
+
+    A model without languages has no grounds to reject a text, so under it every text with a letter stays.
+    """
     if not model.languages:
         return docs.where(whole_text().rlike(r"\p{L}"))
     return docs.where(model.prediction(whole_text()).score > min_score)

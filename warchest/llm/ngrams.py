@@ -25,7 +25,7 @@ class Banding:
 
     @classmethod
     def for_recall(cls, threshold: float, recall: float, max_hashes: int) -> Banding:
-        """The most selective banding within ``max_hashes`` that finds a pair at ``threshold`` with chance ``recall``."""
+        """The most selective banding within ``max_hashes`` that reaches ``recall`` for pairs at ``threshold``."""
         if not (0 < threshold <= 1 and 0 < recall < 1):
             raise ValueError("The threshold must be in (0, 1] and the recall in (0, 1)")
         for rows in range(max_hashes, 0, -1):

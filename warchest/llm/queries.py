@@ -48,7 +48,7 @@ def best_fit_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def minhash_jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's class of near duplicates and its number of links, at a similarity of 0.8 on runs of five words."""
+    """Each document's class of near duplicates and number of links, at a similarity of 0.8 on runs of five words."""
     return jaccard_join(read_table(spark, data_dir, "documents")).select("doc_id", "class_id", "n_links")
 
 

@@ -69,8 +69,8 @@ def _boundaries(data: np.ndarray, separators: bytes) -> np.ndarray:
     """The positions of the ``separators`` that follow a visible character, so that no run of white space is cut."""
     at = np.flatnonzero(np.isin(data[1:], np.frombuffer(separators, np.uint8), kind="sort")) + 1
     # Beyond ASCII, white space has two bytes of which the first is C2, or three of which the first is E1 to E3.
-    maybe_blank = (data[at - 1] <= ord(" ")) | (data[at - 2] == 0xC2) | ((data[at - 3] >= 0xE1) & (data[at - 3] <= 0xE3))
-    return at[~maybe_blank]
+    maybe_wide_blank = (data[at - 2] == 0xC2) | ((data[at - 3] >= 0xE1) & (data[at - 3] <= 0xE3))
+    return at[(data[at - 1] > ord(" ")) & ~maybe_wide_blank]
 
 
 class _JsonEncoder:
