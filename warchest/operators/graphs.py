@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 
 from warchest.operators.joins import balanced_join
 from warchest.operators.rows import aggregate, union_all
-from warchest.sources.files import materialize
+from warchest.sources.files import Generations, materialize
 
 # Steps planned as one query. They share one shuffle of the edges and one write of the result.
 STEPS_PER_WRITE = 8
@@ -24,12 +24,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Randomised contraction (Bögeholz, Brand and Todor, 2020): each node joins the neighbour that comes first in a fresh
     pseudo-random order. The graph shrinks by a constant factor per pass, so even a long chain takes few passes.
     """
-    edges = materialize(_undirected(edges), "edges")
-    merges = []
+    graph, merges = Generations("edges"), []
+    edges = graph.advance(_undirected(edges))
     while not edges.isEmpty():
         leaders = materialize(_leaders(edges, seed=len(merges)), "leaders")
         merges.append(leaders)
-        edges = materialize(_undirected(_relabel(_relabel(edges, "src", leaders), "dst", leaders)), "edges")
+        edges = graph.advance(_undirected(_relabel(_relabel(edges, "src", leaders), "dst", leaders)))
     components = merges.pop() if merges else edges.toDF("node", "leader")
     for leaders in reversed(merges):
         components = _relabel(leaders, "leader", components)
@@ -50,6 +50,7 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.009)
     links = materialize(union_all([shares, nodes.selectExpr("src", "src AS dst", "0D AS share")]), "links")
 
     scores = links.where("src = dst").selectExpr("src AS node", "1D AS score")
+    generations = Generations("scores")
     while True:
         for _ in range(STEPS_PER_WRITE):
             scores = aggregate(
@@ -58,7 +59,7 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.009)
                 score=f"1 + {damping}D * sum(share * handed_on)",
                 previous="max(if(src = dst, handed_on, NULL))",
             )
-        scores = materialize(scores, "scores")
+        scores = generations.advance(scores)
         rise, mass = aggregate(scores, [], rise="max(score - previous)", mass="sum(score)").first()
         if rise is None or rise <= tolerance:
             return scores.select("node", (scores.score / (mass or 1.0)).alias("score"))

@@ -26,6 +26,10 @@ class Folder:
     def exists(self, name: str = ".") -> bool:
         return self._fs.exists(self._entry(name))
 
+    def is_file(self) -> bool:
+        """True if the path names a single file after all."""
+        return self._fs.getFileStatus(self._entry()).isFile()
+
     def names(self) -> list[str]:
         """The names of the folder's entries; none if it does not exist. Meant for small folders."""
         if not self.exists():
@@ -39,9 +43,9 @@ class Folder:
         entries = self._fs.listStatusIterator(self._entry())
         return entries.next().getPath().getName() if entries.hasNext() else None
 
-    def file_count(self) -> int:
-        """The number of files at or below this path."""
-        return self._fs.getContentSummary(self._entry()).getFileCount()
+    def uri(self) -> str:
+        """The full, percent-encoded URI of the folder."""
+        return self._fs.makeQualified(self._entry()).toUri().toString()
 
     def make(self) -> Folder:
         self._fs.mkdirs(self._entry())
@@ -96,6 +100,11 @@ class ScratchFolder(Folder):
         self.make()
         self._fs.deleteOnExit(self._entry())
 
+    def store(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+        """Write ``rows`` here and return them as stored."""
+        rows.write.parquet(self.path, mode="append", partitionBy=list(partition_by) or None)
+        return self.spark.read.schema(rows.schema).parquet(self.path)
+
     def discard(self) -> None:
         """Give the space back now. This is the only kind of folder the library ever deletes."""
         self._fs.delete(self._entry(), True)
@@ -108,7 +117,19 @@ def materialize(rows: DataFrame, purpose: str, partition_by: Sequence[str] = ())
     which its choice between a broadcast and a shuffle rests. With ``partition_by``, steps that each filter on those
     columns read only their own share.
     """
-    spark = rows.sparkSession
-    path = ScratchFolder(spark, purpose).path
-    rows.write.parquet(path, mode="append", partitionBy=list(partition_by) or None)
-    return spark.read.schema(rows.schema).parquet(path)
+    return ScratchFolder(rows.sparkSession, purpose).store(rows, partition_by)
+
+
+class Generations:
+    """``materialize`` for the state of an iteration: storing a new generation frees the one before it."""
+
+    def __init__(self, purpose: str) -> None:
+        self._purpose = purpose
+        self._current: ScratchFolder | None = None
+
+    def advance(self, rows: DataFrame) -> DataFrame:
+        superseded, self._current = self._current, ScratchFolder(rows.sparkSession, self._purpose)
+        stored = self._current.store(rows)
+        if superseded:
+            superseded.discard()
+        return stored
