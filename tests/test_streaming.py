@@ -4,6 +4,7 @@ import shutil
 from datetime import date
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.support import assert_matches_sql, bag, collected, line, rows_of, write_tables
@@ -11,8 +12,8 @@ from warchest.plans import models_sql
 from warchest.plans.models import Models
 from warchest.sources.inputs import TableFolder
 from warchest.sources.warehouse import Warehouse
-from warchest.streaming import records, records_sql, totals, totals_sql
-from warchest.streaming.replay import start, watch_folder
+from warchest.streaming import records, records_sql, running_totals, totals, totals_sql
+from warchest.streaming.replay import replay, start, watch_folder
 
 GIFTS = "individual_contributions"
 
@@ -29,6 +30,15 @@ def commits(output):
     return sorted(Path(output).glob("streams/*/checkpoint/commits/[0-9]*"))
 
 
+def as_folder(tables, name):
+    """Turn a table of one file into a folder that holds it, so that more can be added."""
+    table = Path(tables, f"{name}.parquet")
+    file = table.rename(table.with_name("0.parquet"))
+    table.mkdir()
+    file.rename(table / file.name)
+    return table
+
+
 @pytest.mark.parametrize("job", STREAM_SQL)
 def test_stream_ends_up_matching_its_sql_after_several_batches(spark, rough_tables, output, job):
     assert_matches_sql(collected(job(spark, rough_tables, output=output)), STREAM_SQL[job], rough_tables)
@@ -61,12 +71,12 @@ def test_a_filing_that_lands_later_revises_its_week_despite_a_far_future_date(sp
 
     first = [spent("24E", date(2024, 1, 7), 5), spent("24F", date(2032, 1, 5), None)]
     tables = write_tables(tmp_path / "a", committee_contributions=first)
+    source = as_folder(tables, "committee_contributions")
     totals.stream_weekly_outside_spending(spark, tables, deliveries=1, output=output)
     late = write_tables(tmp_path / "b", committee_contributions=[spent("24A", date(2024, 1, 1), 7)])
-    shutil.copy(f"{late}/committee_contributions.parquet", f"{output}/streams/outside_spending/inbox")
+    shutil.copy(f"{late}/committee_contributions.parquet", source)
     weeks = totals.stream_weekly_outside_spending(spark, tables, output=output)
     assert rows_of(weeks) == bag(["H1", date(2024, 1, 1), 2, 5, 7], ["H1", date(2032, 1, 5), 1, 0, 0])
-    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
 def test_a_table_of_many_files_is_streamed_without_a_copy(spark, tmp_path, output):
@@ -78,8 +88,50 @@ def test_a_table_of_many_files_is_streamed_without_a_copy(spark, tmp_path, outpu
         writer.parquet(f"{tables}/{GIFTS}.parquet", mode="append")
         live = totals.stream_state_totals(spark, tables, deliveries=2, output=output)
         assert rows_of(live) == bag([2024, "CA", appended, appended * 100])
-    assert len(commits(output)) == 3
-    assert not list(Path(output, "streams").rglob("*.parquet"))
+    assert len(commits(output)) == 4
+    assert all("state" not in pq.read_schema(file).names for file in Path(output, "streams").rglob("*.parquet"))
+
+
+@pytest.mark.parametrize("files", [1, 16, 17])
+def test_a_source_of_any_size_gives_its_new_files_and_is_refused_once_rewritten(spark, tmp_path, output, files):
+    tables = write_tables(tmp_path / "in", individual_contributions=[{}])
+    source = as_folder(tables, GIFTS)
+    for count in (files, files + 5):
+        for number in range(len(list(source.iterdir())), count):
+            shutil.copy(source / "0.parquet", source / f"{number} [50%].parquet")
+        live = totals.stream_state_totals(spark, tables, deliveries=2, output=output)
+        assert rows_of(live, "row_count") == bag([count])
+    (source / "0.parquet").rename(source / "rewritten.parquet")
+    with pytest.raises(ValueError, match="0.parquet was changed or removed"):
+        totals.stream_state_totals(spark, tables, output=output)
+    assert rows_of(totals.live_state_totals(Warehouse(spark, output)).read(), "row_count") == bag([files + 5])
+
+
+def test_a_replay_that_stops_between_deliveries_goes_on_with_the_rest(spark, tmp_path, output):
+    tables = TableFolder(spark, write_tables(tmp_path, individual_contributions=[{"sub_id": n} for n in range(7)]))
+    seen, failing = {}, {1}
+
+    def sink(batch, batch_id):
+        if batch_id in failing:
+            failing.clear()
+            raise OSError("storage is away")
+        seen[batch_id] = [row.sub_id for row in batch.collect()]
+
+    arguments = tables.location(GIFTS), "sub_id BIGINT", sink, Warehouse(spark, output), "ids"
+    with pytest.raises(Exception, match="storage is away"):
+        replay(*arguments)
+    replay(*arguments)
+    assert seen == {0: [0, 3, 6], 1: [1, 4], 2: [2, 5]}
+
+
+def test_a_batch_writes_only_its_own_totals_and_now_and_then_all(spark, output, monkeypatch):
+    monkeypatch.setattr(running_totals, "COMPACT_EVERY", 3)
+    table = running_totals.RunningTotals(Warehouse(spark, output), "sums", "key BIGINT", "amount BIGINT")
+    for batch_id, keys in [(0, 100_000), (1, 40), (1, 40), (2, 0), (3, 40), (3, 40), (4, 2)]:
+        table.add(spark.range(keys).selectExpr("nullif(id, 0) AS key", "if(id = 1, NULL, 1L) AS amount"), batch_id)
+    written = spark.read.parquet(f"{output}/sums").groupBy("batch_id").count()
+    assert dict(written.collect()) == {0: 100_000, 1: 40, 3: 100_000, 4: 2}
+    assert dict(table.read().groupBy("amount").count().collect()) == {4: 1, None: 1, 3: 38, 1: 99_960}
 
 
 def test_a_running_stream_publishes_after_each_file_that_lands(spark, tmp_path, output):
@@ -87,13 +139,13 @@ def test_a_running_stream_publishes_after_each_file_that_lands(spark, tmp_path,
     models, warehouse, inbox = Models.open(spark, tables, [2024]), Warehouse(spark, output), tmp_path / "inbox"
     inbox.mkdir()
     gifts = watch_folder(spark, str(inbox), models.tables.dataset(GIFTS).schema)
-    query = start(totals.candidate_totals(gifts, models, warehouse), warehouse, "candidate_totals")
+    query = start(gifts, totals.candidate_totals(models, warehouse), warehouse, "candidate_totals")
     try:
         for landed in (1, 2):
             (inbox / f"{landed}.parquet").hardlink_to(f"{tables}/{GIFTS}.parquet")
             # The first wait can end with a listing that began before the file landed.
             query.processAllAvailable()
             query.processAllAvailable()
-            assert rows_of(warehouse.read("live/candidate_totals"), "total_contributions") == bag([100 * landed])
+            assert rows_of(totals.live_candidate_totals(warehouse).read(), "total_contributions") == bag([100 * landed])
     finally:
         query.stop()

@@ -6,10 +6,9 @@ from collections.abc import Iterable, Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, StructType
 
-from warchest.functions.literals import Scalar, one_of
-from warchest.operators.joins import balanced_join
+from warchest.functions.literals import Scalar
 from warchest.sources.files import Folder
 
 _SCHEMA_FILE = "_schema.ddl"
@@ -24,11 +23,11 @@ class Table:
         self.partition_by = list(partition_by)
 
     def create_if_absent(self) -> Table:
-        """Create the table, empty. An existing table is never altered: another declaration is an error."""
+        """Create the table, empty. An existing table is never altered: other columns or types are an error."""
         stored = self.folder.read_text(_SCHEMA_FILE) if self.folder.exists(_SCHEMA_FILE) else ""
         if not stored:
             self.folder.write_text(_SCHEMA_FILE, self.schema)
-        elif stored.lower().split() != self.schema.lower().split():
+        elif stored != self.schema and _columns(stored) != _columns(self.schema):
             raise ValueError(f"{self.folder.path} was created as ({stored}) and cannot take ({self.schema})")
         return self
 
@@ -57,27 +56,13 @@ class Table:
             if earlier_file and folder.exists(earlier_file):
                 rows.drop(*self.partition_by).limit(0).write.mode("overwrite").parquet(folder.path)
 
-    def upsert(self, changes: DataFrame, keys: Sequence[str], batch_id: int) -> None:
-        """Insert or overwrite rows by ``keys``, rewriting only the partitions they fall in. Null is a key value.
-
-        The merged partitions are first written beside the table. Repeating the last ``batch_id`` only copies them in
-        again, so a batch is applied exactly once even if the first try died while swapping partitions. The table has
-        one partition column, which the keys determine. ``changes`` is evaluated more than once and should be cached.
-        """
-        (column,) = self.partition_by
-        merged, written = Folder(self.folder.spark, f"{self.folder.path}_last_merge"), f"_batch_{batch_id}"
-        # Evaluated on a repeat too: a stream commits its state only when its batch is read.
-        touched = [row[0] for row in changes.select(column).distinct().collect()]
-        if not merged.exists(written):
-            stored = self.read().where(one_of(column, touched))
-            unchanged = balanced_join(stored, changes.select(*keys), keys, "left_anti", nulls_match=True)
-            unchanged.unionByName(changes).hint("rebalance", column).write.mode("overwrite").parquet(merged.path)
-            merged.write_text(written, "")
-        self.replace(self.folder.spark.read.schema(self.schema).parquet(merged.path))
-
     @cached_property
     def _struct(self) -> StructType:
         return StructType.fromDDL(self.schema)
 
     def _partition(self, values: Sequence[Scalar]) -> Folder:
         return self.folder / "/".join(f"{name}={value}" for name, value in zip(self.partition_by, values, strict=True))
+
+
+def _columns(schema: str) -> dict[str, DataType]:
+    return {field.name.lower(): field.dataType for field in StructType.fromDDL(schema)}

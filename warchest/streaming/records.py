@@ -2,13 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
-from functools import partial
+from collections.abc import Iterable, Sequence
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
 from warchest.datasets import Dataset, select_datasets
 from warchest.functions.fingerprints import fingerprint
@@ -22,10 +19,9 @@ from warchest.sources.downloads import DOWNLOAD_COLUMNS, lines_of
 from warchest.sources.inputs import TableFolder, open_tables
 from warchest.sources.table import Table
 from warchest.sources.warehouse import Warehouse, record_schema
-from warchest.streaming.replay import DELIVERIES, replay
+from warchest.streaming.replay import DELIVERIES, Sink, replay
 
 _GIFTS = "individual_contributions"
-_DISTINCT_GIFTS = "live/distinct_contributions"
 
 
 def stream_line_ingest(
@@ -38,8 +34,8 @@ def stream_line_ingest(
 ) -> DataFrame:
     """Stream raw lines into the typed tables under ``<output>/live/records``, and account for every line."""
     warehouse, tables, chosen = Warehouse(spark, output), TableFolder(spark, data_dir), select_datasets(datasets)
-    stream = partial(typed_records, datasets=chosen, warehouse=warehouse)
-    replay(tables.location("bulk_lines"), tables.lines().schema, stream, warehouse, "lines", deliveries)
+    sink = typed_records(chosen, warehouse)
+    replay(tables.location("bulk_lines"), tables.lines().schema, sink, warehouse, "lines", deliveries)
     records = [record_figures(_record_table(warehouse, dataset).read(), dataset) for dataset in chosen]
     return aggregate(
         union_all([*records, _blank_line_table(warehouse).read()]),
@@ -56,14 +52,14 @@ def stream_dedup_contributions(
 ) -> DataFrame:
     """Stream the gifts from people into ``<output>/live/distinct_contributions``, leaving out every repeated row."""
     warehouse, tables = Warehouse(spark, output), open_tables(spark, data_dir)
-    schema, stream = tables.dataset(_GIFTS).schema, partial(distinct_gifts, warehouse=warehouse)
-    replay(tables.location(_GIFTS), schema, stream, warehouse, "distinct_contributions", deliveries)
-    stored = spark.read.schema(schema).parquet((warehouse.root / _DISTINCT_GIFTS).make().path)
+    schema = tables.dataset(_GIFTS).schema
+    replay(tables.location(_GIFTS), schema, distinct_gifts(warehouse), warehouse, "distinct_contributions", deliveries)
+    stored = _distinct_gift_table(warehouse, schema).read()
     return stored.select(*"sub_id cycle_year cmte_id tran_id name transaction_dt transaction_amt".split())
 
 
-def typed_records(lines: DataFrame, datasets: Sequence[Dataset], warehouse: Warehouse) -> DataStreamWriter:
-    """Append each batch to one table per dataset, rejected records under ``outcome=rejected``.
+def typed_records(datasets: Sequence[Dataset], warehouse: Warehouse) -> Sink:
+    """A sink that appends raw lines to one typed table per dataset, rejected records under ``outcome=rejected``.
 
     A batch owns the partitions named after it, so replaying it replaces its rows instead of adding them again.
     """
@@ -71,7 +67,7 @@ def typed_records(lines: DataFrame, datasets: Sequence[Dataset], warehouse: Ware
     blank_lines = _blank_line_table(warehouse)
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.selectExpr("*", f"{batch_id}L AS batch_id").persist()
+        batch = lines_of(batch, datasets).selectExpr("*", f"{batch_id}L AS batch_id").persist()
 
         def store_dataset(dataset: Dataset) -> None:
             records = parse_records(batch.where(f"dataset = '{dataset.name}'"), dataset)
@@ -85,22 +81,34 @@ def typed_records(lines: DataFrame, datasets: Sequence[Dataset], warehouse: Ware
         finally:
             batch.unpersist()
 
-    return lines_of(lines, datasets).writeStream.foreachBatch(store)
+    return store
 
 
-def distinct_gifts(gifts: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
-    """Append each row the first time it is seen, however long ago. The state holds fingerprints, not rows."""
+def distinct_gifts(warehouse: Warehouse) -> Sink:
+    """A sink that appends each row the first time it is seen, however long ago.
+
+    Copies within a batch are combined before the shuffle. Of the earlier rows only the fingerprints are read, and those
+    are filtered by the batch's own, so that a small batch shuffles none of them.
+    """
+
+    def store(gifts: DataFrame, batch_id: int) -> None:
+        table = _distinct_gift_table(warehouse, gifts.schema)
+        batch = gifts.distinct().selectExpr("*", f"{fingerprint(gifts.columns)} AS content").persist()
+        try:
+            # Counting fills the cache, which tells the planner the true size of the batch.
+            if batch.count():
+                earlier = table.read().where(f"batch_id < {batch_id}").select("content")
+                first_seen = batch.join(earlier.join(batch, "content", "left_semi"), "content", "left_anti")
+                table.replace(first_seen.selectExpr("*", f"{batch_id}L AS batch_id"))
+        finally:
+            batch.unpersist()
+
+    return store
 
-    # A stream's dropDuplicates does not combine before its shuffle, so a flood of copies would all reach one task.
-    def without_nearby_copies(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            halves = np.column_stack([half.to_numpy() for half in batch["content"].flatten()])
-            yield batch.take(np.unique(halves.view("V16"), return_index=True)[1])
 
-    marked = gifts.selectExpr("*", f"{fingerprint(gifts.columns)} AS content")
-    first_seen = marked.mapInArrow(without_nearby_copies, marked.schema).dropDuplicates(["content"])
-    path = (warehouse.root / _DISTINCT_GIFTS).path
-    return first_seen.drop("content").writeStream.format("parquet").option("path", path)
+def _distinct_gift_table(warehouse: Warehouse, gifts: StructType) -> Table:
+    schema = f"{gifts.toNullable().toDDL()}, content STRUCT<high: BIGINT, low: BIGINT>, batch_id BIGINT"
+    return warehouse.table("live/distinct_contributions", schema, "batch_id")
 
 
 def _record_table(warehouse: Warehouse, dataset: Dataset) -> Table:

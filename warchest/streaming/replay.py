@@ -1,90 +1,93 @@
 """Starting streams, and replaying a stored table through one.
 
-Each stream in this package is a function from a streaming DataFrame to a writer, so it runs on any source. The
-``stream_*`` jobs use ``replay`` to backfill from a table that is already stored.
+Each stream in this package ends in a sink: a function that stores one batch under its number, so that a batch which
+runs again replaces its own rows. A sink runs on any source. The ``stream_*`` jobs use ``replay`` to follow a table.
 """
 
 from __future__ import annotations
 
 import math
+import re
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from warchest.sources.files import Folder
 from warchest.sources.warehouse import Warehouse
 
-DELIVERIES = 3
-FEW_FILES = 16
-MAX_BATCH_FILES = 20_000
+Sink = Callable[[DataFrame, int], None]
 
-# No filing is ever too late, so state is never evicted. RocksDB keeps it off the heap.
-_STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
+DELIVERIES = 3
+BATCH_FILES = 20_000
 
+# A delivery lists files, and which ``part`` of so many ``parts`` of their rows it stands for.
+_FILE = ["path", "length", "modificationTime"]
+_DELIVERY = "path STRING, length BIGINT, modificationTime TIMESTAMP, part INT, parts INT"
 
-def watch_folder(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """The rows of the Parquet files that land anywhere below ``path``, as a stream."""
-    reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, maxFilesPerTrigger=MAX_BATCH_FILES)
-    return reader.parquet(path)
 
+def watch_folder(
+    spark: SparkSession, path: str, schema: StructType | str, batch_files: int = BATCH_FILES
+) -> DataFrame:
+    """The rows of the Parquet files that land anywhere below ``path``, as a stream. No file is too old to count."""
+    options = {"recursiveFileLookup": True, "maxFilesPerTrigger": batch_files, "maxFileAge": "36500d"}
+    return spark.readStream.schema(schema).options(**options).parquet(path)
 
-def start(writer: DataStreamWriter, warehouse: Warehouse, name: str) -> StreamingQuery:
-    """Start the stream ``name``, or resume it from its checkpoint in the warehouse.
 
-    Unless the session says otherwise, state goes to RocksDB in one partition per core. A stream copies the settings
-    when it starts, so the session gets its own back at once.
-    """
-    spark = warehouse.spark
-    defaults = {**_STATE_SETTINGS, "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-    unset = [key for key in defaults if spark.conf.get(key, None) is None]
-    try:
-        for key in unset:
-            spark.conf.set(key, defaults[key])
-        return writer.start(checkpointLocation=(warehouse.root / f"streams/{name}/checkpoint").path)
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
+def start(rows: DataFrame, sink: Sink, warehouse: Warehouse, name: str, **trigger: object) -> StreamingQuery:
+    """Start the stream ``name`` of ``rows`` into ``sink``, or resume it from its checkpoint in the warehouse."""
+    writer = rows.writeStream.trigger(**trigger) if trigger else rows.writeStream
+    return writer.foreachBatch(sink).start(checkpointLocation=(warehouse.root / f"streams/{name}/checkpoint").path)
 
 
 def replay(
-    table: Folder,
-    schema: StructType | str,
-    stream: Callable[[DataFrame], DataStreamWriter],
-    warehouse: Warehouse,
-    name: str,
-    deliveries: int = DELIVERIES,
+    table: Folder, schema: StructType | str, sink: Sink, warehouse: Warehouse, name: str, deliveries: int = DELIVERIES
 ) -> None:
-    """Feed ``stream`` all rows of the Parquet ``table`` that it has not had yet, in about ``deliveries`` batches.
+    """Feed ``sink`` all rows of the Parquet ``table`` that it has not had yet, in about ``deliveries`` batches.
+
+    The table is read where it lies, however many files it has. Its new files are dealt into deliveries, which are only
+    lists. These land in ``streams/<name>/deliveries/inbox`` one by one; the stream stops after each and resumes from
+    its checkpoint for the next. A later call finishes an interrupted one and takes in the files added since.
 
-    A table of many files is read where it lies, a share of the files per batch. One of few files is first dealt into
-    deliveries, which land in ``streams/<name>/inbox`` one by one; the stream stops after each and resumes from its
-    checkpoint for the next. A later call stays with the first one's choice, finishes it if it was interrupted, and
-    takes in the files added since to the folder it reads. Rewritten files count as new, so that must be append-only.
+    The table must be append-only. If a delivered file has been changed or removed, nothing more is counted and a
+    ``ValueError`` says so.
     """
-    spark, folder = warehouse.spark, warehouse.root / f"streams/{name}"
-    files = table.file_count()
-    if (files > FEW_FILES or folder.exists("checkpoint")) and not folder.exists("dealt"):
-        files_per_batch = min(math.ceil(files / deliveries), MAX_BATCH_FILES)
-        rows = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(table.path)
-        start(stream(rows).trigger(availableNow=True), warehouse, name).awaitTermination()
-        return
-
-    waiting, inbox = folder / "waiting", (folder / "inbox").make()
-    if not folder.exists("dealt"):
-        rows = spark.read.schema(schema).parquet(table.path)
-        dealt = rows.selectExpr("*", f"int(rand(0) * {int(deliveries)}) AS delivery")
-        dealt.write.mode("overwrite").partitionBy("delivery").parquet(waiting.path)
-        folder.write_text("dealt", "")
-    writer = stream(watch_folder(spark, inbox.path, schema)).trigger(availableNow=True)
-    for delivery in [entry for entry in waiting.names() if entry.startswith("delivery=")] or [None]:
+    spark, folder = warehouse.spark, warehouse.root / f"streams/{name}/deliveries"
+    waiting, inbox = (folder / "waiting").make(), (folder / "inbox").make()
+    _deal_new_files(table, folder, deliveries)
+    with_partitions = {} if table.is_file() else {"basePath": table.path}
+
+    def deliver(listing: DataFrame, batch_id: int) -> None:
+        files = listing.collect()
+        paths = [re.sub(r"([\\*?\[\]{}])", r"\\\1", file.path) for file in files]
+        rows = spark.read.schema(schema).options(**with_partitions).parquet(*paths)
+        sink(rows.where(f"_metadata.row_index % {files[0].parts} = {files[0].part}"), batch_id)
+
+    listings = watch_folder(spark, inbox.path, _DELIVERY, batch_files=1)
+    pending = [(deal, entry) for deal in waiting.names() for entry in (waiting / deal).names() if "=" in entry]
+    for delivery in pending or [None]:
         if delivery:
-            folder.move(f"waiting/{delivery}", f"inbox/{delivery}")
-        start(writer, warehouse, name).awaitTermination()
+            folder.move(f"waiting/{'/'.join(delivery)}", f"inbox/{'-'.join(delivery)}")
+        start(listings, deliver, warehouse, name, availableNow=True).awaitTermination()
+
+
+def _deal_new_files(table: Folder, folder: Folder, deliveries: int) -> None:
+    """Add deliveries for the files of ``table`` that none lists yet, all of them in one rename."""
+    spark = table.spark
+    present = spark.read.load(table.path, "binaryFile", recursiveFileLookup=True).selectExpr(*_FILE, "true AS present")
+    dealt = spark.read.schema(_DELIVERY).parquet(folder.path, recursiveFileLookup=True).where("part = 0")
+    changes = present.join(dealt, _FILE, "full").where("present IS NULL OR part IS NULL")
+    new_files, lost = changes.selectExpr("count(present)", "min(if(present, NULL, path))").first()
+    if lost:
+        raise ValueError(f"{lost} was changed or removed after it was streamed; replay the table into a new output")
+    if new_files:
+        # Fewer files than deliveries are shared out by rows.
+        parts, shares = math.ceil(deliveries / new_files), max(deliveries, math.ceil(new_files / BATCH_FILES))
+        listed = changes.repartition(max(1, shares // parts)).selectExpr(*_FILE, "spark_partition_id() AS share")
+        listed = listed.selectExpr("*", f"explode(sequence(0, {parts - 1})) AS part", f"{parts} AS parts")
+        deal = uuid.uuid4().hex
+        listed = listed.selectExpr(*_FILE, "part", "parts", "share * parts + part AS delivery")
+        listed.write.partitionBy("delivery").parquet((folder / f"_{deal}").path)
+        folder.move(f"_{deal}", f"waiting/{deal}")

@@ -1,34 +1,25 @@
 """Totals that follow the filings as they arrive.
 
 Filings come a year late and with mistyped dates, so these streams have no watermark: every row counts whenever it
-comes. Their state is one row per total, not per filing.
+comes. A batch is summed by itself and added to the stored totals, so the streams keep no state of their own.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
 
 from warchest.codes import DEFAULT_CYCLES, SPENT_AGAINST, SPENT_FOR, STATES
 from warchest.functions.dates import week_start
 from warchest.functions.literals import one_of
-from warchest.functions.money import TOTAL_TYPE, as_total, or_zero, total
-from warchest.operators.joins import balanced_join
+from warchest.functions.money import TOTAL_TYPE, or_zero, total
 from warchest.operators.lookups import Codebooks
 from warchest.operators.rows import aggregate
 from warchest.plans import marts
-from warchest.plans.marts import CANDIDATE_KEY
 from warchest.plans.models import Cycles, Models
 from warchest.sources.inputs import open_tables
-from warchest.sources.table import Table
 from warchest.sources.warehouse import Warehouse
-from warchest.streaming.replay import DELIVERIES, replay
-
-# Keyed tables are stored in this many buckets, and a batch rewrites only those it changes.
-BUCKETS = 8
+from warchest.streaming.replay import DELIVERIES, Sink, replay
+from warchest.streaming.running_totals import RunningTotals
 
 _GIFTS, _MONEY = "individual_contributions", "committee_contributions"
 # All that the streams read of these two datasets.
@@ -37,22 +28,15 @@ _GIFT_COLUMNS = (
 )
 _MONEY_COLUMNS = "cand_id STRING, transaction_tp STRING, transaction_dt DATE, transaction_amt DECIMAL(14,2)"
 
-_CANDIDATE_SCHEMA = (
-    f"{', '.join(f'{column} STRING' for column in CANDIDATE_KEY)}, total_contributions {TOTAL_TYPE}, bucket INT"
-)
-_WEEK_SCHEMA = (
-    f"cand_id STRING, week_start DATE, row_count BIGINT, spent_for {TOTAL_TYPE}, spent_against {TOTAL_TYPE}, bucket INT"
-)
-
 
 def stream_state_totals(
     spark: SparkSession, data_dir: str, *, deliveries: int = DELIVERIES, output: str | None = None
 ) -> DataFrame:
     """Stream the gifts from people into ``<output>/live/state_totals``: their count and sum per cycle and state."""
     warehouse, tables = Warehouse(spark, output), open_tables(spark, data_dir)
-    stream = partial(state_totals, codebooks=Codebooks(tables.codebook_entries()), warehouse=warehouse)
-    replay(tables.location(_GIFTS), _GIFT_COLUMNS, stream, warehouse, "state_totals", deliveries)
-    return _state_table(warehouse).read().select("cycle_year", "state", "row_count", "sum_indiv_contr")
+    sink = state_totals(Codebooks(tables.codebook_entries()), warehouse)
+    replay(tables.location(_GIFTS), _GIFT_COLUMNS, sink, warehouse, "state_totals", deliveries)
+    return live_state_totals(warehouse).read()
 
 
 def stream_candidate_totals(
@@ -65,9 +49,9 @@ def stream_candidate_totals(
 ) -> DataFrame:
     """Stream the gifts from people into ``<output>/live/candidate_totals``, a live copy of the candidate mart."""
     warehouse, tables = Warehouse(spark, output), open_tables(spark, data_dir)
-    stream = partial(candidate_totals, models=Models(tables, cycles), warehouse=warehouse)
-    replay(tables.location(_GIFTS), _GIFT_COLUMNS, stream, warehouse, "candidate_totals", deliveries)
-    return _candidate_table(warehouse).read().drop("bucket")
+    sink = candidate_totals(Models(tables, cycles), warehouse)
+    replay(tables.location(_GIFTS), _GIFT_COLUMNS, sink, warehouse, "candidate_totals", deliveries)
+    return live_candidate_totals(warehouse).read()
 
 
 def stream_weekly_outside_spending(
@@ -75,74 +59,66 @@ def stream_weekly_outside_spending(
 ) -> DataFrame:
     """Stream outside spending into ``<output>/live/weekly_outside_spending``, by candidate and the week it happened."""
     warehouse, tables = Warehouse(spark, output), open_tables(spark, data_dir)
-    stream = partial(weekly_outside_spending, warehouse=warehouse)
-    replay(tables.location(_MONEY), _MONEY_COLUMNS, stream, warehouse, "outside_spending", deliveries)
-    return _week_table(warehouse).read().drop("bucket")
+    sink = weekly_outside_spending(warehouse)
+    replay(tables.location(_MONEY), _MONEY_COLUMNS, sink, warehouse, "outside_spending", deliveries)
+    return live_outside_spending(warehouse).read()
+
+
+def state_totals(codebooks: Codebooks, warehouse: Warehouse) -> Sink:
+    """A sink that adds gifts from people to ``live_state_totals``."""
+    totals = live_state_totals(warehouse)
 
+    def add(gifts: DataFrame, batch_id: int) -> None:
+        in_states = codebooks.decode(gifts, "rpt_tp", "transaction_tp").where(one_of("state", STATES))
+        by = ["cycle_year", "state"]
+        totals.add(aggregate(in_states, by, row_count="count(*)", sum_indiv_contr=total("transaction_amt")), batch_id)
 
-def state_totals(gifts: DataFrame, codebooks: Codebooks, warehouse: Warehouse) -> DataStreamWriter:
-    """Publish all totals after each batch; there are at most 51 per cycle."""
-    in_states = codebooks.decode(gifts, "rpt_tp", "transaction_tp").where(one_of("state", STATES))
-    by = ["cycle_year", "state"]
-    totals = aggregate(in_states, by, row_count="count(*)", sum_indiv_contr=total("transaction_amt"))
-    table = _state_table(warehouse)
-    return totals.writeStream.outputMode("complete").foreachBatch(
-        lambda batch, _: table.replace(batch.repartition("cycle_year"))
-    )
+    return add
 
 
-def candidate_totals(gifts: DataFrame, models: Models, warehouse: Warehouse) -> DataStreamWriter:
-    """Add each batch's own candidate mart to the stored totals.
+def candidate_totals(models: Models, warehouse: Warehouse) -> Sink:
+    """A sink that adds each batch's own candidate mart to ``live_candidate_totals``.
 
     A batch is summed per committee before it meets the links, which a join inside the stream could not do for a busy
-    committee. The upsert applies each batch once, so a replayed one adds nothing twice.
+    committee.
     """
-    table = _candidate_table(warehouse)
-    links, candidates = models["cand_comm_linkage"], models["stg_candidates"]
+    totals = live_candidate_totals(warehouse)
 
-    def add(batch: DataFrame, batch_id: int) -> None:
-        added = marts.candidate_totals(batch, links, candidates).withColumnRenamed("total_contributions", "added")
-        both = balanced_join(added, table.read(), CANDIDATE_KEY, "left", nulls_match=True)
-        new_total = as_total("coalesce(total_contributions + added, total_contributions, added)")
-        changes = both.selectExpr(*CANDIDATE_KEY, f"{new_total} AS total_contributions")
-        _upsert(table, CANDIDATE_KEY, changes, batch_id)
+    def add(gifts: DataFrame, batch_id: int) -> None:
+        listed = models.codebooks.decode(models.in_cycles(gifts), "rpt_tp", "transaction_tp")
+        totals.add(marts.candidate_totals(listed, models["cand_comm_linkage"], models["stg_candidates"]), batch_id)
 
-    listed = models.codebooks.decode(models.in_cycles(gifts), "rpt_tp", "transaction_tp")
-    return listed.select("cmte_id", "transaction_amt").writeStream.foreachBatch(add)
+    return add
 
 
-def weekly_outside_spending(committee_money: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
-    """Keep the totals per candidate and week as stream state, and overwrite the weeks that each batch revises."""
-    spending = committee_money.where(
-        f"cand_id IS NOT NULL AND transaction_dt IS NOT NULL AND {one_of('transaction_tp', SPENT_FOR + SPENT_AGAINST)}"
-    )
-    weeks = aggregate(
-        spending,
-        ["cand_id", f"{week_start('transaction_dt')} AS week_start"],
-        row_count="count(*)",
-        spent_for=or_zero(total("transaction_amt", where=one_of("transaction_tp", SPENT_FOR))),
-        spent_against=or_zero(total("transaction_amt", where=one_of("transaction_tp", SPENT_AGAINST))),
-    )
-    revise = partial(_upsert, _week_table(warehouse), ["cand_id", "week_start"])
-    return weeks.writeStream.outputMode("update").foreachBatch(revise)
+def weekly_outside_spending(warehouse: Warehouse) -> Sink:
+    """A sink that adds committee money for and against candidates to ``live_outside_spending``."""
+    totals = live_outside_spending(warehouse)
+    outside = one_of("transaction_tp", SPENT_FOR + SPENT_AGAINST)
 
+    def add(committee_money: DataFrame, batch_id: int) -> None:
+        weeks = aggregate(
+            committee_money.where(f"cand_id IS NOT NULL AND transaction_dt IS NOT NULL AND {outside}"),
+            ["cand_id", f"{week_start('transaction_dt')} AS week_start"],
+            row_count="count(*)",
+            spent_for=or_zero(total("transaction_amt", where=one_of("transaction_tp", SPENT_FOR))),
+            spent_against=or_zero(total("transaction_amt", where=one_of("transaction_tp", SPENT_AGAINST))),
+        )
+        totals.add(weeks, batch_id)
 
-def _upsert(table: Table, keys: Sequence[str], changes: DataFrame, batch_id: int) -> None:
-    bucketed = changes.selectExpr("*", f"pmod(hash({', '.join(keys)}), {BUCKETS}) AS bucket").persist()
-    try:
-        table.upsert(bucketed, keys, batch_id)
-    finally:
-        bucketed.unpersist()
+    return add
 
 
-def _state_table(warehouse: Warehouse) -> Table:
-    schema = f"state STRING, row_count BIGINT, sum_indiv_contr {TOTAL_TYPE}, cycle_year INT"
-    return warehouse.table("live/state_totals", schema, "cycle_year")
+def live_state_totals(warehouse: Warehouse) -> RunningTotals:
+    measures = f"row_count BIGINT, sum_indiv_contr {TOTAL_TYPE}"
+    return RunningTotals(warehouse, "live/state_totals", "cycle_year INT, state STRING", measures)
 
 
-def _candidate_table(warehouse: Warehouse) -> Table:
-    return warehouse.table("live/candidate_totals", _CANDIDATE_SCHEMA, "bucket")
+def live_candidate_totals(warehouse: Warehouse) -> RunningTotals:
+    keys = ", ".join(f"{column} STRING" for column in marts.CANDIDATE_KEY)
+    return RunningTotals(warehouse, "live/candidate_totals", keys, f"total_contributions {TOTAL_TYPE}")
 
 
-def _week_table(warehouse: Warehouse) -> Table:
-    return warehouse.table("live/weekly_outside_spending", _WEEK_SCHEMA, "bucket")
+def live_outside_spending(warehouse: Warehouse) -> RunningTotals:
+    measures = f"row_count BIGINT, spent_for {TOTAL_TYPE}, spent_against {TOTAL_TYPE}"
+    return RunningTotals(warehouse, "live/weekly_outside_spending", "cand_id STRING, week_start DATE", measures)
