@@ -97,6 +97,8 @@ def test_a_folder_of_odd_archives(spark, tmp_path, output):
         "vol 1%/2024/indiv24.zip": zipped(members),
         "vol2/2024/indiv24.zip": bad_checksum,
         "vol3/2024/indiv24.zip": gifts(1)[:-9],
+        "vol4/2024/indiv24.zip": b"",
+        "vol5/2024/indiv24.zip": b"PK",
         "vol4/2026/indiv26.zip": gifts(5, "x"),
         "vol4/2022/pas222.zip": b"<html>Busy</html>",
         "vol4/2024/indiv22.zip": gifts(1),
@@ -107,10 +109,11 @@ def test_a_folder_of_odd_archives(spark, tmp_path, output):
         (tmp_path / "in" / path).write_bytes(content)
     totals = archives.bulk_ingest(spark, str(tmp_path / "in"), run_date=date(2025, 3, 1), output=output)
     assert rows_of(totals) == bag(
-        [GIFTS, 2024, 3, 2, 2, 1, 2, None],
+        [GIFTS, 2024, 5, 4, 2, 1, 2, None],
         [GIFTS, 2026, 1, 0, 2, 0, 1, 5],
         ["committee_contributions", 2022, 1, 1, 0, 0, 0, None],
     )
+    assert rows_of(archives.bulk_ingest(spark, archive_table(tmp_path / "table", files))) == rows_of(totals)
     rejected = Warehouse(spark, output).rejected(DATASETS[GIFTS])
     assert rows_of(rejected, "member", "line_id", "field_name", "raw_line") == bag(["b.txt", 1, "state", over_wide])
     staged = Path(output, "staged", GIFTS)
@@ -164,19 +167,32 @@ def test_a_new_volume_reopens_its_finished_cycle(spark, tmp_path, output):
 
 
 @pytest.mark.parametrize("method", [zipfile.ZIP_STORED, zipfile.ZIP_DEFLATED, zipfile.ZIP_BZIP2, zipfile.ZIP_LZMA])
-def test_a_member_beyond_the_buffer_streams_in_bounded_blocks_or_not_at_all(monkeypatch, method):
-    monkeypatch.setattr(unzip, "BUFFERED_ARCHIVE_BYTES", 1000)
+def test_a_member_is_read_once_in_bounded_blocks_and_damage_disowns_them(method):
+    class Metered(io.BytesIO):
+        taken = 0
+
+        def read(self, size=-1):
+            self.taken += len(data := super().read(size))
+            return data
+
     lines = [b"" if number % 7 == 0 else b"line %d" % number for number in range(1, 50_000)]
     content = bytearray(zipped({"big.txt": b"\n".join(lines) + b"\n"}, method))
 
-    blocks = list(unzip.archive_blocks(io.BytesIO(content)))
+    blocks = list(unzip.archive_blocks(file := Metered(content)))
+    assert file.taken < 1.1 * len(content)
     assert max(len(block["block"]) for block in blocks) < unzip.BLOCK_BYTES + 20
     numbered = [pair for block in blocks for pair in enumerate(block["block"].split(b"\n"), block["first_line"])]
     assert numbered == list(enumerate(lines, 1))
 
     # Damage made up for the test.
     content[len(content) * 3 // 4] ^= 0xFF
-    assert [list(row) for row in unzip.archive_blocks(io.BytesIO(content))] == [["error"]]
+    assert list(list(unzip.archive_blocks(io.BytesIO(content)))[-1]) == ["error"]
+
+
+def test_a_line_too_long_to_be_a_row_makes_its_archive_unreadable(monkeypatch):
+    monkeypatch.setattr(unzip, "MAX_LINE_BYTES", 100_000)
+    (row,) = unzip.archive_blocks(io.BytesIO(zipped({"endless.txt": b"x" * 1_000_000})))
+    assert "a line of more than 100000 bytes" in row["error"]
 
 
 def test_a_storage_fault_fails_the_task_instead_of_condemning_the_archive():

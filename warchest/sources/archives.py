@@ -2,13 +2,20 @@
 
 from __future__ import annotations
 
+import posixpath
+from urllib.parse import quote
+
+import pyarrow as pa
+from pyarrow.fs import FileSelector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from warchest.datasets import DATASETS
 from warchest.functions.literals import label_or_null
+from warchest.operators.joins import balanced_join
+from warchest.operators.rows import aggregate
 from warchest.sources import unzip
-from warchest.sources.files import ScratchFolder
+from warchest.sources.files import Folder, ScratchFolder
 from warchest.sources.inputs import TableFolder
 
 _DATASET_BY_CODE = {dataset.file_code: name for name, dataset in DATASETS.items()}
@@ -26,17 +33,7 @@ def open_archives(spark: SparkSession, source: str) -> DataFrame:
     tasks open them by ``uri`` later, so they may be of any size.
     """
     tables = TableFolder(spark, source)
-    if tables.location("bulk_archives").exists():
-        archives = tables.archives()
-    else:
-        files = spark.read.load(source, "binaryFile", recursiveFileLookup=True, pathGlobFilter="*.zip")
-        archives = files.selectExpr(
-            "xxhash64(path) AS archive_id",
-            "substring_index(path, '/', -3) AS archive_path",
-            "CAST(modificationTime AS TIMESTAMP_NTZ) AS fetched_at",
-            "_metadata.file_path AS uri",
-        )
-    return _with_dataset(archives)
+    return _with_dataset(tables.archives() if tables.location("bulk_archives").exists() else _zip_files(tables.folder))
 
 
 class Unzipped:
@@ -48,16 +45,20 @@ class Unzipped:
 
     def __init__(self, archives: DataFrame) -> None:
         spark = archives.sparkSession
-        # Listed files are already packed into tasks by their size; a table is dealt out by the size of its rows.
-        in_table = "zip_bytes" in archives.columns
-        shares = archives.hint("rebalance", "archive_id") if in_table else archives
-        # Each dataset's blocks end up in row groups of their own, which the readers of other datasets skip.
-        ordered = shares.sortWithinPartitions("dataset", "cycle_year")
-        content = ordered.select("archive_id", "archive_path", "zip_bytes" if in_table else "uri")
-        blocks = _with_dataset(content.mapInArrow(unzip.inflate, from_arrow_schema(unzip.BLOCK_SCHEMA)))
+        content = archives.drop("fetched_at", "dataset", "cycle_year")
+        if "uri" in archives.columns:
+            # The members of a file can go to different tasks. The count is fixed, since their rows look tiny to Spark.
+            members = content.mapInArrow(unzip.list_members, from_arrow_schema(unzip.MEMBER_SCHEMA))
+            content = members.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")))
+        rows = _with_dataset(content.mapInArrow(unzip.inflate, from_arrow_schema(unzip.BLOCK_SCHEMA)))
         self._folder = ScratchFolder(spark, "unzipped")
-        blocks.write.mode("append").options(**_BLOCK_FORMAT).parquet(self._folder.path)
-        self._blocks = spark.read.schema(blocks.schema).parquet(self._folder.path)
+        writer = rows.selectExpr("*", "error IS NULL AS is_block").write.mode("append").options(**_BLOCK_FORMAT)
+        writer.partitionBy("is_block", "dataset").parquet(self._folder.path)
+        blocks, self._errors = (
+            spark.read.schema(rows.schema).parquet((self._folder / f"is_block={value}").make().path)
+            for value in ("true", "false")
+        )
+        self._blocks = balanced_join(blocks, self._errors.select("archive_id"), ["archive_id"], "left_anti")
 
     def __enter__(self) -> Unzipped:
         return self
@@ -66,7 +67,7 @@ class Unzipped:
         self._folder.discard()
 
     def lines(self) -> DataFrame:
-        """One row per line, with its original bytes as ``raw_line`` and its number in the member as ``line_id``."""
+        """The lines of the readable archives: their original bytes as ``raw_line``, their number as ``line_id``."""
         # Latin-1 maps bytes to characters one to one, so splitting as text keeps even invalid UTF-8 intact.
         numbered = r"posexplode(split(decode(block, 'ISO-8859-1'), '\n')) AS (offset, text)"
         return self._blocks.selectExpr("*", numbered).selectExpr(
@@ -80,7 +81,25 @@ class Unzipped:
 
     def unreadable(self) -> DataFrame:
         """One row per archive that could not be read in full, with the reason."""
-        return self._blocks.where("error IS NOT NULL").drop("member", "first_line", "block")
+        return aggregate(self._errors, ["archive_id", "archive_path", "dataset", "cycle_year"], error="min(error)")
+
+
+def _zip_files(folder: Folder) -> DataFrame:
+    """The ZIP files below ``folder``, except hidden ones. Spark's own listing would leave out those that are empty."""
+    root_uri = folder.uri().rstrip("/")
+    file_system, root = unzip.locate(root_uri)
+    rows = []
+    for file in file_system.get_file_info(FileSelector(root, recursive=True)):
+        below = posixpath.relpath(file.path, root)
+        if file.is_file and file.extension == "zip" and not any(name[0] in "._" for name in below.split("/")):
+            rows.append({"path": file.path, "modified": file.mtime, "uri": f"{root_uri}/{quote(below)}"})
+    schema = pa.schema({"path": pa.string(), "modified": pa.timestamp("us"), "uri": pa.string()})
+    files = folder.spark.createDataFrame(
+        pa.Table.from_pylist(rows, schema), "path STRING, modified TIMESTAMP_NTZ, uri STRING"
+    )
+    return files.selectExpr(
+        "xxhash64(uri) AS archive_id", "substring_index(path, '/', -3) AS archive_path", "modified AS fetched_at", "uri"
+    )
 
 
 def _with_dataset(rows: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """Inflating ZIP archives inside tasks, since Spark has no ZIP codec.
 
-A member cannot be split, so the task that owns it does as little as possible: it cuts the bytes into blocks of whole
-lines. All work on single lines happens later, in parallel and in the JVM.
+A member cannot be split, so the task that owns it does as little as possible: it inflates it once and cuts the bytes
+into blocks of whole lines. All work on single lines happens later, in parallel and in the JVM.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ import struct
 import sys
 import zipfile
 import zlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from typing import BinaryIO
 
 import pyarrow as pa
@@ -23,9 +23,15 @@ from pyspark import cloudpickle
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 BLOCK_BYTES = 32 << 10
-BATCH_BLOCKS = 128
-BUFFERED_ARCHIVE_BYTES = 32 << 20
+BATCH_BYTES = 4 << 20
+READ_AHEAD_BYTES = 1 << 20
 
+# A line becomes one row, so a member that goes on for this long without a line feed cannot be read.
+MAX_LINE_BYTES = 256 << 20
+
+MEMBER_SCHEMA = pa.schema(
+    {"archive_id": pa.int64(), "archive_path": pa.string(), "uri": pa.string(), "member_no": pa.int32()}
+)
 BLOCK_SCHEMA = pa.schema(
     {
         "archive_id": pa.int64(),
@@ -51,60 +57,87 @@ _DAMAGE = (
 _BZIP2_DAMAGE = "Invalid data stream"
 
 
+def list_members(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Give each archive one row per top-level member, by ``member_no``. One without a readable directory gets one."""
+
+    def numbers(archive: zipfile.ZipFile) -> Iterator[dict]:
+        return ({"member_no": number} for number in range(len(_members(archive))))
+
+    for batch in batches:
+        rows = []
+        for archive in batch.to_pylist():
+            with _open(archive) as file:
+                rows += [archive | number for number in _unless_damaged(file, numbers)]
+        yield pa.RecordBatch.from_pylist(rows, MEMBER_SCHEMA)
+
+
 def inflate(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Turn archives, given as ``zip_bytes`` or by ``uri``, into blocks, or into one ``error`` row if unreadable."""
-    rows = []
+    """Turn archives given as ``zip_bytes``, or members given by ``uri`` and ``member_no``, into ``archive_blocks``."""
+    rows, held = [], 0
     for batch in batches:
         for position in range(batch.num_rows):
-            archive = {name: batch[name][position].as_py() for name in ("archive_id", "archive_path")}
-            with _open(batch, position) as file:
-                for row in archive_blocks(file):
-                    rows.append(archive | row)
-                    if len(rows) == BATCH_BLOCKS:
+            (archive,) = batch.slice(position, 1).to_pylist()
+            with _open(archive) as file:
+                for row in archive_blocks(file, archive.get("member_no")):
+                    rows.append({name: archive[name] for name in ("archive_id", "archive_path")} | row)
+                    held += len(row.get("block", b""))
+                    if held >= BATCH_BYTES:
                         yield pa.RecordBatch.from_pylist(rows, BLOCK_SCHEMA)
-                        rows = []
+                        rows, held = [], 0
     if rows:
         yield pa.RecordBatch.from_pylist(rows, BLOCK_SCHEMA)
 
 
-def archive_blocks(file: BinaryIO) -> Iterator[dict]:
-    """The blocks of an archive's top-level members, and none at all unless every one of them can be read.
+def archive_blocks(file: BinaryIO, member_no: int | None = None) -> Iterator[dict]:
+    """The blocks of an archive's top-level members, or of one of them.
 
-    A small archive is held in memory until its checksums have passed. A large one is read twice instead.
+    A checksum comes at the end of its member, so damage ends the blocks with an ``error`` that disowns all of them.
     """
+
+    def blocks(archive: zipfile.ZipFile) -> Iterator[dict]:
+        members = _members(archive)
+        for member in members if member_no is None else [members[member_no]]:
+            first_line = 1
+            with io.BufferedReader(archive.open(member), BLOCK_BYTES) as stream:
+                while block := stream.read(BLOCK_BYTES) + stream.readline(MAX_LINE_BYTES):
+                    if len(block) == BLOCK_BYTES + MAX_LINE_BYTES:
+                        raise ValueError(f"{member.filename} has a line of more than {MAX_LINE_BYTES} bytes")
+                    yield {"member": member.filename, "first_line": first_line, "block": block.removesuffix(b"\n")}
+                    first_line += block.count(b"\n")
+
+    return _unless_damaged(file, blocks)
+
+
+def locate(uri: str) -> tuple[FileSystem, str]:
+    """The Arrow file system and path of a URI as Hadoop spells it."""
+    return FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
+
+
+def _members(archive: zipfile.ZipFile) -> list[zipfile.ZipInfo]:
+    return [member for member in archive.infolist() if "/" not in member.filename]
+
+
+def _unless_damaged(file: BinaryIO, read: Callable[[zipfile.ZipFile], Iterator[dict]]) -> Iterator[dict]:
     try:
-        archive = zipfile.ZipFile(file)
-        members = [member for member in archive.infolist() if "/" not in member.filename]
-        if sum(member.file_size for member in members) <= BUFFERED_ARCHIVE_BYTES:
-            blocks = list(_member_blocks(archive, members))
-        else:
-            for _ in _member_blocks(archive, members):
-                pass
-            blocks = _member_blocks(archive, members)
+        yield from read(zipfile.ZipFile(file))
     except (*_DAMAGE, OSError) as error:
         # zipfile reports a failed read of the directory as a bad archive, with the true fault as its context.
         cause = error.__context__ or error
         if isinstance(cause, OSError) and str(cause) != _BZIP2_DAMAGE:
             raise cause from None
-        blocks = [{"error": f"{type(error).__name__}: {error}"}]
-    yield from blocks
-
-
-def _member_blocks(archive: zipfile.ZipFile, members: list[zipfile.ZipInfo]) -> Iterator[dict]:
-    for member in members:
-        first_line = 1
-        with io.BufferedReader(archive.open(member), BLOCK_BYTES) as stream:
-            while block := stream.read(BLOCK_BYTES) + stream.readline():
-                yield {"member": member.filename, "first_line": first_line, "block": block.removesuffix(b"\n")}
-                first_line += block.count(b"\n")
-
-
-def _open(batch: pa.RecordBatch, position: int) -> BinaryIO:
-    if "zip_bytes" in batch.schema.names:
-        return io.BytesIO(batch["zip_bytes"][position].as_py())
-    file_system, path = FileSystem.from_uri(batch["uri"][position].as_py().replace("s3a://", "s3://", 1))
-    file = file_system.open_input_file(path)
-    if file.size() > BUFFERED_ARCHIVE_BYTES:
-        return file
-    with file:
-        return io.BytesIO(file.read())
+        yield {"error": f"{type(error).__name__}: {error}"}
+
+
+def _open(archive: dict) -> BinaryIO:
+    if "zip_bytes" in archive:
+        return io.BytesIO(archive["zip_bytes"])
+    file_system, path = locate(archive["uri"])
+    return _ReadAhead(file_system.open_input_file(path), READ_AHEAD_BYTES)
+
+
+class _ReadAhead(io.BufferedReader):
+    """A stored file that stops a seek at either end, so that a damaged offset does not pass for a storage fault."""
+
+    def seek(self, offset: int, whence: int = io.SEEK_SET) -> int:
+        size = self.raw.size()
+        return super().seek(min(max(offset + (0, self.tell(), size)[whence], 0), size))
