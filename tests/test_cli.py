@@ -39,7 +39,7 @@ def test_from_archives_through_the_warehouse_to_a_dashboard(spark, tmp_path, out
     assert rows_of(spark.read.parquet(str(tmp_path / "report")), "row_count") == {(1,): 12}
     warehouse = Warehouse(spark, output)
     assert rows_of(warehouse.read("quality/source_checks"), "failures") == {(0,): 44}
-    assert rows_of(warehouse.read("marts/fct_committee_contributions"), "sub_id") == bag([10**19 - 1])
+    assert rows_of(warehouse.read("marts/fct_committee_contributions", "cycles-2024"), "sub_id") == bag([10**19 - 1])
 
     sql = ["run_sql", "--statement", "SELECT * FROM AGG_INDIV_CONTR_BY_CAND JOIN stg_candidates USING (cand_name)"]
     for command in (["top_ten_recipients_of_indiv_contr"], ["stream_candidate_totals"], sql):

@@ -1,9 +1,12 @@
 from __future__ import annotations
 
+from decimal import Decimal
+
 import pytest
 
 from tests.support import assert_matches_sql, bag, duckdb_rows, rows_of, write_tables
-from warchest.plans import dashboards, dashboards_sql
+from warchest.functions.money import mean_in_cents
+from warchest.plans import dashboards, dashboards_sql, publish
 from warchest.plans.models import Models
 from warchest.sources.warehouse import Warehouse
 
@@ -19,6 +22,7 @@ UNORDERED_CARD_SQL = {
     dashboards.total_comm_contr_to_cand: dashboards_sql.SPENT_FOR_CANDIDATES,
     dashboards.total_comm_contr_against_cand: dashboards_sql.SPENT_AGAINST_CANDIDATES,
     dashboards.dashboard_refresh: dashboards_sql.CARD_CONTROL_TOTALS,
+    dashboards.cards_from_stored_marts: dashboards_sql.CARD_ROWS_PER_CYCLE,
 }
 RANKED_CARD_SQL = {
     dashboards.indiv_contr_by_cand_table: dashboards_sql.LEADING_CANDIDATES,
@@ -94,3 +98,41 @@ def test_a_refresh_replaces_the_stored_cards_even_with_nothing(spark, tmp_path,
     report = dashboards.dashboard_refresh(spark, write_tables(tmp_path / "b"), output=output)
     assert rows_of(report, "row_count", "amount") == {(0, None): 15, (1, None): 2}
     assert Warehouse(spark, output).read(card).isEmpty()
+
+
+def test_cards_read_only_the_stored_mart_of_their_own_cycles(spark, tmp_path, output):
+    both = [{"cycle_year": 2022}, {"cycle_year": 2024}]
+    tables = write_tables(
+        tmp_path / "in",
+        committee_contributions=[*both, {}, {"cand_id": "H2", "transaction_amt": 7}],
+        candidate_master=[*both, {"cand_id": "H2", "cand_name": "OTHER"}],
+        committee_master=both,
+    )
+    for cycle in (2022, 2024):
+        publish.fct_committee_contributions(spark, tables, cycles=[cycle], output=output)
+    for cycle, candidates, total in ((2022, None, 100), (2024, None, 207), (2024, ["OTHER"], 7)):
+        card = dashboards.top_contributors(spark, output, cycles=[cycle], candidates=candidates)
+        assert rows_of(card, "total") == bag([total])
+        assert all(f"marts/fct_committee_contributions/edition=cycles-{cycle}/" in file for file in card.inputFiles())
+        served = dashboards.stored_card(spark, output, card="top_contributors", cycles=[cycle], candidates=candidates)
+        assert rows_of(served) == rows_of(card)
+    for card, cycles in (("top_contributors", [2022, 2024]), ("indiv_contr_by_party", [2024])):
+        with pytest.raises(ValueError, match="has no mart"):
+            dashboards.stored_card(spark, output, card=card, cycles=cycles)
+
+
+def test_sql_never_reads_a_mart_of_other_cycles(spark, tmp_path):
+    tables = write_tables(tmp_path, individual_contributions=[{}, {"cycle_year": 2020, "transaction_amt": 3}])
+    publish.agg_indiv_contr_by_state(spark, tables, output=tables)
+    for cycle, total, source in ((2024, 100, "/marts/"), (2020, 3, "/individual_contributions")):
+        found = publish.run_sql(spark, tables, statement="TABLE agg_indiv_contr_by_state", cycles=[cycle])
+        assert rows_of(found) == bag(["CA", total]) and all(source in file for file in found.inputFiles())
+
+
+@pytest.mark.parametrize(
+    ("total", "count", "mean"),
+    [("0.03", 2, "0.02"), ("-0.03", 2, "-0.02"), ("499.99", 100_000, "0"), (f"{10**21}.01", 1, f"{10**21}.01")],
+)
+def test_the_mean_is_rounded_once_and_away_from_zero(spark, total, count, mean):
+    amounts = spark.range(count).selectExpr(f"CAST(if(id = 0, {total}BD, 0) AS DECIMAL(24,2)) AS amount")
+    assert amounts.selectExpr(mean_in_cents("amount")).first()[0] == Decimal(mean)

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import re
-import shutil
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -12,10 +11,9 @@ import pytest
 from tests.support import bag, final_plan, line, rows_of, settings, write_tables
 from warchest.analytics import candidates, contributions, donors
 from warchest.ingest import changes, downloads
-from warchest.operators.rows import listed_rows
 from warchest.plans import dashboards
 from warchest.plans.models import Models
-from warchest.sources.files import ScratchFolder, materialize
+from warchest.sources.files import Generations, ScratchFolder, materialize
 from warchest.sources.warehouse import Warehouse
 
 GIFTS = "individual_contributions"
@@ -78,20 +76,20 @@ def test_models_on_a_warehouse_read_only_their_cycle(spark, tmp_path, output):
     assert re.search(r"PartitionFilters: \[[^]]*= loaded[^]]*= 2024", scan)
 
 
-def test_an_upsert_rewrites_only_what_it_changes_and_mends_an_interrupted_swap(spark, output):
-    schema = "key STRING, value INT, part INT"
-    table = Warehouse(spark, output).table("keyed", schema, "part")
-    table.upsert(listed_rows(spark, [("a", 1, 0), (None, 2, 1), ("b", 3, 1)], schema), ["key"], batch_id=0)
-    untouched = set(Path(output, "keyed/part=0").iterdir())
-    revisions = listed_rows(spark, [(None, 4, 1), ("c", 5, 1)], schema)
-    expected = bag(["a", 1], [None, 4], ["b", 3], ["c", 5])
-    table.upsert(revisions, ["key"], batch_id=1)
-    assert rows_of(table.read(), "key", "value") == expected
-
-    shutil.rmtree(Path(output, "keyed/part=1"))
-    table.upsert(revisions, ["key"], batch_id=1)
-    assert rows_of(table.read(), "key", "value") == expected
-    assert set(Path(output, "keyed/part=0").iterdir()) == untouched
+def test_a_failed_rebuild_leaves_the_published_table_readable(spark, output):
+    warehouse = Warehouse(spark, output)
+    warehouse.publish(spark.range(3), "numbers")
+    with pytest.raises(Exception, match="disk full"):
+        warehouse.publish(spark.range(50).selectExpr("if(id = 40, raise_error('disk full'), id) AS id"), "numbers")
+    assert rows_of(warehouse.read("numbers")) == bag([0], [1], [2])
+
+
+def test_an_iteration_keeps_only_its_latest_state(spark):
+    generations = Generations("test")
+    first = generations.advance(spark.range(0, 3, 1, 1))
+    (file,) = first.inputFiles()
+    assert rows_of(generations.advance(first.where("id > 0"))) == bag([1], [2])
+    assert not Path(file.removeprefix("file:")).exists()
 
 
 def test_lineage_is_cut_in_the_shared_checkpoint_folder(spark):

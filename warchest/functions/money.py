@@ -18,3 +18,10 @@ def total(amount: str, where: str | None = None) -> str:
 def or_zero(amount: str) -> str:
     """``amount`` as a total, with zero in place of null."""
     return as_total(f"coalesce({amount}, 0)")
+
+
+def mean_in_cents(amount: str) -> str:
+    """The exact mean of ``amount``, rounded half away from zero. A decimal average would round twice."""
+    cents, count = f"CAST(sum({amount}) * 100 AS DECIMAL(32,0))", f"nullif(count({amount}), 0)"
+    doubled = f"(2 * abs({cents}) + {count})"
+    return as_total(f"int(sign({cents})) * ({doubled} - {doubled} % (2 * {count})) / (200 * {count})")

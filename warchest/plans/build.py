@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from warchest.codes import DEFAULT_CYCLES
 from warchest.operators.rows import control_totals
-from warchest.plans.models import MODELS, TABLE, VIEW, Cycles, Models
-from warchest.plans.publish import publish_mart, publish_view
+from warchest.plans.models import MODELS, TABLE, VIEW, Cycles, Models, edition_of
+from warchest.plans.publish import publish_mart, publish_view, stored_mart
 from warchest.quality.marts import CHECKED_MARTS, mart_checks
 from warchest.quality.sources import source_checks
 from warchest.runs import Progress, side_by_side, with_one_retry
@@ -38,7 +38,7 @@ def build_marts(models: Models, warehouse: Warehouse, names: Iterable[str], prog
 
     def build(name: str) -> None:
         if progress is not None and name in progress:
-            models[name] = warehouse.read(f"marts/{name}")
+            models[name] = stored_mart(warehouse, name, models.cycles)
             publish_view(models, name)
             return
         with_one_retry(lambda: publish_mart(models, name, warehouse), name)
@@ -92,7 +92,7 @@ def warehouse_daily_build(
 
 def _unfinished_build(warehouse: Warehouse, run_date: date, cycles: list[int] | None) -> Progress:
     """The progress of the day's last build if it stopped early and was for the same cycles, else of a new one."""
-    scope = "cycles-" + ("all" if cycles is None else "-".join(map(str, cycles)))
+    scope = edition_of(cycles)
     day = f"daily_build/{run_date}"
     builds = len((warehouse.root / f"progress/{day}").names())
     last = warehouse.progress(f"{day}/{builds}")

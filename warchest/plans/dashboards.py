@@ -1,22 +1,32 @@
-"""Jobs that answer one dashboard card from the raw tables, and the job that refreshes all of them.
+"""Jobs that answer one dashboard card, and those that refresh or serve all of them.
 
-The committee-money cards take ``candidates``: exact candidate names, or None for everyone.
+A card reads its stored mart if ``data_dir`` is a warehouse that has it for the same cycles, and the raw tables
+otherwise. The committee-money cards take ``candidates``: exact candidate names, or None for everyone.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import NumericType
 
 from warchest.codes import DEFAULT_CYCLES
-from warchest.operators.rows import control_totals
+from warchest.functions.money import as_total, mean_in_cents
+from warchest.operators.rows import aggregate, control_totals, union_all
 from warchest.plans.build import build_marts
-from warchest.plans.cards import CARDS, DASHBOARDS, Selection, given_by_state, selected
-from warchest.plans.models import Cycles, Models
-from warchest.plans.publish import agg_indiv_contr_by_state
+from warchest.plans.cards import CARDS, DASHBOARDS, Selection, selected
+from warchest.plans.models import MODELS, TABLE, Cycles, Models
+from warchest.plans.publish import stored_mart
 from warchest.runs import side_by_side
 from warchest.sources.warehouse import Warehouse
 
+SERVED_CYCLES = (2020, 2022, 2024)
+MART_CARDS = [name for name, card in CARDS.items() if MODELS[card.model].materialized == TABLE]
+
+_MEAN_CARD = "avg_indiv_contr_tot_among_cand"
+_LABELS = 4
+
 
 def answer(models: Models, name: str, candidates: Selection = None) -> DataFrame:
     """Plan the card ``name``. ``candidates`` narrows the candidate register before anything is joined to it."""
@@ -26,6 +36,38 @@ def answer(models: Models, name: str, candidates: Selection = None) -> DataFrame
     return card.compute(models.at_grain(card.model, card.grain))
 
 
+def stored_card(
+    spark: SparkSession, data_dir: str, *, card: str, cycles: Cycles = DEFAULT_CYCLES, candidates: Selection = None
+) -> DataFrame:
+    """Answer one ``card`` from the mart that the warehouse has stored for exactly these ``cycles``, or fail.
+
+    Nothing else is read and nothing is rebuilt, so the answer changes only when that mart is published again.
+    """
+    mart = stored_mart(Warehouse(spark, data_dir), CARDS[card].model, cycles) if card in MART_CARDS else None
+    if mart is None:
+        raise ValueError(f"{data_dir} has no mart of the cycles {cycles} that answers {card}")
+    return _from_mart(mart, card, candidates)
+
+
+def cards_from_stored_marts(
+    spark: SparkSession, data_dir: str, *, cycles: Sequence[int] = SERVED_CYCLES, output: str | None = None
+) -> DataFrame:
+    """Publish the six marts of each cycle by itself, then answer the sixteen cards of each cycle from them alone.
+
+    The rows of all cards share one shape: their texts as ``label_1`` to ``label_4`` and their number as ``amount``.
+    """
+    warehouse, cycles = Warehouse(spark, output), sorted(set(cycles))
+    marts = {CARDS[name].model for name in MART_CARDS}
+
+    def publish_and_answer(cycle: int) -> DataFrame:
+        build_marts(Models.open(spark, data_dir, [cycle]), warehouse, marts)
+        stored = {mart: stored_mart(warehouse, mart, [cycle]) for mart in marts}
+        rows = union_all(_in_common_shape(stored[CARDS[name].model], name) for name in MART_CARDS)
+        return rows.selectExpr(f"{int(cycle)} AS cycle_year", "*")
+
+    return union_all(side_by_side(spark, publish_and_answer, cycles))
+
+
 def dashboard_refresh(
     spark: SparkSession, data_dir: str, *, cycles: Cycles = DEFAULT_CYCLES, output: str | None = None
 ) -> DataFrame:
@@ -41,7 +83,7 @@ def dashboard_refresh(
         name, dashboard = label
         card = CARDS[name]
         stored = warehouse.publish(card.compute(models[card.model]), f"dashboards/{dashboard}/{name}")
-        return stored, next((field.name for field in stored.schema if isinstance(field.dataType, NumericType)), None)
+        return stored, _amount_column(stored)
 
     labels = [(name, dashboard) for dashboard, cards in DASHBOARDS.items() for name in cards]
     stored = dict(zip(labels, side_by_side(spark, refresh, labels)))
@@ -52,101 +94,99 @@ def dashboard_refresh(
 
 def avg_indiv_contr_tot_among_cand(spark: SparkSession, data_dir: str, *, cycles: Cycles = DEFAULT_CYCLES) -> DataFrame:
     """What the average candidate raised from individuals, among those who raised anything."""
-    return answer(Models.open(spark, data_dir, cycles), "avg_indiv_contr_tot_among_cand")
+    return _card(spark, data_dir, cycles, "avg_indiv_contr_tot_among_cand")
 
 
 def median_indiv_contr_tot_among_cand(
     spark: SparkSession, data_dir: str, *, cycles: Cycles = DEFAULT_CYCLES
 ) -> DataFrame:
     """What the middle candidate raised from individuals: one of the totals, never a mean of two."""
-    return answer(Models.open(spark, data_dir, cycles), "median_indiv_contr_tot_among_cand")
+    return _card(spark, data_dir, cycles, "median_indiv_contr_tot_among_cand")
 
 
 def indiv_contr_by_cand_table(spark: SparkSession, data_dir: str, *, cycles: Cycles = DEFAULT_CYCLES) -> DataFrame:
     """The hundred best fundraisers among candidates, with office, state and party."""
-    return answer(Models.open(spark, data_dir, cycles), "indiv_contr_by_cand_table")
+    return _card(spark, data_dir, cycles, "indiv_contr_by_cand_table")
 
 
 def indiv_contr_by_office(spark: SparkSession, data_dir: str, *, cycles: Cycles = DEFAULT_CYCLES) -> DataFrame:
     """What candidates for each office raised from individuals."""
-    return answer(Models.open(spark, data_dir, cycles), "indiv_contr_by_office")
+    return _card(spark, data_dir, cycles, "indiv_contr_by_office")
 
 
 def indiv_contr_by_party(spark: SparkSession, data_dir: str, *, cycles: Cycles = DEFAULT_CYCLES) -> DataFrame:
     """What the candidates of each party raised from individuals."""
-    return answer(Models.open(spark, data_dir, cycles), "indiv_contr_by_party")
+    return _card(spark, data_dir, cycles, "indiv_contr_by_party")
 
 
-def indiv_contr_by_state(
-    spark: SparkSession, data_dir: str, *, cycles: Cycles = DEFAULT_CYCLES, output: str | None = None
-) -> DataFrame:
-    """The map of giving by state, read from the freshly built state mart."""
-    return given_by_state(agg_indiv_contr_by_state(spark, data_dir, cycles=cycles, output=output))
+def indiv_contr_by_state(spark: SparkSession, data_dir: str, *, cycles: Cycles = DEFAULT_CYCLES) -> DataFrame:
+    """The map of giving by state, from the state mart."""
+    return _card(spark, data_dir, cycles, "indiv_contr_by_state")
 
 
 def top_ten_donors(spark: SparkSession, data_dir: str, *, cycles: Cycles = DEFAULT_CYCLES) -> DataFrame:
     """The ten names, exactly as filed, under which most was given."""
-    return answer(Models.open(spark, data_dir, cycles), "top_ten_donors")
+    return _card(spark, data_dir, cycles, "top_ten_donors")
 
 
 def top_ten_recipients_of_indiv_contr(
     spark: SparkSession, data_dir: str, *, cycles: Cycles = DEFAULT_CYCLES
 ) -> DataFrame:
     """The ten candidates who raised most from individuals, by name shortened to fit the chart."""
-    return answer(Models.open(spark, data_dir, cycles), "top_ten_recipients_of_indiv_contr")
+    return _card(spark, data_dir, cycles, "top_ten_recipients_of_indiv_contr")
 
 
 def oper_exp_by_category(spark: SparkSession, data_dir: str, *, cycles: Cycles = DEFAULT_CYCLES) -> DataFrame:
     """What committees spent in each named category."""
-    return answer(Models.open(spark, data_dir, cycles), "oper_exp_by_category")
+    return _card(spark, data_dir, cycles, "oper_exp_by_category")
 
 
 def oper_exp_by_entity_table(spark: SparkSession, data_dir: str, *, cycles: Cycles = DEFAULT_CYCLES) -> DataFrame:
     """Everything candidates spent, by payee and purpose, in descending order."""
-    return answer(Models.open(spark, data_dir, cycles), "oper_exp_by_entity_table")
+    return _card(spark, data_dir, cycles, "oper_exp_by_entity_table")
 
 
 def oper_exp_by_state(spark: SparkSession, data_dir: str, *, cycles: Cycles = DEFAULT_CYCLES) -> DataFrame:
     """What candidates paid to the payees of each state."""
-    return answer(Models.open(spark, data_dir, cycles), "oper_exp_by_state")
+    return _card(spark, data_dir, cycles, "oper_exp_by_state")
 
 
 def top_ten_oper_exp_by_cand(spark: SparkSession, data_dir: str, *, cycles: Cycles = DEFAULT_CYCLES) -> DataFrame:
     """The ten biggest spenders among candidates."""
-    return answer(Models.open(spark, data_dir, cycles), "top_ten_oper_exp_by_cand")
+    return _card(spark, data_dir, cycles, "top_ten_oper_exp_by_cand")
 
 
 def top_ten_oper_exp_by_cmte(spark: SparkSession, data_dir: str, *, cycles: Cycles = DEFAULT_CYCLES) -> DataFrame:
     """The ten biggest spenders among committees."""
-    return answer(Models.open(spark, data_dir, cycles), "top_ten_oper_exp_by_cmte")
+    return _card(spark, data_dir, cycles, "top_ten_oper_exp_by_cmte")
 
 
 def candidate_name(
     spark: SparkSession, data_dir: str, *, candidates: Selection = None, cycles: Cycles = DEFAULT_CYCLES
 ) -> DataFrame:
     """The selected candidates who appear in committee money, for the heading and filter of that dashboard."""
-    return answer(Models.open(spark, data_dir, cycles), "candidate_name", candidates)
+    return _card(spark, data_dir, cycles, "candidate_name", candidates)
 
 
 def top_contributors(
     spark: SparkSession, data_dir: str, *, candidates: Selection = None, cycles: Cycles = DEFAULT_CYCLES
 ) -> DataFrame:
     """The ten committees that put most money behind the selected candidates."""
-    return answer(Models.open(spark, data_dir, cycles), "top_contributors", candidates)
+    return _card(spark, data_dir, cycles, "top_contributors", candidates)
 
 
 def total_comm_contr_to_cand(
     spark: SparkSession, data_dir: str, *, candidates: Selection = None, cycles: Cycles = DEFAULT_CYCLES
 ) -> DataFrame:
     """Outside spending in favour of each selected candidate."""
-    return answer(Models.open(spark, data_dir, cycles), "total_comm_contr_to_cand", candidates)
+    return _card(spark, data_dir, cycles, "total_comm_contr_to_cand", candidates)
 
 
 def total_comm_contr_against_cand(
     spark: SparkSession, data_dir: str, *, candidates: Selection = None, cycles: Cycles = DEFAULT_CYCLES
 ) -> DataFrame:
     """Outside spending against each selected candidate."""
-    return answer(Models.open(spark, data_dir, cycles), "total_comm_contr_against_cand", candidates)
+    return _card(spark, data_dir, cycles, "total_comm_contr_against_cand", candidates)
 
 
 def top_contributors_for_selection(
@@ -158,7 +198,33 @@ def top_contributors_for_selection(
     cycles: Cycles = DEFAULT_CYCLES,
 ) -> DataFrame:
     """``top_contributors`` for the given names or, without any, for the names of everyone running for ``office``."""
-    models = Models.open(spark, data_dir, cycles)
     if candidates is None:
-        candidates = selected(models["candidate_master"], "cand_office", [office]).select("cand_name")
-    return answer(models, "top_contributors", candidates)
+        register = Models.open(spark, data_dir, cycles)["candidate_master"]
+        candidates = selected(register, "cand_office", [office]).select("cand_name")
+    return _card(spark, data_dir, cycles, "top_contributors", candidates)
+
+
+def _card(spark: SparkSession, data_dir: str, cycles: Cycles, name: str, candidates: Selection = None) -> DataFrame:
+    mart = stored_mart(Warehouse(spark, data_dir), CARDS[name].model, cycles)
+    if mart is None:
+        return answer(Models.open(spark, data_dir, cycles), name, candidates)
+    return _from_mart(mart, name, candidates)
+
+
+def _from_mart(mart: DataFrame, name: str, candidates: Selection) -> DataFrame:
+    if candidates is not None and "cand_recipient" not in mart.columns:
+        raise ValueError(f"The card {name} takes no selection of candidates")
+    return CARDS[name].compute(selected(mart, "cand_recipient", candidates))
+
+
+def _in_common_shape(mart: DataFrame, name: str) -> DataFrame:
+    # The card's own mean is a double, which cannot be rounded to cents exactly.
+    exact_mean = name == _MEAN_CARD
+    rows = aggregate(mart, [], mean=mean_in_cents("total_contributions")) if exact_mean else CARDS[name].compute(mart)
+    texts = [column for column, kind in rows.dtypes if kind == "string"]
+    labels = (f"string({text}) AS label_{at}" for at, text in enumerate(texts + ["NULL"] * (_LABELS - len(texts)), 1))
+    return rows.selectExpr(f"'{name}' AS card", *labels, f"{as_total(_amount_column(rows) or 'NULL')} AS amount")
+
+
+def _amount_column(rows: DataFrame) -> str | None:
+    return next((field.name for field in rows.schema if isinstance(field.dataType, NumericType)), None)

@@ -103,3 +103,35 @@ CARD_CONTROL_TOTALS = " UNION ALL ".join(
     }.items()
     for card, sql, amount in cards
 )
+
+_MEAN_IN_CENTS = f"""
+SELECT sign(cents) * ((2 * abs(cents) + totals) // (2 * totals)) * 0.01 AS total
+FROM (SELECT sum(total_contributions * 100)::HUGEINT AS cents, count(total_contributions) AS totals
+      FROM ({CANDIDATE_TOTALS}))
+"""
+
+CARD_ROWS_PER_CYCLE = " UNION ALL ".join(
+    f"""SELECT {cycle} AS cycle_year, '{card}' AS card,
+               {", ".join(f"([{labels}]::VARCHAR[])[{place}] AS label_{place}" for place in range(1, 5))},
+               total::DECIMAL(24,2) AS amount
+        FROM ({sql.replace("cycle_year = 2024", f"cycle_year = {cycle}")})"""
+    for cycle in (2020, 2022, 2024)
+    for card, sql, labels in (
+        ("avg_indiv_contr_tot_among_cand", _MEAN_IN_CENTS, ""),
+        ("median_indiv_contr_tot_among_cand", f"SELECT median AS total FROM ({MEDIAN_RAISED})", ""),
+        ("indiv_contr_by_cand_table", LEADING_CANDIDATES, ", ".join(_CANDIDATE)),
+        ("indiv_contr_by_office", RAISED_BY_OFFICE, "cand_office"),
+        ("indiv_contr_by_party", RAISED_BY_PARTY, "party"),
+        ("indiv_contr_by_state", GIVEN_BY_STATE, "state"),
+        ("top_ten_recipients_of_indiv_contr", TOP_RECIPIENTS, "name"),
+        ("oper_exp_by_category", SPENT_BY_CATEGORY, "category"),
+        ("oper_exp_by_entity_table", SPENT_BY_PAYEE, "entity_name, purpose"),
+        ("oper_exp_by_state", SPENT_BY_STATE, "state"),
+        ("top_ten_oper_exp_by_cand", TOP_SPENDING_CANDIDATES, "cand_name"),
+        ("top_ten_oper_exp_by_cmte", TOP_SPENDING_COMMITTEES, "cmte_name"),
+        ("candidate_name", f"SELECT *, NULL AS total FROM ({RECIPIENT_NAMES})", "cand_recipient"),
+        ("top_contributors", TOP_SUPPORTERS, "cmte_name"),
+        ("total_comm_contr_to_cand", SPENT_FOR_CANDIDATES, "cand_recipient"),
+        ("total_comm_contr_against_cand", SPENT_AGAINST_CANDIDATES, "cand_recipient"),
+    )
+)

@@ -59,6 +59,11 @@ MODELS = {
 }
 
 
+def edition_of(cycles: Cycles) -> str:
+    """The name under which whatever was built from ``cycles`` is stored, such as ``cycles-2022-2024``."""
+    return "cycles-" + ("all" if cycles is None else "-".join(map(str, sorted(set(cycles)))))
+
+
 class Models:
     """Lazy plans of the datasets and models for some ``cycles``; ``None`` means all cycles.
 

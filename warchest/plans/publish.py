@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from warchest.codes import DEFAULT_CYCLES
 from warchest.datasets import DATASETS
-from warchest.plans.models import MODELS, Cycles, Models
+from warchest.plans.models import MODELS, Cycles, Models, edition_of
 from warchest.sources.warehouse import Warehouse
 
 
@@ -17,21 +17,28 @@ def publish_view(models: Models, name: str) -> DataFrame:
 
 
 def publish_mart(models: Models, name: str, warehouse: Warehouse) -> DataFrame:
-    """Replace the table of the mart ``name`` in full. Later models and SQL read the stored rows."""
-    models[name] = warehouse.publish(models[name], f"marts/{name}")
-    return publish_view(models, name)
+    """Replace the mart ``name`` of the models' cycles, and no other's. Later models and SQL read the stored rows."""
+    models[name] = warehouse.publish(models[name], f"marts/{name}", edition_of(models.cycles))
+    publish_view(models, name)
+    return models[name]
+
+
+def stored_mart(warehouse: Warehouse, name: str, cycles: Cycles) -> DataFrame | None:
+    """The mart ``name`` as last built from exactly these ``cycles``, if it ever was."""
+    mart = f"marts/{name}", edition_of(cycles)
+    return warehouse.read(*mart) if warehouse.has(*mart) else None
 
 
 def run_sql(spark: SparkSession, data_dir: str, *, statement: str, cycles: Cycles = DEFAULT_CYCLES) -> DataFrame:
     """Answer a Spark SQL ``statement`` that names any of the datasets and models.
 
-    A mart that the warehouse in ``data_dir`` has stored is read as last built; everything else is computed.
+    A mart that the warehouse in ``data_dir`` has stored for these ``cycles`` is read; everything else is computed.
     """
     models, warehouse = Models.open(spark, data_dir, cycles), Warehouse(spark, data_dir)
     for name in [*DATASETS, *MODELS]:
         if name in statement.lower():
-            if warehouse.root.exists(f"marts/{name}"):
-                models[name] = warehouse.read(f"marts/{name}")
+            if (stored := stored_mart(warehouse, name, cycles)) is not None:
+                models[name] = stored
             publish_view(models, name)
     return spark.sql(statement)
 

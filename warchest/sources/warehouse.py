@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from warchest.codes import CODEBOOKS
 from warchest.datasets import DATASETS, Dataset
+from warchest.functions.literals import literal
 from warchest.operators.records import REJECTION_TYPE
 from warchest.operators.rows import union_all
 from warchest.runs import Progress
@@ -16,6 +17,8 @@ from warchest.sources.table import Table
 ORIGIN_SCHEMA = "run_date DATE, archive_id BIGINT, member STRING, line_id BIGINT"
 LOADED, REJECTED = "loaded", "rejected"
 
+_CURRENT = "current"
+
 
 class Warehouse:
     """The tables under ``root``; without one, under a scratch folder that lasts as long as the application."""
@@ -28,15 +31,25 @@ class Warehouse:
         """The partitioned table ``name``, created if absent."""
         return Table(self.root / name, schema, partition_by).create_if_absent()
 
-    def publish(self, rows: DataFrame, name: str) -> DataFrame:
-        """Replace the unpartitioned table ``name`` in full and return it as stored."""
-        path = (self.root / name).path
-        rows.write.mode("overwrite").parquet(path)
-        return self.spark.read.schema(rows.schema).parquet(path)
+    def publish(self, rows: DataFrame, name: str, edition: str = _CURRENT) -> DataFrame:
+        """Replace an ``edition`` of the table ``name`` in full and return it as stored.
+
+        An edition is a partition, which Spark writes aside and swaps in. A failed write leaves the earlier rows.
+        """
+        table = Table(self.root / name, f"{rows.schema.toNullable().toDDL()}, edition STRING", ["edition"])
+        table.replace(rows.selectExpr("*", f"{literal(edition)} AS edition"), [[edition]])
+        folder = self._edition(name, edition)
+        if not folder.exists():
+            rows.limit(0).write.parquet(folder.path)
+        return self.spark.read.schema(rows.schema).parquet(folder.path)
 
-    def read(self, name: str) -> DataFrame:
-        """The table last published as ``name``."""
-        return self.spark.read.parquet((self.root / name).path)
+    def has(self, name: str, edition: str = _CURRENT) -> bool:
+        """Whether that ``edition`` of the table ``name`` has been published."""
+        return self._edition(name, edition).exists()
+
+    def read(self, name: str, edition: str = _CURRENT) -> DataFrame:
+        """The rows last published as that ``edition`` of the table ``name``."""
+        return self.spark.read.parquet(self._edition(name, edition).path)
 
     def progress(self, job: str) -> Progress:
         """The durable record of what ``job`` has finished in this warehouse."""
@@ -81,6 +94,9 @@ class Warehouse:
             for name, (code, label) in CODEBOOKS.items()
         )
 
+    def _edition(self, name: str, edition: str) -> Folder:
+        return self.root / f"{name}/edition={edition}"
+
 
 def record_schema(dataset: Dataset) -> str:
     """The stored form of a parsed record: its typed fields, its origin, and why it was rejected if it was."""
