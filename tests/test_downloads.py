@@ -6,7 +6,7 @@ from pathlib import Path
 
 import pytest
 
-from tests.support import assert_matches_sql, bag, line, rows_of, write_tables
+from tests.support import assert_matches_sql, bag, collected, line, rows_of, settings, write_tables
 from warchest.datasets import DATASETS
 from warchest.ingest import audits, audits_sql, changes, changes_sql, downloads, downloads_sql
 from warchest.ingest.loading import load_records
@@ -76,6 +76,25 @@ def test_an_empty_download_clears_its_cycle_and_loading_twice_equals_once(spark,
         )
 
 
+@pytest.mark.parametrize("job", [downloads.load_cycle_refresh, downloads.stage_cycle_snapshots])
+def test_a_daily_job_reads_only_new_downloads_and_never_winds_back(spark, tmp_path, output, monkeypatch, job):
+    copy, copied = downloads.sorted_into_folders, []
+
+    def counting(lines, *columns):
+        copied.append(lines.count())
+        return copy(lines, *columns)
+
+    monkeypatch.setattr(downloads, "sorted_into_folders", counting)
+    arrivals = [download(AUGUST, *[gift(1, 1)] * 3), [], download(JUNE, gift(1, 4), gift(2, 4))]
+    arrivals.append(download(MARCH, gift(1, 2)))
+    for day in range(len(arrivals)):
+        tables = write_tables(tmp_path / str(day), bulk_lines=sum(arrivals[: day + 1], []))
+        assert_matches_sql(collected(job(spark, tables, datasets=[GIFTS], output=output)), JOB_SQL[job], tables)
+    assert copied == ([3, 2, 1] if job is downloads.load_cycle_refresh else [3, 2])
+    if job is downloads.load_cycle_refresh:
+        assert rows_of(Warehouse(spark, output).dataset(GIFTS), "transaction_amt") == {(4,): 2}
+
+
 def test_a_failed_load_leaves_the_earlier_rows_readable(spark, tmp_path, output):
     tables = write_tables(tmp_path, bulk_lines=download(AUGUST, gift(1, 5), gift(2, 6)))
     downloads.ingest_individual_contributions(spark, tables, output=output)
@@ -110,6 +129,17 @@ def test_cleaned_text_is_written_per_download_in_line_order(spark, tmp_path, out
     assert file.read_bytes() == "é|\n\nc\n".encode()
 
 
+def test_a_long_download_keeps_its_order_across_files(spark, tmp_path, output):
+    origin = [f"'{GIFTS}' AS dataset", "2024 AS cycle_year", f"DATE '{AUGUST}' AS run_date"]
+    scattered = spark.range(400_000).selectExpr("id * 7919 % 400000 AS line_id")
+    lines = scattered.selectExpr("*", *origin, "binary(string(line_id)) AS raw_line")
+    lines.coalesce(2).write.parquet(str(tmp_path / "in/bulk_lines.parquet"))
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        audits.line_repair_cleanup(spark, str(tmp_path / "in"), output=output)
+    files = sorted(Path(output).rglob("*.txt"))
+    assert len(files) > 1 and [int(text) for file in files for text in file.read_text().split()] == list(range(400_000))
+
+
 LIFE_OF_GIFTS = [
     download(AUGUST, gift(1, 9), gift(1, 10), gift(2, 20), gift(3, 30), gift("", 1)),
     download(DECEMBER, gift(1, "10.0"), gift(2, 20, city="NEW"), gift(3, 30, state="CAL"), gift(4)),
@@ -156,7 +186,7 @@ def test_merging_resumes_and_survives_replays_and_late_downloads(spark, tmp_path
         [3, 30, AUGUST, AUGUST, True],
         [4, None, DECEMBER, DECEMBER, True],
     )
-    set_aside = Warehouse(spark, output).read("quarantine/unmerged_contributions")
+    set_aside = spark.read.parquet(f"{output}/quarantine/unmerged_contributions")
     assert rows_of(set_aside, "run_date", "reason") == bag([AUGUST, "no_key"], [DECEMBER, "width"])
 
     before_the_loss = rows_of(table)

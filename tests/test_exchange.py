@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import itertools
+import json
 from dataclasses import replace
 from datetime import date
 
@@ -41,6 +42,16 @@ def test_columns_match_in_any_case_and_the_table_is_never_altered(spark, output)
     for _ in range(2):
         loaded = exchange.load_matching_columns(warehouse, target, {"odd": staged})
         assert rows_of(loaded) == bag(["odd", "H1", *[None] * 6, 2024])
-    assert rows_of(warehouse.read("combined/cand_comm_linkage/outcome=rejected"), "CAND_ID") == bag(["H" * 10])
+    rejected = spark.read.parquet(f"{output}/combined/cand_comm_linkage/outcome=rejected")
+    assert rows_of(rejected, "CAND_ID") == bag(["H" * 10])
     with pytest.raises(ValueError, match="was created as"):
         exchange.load_matching_columns(warehouse, replace(target, fields=target.fields[:2]), {"odd": staged})
+
+
+def test_an_id_beyond_64_bits_is_set_aside_with_all_its_digits(spark, output):
+    staged = spark.sql(f"SELECT 2024 AS cycle_year, explode(array({2**63 - 1}BD, {10**19 - 1}BD)) AS sub_id")
+    target = DATASETS["committee_contributions"]
+    loaded = exchange.load_matching_columns(Warehouse(spark, output), target, {"raw": staged})
+    assert rows_of(loaded, "sub_id") == bag([2**63 - 1])
+    (rejected,) = spark.read.parquet(f"{output}/combined/committee_contributions/outcome=rejected").collect()
+    assert json.loads(rejected.original) == {"cycle_year": 2024, "sub_id": 10**19 - 1}

@@ -12,7 +12,7 @@ from warchest.functions.literals import one_of
 from warchest.functions.text import cleaned_line, holds_record, valid_text
 from warchest.operators.records import split_records
 from warchest.operators.rows import aggregate, union_all
-from warchest.sources.downloads import DOWNLOAD_COLUMNS, on_all_cores
+from warchest.sources.downloads import DOWNLOAD_COLUMNS
 from warchest.sources.files import materialize
 from warchest.sources.inputs import TableFolder
 from warchest.sources.warehouse import Warehouse
@@ -21,12 +21,17 @@ _MOST_FIELDS = max(len(dataset.fields) for dataset in DATASETS.values())
 
 
 def line_repair_cleanup(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
-    """Write every download as cleaned UTF-8 text, and say of each line whether it was repaired and fits its layout."""
-    lines = on_all_cores(_known_lines(spark, data_dir))
+    """Write every download as cleaned UTF-8 text, and say of each line whether it was repaired and fits its layout.
+
+    A large download becomes several files. In the order of their names, they hold its lines in order.
+    """
+    lines = _known_lines(spark, data_dir)
     repaired = f"octet_length({valid_text('raw_line')}) != octet_length(raw_line)"
     cleaned = lines.selectExpr("*", f"{cleaned_line('raw_line')} AS cleaned", f"{repaired} AS repaired")
 
-    in_file_order = cleaned.sortWithinPartitions(*DOWNLOAD_COLUMNS, "line_id").select(*DOWNLOAD_COLUMNS, "cleaned")
+    order = [*DOWNLOAD_COLUMNS, "line_id"]
+    in_file_order = lines.repartitionByRange(*order).sortWithinPartitions(*order)
+    in_file_order = in_file_order.selectExpr(*DOWNLOAD_COLUMNS, f"{cleaned_line('raw_line')} AS cleaned")
     folder = Warehouse(spark, output).root / "cleaned_lines"
     writer = in_file_order.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     writer.partitionBy(*DOWNLOAD_COLUMNS).text(folder.path, lineSep="\n")

@@ -70,19 +70,19 @@ def contribution_upsert(spark: SparkSession, data_dir: str, *, output: str | Non
 
     # A run that died while swapping a cycle in leaves none; all its downloads are then merged again.
     stored_cycles = set(map(int, merged.partition_values()))
-    finished = {download for download in map(_download, progress) if download.cycle_year in stored_cycles}
+    finished = {download for download in map(Download.of_step, progress) if download.cycle_year in stored_cycles}
     if pending := [download for download in list_downloads(lines) if download not in finished]:
         records = materialize(parse_records(lines.where(belongs_to(pending)), _GIFTS), "parsed")
         set_aside = records.where("rejection IS NOT NULL OR sub_id IS NULL")
         unmerged.replace(set_aside.selectExpr("*", "coalesce(rejection.reason, 'no_key') AS reason"))
         for downloads in by_run_date(pending).values():
-            known = sorted([*map(_download, progress), *downloads])
+            known = sorted([*map(Download.of_step, progress), *downloads])
             cycles = [download.cycle_year for download in downloads]
             latest = {download.cycle_year: download.run_date for download in known if download.cycle_year in cycles}
             arrived = records.where(belongs_to(downloads)).where("rejection IS NULL AND sub_id IS NOT NULL")
             merge_contributions(merged, arrived, latest)
             for download in downloads:
-                progress.finish(_step(download))
+                progress.finish(download.step)
     shown = "cycle_year sub_id cmte_id name transaction_dt transaction_amt first_seen last_seen withdrawn"
     return merged.read().select(*shown.split())
 
@@ -112,7 +112,7 @@ def state_mart_refresh(spark: SparkSession, data_dir: str, *, output: str | None
     history = warehouse.table("history/state_totals", f"{_STATE_MART_SCHEMA}, run_date DATE", "run_date")
     progress = warehouse.progress("state_mart_refresh")
     tables = TableFolder(spark, data_dir)
-    applied = {download.cycle_year: download.run_date for download in sorted(map(_download, progress))}
+    applied = {download.cycle_year: download.run_date for download in sorted(map(Download.of_step, progress))}
     lines = lines_of(tables.lines(), [_GIFTS])
 
     if pending := [item for item in list_downloads(lines) if item.run_date > applied.get(item.cycle_year, date.min)]:
@@ -123,7 +123,7 @@ def state_mart_refresh(spark: SparkSession, data_dir: str, *, output: str | None
             mart.replace(totals.where(belongs_to(arrived)), [[download.cycle_year] for download in arrived])
             history.replace(mart.read().selectExpr("*", f"{literal(run_date)} AS run_date"), [[run_date]])
             for download in arrived:
-                progress.finish(_step(download))
+                progress.finish(download.step)
     return history.read().select("run_date", "cycle_year", "state", "sum_indiv_contr")
 
 
@@ -146,12 +146,3 @@ def _calendar(spark: SparkSession, downloads: Sequence[Download]) -> DataFrame:
         rows.append((download.cycle_year, download.run_date, following.get(download.cycle_year)))
         following[download.cycle_year] = download.run_date
     return listed_rows(spark, rows, "cycle_year INT, run_date DATE, next_run_date DATE")
-
-
-def _step(download: Download) -> str:
-    return f"{download.cycle_year}_{download.run_date}"
-
-
-def _download(step: str) -> Download:
-    cycle, run_date = step.split("_")
-    return Download(_GIFTS.name, int(cycle), date.fromisoformat(run_date))

@@ -6,21 +6,20 @@ The ``ingest_*`` jobs load the newest download of each cycle and return the raw
 
 from __future__ import annotations
 
-import itertools
 from collections.abc import Iterable, Sequence
 from datetime import date
-from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 
 from warchest.datasets import SUMMARY_DATASETS, Dataset, select_datasets
 from warchest.functions.literals import literal, one_of
-from warchest.functions.money import total
-from warchest.ingest.loading import load_records, stage_records
+from warchest.functions.money import TOTAL_TYPE, total
+from warchest.ingest.loading import load_records, stage_records, staged_records
 from warchest.operators.records import parse_records
 from warchest.operators.rows import aggregate, listed_rows, union_all
 from warchest.runs import side_by_side
 from warchest.sources.downloads import (
+    Download,
     belongs_to,
     by_run_date,
     lines_of,
@@ -33,9 +32,7 @@ from warchest.sources.downloads import (
 from warchest.sources.inputs import TableFolder
 from warchest.sources.warehouse import Warehouse
 
-_LOAD_LEDGER_SCHEMA = (
-    "run_date DATE, dataset STRING, cycle_year INT, loaded_from DATE, table_rows BIGINT, amount DECIMAL(24,2)"
-)
+_LOAD_LEDGER_SCHEMA = f"table_rows BIGINT, amount {TOTAL_TYPE}, dataset STRING, cycle_year INT, loaded_from DATE"
 
 
 def ingest_newest(
@@ -130,17 +127,25 @@ def stage_cycle_snapshots(
 ) -> DataFrame:
     """Keep the downloads as typed Parquet, once for a past cycle and per run date otherwise; count what is kept.
 
-    Nothing is rejected at this stage. A download whose snapshot a later one replaces anyway is not written.
+    Nothing is rejected at this stage. A download is not read if ``output`` already has it, or if a later one takes its
+    snapshot anyway.
     """
-    warehouse = Warehouse(spark, output)
-    chosen = select_datasets(datasets)
+    warehouse, chosen = Warehouse(spark, output), select_datasets(datasets)
+    progress = warehouse.progress("stage_cycle_snapshots")
     lines = lines_of(TableFolder(spark, data_dir).lines(), chosen)
-    kept = newest(list_downloads(lines), slot=lambda download: download.snapshot)
-    lines = sorted_into_folders(lines, "dataset")
+    listed = list_downloads(lines)
+    slots = {(*download[:2], download.snapshot) for download in listed}
+    kept = newest(sorted([*listed, *map(Download.of_step, progress)]), slot=lambda download: download.snapshot)
+    kept = [download for download in kept if (*download[:2], download.snapshot) in slots]
+    if pending := [download for download in kept if download.step not in progress]:
+        lines = sorted_into_folders(lines.where(belongs_to(pending)), "dataset")
 
     def stage(dataset: Dataset) -> DataFrame:
-        own = of_dataset(kept, dataset)
-        staged = stage_records(warehouse, dataset, parse_records(lines.where(belongs_to(own)), dataset), own)
+        if own := of_dataset(pending, dataset):
+            stage_records(warehouse, dataset, parse_records(lines.where(belongs_to(own)), dataset), own)
+            for download in own:
+                progress.finish(download.step)
+        staged = staged_records(warehouse, dataset, of_dataset(kept, dataset))
         figures = ["1 AS record", f"{dataset.columns[0]} AS filer"]
         return staged.selectExpr(f"'{dataset.name}' AS dataset", "cycle_year", "snapshot", "run_date", *figures)
 
@@ -159,33 +164,55 @@ def stage_cycle_snapshots(
 def load_cycle_refresh(
     spark: SparkSession, data_dir: str, *, datasets: Iterable[str | Dataset] | None = None, output: str | None = None
 ) -> DataFrame:
-    """Load every download in order, and record in ``ledgers/loads`` what each cycle held after each day.
+    """Load the downloads that ``output`` has not had yet, in order, and return what each cycle held after each day.
 
     The publisher corrects and withdraws records in place, so a download replaces its whole cycle, even when empty.
-    Datasets advance independently of each other.
+    Each load adds the figures of that cycle to ``ledgers/loads``. A download that turns up after a newer one is loaded
+    into scratch space for its figures and leaves the table alone. Datasets advance independently of each other.
     """
-    warehouse = Warehouse(spark, output)
-    chosen = select_datasets(datasets)
+    warehouse, chosen = Warehouse(spark, output), select_datasets(datasets)
+    ledger = warehouse.table("ledgers/loads", _LOAD_LEDGER_SCHEMA, "dataset", "cycle_year", "loaded_from")
+    progress = warehouse.progress("load_cycle_refresh")
+    held = {download[:2]: download.run_date for download in sorted(map(Download.of_step, progress))}
     lines = lines_of(TableFolder(spark, data_dir).lines(), chosen)
-    days = by_run_date(list_downloads(lines))
-    lines = sorted_into_folders(lines, "dataset", "run_date")
+    if pending := [download for download in list_downloads(lines) if download.step not in progress]:
+        lines = sorted_into_folders(lines.where(belongs_to(pending)), "dataset", "run_date")
 
-    def refresh(dataset: Dataset) -> list[tuple]:
+    def load(target: Warehouse, dataset: Dataset, downloads: Sequence[Download]) -> None:
         records = parse_records(lines, dataset)
-        held, stored, ledger = [], {}, []
-        for run_date, downloads in days.items():
-            if own := of_dataset(downloads, dataset):
-                load_records(warehouse, dataset, records.where(belongs_to(own)), [item.cycle_year for item in own])
-                held, stored = newest([*held, *own]), _cycle_figures(warehouse, dataset)
-            ledger += [(run_date, *download, *stored.get(download.cycle_year, (0, None))) for download in held]
-        return ledger
-
-    ledger = itertools.chain.from_iterable(side_by_side(spark, refresh, chosen))
-    return warehouse.publish(listed_rows(spark, ledger, _LOAD_LEDGER_SCHEMA), "ledgers/loads")
-
-
-def _cycle_figures(warehouse: Warehouse, dataset: Dataset) -> dict[int, tuple[int, Decimal | None]]:
-    """Rows and money in each cycle of a raw table, as stored."""
-    amount = total(dataset.amount or "NULL")
-    figures = aggregate(warehouse.loaded(dataset), ["cycle_year"], table_rows="count(*)", amount=amount)
-    return {row.cycle_year: (row.table_rows, row.amount) for row in figures.collect()}
+        for run_date, own in by_run_date(downloads).items():
+            cycles = [download.cycle_year for download in own]
+            load_records(target, dataset, records.where(belongs_to(own)), cycles)
+            figures = _cycle_figures(target, dataset, cycles)
+            ledger.replace(figures.selectExpr("*", f"{literal(run_date)} AS loaded_from"))
+            for download in own:
+                progress.finish(download.step)
+
+    def refresh(dataset: Dataset) -> None:
+        own = of_dataset(pending, dataset)
+        if late := [download for download in own if download.run_date < held.get(download[:2], date.min)]:
+            load(Warehouse(spark), dataset, late)
+        if fresh := [download for download in own if download not in late]:
+            load(warehouse, dataset, fresh)
+
+    side_by_side(spark, refresh, chosen)
+    return _held_on_each_day(lines_of(ledger.read(), chosen))
+
+
+def _cycle_figures(warehouse: Warehouse, dataset: Dataset, cycles: Sequence[int]) -> DataFrame:
+    """Rows and money in each of these ``cycles`` of a raw table, as stored."""
+    stored = warehouse.loaded(dataset).where(one_of("cycle_year", cycles))
+    stored = stored.selectExpr("cycle_year", "1 AS present", f"{dataset.amount or 'int(NULL)'} AS amount")
+    rows = union_all([stored, listed_rows(warehouse.spark, zip(cycles), "cycle_year INT")])
+    by = [f"{literal(dataset.name)} AS dataset", "cycle_year"]
+    return aggregate(rows, by, table_rows="count(present)", amount=total("amount"))
+
+
+def _held_on_each_day(loads: DataFrame) -> DataFrame:
+    """Each load once for every run date from its own until the next load of its cycle."""
+    (last_day,) = aggregate(loads, [], last_day="max(loaded_from)").first()
+    next_load = "lead(loaded_from) OVER (PARTITION BY dataset, cycle_year ORDER BY loaded_from)"
+    held = loads.selectExpr("*", f"coalesce(date_sub({next_load}, 1), {literal(last_day)}) AS held_until")
+    days = held.selectExpr("*", "explode(sequence(loaded_from, held_until)) AS run_date")
+    days = days.join(loads.selectExpr("loaded_from AS run_date"), "run_date", "left_semi")
+    return days.select("run_date", "dataset", "cycle_year", "loaded_from", "table_rows", "amount")

@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from warchest.datasets import DATASETS, Dataset
 from warchest.ingest.loading import IS_LOADED
@@ -30,20 +29,14 @@ def load_matching_columns(warehouse: Warehouse, target: Dataset, staged: Mapping
     """Load each of ``staged`` into ``combined/<target>``, in place of its earlier rows, and return the table.
 
     Columns match by name, whatever their case or position; missing ones are null and extra ones are ignored. The table
-    spells its fields in upper case, as the dictionaries do. Rows with over-wide text go to ``outcome=rejected``.
+    spells its fields in upper case, as the dictionaries do. A row with over-wide text, or with a value that its
+    column's type cannot hold, goes to ``outcome=rejected`` together with its ``original`` as JSON.
     """
     declared = f"{target.compact_schema.upper()}, cycle_year INT"
-    table = warehouse.table(
-        f"combined/{target.name}", f"{declared}, outcome STRING, source_table STRING", "outcome", "source_table"
-    )
-    layout = StructType.fromDDL(declared)
-    rows = union_all(part.to(layout).selectExpr("*", f"'{name}' AS source_table") for name, part in staged.items())
-    sized = [field for field in target.fields if field.parse_as == "text" and field.size]
-    too_wide = " OR ".join(f"length({field.name}) > {field.size}" for field in sized) or "false"
-    table.replace(
-        rows.selectExpr("*", f"if({too_wide}, '{REJECTED}', '{LOADED}') AS outcome"),
-        [(outcome, name) for outcome in (LOADED, REJECTED) for name in staged],
-    )
+    schema = f"{declared}, original STRING, outcome STRING, source_table STRING"
+    table = warehouse.table(f"combined/{target.name}", schema, "outcome", "source_table")
+    parts = (_fitted(part, target).selectExpr("*", f"'{name}' AS source_table") for name, part in staged.items())
+    table.replace(union_all(parts), [(outcome, name) for outcome in (LOADED, REJECTED) for name in staged])
     columns = ["source_table", *target.columns, "cycle_year"]
     return table.read().where(IS_LOADED).selectExpr(*(f"{column} AS {column}" for column in columns))
 
@@ -64,3 +57,17 @@ def csv_export_import(
     path = (Warehouse(spark, output).root / f"exports/{dataset}").path
     write_delimited(rows, path, delimiter, mode="overwrite")
     return read_delimited(spark, path, rows.schema, delimiter)
+
+
+def _fitted(rows: DataFrame, target: Dataset) -> DataFrame:
+    """The columns of ``rows`` that ``target`` has, in its types, with each row's ``outcome``."""
+    given = set(map(str.lower, rows.columns))
+    types = {field.name: field.compact_type for field in target.fields} | {"cycle_year": "INT"}
+    values = {name: f"try_cast({name} AS {kind})" for name, kind in types.items() if name in given}
+    faults = [f"{name} IS NOT NULL AND {value} IS NULL" for name, value in values.items() if types[name] != "STRING"]
+    sized = (field for field in target.fields if field.parse_as == "text" and field.size and field.name in given)
+    unfit = " OR ".join([*faults, *(f"length({field.name}) > {field.size}" for field in sized)]) or "false"
+    fitted = rows.selectExpr(
+        *(f"{value} AS {name}" for name, value in values.items()), f"if({unfit}, to_json(struct(*)), NULL) AS original"
+    )
+    return fitted.selectExpr("*", f"if(original IS NULL, '{LOADED}', '{REJECTED}') AS outcome")

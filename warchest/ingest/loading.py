@@ -26,7 +26,13 @@ def stage_records(
     snapshot = f"if(cycle_year < {election_cycle('run_date')}, '{FINAL_SNAPSHOT}', CAST(run_date AS STRING))"
     slots = [(download.cycle_year, download.snapshot) for download in downloads]
     table.replace(records.selectExpr("*", f"{snapshot} AS snapshot"), slots)
-    return table.read().where(" OR ".join(f"cycle_year = {cycle} AND snapshot = '{name}'" for cycle, name in slots))
+    return staged_records(warehouse, dataset, downloads)
+
+
+def staged_records(warehouse: Warehouse, dataset: Dataset, downloads: Sequence[Download]) -> DataFrame:
+    """What the snapshots of ``downloads`` hold."""
+    slots = (f"cycle_year = {download.cycle_year} AND snapshot = '{download.snapshot}'" for download in downloads)
+    return warehouse.staged(dataset).read().where(" OR ".join(slots))
 
 
 def load_records(warehouse: Warehouse, dataset: Dataset, records: DataFrame, cycles: Sequence[int]) -> None:

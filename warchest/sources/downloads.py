@@ -7,7 +7,6 @@ from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from warchest.datasets import Dataset
 from warchest.functions.dates import current_cycle
@@ -15,7 +14,6 @@ from warchest.functions.literals import literal, one_of
 from warchest.sources.files import materialize
 
 FINAL_SNAPSHOT = "final"
-_LINES_PER_RUN = 50_000
 
 
 class Download(NamedTuple):
@@ -25,6 +23,16 @@ class Download(NamedTuple):
     cycle_year: int
     run_date: date
 
+    @classmethod
+    def of_step(cls, step: str) -> Download:
+        dataset, cycle, run_date = step.rsplit("_", 2)
+        return cls(dataset, int(cycle), date.fromisoformat(run_date))
+
+    @property
+    def step(self) -> str:
+        """The download's name in a job's record of progress."""
+        return f"{self.dataset}_{self.cycle_year}_{self.run_date}"
+
     @property
     def snapshot(self) -> str:
         """A past cycle is kept once, since it hardly changes; a current or future one is kept per run date."""
@@ -45,17 +53,9 @@ def list_downloads(lines: DataFrame) -> list[Download]:
     return sorted(found, key=lambda download: (download.run_date, download))
 
 
-def on_all_cores(lines: DataFrame) -> DataFrame:
-    """Deal a scan with fewer splits than cores out in runs of consecutive lines. A larger one is not shuffled."""
-    cores = lines.sparkSession.sparkContext.defaultParallelism
-    if lines.rdd.getNumPartitions() >= cores:
-        return lines
-    return lines.repartition(cores, *DOWNLOAD_COLUMNS, F.expr(f"line_id DIV {_LINES_PER_RUN}"))
-
-
 def sorted_into_folders(lines: DataFrame, *columns: str) -> DataFrame:
     """``lines`` split by ``columns`` in one pass, for jobs whose many loads would otherwise each scan all of them."""
-    return materialize(on_all_cores(lines), "lines", columns)
+    return materialize(lines, "lines", columns)
 
 
 def newest(
