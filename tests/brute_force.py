@@ -7,7 +7,7 @@ import io
 import re
 import zipfile
 import zlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Collection, Iterable, Iterator
 from datetime import date
 from decimal import ROUND_HALF_UP, Context, Decimal
 from html.parser import HTMLParser
@@ -35,7 +35,7 @@ def parse_line(raw: bytes, dataset: Dataset) -> tuple[dict, list[str]] | None:
     for field, text in zip(dataset.fields, cleaned.split("|")):
         if field.parse_as == "text":
             values[field.name] = text or None
-            if len(text) > field.size:
+            if field.size is not None and len(text) > field.size:
                 faults.append(field.name)
         elif field.parse_as == "date":
             values[field.name] = _real_day(text)
@@ -136,3 +136,14 @@ def exact_page_rank(edges: list[tuple]) -> dict:
         flow[place[target], place[source]] += weight
     flow[:, flow.sum(axis=0) == 0] = 1
     return dict(zip(place, np.linalg.solve(np.eye(size) - 0.85 * flow / flow.sum(axis=0), np.full(size, 0.15 / size))))
+
+
+def exact_harmonic_values(edges: Collection[tuple], anchors: dict) -> dict:
+    """The values that are ``anchors`` or the mean of their neighbours, by solving their linear equations."""
+    reached = [node for group in groups_of(edges) if group & anchors.keys() for node in group]
+    place = {node: number for number, node in enumerate(reached)}
+    system = np.diag([float(node in anchors) for node in reached])
+    for node, neighbour in [*edges, *map(reversed, edges)]:
+        if node in place and node not in anchors:
+            system[place[node], [place[node], place[neighbour]]] += [1, -1]
+    return dict(zip(reached, np.linalg.solve(system, [anchors.get(node, 0) for node in reached])))

@@ -1,14 +1,17 @@
 from __future__ import annotations
 
+from collections import defaultdict
+from dataclasses import replace
 from datetime import datetime
 from pathlib import Path
 
 import pytest
 
-from tests.brute_force import csv_records, documents, html_rows, table_rows
+from tests.brute_force import csv_records, documents, html_rows, parse_line, table_rows
 from tests.support import bag, rows_of, write_tables
-from warchest.datasets import Field
-from warchest.ingest import documentation, downloads
+from warchest import cli
+from warchest.datasets import DATASETS, Field
+from warchest.ingest import dictionaries, documentation
 from warchest.sources.warehouse import Warehouse
 
 # Odd pages and files made up for the tests.
@@ -110,12 +113,45 @@ def test_a_failed_fetch_never_becomes_the_lookup(spark, tmp_path, output):
     assert [row.asDict() for row in lookup.collect()] == [{"party_code": "NA", "party": "First"}]
 
 
-def test_a_data_dictionary_can_drive_a_load(spark, tmp_path):
-    dictionary = 'attribute,data_type\nCAND_ID,VARCHAR2(2)\nSHARE,"NUMBER(3,1)"\n'
-    tables = write_tables(
-        tmp_path,
-        metadata_files=[{"kind": "dictionary_csv", "subject": "candidate_master", "body": dictionary}],
-        bulk_lines=[{"dataset": "candidate_master", "raw_line": raw} for raw in (b"H1|2.45", b"H22|1")],
+def test_loading_by_dictionary_equals_parsing_each_line(spark, sample_tables):
+    layouts, lines, expected = {}, defaultdict(list), []
+    editions = documents(sample_tables, "dictionary_csv")
+    for file in sorted(editions, key=lambda file: (file["fetched_at"], file["file_id"])):
+        if records := csv_records(file["body"], ","):
+            first = {}
+            for field in (Field.declared(*record) for record in records if record[0] not in ("", "NULL", "null")):
+                first.setdefault(field.name, field)
+            layouts[file["subject"]] = list(first.values())
+    for row in table_rows(sample_tables, "bulk_lines"):
+        lines[row["dataset"], row["cycle_year"]].append(row)
+    for (name, cycle), rows in lines.items():
+        if name in layouts:
+            in_lines = replace(DATASETS[name], fields=[f for f in layouts[name] if f.name in DATASETS[name].columns])
+            newest = max(row["run_date"] for row in rows)
+            parsed = (parse_line(row["raw_line"], in_lines) for row in rows if row["run_date"] == newest)
+            records = list(filter(None, parsed))
+            loaded = [values for values, faults in records if not faults]
+            for field in layouts[name]:
+                filled = [values[field.name] for values in loaded if values.get(field.name) is not None]
+                total = sum(filled) if filled and field.parse_as == "number" else None
+                rejected = sum(field.name in faults for _, faults in records)
+                expected.append((name, cycle, field.name, len(loaded), len(filled), total, rejected))
+    assert rows_of(dictionaries.dictionary_driven_load(spark, sample_tables)) == bag(*expected)
+
+
+def test_a_revised_layout_loads_from_the_command_line(spark, tmp_path, output):
+    (tmp_path / "layouts").mkdir()
+    dictionary = 'attribute,data_type\nCAND_ID,VARCHAR2(2)\nNOTE,DATE\nVote Share,"NUMBER(3,1)"\ncand_id,DATE\n,DATE\n'
+    (tmp_path / "layouts/candidate_master.csv").write_text(dictionary)
+    lines = [{"dataset": "candidate_master", "raw_line": raw} for raw in (b"H1|2.45", b"H22|1", b"H33|100")]
+    lines += [{"dataset": "candidate_master", "cycle_year": cycle, "raw_line": b""} for cycle in (2020, 2022)]
+    tables = write_tables(tmp_path / "in", bulk_lines=lines)
+    options = f"--dictionaries {tmp_path}/layouts --absent NOTE --cycles 2022 2024 --save {tmp_path}/totals".split()
+    cli.main(["dictionary_driven_load", tables, "--output", output, *options])
+    assert rows_of(spark.read.parquet(f"{tmp_path}/totals").drop("dataset")) == bag(
+        *([2022, attribute, 0, 0, None, 0] for attribute in ("cand_id", "note", "vote share")),
+        [2024, "cand_id", 1, 1, None, 2],
+        [2024, "note", 1, 0, None, 0],
+        [2024, "vote share", 1, 1, 2.5, 1],
     )
-    dataset = documentation.documented_dataset(spark, tables, "candidate_master")
-    assert rows_of(downloads.ingest_newest(spark, tables, [dataset]), "cand_id", "share") == bag(["H1", 2.5])
+    assert Warehouse(spark, output).read("documentation/undocumented").count() == 9

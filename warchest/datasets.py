@@ -51,6 +51,11 @@ class Field:
             return cls(name.lower(), parse_as)
         return cls(name.lower(), parse_as, int(bounds[1]), int(bounds[2] or 0))
 
+    @property
+    def column(self) -> str:
+        """The name as a quoted SQL identifier, since a dictionary may spell it in any way."""
+        return f"`{self.name.replace('`', '``')}`"
+
     @property
     def exact_type(self) -> str:
         """The Spark type that holds every declared value; 19-digit ids need a decimal."""
@@ -83,7 +88,7 @@ class Dataset:
     @property
     def exact_schema(self) -> str:
         """The fields as DDL, in the types that ingest writes."""
-        return ", ".join(f"{field.name} {field.exact_type}" for field in self.fields)
+        return ", ".join(f"{field.column} {field.exact_type}" for field in self.fields)
 
     @property
     def compact_schema(self) -> str:

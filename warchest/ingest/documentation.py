@@ -8,7 +8,8 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from warchest.codes import CODEBOOKS
-from warchest.datasets import DATASETS, PARSE_RULES, Dataset, Field
+from warchest.datasets import PARSE_RULES, Dataset, Field
+from warchest.functions.literals import one_of
 from warchest.operators.documents import delimited_records, html_table_rows
 from warchest.operators.joins import balanced_join
 from warchest.operators.rows import aggregate, with_columns
@@ -62,18 +63,25 @@ def codebook_load(spark: SparkSession, data_dir: str, *, output: str | None = No
 
 def dictionary_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read all editions of the data dictionaries, and say for each field how its declared type is parsed."""
-    fields = dictionary_records(TableFolder(spark, data_dir))
+    fields = dictionary_records(TableFolder(spark, data_dir).documentation("dictionary_csv"))
     return fields.selectExpr("file_id", "subject", "pos", "attribute", "data_type", PARSE_AS)
 
 
-def documented_dataset(spark: SparkSession, data_dir: str, name: str) -> Dataset:
-    """The dataset ``name`` with the layout of its newest data dictionary, to pass to an ingest job."""
-    records = dictionary_records(TableFolder(spark, data_dir)).where(f"subject = '{DATASETS[name].name}'")
-    rows = flag_current_edition(records).where("is_current").orderBy("pos").take(MAX_LAYOUT_FIELDS + 1)
-    if not 0 < len(rows) <= MAX_LAYOUT_FIELDS:
-        raise ValueError(f"{name} has no data dictionary of 1 to {MAX_LAYOUT_FIELDS} fields")
-    fields = tuple(Field.declared(row.attribute or f"field_{row.pos}", row.data_type) for row in rows)
-    return replace(DATASETS[name], fields=fields)
+def documented_datasets(records: DataFrame, datasets: Sequence[Dataset]) -> list[Dataset]:
+    """Those of ``datasets`` that have a dictionary among ``records``, each with the layout of its newest one.
+
+    Attributes are lower-cased, and null ones and later repeats are left out. Any ingest job takes the results.
+    """
+    records = records.where(one_of("subject", [dataset.name for dataset in datasets]))
+    current = flag_current_edition(records).where("is_current AND attribute IS NOT NULL")
+    rows = current.orderBy("pos").take(MAX_LAYOUT_FIELDS * len(datasets) + 1)
+    if len(rows) > MAX_LAYOUT_FIELDS * len(datasets):
+        raise ValueError(f"The data dictionary of {rows[-1].subject} has more than {MAX_LAYOUT_FIELDS} fields")
+    layouts: dict[str, dict[str, Field]] = {}
+    for row in rows:
+        field = Field.declared(row.attribute, row.data_type)
+        layouts.setdefault(row.subject, {}).setdefault(field.name, field)
+    return [replace(item, fields=tuple(layouts[item.name].values())) for item in datasets if item.name in layouts]
 
 
 def codebook_records(tables: TableFolder) -> DataFrame:
@@ -81,9 +89,9 @@ def codebook_records(tables: TableFolder) -> DataFrame:
     return delimited_records(tables.documentation("codebook_csv"), "|", ["code", "description"], null_tokens=[""])
 
 
-def dictionary_records(tables: TableFolder) -> DataFrame:
-    """The fields of all data dictionary files."""
-    return delimited_records(tables.documentation("dictionary_csv"), ",", ["attribute", "data_type"], NULL_TOKENS)
+def dictionary_records(files: DataFrame) -> DataFrame:
+    """The fields of the data dictionaries in the column ``body`` of ``files``."""
+    return delimited_records(files, ",", ["attribute", "data_type"], NULL_TOKENS)
 
 
 def repair_type_names(fields: DataFrame) -> DataFrame:

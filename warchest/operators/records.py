@@ -15,15 +15,19 @@ from warchest.operators.rows import fenced_filter
 REJECTION_TYPE = "STRUCT<field_name: STRING, field_text: STRING, reason: STRING, bad_fields: INT, raw_line: BINARY>"
 
 
-def split_records(lines: DataFrame, field_count: int) -> DataFrame:
-    """Drop the blank ``raw_line`` rows and add ``texts``: the cleaned line split at its pipes, empty fields null.
+def split_fields(raw_line: str, field_count: int) -> str:
+    """The cleaned line split at its pipes, empty fields null.
 
     Whatever follows the first ``field_count`` fields stays in one last element, however many pipes it has.
     """
-    pieces = rf"split({cleaned_line('raw_line')}, r'\|', {field_count + 1})"
+    pieces = rf"split({cleaned_line(raw_line)}, r'\|', {field_count + 1})"
     # One lambda instead of a test per field keeps the generated code of the wide layouts small enough for the JIT.
-    texts = f"transform({pieces}, piece -> if(piece = '', NULL, piece))"
-    return lines.where(holds_record("raw_line")).selectExpr("*", f"{texts} AS texts")
+    return f"transform({pieces}, piece -> if(piece = '', NULL, piece))"
+
+
+def split_records(lines: DataFrame, field_count: int) -> DataFrame:
+    """Drop the blank ``raw_line`` rows and add their ``split_fields`` as ``texts``."""
+    return lines.where(holds_record("raw_line")).selectExpr("*", f"{split_fields('raw_line', field_count)} AS texts")
 
 
 def parse_records(lines: DataFrame, dataset: Dataset, extra_date_formats: Sequence[str] = ()) -> DataFrame:
@@ -38,13 +42,13 @@ def parse_records(lines: DataFrame, dataset: Dataset, extra_date_formats: Sequen
     values, faults = [], []
     for position, field in enumerate(dataset.fields):
         text = f"get(texts, {position})"
-        values.append(f"{parse_field(text, field, date_formats)} AS {field.name}")
-        faults.append(f"if({exceeds_size(text, field.name, field)}, '{position}', NULL)")
+        values.append(f"{parse_field(text, field, date_formats)} AS {field.column}")
+        faults.append(f"if({exceeds_size(text, field.column, field)}, '{position}', NULL)")
     return (
         split_records(lines, len(dataset.fields))
         .selectExpr("*", *values)
-        .selectExpr("*", f"concat_ws(' ', {', '.join(faults)}) AS faults")
-        .selectExpr(*carried, *dataset.columns, f"{_rejection(dataset)} AS rejection")
+        .selectExpr("*", f"concat_ws(' ', {', '.join(faults) or 'NULL'}) AS faults")
+        .selectExpr(*carried, *(field.column for field in dataset.fields), f"{_rejection(dataset)} AS rejection")
     )
 
 

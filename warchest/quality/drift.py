@@ -29,7 +29,7 @@ def dictionary_drift(spark: SparkSession, data_dir: str) -> DataFrame:
         "subject STRING, field_name STRING, pos INT, parse_as STRING, size INT, scale INT",
     )
     bound = r"try_cast(regexp_extract(data_type, r'\(\s*(\d+)\s*(?:,\s*(\d+)\s*)?\)', {}) AS INT)".format
-    published = _current(dictionary_records(TableFolder(spark, data_dir))).selectExpr(
+    published = _current(dictionary_records(TableFolder(spark, data_dir).documentation("dictionary_csv"))).selectExpr(
         "subject", "lower(attribute) AS field_name", "pos", PARSE_AS, f"{bound(1)} AS size", f"{bound(2)} AS scale"
     )
     size = "concat('(', concat_ws(',', size, nullif(scale, 0)), ')')"
