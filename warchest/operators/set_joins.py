@@ -22,24 +22,28 @@ TILE_SIZE = 256
 def overlapping_sets(members: DataFrame, scope: Sequence[str]) -> DataFrame:
     """All pairs ``a < b`` of sets of one scope that share two or more elements, with ``shared`` and ``jaccard``.
 
-    ``members`` has the ``scope`` columns, ``item`` (the set) and ``element``; repeats do not matter. Each set holds
-    back its most widely shared element, so an element that is in every set proposes no pair at all. Only the rarer of
-    a pair's two held-back elements can be in both sets, and one lookup settles that.
+    ``members`` has the ``scope`` columns, ``item`` (the set) and ``element``; repeats do not matter. Each set looks for
+    its partners in whichever way is measured to be cheaper for it: among the holders of each of its elements, or, if
+    it has few elements that many others hold too, among the holders of each pair of them.
     """
     members = materialize(members.distinct(), "members")
     degrees = aggregate(members, [*scope, "element"], holders="count(*)").where("holders > 1")
     shared = materialize(balanced_join(members, degrees, ["element", *scope]), "shared-members")
-    held_back = aggregate(shared, [*scope, "item"], last="max(struct(holders, element))")
-    prefixes = balanced_join(shared, held_back, ["item", *scope]).where("element != last.element")
-
-    meetings = _meetings(prefixes, prefixes, ["element", *scope], "last").where("a < b")
-    pairs = aggregate(
-        meetings,
-        [*scope, "a", "b", "least(last_a, last_b).element AS element", "if(last_a < last_b, b, a) AS item"],
-        met="count(*)",
+    sets = aggregate(
+        shared,
+        [*scope, "item"],
+        last="max(struct(holders, element))",
+        element_pairs="double(count(*)) * (count(*) - 1) / 2",
+        cost="sum(holders - 1) - max(holders - 1)",
     )
-    pairs = balanced_join(pairs, shared, ["element", "item", *scope], "left")
-    pairs = pairs.selectExpr(*scope, "a", "b", "met + int(holders IS NOT NULL) AS shared").where("shared >= 2")
+    sets = materialize(sets.where("element_pairs > 0"), "sets")
+    keyed = materialize(_element_pairs(shared, sets, scope), "element-pairs")
+    sets = balanced_join(sets, keyed.selectExpr(*scope, "item", "true AS keyed").distinct(), ["item", *scope], "left")
+
+    # Two sets with n elements in common meet under n (n - 1) / 2 pairs of them.
+    met = _meetings(keyed, keyed, ["both", *scope]).where("a < b")
+    by_pairs = aggregate(met, [*scope, "a", "b"], shared="bigint(round((1 + sqrt(1 + 8 * count(*))) / 2))")
+    pairs = by_pairs.unionByName(_overlaps_by_element(shared, sets, scope))
     sizes = aggregate(members, [*scope, "item"], size="count(*)")
     for side in "ab":
         pairs = balanced_join(pairs, sizes.toDF(*scope, side, f"size_{side}"), [side, *scope])
@@ -99,6 +103,35 @@ def trigrams(text: str) -> str:
     return f"array_distinct(regexp_extract_all({text}, '(?s)(?=(...)).'))"
 
 
+def _element_pairs(shared: DataFrame, sets: DataFrame, scope: Sequence[str]) -> DataFrame:
+    """All pairs of elements (``both``) of the sets for which these make fewer rows than their elements would."""
+    owner = ["item", *scope]
+    few = balanced_join(shared, sets.where("element_pairs < cost"), owner).select(*owner, "element", "cost")
+    pairs = balanced_join(few, few.selectExpr(*owner, "element AS other"), owner).where("element < other")
+    pairs = materialize(pairs.selectExpr(*owner, "cost", "struct(element, other) AS both"), "all-element-pairs")
+    pairs = balanced_join(pairs, aggregate(pairs, [*scope, "both"], holders="count(*)"), ["both", *scope])
+    cheaper = aggregate(pairs, owner, saving="max(cost) - sum(holders)").where("saving > 0")
+    return balanced_join(pairs, cheaper, owner, "left_semi").drop("cost")
+
+
+def _overlaps_by_element(shared: DataFrame, sets: DataFrame, scope: Sequence[str]) -> DataFrame:
+    """The overlaps in which at least one set is not ``keyed`` by its pairs of elements.
+
+    Each set holds back its most widely shared element, so an element that is in every set proposes no pair at all. Only
+    the rarer of a pair's two held-back elements can be in both sets, and one lookup settles that.
+    """
+    prefixes = balanced_join(shared, sets, ["item", *scope]).where("element != last.element")
+    meetings = _meetings(prefixes.where("keyed IS NULL"), prefixes, ["element", *scope], "last", "keyed")
+    pairs = aggregate(
+        meetings.where("a < b OR keyed_b"),
+        [*scope, "a", "b", "least(last_a, last_b).element AS element", "if(last_a < last_b, b, a) AS item"],
+        met="count(*)",
+    )
+    pairs = balanced_join(pairs, shared, ["element", "item", *scope], "left")
+    shared_elements = "met + int(holders IS NOT NULL) AS shared"
+    return pairs.selectExpr(*scope, "least(a, b) AS a", "greatest(a, b) AS b", shared_elements).where("shared >= 2")
+
+
 def _meetings(probes: DataFrame, indexed: DataFrame, keys: Sequence[str], *carried: str) -> DataFrame:
     """Each ``item`` of ``probes``, as ``a``, with each one of ``indexed`` under the same ``keys``, as ``b``.
 
