@@ -8,7 +8,7 @@ from datetime import date, timedelta
 
 import pytest
 
-from tests.brute_force import exact_page_rank, groups_of, table_rows
+from tests.brute_force import exact_harmonic_values, exact_page_rank, groups_of, table_rows
 from tests.support import assert_matches_sql, bag, rows_of, write_tables
 from warchest.analytics import (
     candidates,
@@ -73,7 +73,7 @@ def test_only_what_stands_after_amendments_and_refunds_can_exceed_the_limit(spar
     found = donors.excess_contributions(
         spark, write_tables(tmp_path, individual_contributions=gifts, committee_master=committees)
     )
-    assert rows_of(found) == bag([2024, "C1", "P2024", "OVER", "90001", 2, 3301, 1])
+    assert rows_of(found) == bag([2024, "C1", "P2024", "OVER", "90001", 2, 3301, 1, False])
 
 
 def test_influence_is_within_a_percent_of_the_solved_equations(spark, rough_tables):
@@ -89,6 +89,23 @@ def test_influence_is_within_a_percent_of_the_solved_equations(spark, rough_tabl
     assert sum(scores.values()) == pytest.approx(1)
 
 
+def test_leans_are_within_half_a_percent_of_the_solved_equations(spark, rough_tables):
+    ties = {
+        ((row["cmte_id"], None, None), (None, row["name"], row["zip_code"][:5]))
+        for row in table_rows(rough_tables, "individual_contributions")
+        if None not in (row["cmte_id"], row["name"], row["zip_code"]) and (row["transaction_amt"] or 0) > 0
+    }
+    parties = defaultdict(set)
+    for row in table_rows(rough_tables, "committee_master"):
+        parties[row["cmte_id"], None, None] |= {row["cmte_pty_affiliation"]} & {"HBR", "MDW"}
+    anchors = {committee: 1 if own == {"HBR"} else 2 for committee, own in parties.items() if len(own) == 1}
+    found = donors.partisan_lean_scores(spark, rough_tables).collect()
+    counts = Counter(node for tie in ties for node in tie)
+    assert bag(*(row[:5] for row in found)) == bag(*((*node, count, node in anchors) for node, count in counts.items()))
+    leans = {row[:3]: row.lean for row in found if row.lean is not None}
+    assert leans == pytest.approx(exact_harmonic_values(ties, anchors), rel=0.005) and len(leans) < len(found)
+
+
 def test_identities_equal_linking_every_pair_of_profiles(spark, rough_tables, tmp_path):
     # People made up for the test: one who keeps moving and changing jobs, namesakes, and blank details.
     moves = [{"name": "Poe,  Al.", "zip_code": f"{n // 2:05}9", "employer": f"FIRM {(n + 1) // 2}"} for n in range(40)]

@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Mapping, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from warchest.codes import CONTRIBUTION_LIMITS, IS_MEMO, SMALL_DONOR_DOLLARS
 from warchest.functions.fingerprints import stable_id
-from warchest.functions.literals import one_of
+from warchest.functions.literals import literal, one_of
 from warchest.functions.money import as_total, or_zero, total
 from warchest.functions.text import ascii_upper, zip5
 from warchest.operators.changes import current_filings
 from warchest.operators.graphs import connected_components
+from warchest.operators.harmonic import harmonic_values
 from warchest.operators.joins import balanced_join
 from warchest.operators.rows import aggregate
 from warchest.operators.set_joins import overlapping_sets
@@ -23,6 +26,10 @@ DONOR_KEY = "concat(length(zip5), zip5, name)"
 # What donors write when they have no employer to name, in upper case without spaces and hyphens.
 NO_EMPLOYER = ("", "RETIRED", "NOTEMPLOYED", "SELFEMPLOYED", "N/A")
 
+# The party codes at the two ends of the scale of leans, which runs from 1 to 2.
+MAJOR_PARTIES = ("HBR", "MDW")
+LEAN_TOLERANCE = 0.004
+
 
 def with_donor(contributions: DataFrame) -> DataFrame:
     """The rows that identify a donor, with ``zip5`` added."""
@@ -68,11 +75,13 @@ def committee_donor_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How broad each committee's base is per cycle: its money from small donors, its largest donor, its concentration.
 
     ``effective_donors`` is the number of equal donors that would be as concentrated: the inverse Herfindahl index.
+    Each gift counts once, as last reported, and memo rows are left out. A donor's money is net of refunds filed as
+    negative amounts, and someone with nothing left is no donor.
     """
-    gifts = donor_gifts(open_tables(spark, data_dir)).where("cmte_id IS NOT NULL")
+    gifts = _standing_gifts(open_tables(spark, data_dir)).where("cmte_id IS NOT NULL")
     small = f"given <= {SMALL_DONOR_DOLLARS}"
     return aggregate(
-        aggregate(gifts, ["cycle_year", "cmte_id", "name", "zip5"], given=total("transaction_amt")),
+        aggregate(gifts, ["cycle_year", "cmte_id", "name", "zip5"], given=total("transaction_amt")).where("given > 0"),
         ["cycle_year", "cmte_id"],
         donors="count(*)",
         raised=total("given"),
@@ -83,25 +92,53 @@ def committee_donor_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def excess_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
+def excess_contributions(
+    spark: SparkSession, data_dir: str, *, limits: Mapping[int, int] | Iterable[tuple[int, int]] = ()
+) -> DataFrame:
     """The donors who gave a candidate's own committee more for one election than the cycle's legal limit.
 
+    ``limits`` adds to or replaces the published ones, in dollars by cycle. Limits only rise, so a cycle without one is
+    held to the last before it, or else the first of all, and its rows are marked ``limit_assumed``.
+
     Each gift counts once, as last reported and net of refunds filed as negative amounts; memo rows are left out. The
     rows are leads for a compliance review, not findings: a candidate's own money, for one, has no limit.
     """
-    read = open_tables(spark, data_dir).dataset
-    needed = ["name", "zip_code", "transaction_pgi", "transaction_amt", "memo_cd"]
-    gifts = with_donor(current_filings(read("individual_contributions"), needed))
-    limits = " ".join(f"WHEN {cycle} THEN {dollars}" for cycle, dollars in CONTRIBUTION_LIMITS.items())
+    tables, limits = open_tables(spark, data_dir), CONTRIBUTION_LIMITS | dict(limits)
     totals = aggregate(
-        gifts.where(f"transaction_pgi IS NOT NULL AND NOT {IS_MEMO}"),
+        _standing_gifts(tables, "transaction_pgi").where("transaction_pgi IS NOT NULL"),
         ["cycle_year", "cmte_id", "transaction_pgi AS election", "name", "zip5"],
         gifts="count(*)",
         total=total("transaction_amt"),
     )
-    over = totals.selectExpr("*", f"{as_total(f'total - CASE cycle_year {limits} END')} AS excess").where("excess > 0")
-    authorized = read("committee_master").where("cmte_dsgn IN ('P', 'A')").select("cmte_id", "cycle_year").distinct()
-    return balanced_join(over, authorized, authorized.columns, "left_semi")
+    since = " ".join(f"WHEN cycle_year >= {cycle} THEN {limits[cycle]}" for cycle in sorted(limits, reverse=True))
+    excess = as_total(f"total - CASE {since} ELSE {limits[min(limits)]} END")
+    over = totals.selectExpr("*", f"{excess} AS excess", f"NOT {one_of('cycle_year', limits)} AS limit_assumed")
+    authorized = tables.dataset("committee_master").where("cmte_dsgn IN ('P', 'A')").select("cmte_id", "cycle_year")
+    return balanced_join(over.where("excess > 0"), authorized.distinct(), authorized.columns, "left_semi")
+
+
+def partisan_lean_scores(spark: SparkSession, data_dir: str, *, parties: Sequence[str] = MAJOR_PARTIES) -> DataFrame:
+    """Place every donor and committee between two ``parties``, at 1 and 2, from who gives to whom in any cycle.
+
+    A committee registered for exactly one of the two is anchored there. Every other lean is the mean of the leans it is
+    tied to by a gift, to within 0.004, and is null if no chain of ties reaches an anchored committee.
+    """
+    tables, (first, second) = open_tables(spark, data_dir), parties
+    gifts = donor_gifts(tables).where("cmte_id IS NOT NULL")
+    # A donor's key starts with a digit, so it never equals a committee's.
+    committee = "concat('committee ', cmte_id)"
+    ties = gifts.selectExpr(f"{committee} AS src", f"{DONOR_KEY} AS dst", "cmte_id", "name", "zip5").distinct()
+    ties = materialize(ties, "ties")
+    registered = tables.dataset("committee_master").where(one_of("cmte_pty_affiliation", [first, second]))
+    end = f"if(cmte_pty_affiliation = {literal(first)}, 1D, 2D)"
+    anchors = aggregate(registered, [f"{committee} AS node"], value=f"min({end})", highest=f"max({end})")
+    anchors = materialize(anchors.where("node IS NOT NULL AND value = highest").drop("highest"), "anchors")
+
+    ends = "stack(2, src, cmte_id, NULL, NULL, dst, NULL, name, zip5) AS (node, cmte_id, name, zip5)"
+    nodes = aggregate(ties.selectExpr(ends), ["node", "cmte_id", "name", "zip5"], ties="count(*)")
+    nodes = nodes.join(anchors.selectExpr("node", "true AS anchored"), "node", "left")
+    nodes = nodes.join(harmonic_values(ties, anchors, LEAN_TOLERANCE), "node", "left")
+    return nodes.selectExpr("cmte_id", "name", "zip5", "ties", "anchored IS NOT NULL AS anchored", "value AS lean")
 
 
 def donor_identity_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,3 +166,9 @@ def donor_identity_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     identified = materialize(placed.selectExpr(*profile, "given", donor_id), "identities")
     donors = aggregate(identified, ["donor_id"], profiles="count(*)", donor_total=total("given"))
     return balanced_join(identified.drop("given"), donors, ["donor_id"])
+
+
+def _standing_gifts(tables: RawTables, *also: str) -> DataFrame:
+    """The gifts and refunds of identified donors, each once as last reported, without memo rows."""
+    needed = ["name", "zip_code", "transaction_amt", "memo_cd", *also]
+    return with_donor(current_filings(tables.dataset("individual_contributions"), needed)).where(f"NOT {IS_MEMO}")

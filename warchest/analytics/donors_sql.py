@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from warchest.codes import CONTRIBUTION_LIMITS
 from warchest.ingest.changes_sql import STANDING_GIFTS
 
 _GAVE = """
@@ -32,23 +33,24 @@ FROM sized a JOIN sized b USING (cycle_year, donor)
 WHERE a.cmte_id < b.cmte_id GROUP BY ALL HAVING count(*) >= 2
 """
 
-DONOR_MIX = """
+DONOR_MIX = f"""
 SELECT cycle_year, cmte_id, count(*) AS donors, sum(given)::DECIMAL(24,2) AS raised,
        count(*) FILTER (given <= 200) AS small_donors,
        sum(if(given <= 200, given, 0))::DECIMAL(24,2) AS from_small_donors,
        max(given)::DECIMAL(24,2) AS from_largest_donor,
        sum(given)::DOUBLE * sum(given)::DOUBLE / sum(given * given)::DOUBLE AS effective_donors
-FROM (SELECT cycle_year, cmte_id, name, zip_code[:5], sum(transaction_amt) AS given FROM individual_contributions
-      WHERE name IS NOT NULL AND zip_code IS NOT NULL AND cmte_id IS NOT NULL AND transaction_amt > 0 GROUP BY ALL)
+FROM (SELECT cycle_year, cmte_id, name, zip_code[:5], sum(transaction_amt) AS given FROM ({STANDING_GIFTS})
+      WHERE name IS NOT NULL AND zip_code IS NOT NULL AND cmte_id IS NOT NULL AND memo_cd IS DISTINCT FROM 'X'
+      GROUP BY ALL HAVING given > 0)
 GROUP BY ALL
 """
 
 GIFTS_OVER_THE_LIMIT = f"""
 SELECT cycle_year, cmte_id, transaction_pgi AS election, name, zip_code[:5] AS zip5, count(*) AS gifts,
-       sum(transaction_amt)::DECIMAL(24,2) AS total, (sum(transaction_amt) - min(dollars))::DECIMAL(24,2) AS excess
+       sum(transaction_amt)::DECIMAL(24,2) AS total, (sum(transaction_amt) - min(dollars))::DECIMAL(24,2) AS excess,
+       cycle_year <> since AS limit_assumed
 FROM ({STANDING_GIFTS})
-JOIN (VALUES (2016, 2700), (2018, 2700), (2020, 2800), (2022, 2900), (2024, 3300), (2026, 3500))
-     limits(cycle_year, dollars) USING (cycle_year)
+ASOF JOIN (VALUES {", ".join(map(str, CONTRIBUTION_LIMITS.items()))}) limits(since, dollars) ON cycle_year >= since
 SEMI JOIN (FROM committee_master WHERE cmte_dsgn IN ('P', 'A')) USING (cycle_year, cmte_id)
 WHERE name IS NOT NULL AND zip_code IS NOT NULL AND transaction_pgi IS NOT NULL AND memo_cd IS DISTINCT FROM 'X'
 GROUP BY ALL HAVING excess > 0

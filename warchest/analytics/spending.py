@@ -4,15 +4,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from warchest.codes import IS_MEMO
+from warchest.codes import IS_MEMO, SPENT_FOR
+from warchest.functions.literals import one_of
 from warchest.functions.money import as_total, or_zero, total
 from warchest.functions.text import ascii_upper
+from warchest.operators.changes import current_filings
 from warchest.operators.joins import balanced_join
 from warchest.operators.rows import aggregate, union_all
 from warchest.operators.set_joins import similar_texts
 from warchest.sources.files import materialize
 from warchest.sources.inputs import open_tables
 
+# A payee's name without regard to ASCII case and extra spaces.
+_NAME_FORM = f"trim(regexp_replace({ascii_upper('name')}, ' +', ' '))"
+
 
 def similar_payee_names(spark: SparkSession, data_dir: str, *, threshold: float = 0.8) -> DataFrame:
     """Every pair of nearly equal payee names in a state: typos and suffixes that split a vendor over dashboard rows.
@@ -21,7 +26,7 @@ def similar_payee_names(spark: SparkSession, data_dir: str, *, threshold: float
     only in those are compared once, as one form.
     """
     payments = open_tables(spark, data_dir).dataset("operating_expenditures")
-    form = f"trim(regexp_replace({ascii_upper('name')}, ' +', ' ')) AS form"
+    form = f"{_NAME_FORM} AS form"
     names = payments.where("state IS NOT NULL").select("state", "name").distinct().selectExpr("*", form)
     names = materialize(names, "payees").where("length(form) >= 3")
     forms = aggregate(names, ["state", "form AS item"], spellings="count(*)")
@@ -39,10 +44,11 @@ def committee_burn_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each committee's gifts from people against its operating costs, month by month, without memo rows.
 
     ``balance`` is the difference so far in the cycle, and ``burn_rate`` the dollars spent so far per dollar raised.
+    Each transaction counts once, as last reported, and a refund counts against the month it is dated in.
     """
     read = open_tables(spark, data_dir).dataset
     flows = union_all(
-        read(dataset)
+        current_filings(read(dataset), ["transaction_dt", "transaction_amt", "memo_cd"])
         .where(f"cmte_id IS NOT NULL AND transaction_dt IS NOT NULL AND NOT {IS_MEMO}")
         .selectExpr("*", "trunc(transaction_dt, 'MONTH') AS month_start", f"transaction_amt AS {flow}")
         for dataset, flow in (("individual_contributions", "raised"), ("operating_expenditures", "spent"))
@@ -54,3 +60,43 @@ def committee_burn_rate(spark: SparkSession, data_dir: str) -> DataFrame:
         f"{as_total(so_far('raised - spent'))} AS balance",
         f"if({so_far('raised')} > 0, double({so_far('spent')}) / double({so_far('raised')}), NULL) AS burn_rate",
     )
+
+
+def shared_vendor_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The vendors paid in a cycle both by a candidate's own committees and by an outside spender for that candidate.
+
+    ``gap_days`` is the least time between a payment of each. Payments are summed per day first, and the nearest
+    campaign day is found by one pass over a vendor's days, so payments are never paired.
+    """
+    read = open_tables(spark, data_dir).dataset
+    committee, link = ["cmte_id", "cycle_year"], ["cycle_year", "cand_id", "vendor"]
+
+    def paid_per_day(payments: DataFrame, *also: str) -> DataFrame:
+        by = [*committee, *also, f"{_NAME_FORM} AS vendor", "transaction_dt AS day"]
+        return aggregate(payments.where("cmte_id IS NOT NULL AND trim(name) != ''"), by, paid=total("transaction_amt"))
+
+    own = read("committee_master").where("cand_id IS NOT NULL").select(*committee, "cand_id").distinct()
+    support = read("committee_contributions").where(f"cand_id IS NOT NULL AND {one_of('transaction_tp', SPENT_FOR)}")
+    outside = balanced_join(paid_per_day(support, "cand_id"), own, own.columns, "left_anti")
+    outside = materialize(outside, "outside-payments")
+    campaign = balanced_join(paid_per_day(read("operating_expenditures")), own, committee)
+
+    days = union_all([campaign, outside.select(*link, "day")])
+    days = aggregate(days, [*link, "day"], paid=total("paid"), campaign_rows="count(cmte_id)")
+    vendor, campaign_day = f"PARTITION BY {', '.join(link)}", "if(campaign_rows > 0, day, NULL)"
+    since = f"datediff(day, max({campaign_day}) OVER ({vendor} ORDER BY day))"
+    until = f"datediff(min({campaign_day}) OVER ({vendor} ORDER BY day DESC), day)"
+    days = days.selectExpr(
+        *link,
+        "day",
+        f"least({since}, {until}) AS gap",
+        f"sum(paid) OVER ({vendor}) AS campaign_paid",
+        f"sum(campaign_rows) OVER ({vendor}) > 0 AS shared",
+    )
+    return aggregate(
+        balanced_join(outside, days.where("shared"), [*link, "day"], nulls_match=True),
+        ["cycle_year", "cand_id", "cmte_id AS spender_id", "vendor"],
+        outside_amt=total("paid"),
+        campaign_amt=as_total("max(campaign_paid)"),
+        gap_days="min(gap)",
+    )

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from string import ascii_lowercase, ascii_uppercase
 
+from warchest.ingest.changes_sql import STANDING_EXPENDITURES, STANDING_GIFTS
+
+_FORM = f"trim(regexp_replace(translate(name, '{ascii_lowercase}', '{ascii_uppercase}'), ' +', ' ', 'g'), ' ')"
+
 SIMILAR_PAYEES = f"""
 WITH forms AS (
-    SELECT DISTINCT state, name,
-           trim(regexp_replace(translate(name, '{ascii_lowercase}', '{ascii_uppercase}'), ' +', ' ', 'g'), ' ') AS form
-    FROM operating_expenditures
+    SELECT DISTINCT state, name, {_FORM} AS form FROM operating_expenditures
 ),
 grams AS (
     SELECT *, count(*) OVER (PARTITION BY state, name) AS size
@@ -19,11 +21,11 @@ FROM grams a JOIN grams b USING (state, gram)
 WHERE a.name < b.name GROUP BY ALL HAVING similarity >= 0.8
 """
 
-MONTHLY_BURN = """
+MONTHLY_BURN = f"""
 WITH flows AS (
     SELECT cycle_year, cmte_id, transaction_dt, memo_cd, transaction_amt AS raised, 0 AS spent
-    FROM individual_contributions
-    UNION ALL SELECT cycle_year, cmte_id, transaction_dt, memo_cd, 0, transaction_amt FROM operating_expenditures
+    FROM ({STANDING_GIFTS})
+    UNION ALL SELECT cycle_year, cmte_id, transaction_dt, memo_cd, 0, transaction_amt FROM ({STANDING_EXPENDITURES})
 )
 SELECT *, (sum(raised - spent) OVER so_far)::DECIMAL(24,2) AS balance,
        if(sum(raised) OVER so_far > 0, (sum(spent) OVER so_far)::DOUBLE / (sum(raised) OVER so_far)::DOUBLE, NULL)
@@ -33,3 +35,22 @@ FROM (SELECT cycle_year, cmte_id, date_trunc('month', transaction_dt)::DATE AS m
       FROM flows WHERE cmte_id IS NOT NULL AND transaction_dt IS NOT NULL AND memo_cd IS DISTINCT FROM 'X' GROUP BY ALL)
 WINDOW so_far AS (PARTITION BY cycle_year, cmte_id ORDER BY month_start)
 """
+
+COMMON_VENDORS = f"""
+WITH own AS (SELECT DISTINCT cycle_year, cmte_id, cand_id FROM committee_master),
+campaign AS (
+    SELECT cycle_year, cand_id, {_FORM} AS vendor, transaction_dt AS campaign_day, transaction_amt
+    FROM operating_expenditures JOIN own USING (cycle_year, cmte_id)
+),
+outside AS (
+    SELECT cycle_year, cand_id, cmte_id AS spender_id, {_FORM} AS vendor, transaction_dt, transaction_amt
+    FROM committee_contributions ANTI JOIN own USING (cycle_year, cmte_id, cand_id)
+    WHERE cmte_id IS NOT NULL AND transaction_tp IN ('24E', '24F') AND vendor <> ''
+)
+FROM (SELECT cycle_year, cand_id, spender_id, vendor, sum(transaction_amt)::DECIMAL(24,2) AS outside_amt
+      FROM outside GROUP BY ALL)
+NATURAL JOIN (SELECT cycle_year, cand_id, vendor, sum(transaction_amt)::DECIMAL(24,2) AS campaign_amt
+              FROM campaign GROUP BY ALL)
+NATURAL JOIN (SELECT cycle_year, cand_id, spender_id, vendor, min(abs(transaction_dt - campaign_day))::INT AS gap_days
+              FROM outside JOIN campaign USING (cycle_year, cand_id, vendor) GROUP BY ALL)
+"""

@@ -40,8 +40,13 @@ INDEPENDENT_EXPENDITURES = ("24A", "24E")
 # A memo row itemises money that another row already reports.
 IS_MEMO = "memo_cd <=> 'X'"
 
-# Dollars one person may give a candidate's committee per election, by cycle, and the most a small donor gives in all.
-CONTRIBUTION_LIMITS = {2016: 2700, 2018: 2700, 2020: 2800, 2022: 2900, 2024: 3300, 2026: 3500}
+# Dollars one person may give a candidate's committee per election, by cycle.
+CONTRIBUTION_LIMITS = {
+    **dict.fromkeys(range(1976, 2004, 2), 1000),
+    **{2004: 2000, 2006: 2100, 2008: 2300, 2010: 2400, 2012: 2500, 2014: 2600},
+    **{2016: 2700, 2018: 2700, 2020: 2800, 2022: 2900, 2024: 3300, 2026: 3500},
+}
+# The most that a small donor gives a committee in a cycle.
 SMALL_DONOR_DOLLARS = 200
 
 # The four codebooks, with the names of the code and label columns of their lookup tables.

@@ -14,7 +14,6 @@ from warchest.operators.joins import balanced_join
 from warchest.operators.rows import aggregate, union_all, with_columns
 from warchest.plans.marts import federal_candidates
 from warchest.plans.models import Cycles, Models
-from warchest.sources.inputs import open_tables
 
 
 def mart_row_attrition(spark: SparkSession, data_dir: str, *, cycles: Cycles = DEFAULT_CYCLES) -> DataFrame:
@@ -54,27 +53,31 @@ def mart_row_attrition(spark: SparkSession, data_dir: str, *, cycles: Cycles = D
 
 
 def candidate_net_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Take each candidate's linked gifts per cycle from the gross sum down to money counted once.
+    """Take each candidate's total in the candidate mart of each cycle down to money counted once.
 
-    ``gross`` counts every row once per link, like the candidate mart. It is ``net`` plus what comes from
-    ``repeated_links``, from ``refiled_rows`` (copies and superseded versions) and from ``memo_rows``, which only
-    itemise money that is reported elsewhere.
+    ``gross`` is the candidate's part of that mart, with its filters and its repeats. It is ``net`` plus what comes from
+    ``repeated_candidates`` in the register, from ``repeated_links``, from ``refiled_rows`` (copies and superseded
+    versions) and from ``memo_rows``, which only itemise money that is reported elsewhere.
     """
-    read = open_tables(spark, data_dir).dataset
-    gifts, committee = read("individual_contributions"), ["cmte_id", "cycle_year"]
-    current = current_filings(gifts, ["transaction_amt", "memo_cd"])
+    models = Models.open(spark, data_dir, None, per_cycle=True)
+    committee, candidate, codes = ["cmte_id", "cycle_year"], ["cycle_year", "cand_id"], ["rpt_tp", "transaction_tp"]
+    current = current_filings(models["individual_contributions"], [*codes, "transaction_amt", "memo_cd"])
     amounts = union_all(
         [
-            gifts.selectExpr(*committee, "transaction_amt AS filed"),
-            current.selectExpr(*committee, "transaction_amt AS standing", f"if({IS_MEMO}, transaction_amt, 0) AS memo"),
+            models["stg_individual_contributions"].selectExpr(*committee, "transaction_amt AS filed"),
+            models.codebooks.decode(current, *codes).selectExpr(
+                *committee, "transaction_amt AS standing", f"if({IS_MEMO}, transaction_amt, 0) AS memo"
+            ),
         ]
     )
     sums = aggregate(amounts, committee, **{name: or_zero(total(name)) for name in ("filed", "standing", "memo")})
-    links = aggregate(read("cand_comm_linkage").where("cand_id IS NOT NULL"), [*committee, "cand_id"], links="count(*)")
+    links = aggregate(models["cand_comm_linkage"], [*committee, "cand_id"], links="count(*)")
+    entries = aggregate(federal_candidates(models["stg_candidates"]), candidate, entries="count(*)")
     return aggregate(
-        balanced_join(links, sums, committee),
-        ["cycle_year", "cand_id"],
-        gross=total("filed * links"),
+        balanced_join(balanced_join(links, sums, committee), entries, candidate),
+        candidate,
+        gross=total("filed * (links * entries)"),
+        repeated_candidates=total("filed * (links * (entries - 1))"),
         repeated_links=total("filed * (links - 1)"),
         refiled_rows=total("filed - standing"),
         memo_rows=total("memo"),

@@ -52,21 +52,29 @@ FROM ({" UNION ALL ".join(_FATES)}) GROUP BY ALL
 """
 
 GROSS_TO_NET_RECEIPTS = f"""
-WITH links AS (SELECT cycle_year, cmte_id, cand_id FROM cand_comm_linkage WHERE cand_id IS NOT NULL),
+WITH entries AS (
+    SELECT cycle_year, cand_id FROM candidate_master
+    WHERE cand_pty_affiliation IN (SELECT code FROM codebooks WHERE codebook = 'parties')
+      AND cand_office IN ('H', 'S', 'P') AND cand_office_st {IN_STATES_OR_US}
+),
+links AS (SELECT cycle_year, cmte_id, cand_id FROM cand_comm_linkage SEMI JOIN entries USING (cycle_year, cand_id)),
 once AS (SELECT DISTINCT * FROM links),
-standing AS (FROM ({STANDING_GIFTS}) JOIN once USING (cycle_year, cmte_id)),
+filed AS (FROM individual_contributions WHERE {" AND ".join(_CODES.values())}),
+standing AS (FROM ({STANDING_GIFTS}) JOIN once USING (cycle_year, cmte_id) WHERE {" AND ".join(_CODES.values())}),
 steps AS (
-    SELECT cycle_year, cand_id, 1 AS step, transaction_amt FROM individual_contributions NATURAL JOIN links
-    UNION ALL SELECT cycle_year, cand_id, 2, transaction_amt FROM individual_contributions NATURAL JOIN once
+    SELECT cycle_year, cand_id, 0 AS step, transaction_amt FROM filed NATURAL JOIN links NATURAL JOIN entries
+    UNION ALL SELECT cycle_year, cand_id, 1, transaction_amt FROM filed NATURAL JOIN links
+    UNION ALL SELECT cycle_year, cand_id, 2, transaction_amt FROM filed NATURAL JOIN once
     UNION ALL SELECT cycle_year, cand_id, 3, transaction_amt FROM standing
     UNION ALL SELECT cycle_year, cand_id, 4, transaction_amt FROM standing WHERE memo_cd IS DISTINCT FROM 'X'
 ),
 sums AS (
     SELECT cycle_year, cand_id,
-           {", ".join(f"coalesce(sum(transaction_amt) FILTER (step = {n}), 0) AS s{n}" for n in range(1, 5))}
+           {", ".join(f"coalesce(sum(transaction_amt) FILTER (step = {n}), 0) AS s{n}" for n in range(5))}
     FROM steps GROUP BY ALL
 )
-SELECT cycle_year, cand_id, s1::DECIMAL(24,2) AS gross, (s1 - s2)::DECIMAL(24,2) AS repeated_links,
-       (s2 - s3)::DECIMAL(24,2) AS refiled_rows, (s3 - s4)::DECIMAL(24,2) AS memo_rows, s4::DECIMAL(24,2) AS net
+SELECT cycle_year, cand_id, s0::DECIMAL(24,2) AS gross, (s0 - s1)::DECIMAL(24,2) AS repeated_candidates,
+       (s1 - s2)::DECIMAL(24,2) AS repeated_links, (s2 - s3)::DECIMAL(24,2) AS refiled_rows,
+       (s3 - s4)::DECIMAL(24,2) AS memo_rows, s4::DECIMAL(24,2) AS net
 FROM sums
 """
