@@ -3,6 +3,7 @@ from __future__ import annotations
 import itertools
 import random
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -10,8 +11,10 @@ from pyspark.ml import PipelineModel
 
 from tests.brute_force import table_rows
 from tests.support import bag, duckdb_rows, rows_of, write_tables
+from warchest.analytics.donors import donor_gifts
 from warchest.functions.names import generation, plain_words, surname_first
 from warchest.learning import behaviour, categories, matching
+from warchest.sources.inputs import TableFolder
 from warchest.sources.warehouse import Warehouse
 
 DONOR_FIGURES = """
@@ -35,8 +38,20 @@ def test_categories_beat_the_baseline_on_held_out_labels_and_the_model_reloads(s
     metrics = Warehouse(spark, output).read("models/expenditure_category/metrics").first()
     assert tuple(metrics) == pytest.approx((len(held_out), accuracy, baseline))
 
-    saved = PipelineModel.load(f"{output}/models/expenditure_category/model")
-    assert rows_of(categories.predict_categories(saved, frame.select(*inputs))) == bag(*found)
+    saved = categories.CategoryModel.load(Warehouse(spark, output))
+    assert rows_of(saved.predict(frame.select(*inputs))) == bag(*found)
+
+
+def test_a_thousand_categories_are_all_learned(spark, tmp_path):
+    words = ["".join(letters) for letters in itertools.product("ABCDEFGHIJ", repeat=3)]
+    rows = [{"cycle_year": cycle, "purpose": word, "category_desc": word} for word in words for cycle in (2022, 2024)]
+    found = categories.expenditure_category_model(spark, write_tables(tmp_path, operating_expenditures=rows))
+    assert found.where("predicted_category = category_desc").count() == 1000
+
+
+def test_a_hundred_committees_count_as_a_hundred(spark, tmp_path):
+    tables = write_tables(tmp_path, individual_contributions=[{"cmte_id": f"C{n % 100}"} for n in range(150)])
+    assert behaviour.donor_habits(donor_gifts(TableFolder(spark, tables))).first().breadth == pytest.approx(np.log(100))
 
 
 def test_return_probabilities_rank_held_out_donors_and_ignore_their_cycle(spark, sample_tables, tmp_path, output):
@@ -51,6 +66,10 @@ def test_return_probabilities_rank_held_out_donors_and_ignore_their_cycle(spark,
     reported = Warehouse(spark, output).read("models/donor_return/metrics").first().area_under_roc
     assert reported == pytest.approx(area, abs=0.01)
 
+    habits = behaviour.donor_habits(donor_gifts(TableFolder(spark, sample_tables)).where("cycle_year = 2022"))
+    reloaded = behaviour.predict_returns(PipelineModel.load(f"{output}/models/donor_return/model"), habits).collect()
+    assert {row[:2]: row.probability for row in reloaded} == pytest.approx({row[:2]: row.probability for row in found})
+
     earlier = [row for row in table_rows(sample_tables, "individual_contributions") if row["cycle_year"] < 2024]
     without_2024 = write_tables(tmp_path / "in", individual_contributions=earlier)
     blind = behaviour.donor_return_model(spark, without_2024).collect()
@@ -69,10 +88,16 @@ def test_nobody_is_expected_back_if_nobody_ever_returned(spark, tmp_path):
     assert rows_of(found) == bag(["B", "", 1, 100, 0.0, False])
 
 
-@pytest.mark.parametrize("model", [categories.expenditure_category_model, behaviour.donor_return_model])
-def test_a_model_without_examples_says_so(spark, tmp_path, model):
+def test_a_return_model_without_examples_says_so(spark, tmp_path):
     with pytest.raises(ValueError, match="to learn from"):
-        model(spark, write_tables(tmp_path))
+        behaviour.donor_return_model(spark, write_tables(tmp_path))
+
+
+def test_without_a_category_to_learn_nothing_is_predicted_or_saved(spark, tmp_path, output):
+    tables = write_tables(tmp_path / "in", operating_expenditures=[{"cycle_year": 2022}, {"category_desc": "Rent"}])
+    found = categories.expenditure_category_model(spark, tables, output=output)
+    assert rows_of(found, "category_desc", "predicted_category", "confidence") == bag(["Rent", None, None])
+    assert not Path(output).exists()
 
 
 def test_segments_explain_most_of_the_variance(spark, rough_tables, output):

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, Transformer
+from pyspark.ml import Pipeline, PipelineModel, Transformer
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -26,12 +26,12 @@ KMEANS_STARTS = 3
 
 # The month of the cycle in which a gift was made, from 0 to 23; mistyped and missing dates go to its ends.
 _MONTH = "least(23, greatest(0, (year(transaction_dt) - cycle_year + 1) * 12 + month(transaction_dt) - 1))"
-# Distinct months and committees are counted as bits of a word, which needs no second shuffle.
+# The 24 months are counted as bits of a word, which leaves a single distinct count.
 _RETURN_FEATURES = {
     "frequency": "log(count(*))",
     "typical_gift": "avg(log1p(transaction_amt))",
     "active_months": f"log(bit_count(bit_or(shiftleft(1L, {_MONTH}))))",
-    "breadth": "log(bit_count(bit_or(shiftleft(1L, pmod(hash(cmte_id), 63)))))",
+    "breadth": "log(greatest(count(DISTINCT cmte_id), 1))",
     "recency": f"max({_MONTH}) / 23",
 }
 
@@ -47,10 +47,7 @@ def donor_return_model(
     warehouse, folder = Warehouse(spark, output), "models/donor_return"
     gifts = donor_gifts(open_tables(spark, data_dir)).where(one_of("cycle_year", [cycle - 4, cycle - 2, cycle]))
     next_cycle = "lead(cycle_year) OVER (PARTITION BY name, zip5 ORDER BY cycle_year)"
-    habits = aggregate(
-        gifts, ["name", "zip5", "cycle_year"], gifts="count(*)", total=total("transaction_amt"), **_RETURN_FEATURES
-    )
-    habits = habits.selectExpr("*", f"double({next_cycle} <=> cycle_year + 2) AS label")
+    habits = donor_habits(gifts).selectExpr("*", f"double({next_cycle} <=> cycle_year + 2) AS label")
     habits = materialize(habits.where(f"cycle_year < {cycle}"), "donor-habits")
 
     examples = habits.where(f"cycle_year = {cycle - 4}")
@@ -60,8 +57,8 @@ def donor_return_model(
     model = Pipeline(stages=[features, LogisticRegression(family="binomial", regParam=0.05, tol=1e-4)]).fit(examples)
 
     def predict_and_score() -> DataFrame:
-        outcome = [f"{_probability(model.stages[-1])} AS probability", "label = 1 AS gave_again"]
-        scored = habits.where(f"cycle_year = {cycle - 2}").selectExpr("name", "zip5", "gifts", "total", *outcome)
+        scored = predict_returns(model, habits.where(f"cycle_year = {cycle - 2}"))
+        scored = scored.selectExpr("name", "zip5", "gifts", "total", "probability", "label = 1 AS gave_again")
         stored = warehouse.publish(scored, f"{folder}/predictions")
         area = BinaryClassificationEvaluator(rawPredictionCol="probability").evaluate(
             stored.selectExpr("probability", "double(gave_again) AS label")
@@ -76,6 +73,17 @@ def donor_return_model(
     return side_by_side(spark, lambda step: step(), [predict_and_score, save])[0]
 
 
+def donor_habits(gifts: DataFrame) -> DataFrame:
+    """One row per donor and cycle of ``donor_gifts``, with the figures that the return model looks at."""
+    by = ["name", "zip5", "cycle_year"]
+    return aggregate(gifts, by, gifts="count(*)", total=total("transaction_amt"), **_RETURN_FEATURES)
+
+
+def predict_returns(model: PipelineModel, habits: DataFrame) -> DataFrame:
+    """``donor_habits`` with the ``probability``, by a fitted or reloaded ``model``, of a gift in the next cycle."""
+    return habits.selectExpr("*", f"{_probability(model.stages[-1])} AS probability")
+
+
 def donor_segments(
     spark: SparkSession, data_dir: str, *, cycle: int = DEFAULT_CYCLES[-1], output: str | None = None
 ) -> DataFrame:

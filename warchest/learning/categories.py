@@ -2,32 +2,30 @@
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString, SQLTransformer
-from pyspark.ml.functions import vector_to_array
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from warchest.codes import DEFAULT_CYCLES
+from warchest.functions.fingerprints import fingerprint
 from warchest.functions.literals import literal
+from warchest.operators.joins import balanced_join
 from warchest.operators.ranking import top
 from warchest.operators.rows import aggregate
-from warchest.runs import side_by_side
+from warchest.sources.files import materialize
 from warchest.sources.inputs import open_tables
 from warchest.sources.warehouse import Warehouse
 
-# The model holds one weight per category and hashed word, so these two bound its size at 64 MB.
-HASHED_WORDS = 1 << 15
-MAX_CATEGORIES = 256
+SMOOTHING = 0.05
 
-_TOKENS = r"""
-SELECT *, concat(
-    transform(regexp_extract_all(upper(coalesce(purpose, '')), r'(\p{L}+)'), word -> concat('purpose ', word)),
-    transform(regexp_extract_all(upper(coalesce(name, '')), r'(\p{L}+)'), word -> concat('payee ', word)),
+_FOLDER = "models/expenditure_category"
+_TOKENS = r"""array_distinct(concat(
+    transform(regexp_extract_all(upper(coalesce(purpose, '')), r'(\p{L}+|\p{N}+)'), word -> concat('purpose ', word)),
+    transform(regexp_extract_all(upper(coalesce(name, '')), r'(\p{L}+|\p{N}+)'), word -> concat('payee ', word)),
     array(concat_ws(' ', 'size', floor(log1p(abs(transaction_amt)))))
-) AS tokens FROM __THIS__
-"""
+))"""
+# Log-likelihoods are decimals, so that their sums, and with them ties, do not depend on the order of rows.
+_LOG = "CAST(ln({}) AS DECIMAL(8,6))".format
 
 
 def expenditure_category_model(
@@ -37,55 +35,85 @@ def expenditure_category_model(
 
     The fitted model, the predictions and their accuracy go to ``<output>/models/expenditure_category``. Accuracy is
     measured on the cycle's own labels, which training never sees, beside always guessing the commonest category.
+    With no category to learn from, all predictions are null and nothing is saved.
     """
-    warehouse, folder = Warehouse(spark, output), "models/expenditure_category"
+    warehouse = Warehouse(spark, output)
     expenditures = open_tables(spark, data_dir).dataset("operating_expenditures")
-    model = fit_categories(expenditures.where(f"cycle_year < {int(cycle)}"))
-    commonest = model.stages[-1].getLabels()[0]
-
-    def predict_and_score() -> DataFrame:
-        shown = ["sub_id", "name", "purpose", "transaction_amt", "category_desc"]
-        rows = expenditures.where(f"cycle_year = {int(cycle)}").select(*shown)
-        predictions = warehouse.publish(predict_categories(model, rows), f"{folder}/predictions")
-        scores = aggregate(
-            predictions,
-            [],
-            labelled_rows="count(category_desc)",
-            accuracy="avg(int(predicted_category = category_desc))",
-            baseline_accuracy=f"avg(int({literal(commonest)} = category_desc))",
-        )
-        warehouse.publish(scores, f"{folder}/metrics")
-        return predictions
-
-    def save() -> None:
-        model.write().overwrite().save((warehouse.root / f"{folder}/model").path)
-
-    return side_by_side(spark, lambda step: step(), [predict_and_score, save])[0]
-
+    shown = ["sub_id", "name", "purpose", "transaction_amt", "category_desc"]
+    rows = expenditures.where(f"cycle_year = {int(cycle)}").select(*shown)
+    model = CategoryModel.fit(expenditures.where(f"cycle_year < {int(cycle)}"))
+    if (commonest := model.commonest()[0]) is None:
+        return rows.selectExpr("*", "string(NULL) AS predicted_category", "double(NULL) AS confidence")
+
+    predictions = warehouse.publish(model.save(warehouse).predict(rows), f"{_FOLDER}/predictions")
+    scores = aggregate(
+        predictions,
+        [],
+        labelled_rows="count(category_desc)",
+        accuracy="avg(int(predicted_category = category_desc))",
+        baseline_accuracy=f"avg(int({literal(commonest)} = category_desc))",
+    )
+    warehouse.publish(scores, f"{_FOLDER}/metrics")
+    return predictions
+
+
+@dataclass(frozen=True)
+class CategoryModel:
+    """Naive Bayes on the words of purpose and payee and the order of magnitude paid.
+
+    Filers type categories freely, so the model is two tables, of any size, and is applied by joins. ``categories`` has
+    each one's ``share`` of the rows and the log-likelihood of a token it has not ``seen``. ``evidence`` has the
+    ``gain`` over that for each token it has seen.
+    """
 
-def fit_categories(expenditures: DataFrame) -> PipelineModel:
-    """Naive Bayes on the words of purpose and payee and the order of magnitude paid; it trains in a single pass.
+    categories: DataFrame
+    evidence: DataFrame
+
+    @classmethod
+    def fit(cls, expenditures: DataFrame) -> CategoryModel:
+        labelled = expenditures.where("category_desc IS NOT NULL")
+        tokens = labelled.selectExpr("category_desc AS category", f"explode({_TOKENS}) AS token")
+        counts = materialize(aggregate(tokens, ["category", "token"], n="count(*)"), "token-counts")
+        # Every row has exactly one token for its size.
+        filed = "sum(if(startswith(token, 'size'), n, 0))"
+        vocabulary, rows = aggregate(counts, [], vocabulary="count(DISTINCT token)", filed=filed).first()
+        unseen = _LOG(f"{SMOOTHING}D / (sum(n) + {SMOOTHING * vocabulary}D)")
+        return cls(
+            aggregate(counts, ["category"], share=f"{filed} / {rows or 1}", unseen=unseen),
+            counts.selectExpr("token", "category", f"{_LOG(f'1 + n / {SMOOTHING}D')} AS gain"),
+        )
 
-    Categories are numbered from the commonest. Filers type them freely, so only the ``MAX_CATEGORIES`` commonest
-    become classes.
-    """
-    labelled = expenditures.where("category_desc IS NOT NULL")
-    counts = aggregate(labelled, ["category_desc"], filed="count(*)")
-    categories = [row.category_desc for row in top(counts, MAX_CATEGORIES, "filed", ["category_desc"]).collect()]
-    if not categories:
-        raise ValueError("There is no expenditure with a category to learn from")
-    label = f"array_position(array({', '.join(map(literal, categories))}), category_desc) - 1D AS label"
-    stages = [
-        SQLTransformer(statement=_TOKENS),
-        HashingTF(inputCol="tokens", outputCol="features", numFeatures=HASHED_WORDS, binary=True),
-        NaiveBayes(smoothing=0.05),
-        IndexToString(inputCol="prediction", outputCol="predicted_category", labels=categories),
-    ]
-    examples = labelled.selectExpr("purpose", "name", "transaction_amt", label).where("label >= 0")
-    return Pipeline(stages=stages).fit(examples)
-
-
-def predict_categories(model: PipelineModel, expenditures: DataFrame) -> DataFrame:
-    """``expenditures`` with a ``predicted_category`` and the model's ``confidence`` in it."""
-    confidence = F.array_max(vector_to_array("probability")).alias("confidence")
-    return model.transform(expenditures).select(*expenditures.columns, "predicted_category", confidence)
+    @classmethod
+    def load(cls, warehouse: Warehouse) -> CategoryModel:
+        return cls(warehouse.read(f"{_FOLDER}/model/categories"), warehouse.read(f"{_FOLDER}/model/evidence"))
+
+    def save(self, warehouse: Warehouse) -> CategoryModel:
+        """Store the model and return it as stored."""
+        return CategoryModel(*(warehouse.publish(rows, f"{_FOLDER}/model/{name}") for name, rows in vars(self).items()))
+
+    def commonest(self) -> tuple[str | None, float | None]:
+        """The category filed most often, and its share of the rows."""
+        return top(self.categories, 1, "share", ["category"]).select("category", "share").first() or (None, None)
+
+    def predict(self, expenditures: DataFrame) -> DataFrame:
+        """``expenditures`` with a ``predicted_category`` and the model's ``confidence`` in it.
+
+        Equal inputs are scored once, against the categories that have seen any of their tokens. An input that shares
+        no token with any category gets the commonest one.
+        """
+        rows = expenditures.selectExpr("*", f"{_TOKENS} AS tokens")
+        rows = rows.selectExpr("*", f"{fingerprint(['tokens'])} AS input")
+        tokens = rows.selectExpr("input", "explode(tokens) AS token").distinct()
+        gains = aggregate(balanced_join(tokens, self.evidence, ["token"]), ["input", "category"], gain="sum(gain)")
+        known = balanced_join(tokens, self.evidence.select("token").distinct(), ["token"], "left_semi")
+        scores = balanced_join(gains, self.categories, ["category"])
+        scores = balanced_join(scores, aggregate(known, ["input"], known="count(*)"), ["input"])
+        scores = scores.selectExpr("input", "category", "ln(share) + double(known * unseen + gain) AS score")
+        odds = scores.selectExpr("*", "exp(score - max(score) OVER (PARTITION BY input)) AS odds")
+        best = aggregate(odds, ["input"], best="min(struct(-score, category)).category", posterior="1 / sum(odds)")
+        category, share = self.commonest()
+        return balanced_join(rows.drop("tokens"), best, ["input"], "left").selectExpr(
+            *expenditures.columns,
+            f"coalesce(best, {literal(category)}) AS predicted_category",
+            f"coalesce(posterior, double({share or 'NULL'})) AS confidence",
+        )
