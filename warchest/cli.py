@@ -12,10 +12,17 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
+from warchest.plans.dashboards import MART_CARDS
 from warchest.session import build_session
 
 _JOB_PACKAGES = ("ingest", "plans", "quality", "analytics", "streaming", "learning")
 
+
+def _cycle_limit(text: str) -> tuple[int, int]:
+    cycle, dollars = text.split("=")
+    return int(cycle), int(dollars)
+
+
 # How the keyword arguments of the jobs are read from the command line.
 _OPTIONS = {
     "output": {"help": "warehouse folder to write to (default: scratch space, removed at exit)"},
@@ -34,6 +41,11 @@ _OPTIONS = {
     "sponsor_kind": {"help": "org_tp code of the committees to start from"},
     "within_days": {"type": int, "help": "greatest gap between a payment and its receipt"},
     "threshold": {"type": float, "help": "least similarity or probability that counts as a match"},
+    "card": {"choices": MART_CARDS, "metavar": "CARD", "help": "name of a dashboard card"},
+    "limits": {"type": _cycle_limit, "nargs": "+", "metavar": "CYCLE=DOLLARS", "help": "limits per election"},
+    "parties": {"nargs": 2, "help": "party codes for the leans 1 and 2"},
+    "dictionaries": {"help": "folder of <dataset>.csv data dictionaries (default: the newest saved editions)"},
+    "absent": {"nargs": "*", "help": "attributes that the lines lack (default: all that are not declared fields)"},
     "deliveries": {"type": int, "help": "number of batches to replay the table in"},
 }
 
