@@ -50,10 +50,10 @@ _OPTIONS = {
 }
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
+def jobs(packages: Sequence[str] = _JOB_PACKAGES) -> dict[str, Callable[..., DataFrame]]:
     """All jobs by name: the public functions that take ``(spark, data_dir)`` and otherwise only keywords."""
     found = {}
-    for package in (importlib.import_module(f"warchest.{name}") for name in _JOB_PACKAGES):
+    for package in (importlib.import_module(f"warchest.{name}") for name in packages):
         for entry in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
             for name, function in inspect.getmembers(importlib.import_module(entry.name), inspect.isfunction):
                 if not name.startswith("_") and inspect.getfullargspec(function).args == ["spark", "data_dir"]:
@@ -62,11 +62,11 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
     return found
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(packages: Sequence[str] = _JOB_PACKAGES) -> argparse.ArgumentParser:
     """One subcommand per job, with an option for each of its keyword arguments."""
-    parser = argparse.ArgumentParser(prog="warchest", description="Spark jobs for US campaign-finance bulk files.")
+    parser = argparse.ArgumentParser(prog="warchest", description="Run a Spark job on a folder of data.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in jobs().items():
+    for name, job in jobs(packages).items():
         about = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(name, help=about.splitlines()[0].replace("%", "%%"), description=about)
         command.set_defaults(job=job)
@@ -80,8 +80,8 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    options = vars(build_parser().parse_args(arguments))
+def main(arguments: Sequence[str] | None = None, packages: Sequence[str] = _JOB_PACKAGES) -> None:
+    options = vars(build_parser(packages).parse_args(arguments))
     job, save, show, local_cores = (options.pop(name) for name in ("job", "save", "show", "local_cores"))
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     spark = build_session(f"warchest {job.__name__}", local_cores=local_cores)
