@@ -11,7 +11,7 @@ from warchest.functions.text import ascii_upper
 from warchest.operators.changes import current_filings
 from warchest.operators.joins import balanced_join
 from warchest.operators.rows import aggregate, union_all
-from warchest.operators.set_joins import similar_texts
+from warchest.operators.set_joins import pairs_within, similar_texts
 from warchest.sources.files import materialize
 from warchest.sources.inputs import open_tables
 
@@ -29,13 +29,12 @@ def similar_payee_names(spark: SparkSession, data_dir: str, *, threshold: float
     form = f"{_NAME_FORM} AS form"
     names = payments.where("state IS NOT NULL").select("state", "name").distinct().selectExpr("*", form)
     names = materialize(names, "payees").where("length(form) >= 3")
-    forms = aggregate(names, ["state", "form AS item"], spellings="count(*)")
-
-    respelled = forms.where("spellings > 1").selectExpr("state", "item AS a", "item AS b", "1D AS similarity")
-    pairs = union_all([similar_texts(forms, ["state"], threshold), respelled])
+    pairs = similar_texts(names.selectExpr("state", "form AS item").distinct(), ["state"], threshold)
     for side in "ab":
         pairs = balanced_join(pairs, names.toDF("state", f"name_{side}", side), [side, "state"])
-    return pairs.where("a != b OR name_a < name_b").selectExpr(
+    respelled = pairs_within(names.withColumnRenamed("name", "item"), ["form", "state"])
+    respelled = respelled.selectExpr("state", "a AS name_a", "b AS name_b", "1D AS similarity")
+    return union_all([pairs, respelled]).selectExpr(
         "state", "least(name_a, name_b) AS name_a", "greatest(name_a, name_b) AS name_b", "similarity"
     )
 

@@ -98,6 +98,13 @@ def similar_texts(texts: DataFrame, scope: Sequence[str], threshold: float) -> D
     return similar.selectExpr(*scope, "least(a, b) AS a", "greatest(a, b) AS b", similarity)
 
 
+def pairs_within(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """All pairs ``a < b`` of the ``item`` values that share ``keys``. A large group is paired by many tasks."""
+    sizes = aggregate(rows, keys, holders="count(*)").where("holders > 1")
+    grouped = balanced_join(rows, sizes, keys)
+    return _meetings(grouped, grouped, keys).where("a < b")
+
+
 def trigrams(text: str) -> str:
     """The distinct runs of three code points in ``text``."""
     return f"array_distinct(regexp_extract_all({text}, '(?s)(?=(...)).'))"
