@@ -83,8 +83,14 @@ def mix_sources(docs: DataFrame, plan: DataFrame, budget: float = 1.0) -> DataFr
 
 def cycling_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
     """A ``weight`` for each ``source``, taken from ``cycle`` over and over in code point order, null last."""
-    place = F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1
-    return docs.select("source").distinct().withColumn("weight", F.get(F.lit(list(cycle)), place % len(cycle)))
+    # Sources are sorted across tasks. Only the sizes of those tasks' shares meet in one window.
+    ordered = docs.select("source").distinct().orderBy(F.asc_nulls_last("source"))
+    ordered = ordered.withColumns({"part": F.spark_partition_id(), "number": F.monotonically_increasing_id()})
+    ordered = materialize(ordered, "mix-source-order")
+    parts = aggregate(ordered, ["part"], sources="count(*)", first_number="min(number)")
+    shifts = parts.selectExpr("part", "sum(sources) OVER (ORDER BY part) - sources - first_number AS shift")
+    weight = F.get(F.lit(list(cycle)), F.expr(f"int((number + shift) % {len(cycle)})"))
+    return ordered.join(shifts, "part").select("source", weight.alias("weight"))
 
 
 def _draw(seed: Column) -> Column:
