@@ -16,7 +16,7 @@ from warchest.llm.tokens import count_tokens, safe_separators
 
 # Fragments made up to meet at awkward places: white space of all kinds, contractions and special strings.
 FRAGMENTS = [
-    *" \n\t\r\0\x1f\x85\xa0\u1680\u2003\u2028\u200b\u3000\ufeff́.!'-▁",
+    *" \n\t\r\0\x1f\x85\xa0\u1680\u2003\u2028\u200b\u3000\ufeff\u0301.!'-▁",
     *(" ", "  ", "\n\n", "'s", "'ll", "word", "É", "ΟΣ", "42", "日本", "😀", "<|endoftext|>", "<s>", "</s>", "<unk>"),
 ]
 

@@ -13,8 +13,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import bag, final_plan, rows_of
+from warchest import cli
 from warchest.llm import web_content
-from warchest.llm.derivatives import RESULT_COLUMNS, derive_records, write_derivatives
+from warchest.llm.derivatives import RESULT_COLUMNS, derive_records
 from warchest.llm.warc import read_warc
 from warchest.llm.web_content import read_content
 
@@ -141,7 +142,9 @@ def test_files_are_read_converted_and_written_back(spark, tmp_path):
     assert rows_of(crawl.where("error IS NOT NULL"), "offset") == bag([0], [len(records[5])])
 
     result = derive_records(crawl)
-    write_derivatives(result, str(tmp_path / "out"))
+    cli.main(f"crawl_derivatives {tmp_path}/crawl --output {tmp_path}/out --save {tmp_path}/counts".split(), ["llm"])
+    counts = spark.read.parquet(f"{tmp_path}/counts").selectExpr("responses", "conversions", "error IS NOT NULL")
+    assert rows_of(counts) == bag([3, 3, False], [2, 2, False], [1, 1, True], [0, 0, True])
     for kind in ("metadata", "conversion"):
         written = rows_of(read_warc(spark, str(tmp_path / f"out/warc_type={kind}")), "record")
         assert len(written) == 6 and written == rows_of(result.where(result.warc_type == kind), "record")

@@ -5,19 +5,35 @@ Headers, digests, identifiers and JSON are built-in functions. Python only decod
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from warchest.llm import warc
 from warchest.llm.expressions import record
 from warchest.llm.web_content import web_content
+from warchest.operators.rows import aggregate
+from warchest.sources.files import materialize
 
 RESULT_COLUMNS = ("warc_type", "record_id", "refers_to", "target_uri", "block_digest", "source_intact", "record")
 
 _CONTENT_TYPES = {"metadata": "application/json", "conversion": "text/plain; charset=utf-8"}
 
 
-def derive_records(records: DataFrame) -> DataFrame:
+def crawl_derivatives(spark: SparkSession, data_dir: str, *, output: str) -> DataFrame:
+    """Write the derivatives of the WARC files in ``data_dir`` to the new folder ``output``; count them by file."""
+    derived = materialize(derive_records(warc.read_warc(spark, data_dir), keep_others=True), "derivatives")
+    write_derivatives(derived, output)
+    return aggregate(
+        derived,
+        ["path"],
+        responses="count_if(warc_type = 'metadata')",
+        not_intact="count_if(warc_type = 'metadata' AND NOT source_intact)",
+        conversions="count_if(warc_type = 'conversion')",
+        error="max(error)",
+    )
+
+
+def derive_records(records: DataFrame, *, keep_others: bool = False) -> DataFrame:
     """For each response in the binary column ``record``: a ``metadata`` record, and a ``conversion`` if it holds text.
 
     Both refer to the response by its identifier, name each other as concurrent, and repeat its address, its date and
@@ -27,15 +43,15 @@ def derive_records(records: DataFrame) -> DataFrame:
     Rows have the ``RESULT_COLUMNS``, which replace any of those names, and the other columns of their response.
     ``source_intact`` is false if the response's length or a SHA-1 or SHA-256 digest is not as stated. A payload that
     cannot be decoded gets only metadata, with the reason; an empty text gets an empty conversion, and a long one is
-    converted in full. Null and other kinds of records give nothing, as does an empty table. Identifiers depend only on
-    the response, so repeated responses give repeated records.
+    converted in full. Null and other kinds of records give nothing, or with ``keep_others`` a row of nulls. An empty
+    table gives no rows. Identifiers depend only on the response, so repeated responses give repeated records.
     """
     others = records.drop(*RESULT_COLUMNS).columns
     carried = F.struct(*(records[f"`{name.replace('`', '``')}`"] for name in others))
     responses = _parsed(records.select(carried.alias("carried"), F.col("record").cast("binary").alias("record")))
     derived = responses.select(
         *("carried", "refers_to", "target_uri", "date", "source_block", "source_payload", "source_intact"),
-        F.inline(F.when(responses.is_response, _blocks(responses))),
+        (F.inline_outer if keep_others else F.inline)(F.when(responses.is_response, _blocks(responses))),
     )
     derived = derived.withColumn("sha1", F.sha1("block"))
     derived = derived.withColumn("block_digest", warc.labelled_digest(derived.sha1))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from warchest.llm.decontamination import find_contamination
 from warchest.llm.expressions import whole_text, word_count
 from warchest.llm.identifiers import PERSONAL_IDENTIFIERS
+from warchest.llm.imatch import build_lexicon, fingerprint_documents
 from warchest.llm.jaccard import jaccard_join
 from warchest.llm.language import LanguageModel, count_grams, identify_languages
 from warchest.llm.mixing import count_repeats, cycling_weights, plan_mix
@@ -82,6 +83,12 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The I-Match fingerprint of each document, under the lexicon of the whole corpus."""
+    docs = read_table(spark, data_dir, "documents")
+    return fingerprint_documents(docs, build_lexicon(docs)).select("doc_id", "fingerprint")
+
+
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """The identifiers of each kind in each document, a digest of their spans, and all spans that sanitising hides."""
     kinds = [identifier.kind for identifier in PERSONAL_IDENTIFIERS]
