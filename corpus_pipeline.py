@@ -1,7 +1,7 @@
 """From raw documents to training shards: language filter, near duplicates, benchmark leaks, source mix, shards.
 
 Each stage takes what the one before it kept. Its result is written as Parquet to the shared folder and read back, so a
-lost executor costs only the tasks of the stage that is running.
+lost executor costs only the tasks of the stage that is running. The table before it is then freed.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from warchest.llm.language import LanguageModel, count_grams, keep_identified
 from warchest.llm.mixing import cycling_weights, mix_sources, plan_mix
 from warchest.llm.queries import SHARDS, SOURCE_WEIGHTS, held_out, read_table
 from warchest.llm.sharding import pack_shards
-from warchest.sources.files import materialize
+from warchest.sources.files import Generations
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,7 +56,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The documents of ``sf_dir`` that pass all stages, with their shards. No documents give no rows."""
-    docs = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+    docs, stored = read_table(spark, sf_dir, "documents"), Generations("corpus")
+    for _, stage in STAGES:
+        docs = stored.advance(stage(spark, docs, sf_dir))
     return docs
