@@ -52,6 +52,7 @@ def test_identifiers_equal_the_plain_patterns(spark, sample_tables, tmp_path):
         listed = ",".join(f"{kind}:{start}:{end}" for kind, start, end in expected)
         assert counts == [sum(span[0] == kind for span in expected) for kind in PLAIN_PATTERNS], text
         assert (digest, spans.partition(",term")[0]) == (hashlib.sha256(listed.encode()).hexdigest(), listed)
+    assert report.where("contains(spans, ',term:')").count() > 20
     assert not re.search("Python|Arrow|Cartesian|NestedLoop", final_plan(report))
 
 
@@ -59,26 +60,27 @@ def test_long_runs_and_long_lists_are_handled_in_full(spark):
     listing = " é ".join(f"n{number}@example.org" for number in range(20_000))
     texts = ["7" * 300_000, "1 " * 150_000, "a" * 300_000 + " @", "a@" + "b." * 100_000, listing]
     found = in_id_order(sanitise(frame(spark, texts)), "sanitised")
-    assert found == [*texts[:3], "[EMAIL].", " é ".join(["[EMAIL]"] * 20_000)]
+    assert found == [*texts[:3], "[EMAIL].", " [REMOVED] ".join(["[EMAIL]"] * 20_000)]
 
 
 def test_overlapping_identifiers_are_hidden_once_and_the_rest_stays(spark):
     texts = ["\ufeff😀 10.0.0.1@example.org\ufeff é", "+4222222222222 (0) x", None, ""]
-    found = in_id_order(sanitise(frame(spark, texts)), "sanitised", "spans")
+    found = in_id_order(sanitise(frame(spark, texts), Policy(min_texts=2)), "sanitised", "spans")
     assert [text for text, _ in found] == ["\ufeff😀 [EMAIL]\ufeff é", "[PHONE]) x", None, ""]
     assert [sorted(span.kind for span in spans) for _, spans in found] == [["email", "ip"], ["card", "phone"], [], []]
 
 
 def test_revealing_terms_are_generalised_if_that_is_safe_and_removed_if_not(spark):
     letters = [f"Note {word}: write to Quillon at zq@example.org in Marlowe. Quillon waits." for word in ("ka", "lo")]
-    far = f"zq@example.org {prose(60, 1)} marlowe"
+    far = f"zq@example.org {'the ' * 60}marlowe"
     crowd = [f"note: write to the market at example org in {prose(5, seed)} ka lo, it waits" for seed in range(200)]
-    texts = [*letters, far, "Quillon alone", "Unique Xanthe once@example.org", *crowd]
+    texts = [*letters, far, "Quillon alone", "to Xanthe once@example.org", *crowd]
     found = in_id_order(sanitise(frame(spark, texts)), "sanitised")
     assert found[0] == "Note ka: write to [REMOVED] at [EMAIL] in mar*. [REMOVED] waits."
-    assert found[2] == f"[EMAIL] {prose(60, 1)} mar*"
-    assert found[3:] == ["Quillon alone", "Unique Xanthe [EMAIL]", *crowd]
-    assert in_id_order(sanitise(frame(spark, texts), Policy(everywhere=True)), "sanitised")[3] == "[REMOVED] alone"
+    assert found[2] == f"[EMAIL] {'the ' * 60}mar*"
+    assert found[3:] == ["Quillon alone", "to [REMOVED] [EMAIL]", *crowd]
+    found = in_id_order(sanitise(frame(spark, texts), Policy(min_texts=2, everywhere=True)), "sanitised")
+    assert found[3:] == ["[REMOVED] alone", "to Xanthe [EMAIL]", *crowd]
 
 
 @pytest.mark.parametrize("alpha", [1, 1.5, 3])
@@ -104,7 +106,7 @@ def test_risky_terms_equal_counting_by_hand(spark, alpha):
         return len(set(both)) >= 2 and content + math.log(len(both) / holders[term]) >= content / alpha
 
     expected = [{term for name in own & illnesses.keys() for term in own if is_risky(name, term)} for own in terms]
-    policy = Policy([Identifier.listing("illness", illnesses)], alpha)
+    policy = Policy([Identifier.listing("illness", illnesses)], alpha, min_texts=2)
     found = in_id_order(sanitise(frame(spark, texts), policy), "text", "spans")
     assert [{text[s.start : s.end] for s in spans if s.kind == "term"} for text, spans in found] == expected
     assert any(expected)

@@ -35,15 +35,16 @@ class Policy:
     """What is protected, and how strictly.
 
     ``alpha`` is at least 1: at 1 only terms that determine an entity are risky, and more become so as it rises. A term
-    occurs with an entity if it lies in it or within ``reach`` code points of it, and must do so in ``min_texts``
-    different texts to count as evidence. ``generalise`` maps a lower-case term to a broader one, or to null. Risky
-    terms are hidden in the texts that mention their entity, or with ``everywhere`` in all texts.
+    occurs with an entity if it lies in it or within ``reach`` code points of it. Once is enough, since a rare name
+    beside an address leads straight back to it; ``min_texts`` can ask for more different texts. ``generalise`` maps a
+    lower-case term to a broader one, or to null. Risky terms are hidden in the texts that mention their entity, or with
+    ``everywhere`` in all texts.
     """
 
     identifiers: Sequence[Identifier] = PERSONAL_IDENTIFIERS
     alpha: float = 1.25
     reach: int = 100
-    min_texts: int = 2
+    min_texts: int = 1
     generalise: Callable[[Column], Column] = first_letters
     everywhere: bool = False
 
@@ -68,8 +69,9 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     texts = materialize(texts, "identified-texts")
 
     risks = materialize(_risky_terms(docs, texts, policy), "risky-terms")
-    texts = texts.join(_replacements(texts, risks, policy), "key", "left")
-    texts = texts.select("key", "text", _spans(texts.text, texts.found, texts.replacements).alias("spans"))
+    texts = texts.join(_term_spans(texts, _replacements(texts, risks, policy)), "key", "left")
+    spans = F.concat(F.transform("found", _identifier_span), F.coalesce("term_spans", F.array()))
+    texts = texts.select("key", "text", F.sort_array(spans).alias("spans"))
     sanitised = replaced(texts.text, texts.spans, lambda span: span.replacement)
     docs = attach(docs, key_of("text"), texts.select("key", "spans", sanitised.alias("sanitised")), "left")
     return docs.withColumns({"spans": F.coalesce("spans", F.array()), "sanitised": F.coalesce("sanitised", "text")})
@@ -115,7 +117,7 @@ def _without_ends(pieces: Column) -> Column:
 
 
 def _replacements(texts: DataFrame, risks: DataFrame, policy: Policy) -> DataFrame:
-    """For each text with risky terms, by ``key``: a map from those terms to what takes their place."""
+    """The ``replacement`` of each ``term`` that is risky in the text of a ``key``."""
     broader = risks.withColumn("broader", policy.generalise(risks.term))
     risky_too = risks.selectExpr("entity", "term AS broader", "true AS risky_too")
     risks = balanced_join(broader, risky_too, ["entity", "broader"], "left")
@@ -124,20 +126,18 @@ def _replacements(texts: DataFrame, risks: DataFrame, policy: Policy) -> DataFra
         mentions = texts.select("key", F.explode(F.transform("found", _entity)).alias("entity"))
         exposed = exposed.join(mentions, ["key", "entity"], "left_semi")
     safest = f"coalesce(if(count(risky_too) = 0, min(broader), NULL), '{REMOVED}')"
-    chosen = aggregate(exposed, ["key", "term"], replacement=safest)
-    return aggregate(chosen, ["key"], replacements="map_from_entries(collect_list(struct(term, replacement)))")
+    return aggregate(exposed, ["key", "term"], replacement=safest)
 
 
-def _spans(text: Column, found: Column, replacements: Column) -> Column:
-    def of_identifier(span: Column) -> Column:
-        label = F.concat(F.lit("["), F.upper(span.kind), F.lit("]"))
-        return record(start=span.start, end=span.end, kind=span.kind, replacement=label)
+def _term_spans(texts: DataFrame, replacements: DataFrame) -> DataFrame:
+    """By ``key``, the spans of all occurrences of the terms to replace, except those inside an identifier."""
+    remainder = replaced(texts.text, texts.found, lambda span: F.repeat(F.lit(" "), span.end - span.start))
+    terms = texts.select("key", F.inline(let(remainder, lambda bound: matches(bound, TERM))))
+    terms = terms.selectExpr("key", "start", "end", "lower(value) AS term")
+    risky = balanced_join(terms, replacements, ["key", "term"])
+    return aggregate(risky, ["key"], term_spans=f"collect_list(struct(start, end, '{TERM_KIND}' AS kind, replacement))")
 
-    def of_term(span: Column) -> Column:
-        replacement = F.try_element_at(replacements, F.lower(span.value))
-        return record(start=span.start, end=span.end, kind=F.lit(TERM_KIND), replacement=replacement)
 
-    remainder = replaced(text, found, lambda span: F.repeat(F.lit(" "), span.end - span.start))
-    terms = F.transform(let(remainder, lambda bound: matches(bound, TERM)), of_term)
-    risky = F.when(replacements.isNotNull(), F.filter(terms, lambda span: span.replacement.isNotNull()))
-    return F.sort_array(F.concat(F.transform(found, of_identifier), risky.otherwise(F.array())))
+def _identifier_span(span: Column) -> Column:
+    label = F.concat(F.lit("["), F.upper(span.kind), F.lit("]"))
+    return record(start=span.start, end=span.end, kind=span.kind, replacement=label)
