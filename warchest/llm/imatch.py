@@ -8,6 +8,8 @@ An edit changes only the hashes of the subsets that hold its terms. Everything h
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
+from itertools import accumulate, pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +23,9 @@ from warchest.sources.files import materialize
 # Terms in between one document in ten and one in a thousand.
 IDF_BAND = (math.log(10), math.log(1000))
 
+# The shares of the lexicon in the subsets of one draw. Large subsets suit short texts and small ones long texts.
+SHARES = (1 / 16, 1 / 32, 1 / 64, 1 / 128, 1 / 256, 1 / 512)
+
 # A lexicon of up to this many terms becomes a set inside the plan, which needs no shuffle. A larger one is joined.
 INLINE_TERMS = 100_000
 
@@ -40,27 +45,39 @@ def build_lexicon(docs: DataFrame, idf_band: tuple[float, float] = IDF_BAND) ->
     return materialize(lexicon.where(F.col("idf").between(lowest - 1e-12, highest + 1e-12)), "lexicon")
 
 
-def fingerprint_documents(docs: DataFrame, lexicon: DataFrame, *, subsets: int = 16, share: float = 0.04) -> DataFrame:
-    """``docs`` with a ``fingerprint`` of their whole text: ``subsets + 1`` hexadecimal hashes, joined by colons.
+def fingerprint_documents(
+    docs: DataFrame, lexicon: DataFrame, *, draws: int = 8, shares: Sequence[float] = SHARES
+) -> DataFrame:
+    """``docs`` with a ``fingerprint`` of their whole text: hexadecimal hashes, joined by colons.
 
-    The first hash covers all of the text's terms that are in ``lexicon``. Each of the others covers those in one random
-    subset that has ``share`` of the lexicon, and is blank if there are none. A text without any term of the lexicon is
-    hashed as it stands, so that it matches only its copies.
+    The first hash, of 64 bits, covers all of the text's terms that are in ``lexicon``. Each of the ``draws`` then picks
+    separate random subsets with these ``shares`` of the lexicon. A subset adds a 32-bit hash of the text's terms in it,
+    or a blank if there are none. A text without any term of the lexicon is hashed as it stands, so that it matches
+    only its copies.
 
     Null is the empty text, equal texts get equal fingerprints, an empty table gives no rows, and a column
     ``fingerprint`` is replaced.
     """
-    name = spare_name()
+    name, bounds = spare_name(), [0, *accumulate(shares)]
+    if bounds[-1] > 1:
+        raise ValueError("The subsets of one draw cannot hold more than the whole lexicon")
+
+    def subset(terms: Column, draw: Column, low: float, high: float) -> Column:
+        return F.filter(terms, lambda term: (uniform_draw(term, draw) < high) & (uniform_draw(term, draw) >= low))
 
     def digest(terms: Column) -> Column:
-        return F.when(F.size(terms) > 0, F.hex(F.xxhash64(terms))).otherwise("")
+        return F.when(F.size(terms) > 0, F.hex(F.hash(terms).bitwiseAND(0xFFFFFFFF))).otherwise("")
 
-    def digests(terms: Column) -> Column:
-        def of_subset(subset: Column) -> Column:
-            return let(F.filter(terms, lambda term: uniform_draw(term, subset) < share), digest)
+    def of_draw(terms: Column, draw: Column) -> Column:
+        return let(
+            subset(terms, draw, 0, bounds[-1]),
+            lambda drawn: F.array(*(let(subset(drawn, draw, *ends), digest) for ends in pairwise(bounds))),
+        )
 
-        in_full = F.when(F.size(terms) > 0, digest(terms)).otherwise(F.hex(F.xxhash64(whole_text())))
-        return F.concat_ws(_SEPARATOR, in_full, F.transform(F.lit(list(range(subsets))), of_subset))
+    def digests(terms: Column) -> Column:
+        in_full = F.hex(F.when(F.size(terms) > 0, F.xxhash64(terms)).otherwise(F.xxhash64(whole_text())))
+        of_subsets = F.transform(F.lit(list(range(draws))), lambda draw: of_draw(terms, draw))
+        return F.concat_ws(_SEPARATOR, in_full, F.flatten(of_subsets))
 
     terms = F.sort_array(F.coalesce(name, F.array()))
     return _with_lexicon_terms(docs, name, lexicon).withColumn("fingerprint", let(terms, digests)).drop(name)
