@@ -7,6 +7,7 @@ import pytest
 
 from tests.brute_force import groups_of
 from tests.llm.support import edited, frame, in_id_order, prose, stored_rows
+from tests.support import rows_of
 from warchest.llm import jaccard, queries
 from warchest.llm.jaccard import Similarity, drop_near_duplicates, jaccard_join
 from warchest.llm.ngrams import Banding
@@ -57,6 +58,13 @@ def test_the_sample_corpus_equals_comparing_all_pairs(spark, sample_tables):
     assert in_id_order(queries.minhash_jaccard_join(spark, sample_tables), "class_id", "n_links") == expected
 
 
+def test_a_flood_of_close_copies_is_counted_without_pairing_them(spark, monkeypatch):
+    # Tiles of one text each would number 200 million if these texts were paired.
+    monkeypatch.setattr(jaccard, "BLOCK_TEXTS", 1)
+    docs = spark.range(20_000).selectExpr("id AS doc_id", f"concat('{prose(120, 'flood')} ', id) AS text")
+    assert rows_of(jaccard_join(docs), "class_id", "n_links") == {(0, 19_999): 20_000}
+
+
 def test_long_texts_that_differ_only_late_are_told_apart(spark):
     start = prose(150_000, "start")
     texts = [f"{start} {prose(60_000, 1)}", f"{start} {prose(60_000, 2)}", f"{start} {prose(59_000, 2)}"]

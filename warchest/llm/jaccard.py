@@ -1,11 +1,13 @@
 """A self-join of documents on the Jaccard similarity of their word n-grams, by MinHash banding.
 
 1. Copies of a text collapse into one node, which gets a hash for each band.
-2. A shuffle on those hashes finds the buckets with several nodes. A bucket is named after its least node, its anchor.
-   All buckets of one anchor form a neighbourhood, so near copies travel once and not once per band.
-3. A large neighbourhood is dealt into blocks, and each pair of blocks is a tile of bounded size. A tile verifies its
-   candidates on their full n-gram sets. A pair belongs to the first band it meets in, so it is counted exactly once.
-4. A tile returns a count and one edge per node, never its pairs. The connected components are the classes.
+2. A shuffle on those hashes finds the buckets with several nodes. A bucket is named after its anchor: the node that
+   meets most others. All buckets of one anchor form a neighbourhood, so near copies travel once and not once per band.
+3. Each node is verified against its best anchor. Those close enough to one anchor form a core. Jaccard distance is a
+   metric, so the nodes of a core are known to be linked, and a flood of near copies costs one comparison each.
+4. The other candidates are verified in tiles: pairs of bounded blocks of a neighbourhood. A pair belongs to the first
+   band it meets in, so it is counted exactly once.
+5. A tile returns a count and one edge per node, never its pairs. The connected components are the classes.
 """
 
 from __future__ import annotations
@@ -20,7 +22,7 @@ from pyspark.sql import functions as F
 from warchest.llm.batches import text_function
 from warchest.llm.expressions import whole_text
 from warchest.llm.frames import attach, key_of, spare_name
-from warchest.llm.ngrams import Banding, overlaps
+from warchest.llm.ngrams import Banding, overlaps, similarities
 from warchest.operators.graphs import connected_components
 from warchest.operators.joins import balanced_join
 from warchest.operators.rows import aggregate
@@ -58,23 +60,31 @@ def jaccard_join(docs: DataFrame, similarity: Similarity = Similarity()) -> Data
     compared in full, repeated rows are linked like any copies, an empty table gives no rows, and columns named like
     the two results are replaced.
     """
-    return attach(docs, key_of(_TEXT), _classified_texts(docs, similarity).select("key", "class_id", "n_links"))
+    # Two texts within half the allowed distance of a third are within that distance of each other.
+    classified = _classified_texts(docs, similarity, core_similarity=(1 + similarity.threshold) / 2)
+    return attach(docs, key_of(_TEXT), classified.select("key", "class_id", "n_links"))
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """One row of each class of ``jaccard_join``, unchanged: the one with the least ``doc_id``, ties going by hash."""
     key = spare_name()
-    heads = _classified_texts(docs, similarity).where("is_head").select(F.col("row").alias(key))
+    # Links are not counted here, and all texts that are linked to one anchor are in its class.
+    classified = _classified_texts(docs, similarity, core_similarity=similarity.threshold)
+    heads = classified.where("is_head").select(F.col("row").alias(key))
     kept = docs.withColumn(key, key_of("doc_id", _TEXT)).join(heads, key, "left_semi")
     copy = F.row_number().over(Window.partitionBy(key).orderBy(key))
     return kept.withColumn(key, copy).where(F.col(key) == 1).drop(key)
 
 
-def _classified_texts(docs: DataFrame, similarity: Similarity) -> DataFrame:
+def _classified_texts(docs: DataFrame, similarity: Similarity, core_similarity: float) -> DataFrame:
     """One row per different text: its ``key``, the key of its first ``row``, and its links and class."""
     nodes = materialize(_nodes(docs, similarity), "minhash-nodes")
     texts = docs.select(key_of("doc_id", _TEXT).alias("row"), whole_text().alias("text"))
-    verified = materialize(_verify(_seats(nodes), texts, similarity), "minhash-links")
+    members = materialize(_members(nodes).join(texts, "row").dropDuplicates(["row"]), "minhash-members")
+    cores = materialize(_cores(members, similarity.n, core_similarity), "minhash-cores")
+    within_cores = balanced_join(cores, aggregate(cores, ["core"], core_rows="sum(copies)"), ["core"])
+    within_cores = within_cores.selectExpr("node", "core_rows - copies AS links", "core AS leader")
+    verified = materialize(within_cores.union(_between_cores(members, cores, similarity)), "minhash-links")
 
     linked = aggregate(verified, ["node"], links="sum(links)", leader="min(leader)")
     linked = materialize(_with_components(linked, verified).join(nodes.select("node", "first"), "node"), "linked")
@@ -105,37 +115,61 @@ def _nodes(docs: DataFrame, similarity: Similarity) -> DataFrame:
     return nodes.withColumn("node", F.monotonically_increasing_id())
 
 
-def _seats(nodes: DataFrame) -> DataFrame:
-    """One row per node and neighbourhood it is in, with the number of ``blocks`` that neighbourhood is dealt into."""
+def _members(nodes: DataFrame) -> DataFrame:
+    """The nodes that share a bucket, with their anchor in each band, their ``neighbourhoods`` and their best anchor."""
     entries = nodes.selectExpr("node", "posexplode(buckets) AS (band, bucket)")
-    buckets = aggregate(entries, ["bucket"], anchor="min(node)", members="count(*)").where("members > 1")
+    buckets = aggregate(entries, ["bucket"], others="count(*) - 1").where("others > 0")
     shared = balanced_join(entries, buckets, ["bucket"])
-    members = aggregate(shared, ["node"], met="map_from_entries(collect_list(struct(band, anchor)))")
-    seats = members.join(nodes.selectExpr("node", "first.row", "copies", "bytes", "size(buckets) AS bands"), "node")
-    seats = seats.selectExpr(
-        "node",
-        "row",
-        "copies",
-        "bytes",
+    shared = materialize(shared.selectExpr("*", "sum(others) OVER (PARTITION BY node) AS company"), "minhash-buckets")
+    anchored = balanced_join(shared, aggregate(shared, ["bucket"], anchor="max(struct(company, node))"), ["bucket"])
+    met = "map_from_entries(collect_list(struct(band, anchor.node)))"
+    members = aggregate(anchored, ["node"], met=met, best_anchor="max(anchor).node")
+    members = members.join(nodes.selectExpr("node", "first.row", "copies", "bytes", "size(buckets) AS bands"), "node")
+    return members.selectExpr(
+        "* EXCEPT (met, bands)",
         "transform(sequence(0, bands - 1), band -> coalesce(try_element_at(met, band), node)) AS anchors",
-        "explode(array_distinct(map_values(met))) AS anchor",
+        "array_distinct(map_values(met)) AS neighbourhoods",
     )
-    seats = materialize(seats, "minhash-seats")
-    blocks = f"least(count(*), ceil(greatest(count(*) / {BLOCK_TEXTS}, sum(bytes) / {BLOCK_BYTES})))"
-    return balanced_join(seats, aggregate(seats, ["anchor"], blocks=blocks), ["anchor"])
 
 
-def _verify(seats: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    members = seats.join(texts, "row").selectExpr(
-        "*", "pmod(xxhash64(row), blocks) AS block", "explode(sequence(0L, blocks - 1)) AS other_block"
-    )
-    members = members.selectExpr(
+def _cores(members: DataFrame, n: int, core_similarity: float) -> DataFrame:
+    """Each member's ``core``: its best anchor if their texts are that similar, and otherwise the member itself."""
+
+    @F.arrow_udf("double")
+    def similarity_of(texts: pa.Array, others: pa.Array) -> pa.Array:
+        return pa.array(similarities(texts, others, n), pa.float64())
+
+    anchors = members.selectExpr("node AS best_anchor", "text AS anchor_text")
+    paired = balanced_join(members.where("node != best_anchor"), anchors, ["best_anchor"])
+    close = paired.where(similarity_of("text", "anchor_text") >= core_similarity).select("node", "best_anchor")
+    cores = members.select("node", "copies", "bytes", "neighbourhoods").join(close, "node", "left")
+    return cores.selectExpr("* EXCEPT (best_anchor)", "coalesce(best_anchor, node) AS core")
+
+
+def _between_cores(members: DataFrame, cores: DataFrame, similarity: Similarity) -> DataFrame:
+    """The links that tiles find. A neighbourhood's largest core has blocks of its own, which never meet each other."""
+
+    def blocks(texts: str, size: str) -> str:
+        return f"least({texts}, ceil(greatest(({texts}) / {BLOCK_TEXTS}, ({size}) / {BLOCK_BYTES})))"
+
+    seats = cores.selectExpr("node", "core", "bytes", "explode(neighbourhoods) AS anchor")
+    parts = aggregate(seats, ["anchor", "core"], texts="count(*)", bytes="sum(bytes)")
+    sizes = aggregate(parts, ["anchor"], main="max(struct(texts, bytes, core))", texts="sum(texts)", bytes="sum(bytes)")
+    layouts = sizes.where("texts > main.texts").selectExpr(
         "anchor",
-        "least(block, other_block) AS low",
-        "greatest(block, other_block) AS high",
-        *("block", "node", "copies", "anchors", "text"),
+        "main.core AS main_core",
+        f"{blocks('texts - main.texts', 'bytes - main.bytes')} AS open_blocks",
+        f"{blocks('main.texts', 'main.bytes')} AS core_blocks",
+    )
+    seats = balanced_join(seats, layouts, ["anchor"]).selectExpr(
+        *("node", "core", "anchor"),
+        "if(core = main_core, open_blocks + pmod(hash(node), core_blocks), pmod(hash(node), open_blocks)) AS block",
+        "if(core = main_core, open_blocks, open_blocks + core_blocks) AS blocks_to_meet",
     )
-    tiles = members.groupBy("anchor", "low", "high")
+    seated = seats.join(members.select("node", "copies", "anchors", "text"), "node")
+    seated = seated.selectExpr("*", "explode(sequence(0L, blocks_to_meet - 1)) AS other")
+    seated = seated.selectExpr("*", "least(block, other) AS low", "greatest(block, other) AS high")
+    tiles = seated.groupBy("anchor", "low", "high")
     return tiles.applyInArrow(lambda tile: _tile_links(tile, similarity), "node BIGINT, links BIGINT, leader BIGINT")
 
 
@@ -144,12 +178,13 @@ def _tile_links(tile: pa.Table, similarity: Similarity) -> pa.Table:
     nodes, first_rows = np.unique(tile["node"].to_numpy(), return_index=True)
     tile = tile.take(first_rows)
     anchor, low, high = (tile[name][0].as_py() for name in ("anchor", "low", "high"))
-    blocks, copies = tile["block"].to_numpy(), tile["copies"].to_numpy()
+    blocks, cores, copies = (tile[name].to_numpy() for name in ("block", "core", "copies"))
     left, right = np.flatnonzero(blocks == low), np.flatnonzero(blocks == high)
 
     anchors = tile["anchors"].combine_chunks().flatten().to_numpy().reshape(len(nodes), -1)
     meetings = anchors[left, None] == anchors[right]
     candidates = meetings.any(axis=2) & (anchors[left[:, None], meetings.argmax(axis=2)] == anchor)
+    candidates &= cores[left, None] != cores[right]
     if low == high:
         candidates &= left[:, None] < right
     common, either = overlaps(tile["text"].combine_chunks(), left, right, similarity.n)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -70,6 +71,19 @@ def gram_hashes(texts: pa.Array, n: int) -> tuple[np.ndarray, np.ndarray]:
     return runs[ranges(starts[:-1], counts)], offsets_of(counts)
 
 
+def similarities(texts: pa.Array, others: pa.Array, n: int) -> Iterator[float]:
+    """The Jaccard similarity of the n-gram set of each text to that of the one in the same place of ``others``."""
+
+    def gram_sets(column: pa.Array) -> Iterator[np.ndarray]:
+        for grams, offsets in (gram_hashes(part, n) for part in byte_slices(column)):
+            for own in map(np.sort, np.split(grams, offsets[1:-1])):
+                yield own[np.append(True, own[1:] != own[:-1])]
+
+    for first, second in zip(gram_sets(texts), gram_sets(others)):
+        common = len(np.intersect1d(first, second, assume_unique=True))
+        yield common / (len(first) + len(second) - common)
+
+
 def overlaps(texts: pa.Array, left: np.ndarray, right: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
     """The sizes of the intersection and the union of the n-gram sets of each ``left`` and each other ``right`` text."""
     parts = [gram_hashes(part, n) for part in byte_slices(texts)]
