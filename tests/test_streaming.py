@@ -125,7 +125,7 @@ def test_a_replay_that_stops_between_deliveries_goes_on_with_the_rest(spark, tmp
 
 
 def test_a_batch_writes_only_its_own_totals_and_now_and_then_all(spark, output, monkeypatch):
-    monkeypatch.setattr(running_totals, "COMPACT_EVERY", 3)
+    monkeypatch.setattr(running_totals, "EPOCH_BATCHES", 3)
     table = running_totals.RunningTotals(Warehouse(spark, output), "sums", "key BIGINT", "amount BIGINT")
     for batch_id, keys in [(0, 100_000), (1, 40), (1, 40), (2, 0), (3, 40), (3, 40), (4, 2)]:
         table.add(spark.range(keys).selectExpr("nullif(id, 0) AS key", "if(id = 1, NULL, 1L) AS amount"), batch_id)

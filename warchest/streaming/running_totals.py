@@ -8,33 +8,36 @@ from pyspark.sql.types import StructType
 from warchest.operators.rows import aggregate
 from warchest.sources.warehouse import Warehouse
 
-COMPACT_EVERY = 64
+EPOCH_BATCHES = 64
 
 
 class RunningTotals:
     """The table ``name`` with the sums of ``measures`` per ``keys``, both given as DDL. Null is a key like any other.
 
-    A batch writes only its own sums, to a partition named after it, and readers add the partitions up. Every
-    ``COMPACT_EVERY``-th batch writes the full totals instead, so no reader needs more than that many partitions. Those
-    before the last two full ones are never read again and may be archived.
+    A batch writes only its own sums, to a partition named after it, and readers add the partitions up. The first batch
+    of each epoch writes the full totals instead, so a reader needs only the last epoch. All but the last two epochs may
+    be archived.
     """
 
     def __init__(self, warehouse: Warehouse, name: str, keys: str, measures: str) -> None:
-        self._table = warehouse.table(name, f"{keys}, {measures}, batch_id BIGINT", "batch_id")
+        self._schema = f"{keys}, {measures}"
+        self._table = warehouse.table(name, f"{self._schema}, epoch BIGINT, batch_id BIGINT", "epoch", "batch_id")
         self._keys, self._measures = StructType.fromDDL(keys).names, StructType.fromDDL(measures)
 
     def add(self, sums: DataFrame, batch_id: int) -> None:
         """Add a batch's ``sums``. Adding under the same ``batch_id`` again replaces them."""
-        if batch_id and batch_id % COMPACT_EVERY == 0:
-            sums = self._added_up(self._parts(batch_id - 1).unionByName(sums))
-        self._table.replace(sums.selectExpr("*", f"{batch_id}L AS batch_id"), [[batch_id]])
+        epoch, place = divmod(batch_id, EPOCH_BATCHES)
+        if epoch and not place:
+            sums = self._added_up(self._parts(epoch - 1).unionByName(sums))
+        self._table.replace(sums.selectExpr("*", f"{epoch}L AS epoch", f"{batch_id}L AS batch_id"), [[epoch, batch_id]])
 
     def read(self) -> DataFrame:
         """The totals after the last stored batch. A sum of nothing but nulls is null."""
         return self._added_up(self._parts(max(map(int, self._table.partition_values()), default=0)))
 
-    def _parts(self, last: int) -> DataFrame:
-        return self._table.read().where(f"batch_id BETWEEN {last - last % COMPACT_EVERY} AND {last}").drop("batch_id")
+    def _parts(self, epoch: int) -> DataFrame:
+        folder = (self._table.folder / f"epoch={epoch}").make()
+        return folder.spark.read.schema(self._schema).parquet(folder.path, recursiveFileLookup=True)
 
     def _added_up(self, parts: DataFrame) -> DataFrame:
         sums = {field.name: f"CAST(sum({field.name}) AS {field.dataType.simpleString()})" for field in self._measures}
