@@ -57,7 +57,7 @@ def test_code_lengths_equal_coding_byte_by_byte(monkeypatch, order):
 
 @pytest.mark.parametrize("context", [b"abr", b"zzr", b"zzz", b"\xff\xff\xff"])
 def test_the_probabilities_of_all_bytes_add_up_to_one(context):
-    grams = int.from_bytes(context) << 8 | np.arange(256)
+    grams = np.arange(256) << 24 | int.from_bytes(context, "little")
     assert np.exp2(-tree_of(TRAINING, 3).code_lengths(grams)).sum() == pytest.approx(1)
 
 

@@ -1,6 +1,7 @@
 """Prediction by partial matching over bytes, with escape method C and full exclusion (Moffat, 1990).
 
-A gram is a byte together with the bytes before it, packed into one integer with the newest byte lowest.
+A gram is a byte together with the bytes before it, packed into one integer with the newest byte highest. Sorted
+grams are then sorted at every shorter length too, which makes looking them up several times faster.
 """
 
 from __future__ import annotations
@@ -42,12 +43,12 @@ class ContextTree:
         # Below the root, all 256 bytes are equally likely.
         shorter = _Costs(np.arange(256), np.full(256, 8.0))
         for depth in range(order + 1):
-            keys, key_numbers = np.unique(_newest(grams, depth + 1), return_inverse=True)
+            keys, key_numbers = np.unique(grams >> 8 * (order - depth), return_inverse=True)
             seen = np.bincount(key_numbers, counts)
-            contexts, context_numbers, kinds = np.unique(keys >> 8, return_inverse=True, return_counts=True)
+            contexts, context_numbers, kinds = np.unique(_context(keys, depth), return_inverse=True, return_counts=True)
             totals = np.bincount(context_numbers, seen) + kinds
             # An escape rules out the bytes seen here, so the shorter context shares their probability among the rest.
-            excluded = np.bincount(context_numbers, np.exp2(-shorter.look_up(_newest(keys, max(depth, 1)))[1]))
+            excluded = np.bincount(context_numbers, np.exp2(-shorter.look_up(keys >> 8 if depth else keys)[1]))
             shorter = _Costs(keys, np.log2(totals[context_numbers] / seen))
             self._levels.append((shorter, _Costs(contexts, np.log2(totals / kinds * (1 - excluded)))))
 
@@ -55,11 +56,11 @@ class ContextTree:
         """The bits that the newest byte of each gram takes, escapes to shorter contexts included."""
         bits, pending = np.zeros(len(grams)), np.arange(len(grams))
         for depth, (symbols, escapes) in reversed(list(enumerate(self._levels))):
-            keys = _newest(grams[pending], depth + 1)
+            keys = grams[pending] >> 8 * (len(self._levels) - 1 - depth)
             found, symbol_bits = symbols.look_up(keys)
             bits[pending] += symbol_bits
             pending = pending[~found]
-            bits[pending] += escapes.look_up(keys[~found] >> 8)[1]
+            bits[pending] += escapes.look_up(_context(keys[~found], depth))[1]
         bits[pending] += 8
         return bits
 
@@ -70,11 +71,12 @@ def text_grams(texts: pa.Array, order: int) -> Iterator[tuple[np.ndarray, np.nda
     padded = np.append(np.full(7, START, np.uint8), data)
     for begin in range(0, len(data), SLICE_BYTES):
         length = min(SLICE_BYTES, len(data) - begin)
-        grams = np.ndarray(length, ">i8", padded, begin, strides=(1,)).astype(np.int64)
+        last_eight = np.ndarray(length, "<u8", padded, begin, strides=(1,))
+        grams = (last_eight >> np.uint64(8 * (7 - order))).view(np.int64)
         for position in range(order):
             early = offsets[:-1] + position - begin
-            grams[early[(early >= 0) & (early < length)]] |= -1 << 8 * (position + 1)
-        yield _newest(grams, order + 1), np.clip(offsets - begin, 0, length)
+            grams[early[(early >= 0) & (early < length)]] |= (1 << 8 * (order - position)) - 1
+        yield grams, np.clip(offsets - begin, 0, length)
 
 
 def text_code_lengths(texts: pa.Array, trees: Sequence[ContextTree], order: int) -> np.ndarray:
@@ -82,12 +84,13 @@ def text_code_lengths(texts: pa.Array, trees: Sequence[ContextTree], order: int)
     steps = np.zeros((len(texts), len(trees)), np.int64)
     for grams, offsets in text_grams(texts, order):
         encoded = pa.array(grams).dictionary_encode()
-        distinct, codes = encoded.dictionary.to_numpy(), encoded.indices.to_numpy().astype(np.intp)
+        distinct, ranks = np.unique(encoded.dictionary.to_numpy(), return_inverse=True)
+        codes = ranks[encoded.indices.to_numpy()]
         for column, tree in enumerate(trees):
             costs = np.rint(tree.code_lengths(distinct) * _STEPS_PER_BIT).astype(np.int64)
             steps[:, column] += np.diff(offsets_of(costs[codes])[offsets])
     return steps / _STEPS_PER_BIT
 
 
-def _newest(grams: np.ndarray, count: int) -> np.ndarray:
-    return grams & ((1 << 8 * count) - 1)
+def _context(grams: np.ndarray, depth: int) -> np.ndarray:
+    return grams & ((1 << 8 * depth) - 1)
