@@ -55,6 +55,13 @@ def test_a_lexicon_too_large_to_inline_is_joined_with_the_same_result(spark, tex
     assert "Join" in final_plan(joined) and in_id_order(joined, "fingerprint") == inlined
 
 
+def test_a_long_text_with_a_huge_lexicon_takes_linear_time(spark):
+    words = [f"word{number}" for number in range(400_000)]
+    docs = frame(spark, [" ".join(words), " ".join(reversed(words)), *["short"] * 8])
+    first, second, *_ = in_id_order(fingerprint_documents(docs, build_lexicon(docs, BAND)), "fingerprint")
+    assert first == second and all(first.split(":"))
+
+
 def test_random_subsets_survive_edits_that_break_the_full_hash(spark):
     originals = [prose(400, seed) for seed in range(60)]
     docs = frame(spark, originals + [edited(text, 6, text) for text in originals])

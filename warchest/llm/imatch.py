@@ -102,6 +102,7 @@ def _with_lexicon_terms(docs: DataFrame, name: str, lexicon: DataFrame) -> DataF
     if len(listed) <= INLINE_TERMS:
         among = F.expr(f"filter({name}, term -> {one_of('term', listed)})")
         return docs.withColumn(name, _term_hashes()).withColumn(name, among)
-    terms = docs.select(key_of("text").alias("key"), F.explode(_term_hashes()).alias("term"))
+    # The key comes first: beside the generator, the whole text would be hashed again for every term.
+    terms = docs.select(key_of("text").alias("key"), "text").select("key", F.explode(_term_hashes()).alias("term"))
     kept = balanced_join(terms, lexicon.select("term"), ["term"], "left_semi")
     return attach(docs, key_of("text"), kept.groupBy("key").agg(F.collect_set("term").alias(name)), "left")
