@@ -24,6 +24,9 @@ from warchest.sources.files import materialize
 TERM_KIND = "term"
 REMOVED = "[REMOVED]"
 
+# Terms are located passage by passage, so that no row holds all those of a long text.
+_PASSAGE = f"{TERM}(?:{BETWEEN_TERMS}{TERM}){{0,255}}+"
+
 
 def first_letters(term: Column) -> Column:
     """All terms with the same first three characters, as in ``941*`` for a postal code; null for a shorter term."""
@@ -132,8 +135,9 @@ def _replacements(texts: DataFrame, risks: DataFrame, policy: Policy) -> DataFra
 def _term_spans(texts: DataFrame, replacements: DataFrame) -> DataFrame:
     """By ``key``, the spans of all occurrences of the terms to replace, except those inside an identifier."""
     remainder = replaced(texts.text, texts.found, lambda span: F.repeat(F.lit(" "), span.end - span.start))
-    terms = texts.select("key", F.inline(let(remainder, lambda bound: matches(bound, TERM))))
-    terms = terms.selectExpr("key", "start", "end", "lower(value) AS term")
+    passages = texts.select("key", F.explode(let(remainder, lambda bound: matches(bound, _PASSAGE))).alias("passage"))
+    terms = passages.select("key", F.col("passage.start").alias("at"), F.inline(matches(F.col("passage.value"), TERM)))
+    terms = terms.selectExpr("key", "at + start AS start", "at + end AS end", "lower(value) AS term")
     risky = balanced_join(terms, replacements, ["key", "term"])
     return aggregate(risky, ["key"], term_spans=f"collect_list(struct(start, end, '{TERM_KIND}' AS kind, replacement))")
 
