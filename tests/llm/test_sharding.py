@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.llm.support import frame, stored_rows
-from tests.support import rows_of
+from tests.support import final_plan, rows_of, settings
 from warchest.llm import bin_packing, queries, sharding
 from warchest.llm.bin_packing import best_fit_decreasing, least_capacity
 from warchest.llm.sharding import pack_shards, write_shards
@@ -116,6 +116,12 @@ def test_files_hold_the_shards_in_slot_order_whatever_the_partitioning(spark, tm
         assert slots == list(range(len(slots)))
 
 
+def test_the_texts_are_shuffled_once(spark):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = final_plan(pack_shards(frame(spark, ["a", "b", "c"]), shards=2))
+    assert "Exchange" not in plan.partition("SortMergeJoin")[0]
+
+
 @pytest.mark.parametrize("options", [{}, {"shards": 0}, {"capacity": 9, "shards": 2}])
 def test_exactly_one_goal_is_needed(spark, options):
     with pytest.raises(ValueError, match="either"):

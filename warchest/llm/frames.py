@@ -13,7 +13,8 @@ from warchest.operators.joins import balanced_join
 
 def key_of(*columns: str) -> Column:
     """128 bits that stand for the values of ``columns``. The key is never null, so it is safe to join on."""
-    return F.expr(fingerprint(columns))
+    # This is the type it has after a round trip through Parquet. A cast inside a join would cost a second shuffle.
+    return F.expr(fingerprint(columns)).cast("STRUCT<high: BIGINT, low: BIGINT>")
 
 
 def spare_name() -> str:
