@@ -73,18 +73,18 @@ def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
     """
     labels = materialize(sources.distinct().selectExpr("node", "0L AS hops", "node AS source"), "labels")
     edges = edges.where("src != dst").selectExpr("src", "dst", "1L AS length")
-    settled = []
+    settled, linked, unsettled = [], Generations("links"), Generations("edges")
     for depth in itertools.count(STEPS_PER_WRITE, STEPS_PER_WRITE):
         # An edge of length zero from each node to itself lets it keep the best label it has had.
         nodes = union_all([edges.select("dst"), labels.selectExpr("node AS dst")]).distinct()
-        links = materialize(union_all([edges, nodes.selectExpr("dst AS src", "dst", "0L AS length")]), "links")
+        links = linked.advance(union_all([edges, nodes.selectExpr("dst AS src", "dst", "0L AS length")]))
         for _ in range(STEPS_PER_WRITE):
             labels = _best_offers(links, labels)
         labels = materialize(labels, "labels")
         if labels.where("improved").isEmpty():
             return union_all([*settled, labels]).selectExpr("node", "int(hops) AS hops", "source")
         settled.append(labels.where(f"hops < {depth}"))
-        edges = _shorten_chains(_unsettled_edges(links, labels, depth))
+        edges = _shorten_chains(unsettled.advance(_unsettled_edges(links, labels, depth)))
         labels = labels.where(f"hops >= {depth}")
 
 
@@ -102,7 +102,7 @@ def _unsettled_edges(links: DataFrame, labels: DataFrame, depth: int) -> DataFra
         edges = balanced_join(edges, labels.selectExpr(f"node AS {end}", f"hops AS {end}_hops"), [end], "left")
         edges = edges.where(f"coalesce({end}_hops, {depth}) >= {depth}")
     ways_in = aggregate(edges, ["dst"], sole="count(*) = 1 AND count(dst_hops) = 0")
-    return materialize(balanced_join(edges, ways_in, ["dst"]).select("src", "dst", "length", "sole"), "edges")
+    return balanced_join(edges, ways_in, ["dst"]).select("src", "dst", "length", "sole")
 
 
 def _shorten_chains(edges: DataFrame, doublings: int = 3) -> DataFrame:
