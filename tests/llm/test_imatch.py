@@ -8,9 +8,9 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.support import edited, frame, in_id_order, prose
+from tests.llm.support import edited, frame, in_id_order, prose, stored_rows
 from tests.support import final_plan
-from warchest.llm import imatch
+from warchest.llm import imatch, queries
 from warchest.llm.imatch import build_lexicon, fingerprint_documents, likeness
 
 BAND = (math.log(4), math.log(40))
@@ -71,6 +71,12 @@ def test_random_subsets_survive_edits_that_break_the_full_hash(spark):
     assert max(likenesses(spark, itertools.pairwise(prints[:60]))) <= 0.1
 
 
+def test_copies_in_the_sample_corpus_share_a_fingerprint_and_little_else_does(spark, sample_tables):
+    texts = [row["text"] for row in stored_rows(sample_tables)]
+    prints = in_id_order(queries.document_fingerprints(spark, sample_tables), "fingerprint")
+    assert len(set(zip(texts, prints))) == len(set(texts)) <= 1.02 * len(set(prints))
+
+
 def test_blank_hashes_are_no_evidence(spark):
     pairs = [("A:B::", "A:B::"), ("A:B::C", "D:B::"), ("A:::", "B:::"), (None, "A:::")]
     assert likenesses(spark, pairs) == [1, pytest.approx(1 / 3), 0, None]
