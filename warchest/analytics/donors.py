@@ -138,7 +138,8 @@ def partisan_lean_scores(spark: SparkSession, data_dir: str, *, parties: Sequenc
     nodes = aggregate(ties.selectExpr(ends), ["node", "cmte_id", "name", "zip5"], ties="count(*)")
     nodes = nodes.join(anchors.selectExpr("node", "true AS anchored"), "node", "left")
     nodes = nodes.join(harmonic_values(ties, anchors, LEAN_TOLERANCE), "node", "left")
-    return nodes.selectExpr("cmte_id", "name", "zip5", "ties", "anchored IS NOT NULL AS anchored", "value AS lean")
+    lean = "CASE WHEN value < 1 THEN 1 WHEN value > 2 THEN 2 ELSE value END AS lean"
+    return nodes.selectExpr("cmte_id", "name", "zip5", "ties", "anchored IS NOT NULL AS anchored", lean)
 
 
 def donor_identity_resolution(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ from warchest.operators.rows import aggregate, control_totals, union_all
 from warchest.plans.build import build_marts
 from warchest.plans.cards import CARDS, DASHBOARDS, Selection, selected
 from warchest.plans.models import MODELS, TABLE, Cycles, Models
-from warchest.plans.publish import stored_mart
+from warchest.plans.publish import store_mart, stored_mart
 from warchest.runs import side_by_side
 from warchest.sources.warehouse import Warehouse
 
@@ -57,11 +57,11 @@ def cards_from_stored_marts(
     The rows of all cards share one shape: their texts as ``label_1`` to ``label_4`` and their number as ``amount``.
     """
     warehouse, cycles = Warehouse(spark, output), sorted(set(cycles))
-    marts = {CARDS[name].model for name in MART_CARDS}
+    marts = [name for name, model in MODELS.items() if model.materialized == TABLE]
 
     def publish_and_answer(cycle: int) -> DataFrame:
-        build_marts(Models.open(spark, data_dir, [cycle]), warehouse, marts)
-        stored = {mart: stored_mart(warehouse, mart, [cycle]) for mart in marts}
+        models = Models.open(spark, data_dir, [cycle])
+        stored = {mart: store_mart(models, mart, warehouse) for mart in marts}
         rows = union_all(_in_common_shape(stored[CARDS[name].model], name) for name in MART_CARDS)
         return rows.selectExpr(f"{int(cycle)} AS cycle_year", "*")
 

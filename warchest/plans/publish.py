@@ -16,13 +16,19 @@ def publish_view(models: Models, name: str) -> DataFrame:
     return models[name].sparkSession.table(name)
 
 
-def publish_mart(models: Models, name: str, warehouse: Warehouse) -> DataFrame:
-    """Replace the mart ``name`` of the models' cycles, and no other's. Later models and SQL read the stored rows."""
+def store_mart(models: Models, name: str, warehouse: Warehouse) -> DataFrame:
+    """Replace the mart ``name`` of the models' cycles, and no other's. Later models read the stored rows."""
     models[name] = warehouse.publish(models[name], f"marts/{name}", edition_of(models.cycles))
-    publish_view(models, name)
     return models[name]
 
 
+def publish_mart(models: Models, name: str, warehouse: Warehouse) -> DataFrame:
+    """Store the mart ``name`` and make it available to SQL."""
+    stored = store_mart(models, name, warehouse)
+    stored.createOrReplaceTempView(name)
+    return stored
+
+
 def stored_mart(warehouse: Warehouse, name: str, cycles: Cycles) -> DataFrame | None:
     """The mart ``name`` as last built from exactly these ``cycles``, if it ever was."""
     mart = f"marts/{name}", edition_of(cycles)
