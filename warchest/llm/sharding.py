@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from warchest.llm.bin_packing import Run, best_fit_decreasing, least_capacity
+from warchest.llm.crowds import split_crowds
 from warchest.llm.frames import key_of, spare_name
 from warchest.operators.joins import balanced_join
 from warchest.sources.files import materialize
@@ -55,9 +56,10 @@ def pack_shards(
 
     key = spare_name()
     slots = slots.select(F.col("row").alias(key), "size", "shard", F.col("number").alias("slot"))
-    docs = docs.withColumn(key, row_key).drop("size", "shard", "slot").join(slots, key)
-    earlier_copies = F.row_number().over(Window.partitionBy(key).orderBy(key)) - 1
-    return docs.withColumn("slot", docs.slot + earlier_copies).drop(key)
+    docs = docs.withColumn(key, row_key).drop("size", "shard", "slot")
+    few, crowds = split_crowds(docs, F.col(key), rows.selectExpr("row AS key", "copies", "size AS bytes"))
+    packed = _seated(few, slots, [key])
+    return packed if crowds is None else packed.union(_seated_in_lanes(crowds, slots, key))
 
 
 def write_shards(packed: DataFrame, path: str) -> None:
@@ -82,6 +84,21 @@ def _place_groups(groups: DataFrame, capacity: int | None, shards: int | None) -
     return placed.selectExpr("group", "int(shard) AS shard")
 
 
+def _seated(docs: DataFrame, slots: DataFrame, keys: list[str]) -> DataFrame:
+    """``docs`` in consecutive slots, from the one that ``slots`` has for their ``keys`` on."""
+    earlier_copies = F.row_number().over(Window.partitionBy(*keys).orderBy(*keys)) - 1
+    return docs.join(slots, keys).withColumn("slot", F.col("slot") + earlier_copies).drop(*keys)
+
+
+def _seated_in_lanes(crowds: DataFrame, slots: DataFrame, key: str) -> DataFrame:
+    """``_seated`` for crowds. Their rows are dealt into lanes and stored, so a retried task finds the same deal."""
+    lane, deal = spare_name(), F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(LANES))
+    crowds = materialize(crowds.withColumn(lane, deal), "shard-crowds")
+    lanes = crowds.groupBy(key, lane).count().join(slots, key)
+    first_slot = F.expr(f"slot + sum(count) OVER (PARTITION BY {key} ORDER BY {lane}) - count")
+    return _seated(crowds, lanes.withColumn("slot", first_slot).drop("count"), [key, lane])
+
+
 def _numbered(rows: DataFrame, within: str, unique: str, width: Column) -> DataFrame:
     """``rows`` with a ``number``: the summed ``width`` of the rows before them that have the same ``within``.
 
