@@ -16,10 +16,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from warchest.llm.batches import text_function
+from warchest.llm.crowds import split_crowds
 from warchest.llm.expressions import whole_text
 from warchest.llm.frames import attach, key_of, spare_name
 from warchest.llm.ngrams import Banding, overlaps, similarities
@@ -60,25 +61,39 @@ def jaccard_join(docs: DataFrame, similarity: Similarity = Similarity()) -> Data
     compared in full, repeated rows are linked like any copies, an empty table gives no rows, and columns named like
     the two results are replaced.
     """
+    nodes = _nodes(docs, similarity)
     # Two texts within half the allowed distance of a third are within that distance of each other.
-    classified = _classified_texts(docs, similarity, core_similarity=(1 + similarity.threshold) / 2)
+    core_similarity = (1 + similarity.threshold) / 2
+    classified = _classified_texts(_without_crowds(docs, nodes), nodes, similarity, core_similarity)
     return attach(docs, key_of(_TEXT), classified.select("key", "class_id", "n_links"))
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """One row of each class of ``jaccard_join``, unchanged: the one with the least ``doc_id``, ties going by hash."""
-    key = spare_name()
+    key, nodes = spare_name(), _nodes(docs, similarity)
+    docs = _without_crowds(docs, nodes)
     # Links are not counted here, and all texts that are linked to one anchor are in its class.
-    classified = _classified_texts(docs, similarity, core_similarity=similarity.threshold)
+    classified = _classified_texts(docs, nodes, similarity, core_similarity=similarity.threshold)
     heads = classified.where("is_head").select(F.col("row").alias(key))
     kept = docs.withColumn(key, key_of("doc_id", _TEXT)).join(heads, key, "left_semi")
-    copy = F.row_number().over(Window.partitionBy(key).orderBy(key))
-    return kept.withColumn(key, copy).where(F.col(key) == 1).drop(key)
+    return _first_rows(kept, F.col(key)).drop(key)
 
 
-def _classified_texts(docs: DataFrame, similarity: Similarity, core_similarity: float) -> DataFrame:
+def _without_crowds(docs: DataFrame, nodes: DataFrame) -> DataFrame:
+    """``docs`` with only the first row of each text whose copies would swamp a task. Its node has counted them all."""
+    few, crowds = split_crowds(docs, key_of(_TEXT), nodes)
+    return few if crowds is None else few.union(_first_rows(crowds, key_of(_TEXT), F.asc_nulls_last("doc_id")))
+
+
+def _first_rows(rows: DataFrame, key: Column, *order: Column) -> DataFrame:
+    """One row for each ``key``, the first in ``order``. Every task picks its own before any shuffle."""
+    place = spare_name()
+    numbered = rows.withColumn(place, F.row_number().over(Window.partitionBy(key).orderBy(*order or [key])))
+    return numbered.where(F.col(place) == 1).drop(place)
+
+
+def _classified_texts(docs: DataFrame, nodes: DataFrame, similarity: Similarity, core_similarity: float) -> DataFrame:
     """One row per different text: its ``key``, the key of its first ``row``, and its links and class."""
-    nodes = materialize(_nodes(docs, similarity), "minhash-nodes")
     texts = docs.select(key_of("doc_id", _TEXT).alias("row"), whole_text().alias("text"))
     members = materialize(_members(nodes).join(texts, "row").dropDuplicates(["row"]), "minhash-members")
     cores = materialize(_cores(members, similarity.n, core_similarity), "minhash-cores")
@@ -112,7 +127,7 @@ def _nodes(docs: DataFrame, similarity: Similarity) -> DataFrame:
     nodes = aggregate(
         rows, ["key"], first="min(place)", copies="count(*)", bytes="max(bytes)", buckets="first(buckets)"
     )
-    return nodes.withColumn("node", F.monotonically_increasing_id())
+    return materialize(nodes.withColumn("node", F.monotonically_increasing_id()), "minhash-nodes")
 
 
 def _members(nodes: DataFrame) -> DataFrame:
