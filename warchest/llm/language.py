@@ -54,7 +54,7 @@ def count_grams(labelled: DataFrame, *, order: int = 4, sample_bytes: int = SAMP
 
     The languages share ``sample_bytes`` equally, and each takes texts in hash order until its share is reached. That
     bounds the counts, and with them the model, whatever the size of the corpus. Rows without a language or a text
-    teach nothing, and a repeated row counts each time.
+    teach nothing, and a repeated row counts once.
     """
     if not 0 <= order <= MAX_ORDER:
         raise ValueError(f"The order must be between 0 and {MAX_ORDER}")
@@ -96,9 +96,9 @@ def _sample(labelled: DataFrame, sample_bytes: int) -> DataFrame:
     if totals.num_rows > MAX_LANGUAGES:
         raise ValueError(f"The column lang has more than {MAX_LANGUAGES} values")
     share = sample_bytes / max(1, totals.num_rows)
-    # Thinning to twice the share comes first, so that the window below never sees a whole language.
+    # Thinning to twice the share and dropping repeats come first, so that the window below never sees a whole language.
     thinned = rows.join(F.broadcast(labelled.sparkSession.createDataFrame(totals)), "lang")
-    thinned = thinned.where(F.col("draw") <= F.greatest("first_draw", 2 * share / F.col("total")))
+    thinned = thinned.where(F.col("draw") <= F.greatest("first_draw", 2 * share / F.col("total"))).distinct()
     in_order = Window.partitionBy("lang").orderBy("draw").rowsBetween(Window.unboundedPreceding, 0)
     taken = thinned.withColumn("before", F.sum("bytes").over(in_order) - F.col("bytes"))
     return taken.where(F.col("before") < share).select("lang", "text")
