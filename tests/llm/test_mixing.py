@@ -84,3 +84,15 @@ def test_only_sources_with_a_positive_weight_enter_the_mix(spark):
     assert rows_of(mix_sources(later, plan), "source") == bag([None], [None], [None], ["a"])
     with pytest.raises(ValueError, match="no budget"):
         mix_sources(docs, plan, 0.5)
+
+
+@pytest.mark.parametrize("doc_id", [None, 7])
+def test_different_texts_without_ids_of_their_own_still_reach_the_targets(spark, tmp_path, doc_id):
+    rows = [{"doc_id": doc_id, "text": f"text {at}", "source": source} for source in "ab" for at in range(300)]
+    folder = write_corpus(tmp_path, documents=rows)
+    taken = queries.source_mix(spark, folder).groupBy(F.round("target")).sum("taken")
+    assert rows_of(taken) == bag([400, 400], [800, 800])
+
+    docs = queries.read_table(spark, folder, "documents")
+    plan = plan_mix(docs, spark.createDataFrame([("a", 1.0), ("b", 2.0)], WEIGHTS))
+    assert rows_of(mix_sources(docs, plan), "source") == {("a",): 200, ("b",): 400}

@@ -26,6 +26,9 @@ LEVELS = 3
 # Tables with one narrow row per source are broadcast up to this many rows, and joined through a shuffle beyond.
 BROADCAST_ROWS = 200_000
 
+# The columns that are hashed. The text tells apart the documents whose ids are missing or were given twice.
+IDENTITY = ("doc_id", "text")
+
 
 def plan_mix(
     docs: DataFrame,
@@ -34,6 +37,7 @@ def plan_mix(
     budgets: Sequence[float] = (1.0,),
     max_epochs: int = 3,
     size: Column | None = None,
+    identity: Sequence[str] = IDENTITY,
     seed: int = 0,
 ) -> DataFrame:
     """One row per ``budget`` and ``source``: its ``source_size``, ``target``, whole ``epochs`` and hash ``threshold``.
@@ -43,13 +47,14 @@ def plan_mix(
     weight. The threshold is the one that comes nearest to the target, so it misses by half a document at most.
 
     A null source is a source, and one without a positive weight gets nothing. Repeated weights add up. A null text or
-    size counts as 0. Rows that share a ``doc_id``, or have none, are taken or left together. An empty table gives an
-    empty plan, and the same rows always give the same plan.
+    size counts as 0. Rows that agree in all ``identity`` columns are one document, and are taken or left together. An
+    empty table gives an empty plan, and the same rows always give the same plan.
     """
     if not budgets or min(budgets) < 0 or max_epochs < 1:
         raise ValueError("Give budgets that are not negative and allow at least one epoch")
     size = F.greatest((word_count(whole_text()) if size is None else size).cast("long"), F.lit(0))
-    rows = materialize(docs.select("source", _draw(F.lit(seed)).alias("draw"), size.alias("size")), "mix-sizes")
+    draw = _draw(F.lit(seed), identity)
+    rows = materialize(docs.select("source", draw.alias("draw"), size.alias("size")), "mix-sizes")
 
     weights = aggregate(weights.where("weight > 0"), ["source"], weight="double(sum(weight))")
     sources = aggregate(rows, ["source"], source_size="sum(size)")
@@ -62,7 +67,8 @@ def plan_mix(
     rows = rows.select(key_of("source").alias("key"), "draw", "size")
     plan = plan.join(_thresholds(rows, wanted, count * len(budgets)), ["budget", "key"], "left")
     columns = ["budget", "source", "source_size", "target", "epochs", "coalesce(threshold, 0) AS threshold"]
-    return materialize(plan.selectExpr(*columns).withColumn("seed", F.lit(seed)), "mix-plan")
+    drawing = {"seed": F.lit(seed), "identity": F.lit(list(identity))}
+    return materialize(plan.selectExpr(*columns).withColumns(drawing), "mix-plan")
 
 
 def count_repeats(docs: DataFrame, plan: DataFrame, budget: float = 1.0) -> DataFrame:
@@ -93,8 +99,8 @@ def cycling_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
     return ordered.join(shifts, "part").select("source", weight.alias("weight"))
 
 
-def _draw(seed: Column) -> Column:
-    return F.shiftrightunsigned(F.xxhash64(seed, "doc_id"), 64 - LEVELS * BUCKET_BITS)
+def _draw(seed: Column, identity: Sequence[str] = IDENTITY) -> Column:
+    return F.shiftrightunsigned(F.xxhash64(seed, *identity), 64 - LEVELS * BUCKET_BITS)
 
 
 def _broadcast_if_small(rows: DataFrame, count: int) -> DataFrame:
@@ -139,12 +145,12 @@ def _thresholds(rows: DataFrame, wanted: DataFrame, count: int) -> DataFrame:
 
 def _with_share(docs: DataFrame, name: str, plan: DataFrame, budget: float) -> DataFrame:
     """``docs`` with ``source_size``, ``target`` and ``repeats`` in the struct column ``name``."""
-    all_rows, own_rows = plan.agg(F.count("*"), F.count_if(plan.budget == budget)).first()
+    all_rows, own_rows, identity = plan.agg(F.count("*"), F.count_if(plan.budget == budget), F.max("identity")).first()
     if all_rows and not own_rows:
         raise ValueError(f"The plan has no budget {budget}")
     terms = F.struct("source_size", "target", "epochs", "threshold", "seed")
     plan = plan.where(plan.budget == budget).select(key_of("source").alias("key"), terms.alias(name))
     docs, own = attach(docs, key_of("source"), _broadcast_if_small(plan, own_rows), "left"), F.col(name)
-    repeats = F.coalesce(own.epochs + (_draw(own.seed) < own.threshold).cast("int"), F.lit(0))
+    repeats = F.coalesce(own.epochs + (_draw(own.seed, identity or ()) < own.threshold).cast("int"), F.lit(0))
     share = F.struct(own.source_size.alias("source_size"), own.target.alias("target"), repeats.alias("repeats"))
     return docs.withColumn(name, share)

@@ -119,6 +119,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that a mix as large as the corpus takes from each document, with sources weighing 1, 2, 3 in turn."""
     docs = read_table(spark, data_dir, "documents")
-    sizes = materialize(docs.select("doc_id", "source", word_count(whole_text()).alias("size")), "word-counts")
-    plan = plan_mix(sizes, cycling_weights(sizes, SOURCE_WEIGHTS), size=sizes.size)
+    measures = {"size": word_count(whole_text()), "text_hash": F.xxhash64("text")}
+    sizes = materialize(docs.withColumns(measures).select("doc_id", "source", *measures), "word-counts")
+    plan = plan_mix(sizes, cycling_weights(sizes, SOURCE_WEIGHTS), size=sizes.size, identity=["doc_id", "text_hash"])
     return count_repeats(sizes, plan).selectExpr("doc_id", "size", "source_size", "target", "size * repeats AS taken")
