@@ -83,6 +83,20 @@ def test_revealing_terms_are_generalised_if_that_is_safe_and_removed_if_not(spar
     assert found[3:] == ["[REMOVED] alone", "to Xanthe [EMAIL]", *crowd]
 
 
+def test_a_term_counts_however_far_it_is_from_its_identifier(spark):
+    body = "the " * 150
+    letters = [f"Quillon {body}Marlowe zq@example.org", f"Quillon Marlowe {body}zq@example.org"]
+    crowd = [f"the market {prose(5, seed)}" for seed in range(20)]
+    found = in_id_order(sanitise(frame(spark, [*letters, *crowd])), "sanitised")
+    assert found == [f"[REMOVED] {body}mar* [EMAIL]", f"[REMOVED] mar* {body}[EMAIL]", *crowd]
+
+
+def test_identifiers_that_share_only_some_texts_are_judged_apart(spark):
+    texts = ["Quillon Xanthe a@b.c d@e.f g@h.i", "Quillon a@b.c d@e.f", "Xanthe g@h.i", "the market"]
+    found = in_id_order(sanitise(frame(spark, texts)), "sanitised")
+    assert [text.count("[REMOVED]") for text in found] == [2, 1, 1, 0]
+
+
 @pytest.mark.parametrize("alpha", [1, 1.5, 3])
 def test_risky_terms_equal_counting_by_hand(spark, alpha):
     chance, illnesses = random.Random(2), {"gloomrot": "ashen wilt", "fenfever": "marsh chill", "rustlung": "wheeze"}

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from warchest.llm.expressions import BETWEEN_TERMS, TERM, distinct_terms, let, record, whole_text
 from warchest.llm.frames import attach, key_of
 from warchest.llm.identifiers import PERSONAL_IDENTIFIERS, Identifier, find_identifiers
-from warchest.llm.spans import Excerpt, matches, replaced, with_excerpts
+from warchest.llm.spans import matches, replaced
 from warchest.operators.joins import balanced_join
 from warchest.operators.rows import aggregate
 from warchest.sources.files import materialize
@@ -38,15 +38,14 @@ class Policy:
     """What is protected, and how strictly.
 
     ``alpha`` is at least 1: at 1 only terms that determine an entity are risky, and more become so as it rises. A term
-    occurs with an entity if it lies in it or within ``reach`` code points of it. Once is enough, since a rare name
-    beside an address leads straight back to it; ``min_texts`` can ask for more different texts. ``generalise`` maps a
+    occurs with an entity if one text holds both, however far apart. Once is enough, since a rare name in a letter
+    with an address leads straight back to it; ``min_texts`` can ask for more different texts. ``generalise`` maps a
     lower-case term to a broader one, or to null. Risky terms are hidden in the texts that mention their entity, or with
     ``everywhere`` in all texts.
     """
 
     identifiers: Sequence[Identifier] = PERSONAL_IDENTIFIERS
     alpha: float = 1.25
-    reach: int = 100
     min_texts: int = 1
     generalise: Callable[[Column], Column] = first_letters
     everywhere: bool = False
@@ -71,8 +70,10 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     texts = aggregate(texts, ["key"], text="first(text)", found="first(found)", copies="count(*)")
     texts = materialize(texts, "identified-texts")
 
-    risks = materialize(_risky_terms(docs, texts, policy), "risky-terms")
-    texts = texts.join(_term_spans(texts, _replacements(texts, risks, policy)), "key", "left")
+    rows = docs.count()
+    candidates = materialize(_candidates(docs, texts, rows, policy), "candidate-terms")
+    risks = materialize(_risky_terms(candidates, rows, policy), "risky-terms")
+    texts = texts.join(_term_spans(texts, _replacements(texts, candidates, risks, policy)), "key", "left")
     spans = F.concat(F.transform("found", _identifier_span), F.coalesce("term_spans", F.array()))
     texts = texts.select("key", "text", F.sort_array(spans).alias("spans"))
     sanitised = replaced(texts.text, texts.spans, lambda span: span.replacement)
@@ -88,46 +89,56 @@ def _with_generalisations(terms: Column, policy: Policy) -> Column:
     return let(terms, lambda own: F.array_union(own, F.transform(own, lambda term: policy.generalise(term))))
 
 
-def _risky_terms(docs: DataFrame, texts: DataFrame, policy: Policy) -> DataFrame:
-    """Each ``entity`` with each ``term`` or generalisation that discloses too much of it."""
+def _mentions(texts: DataFrame) -> DataFrame:
+    """The ``key`` and ``copies`` of each text with each ``entity`` it mentions, and the ``entity_rows`` that do so.
+
+    Entities found in exactly the same texts have the same risky terms, so one stands for them all. That keeps a long
+    list of addresses from pairing each of them with each of its terms.
+    """
+    entity = F.explode(F.array_distinct(F.transform("found", _entity)))
+    mentions = texts.select("key", "copies", entity.alias("entity"))
+    same_texts = {"entity_rows": "sum(copies)", "high": "bit_xor(key.high)", "low": "bit_xor(key.low)"}
+    entities = aggregate(aggregate(mentions, ["entity"], **same_texts), list(same_texts), entity="min(entity)")
+    return balanced_join(mentions, entities.select("entity", "entity_rows"), ["entity"])
 
-    def contexts(excerpt: Excerpt) -> Column:
-        def context(span: Column) -> Column:
-            # The first and last piece are blank or reach too far. The padding makes that true at a text's ends too.
-            around = excerpt(F.greatest(span.start - policy.reach, F.lit(0)), span.end + policy.reach + 2)
-            inner = let(F.split(F.lower(around), BETWEEN_TERMS), _without_ends)
-            return record(entity=_entity(span), terms=_with_generalisations(inner, policy))
 
-        return F.transform("found", context)
+def _is_risky(together: Column, rows: int, policy: Policy) -> Column:
+    """Whether a term in ``term_rows`` discloses too much of an entity in ``entity_rows``, if ``together`` hold both."""
+    content = F.log(rows / F.col("entity_rows"))
+    disclosure = content + F.log(together / F.col("term_rows"))
+    return (disclosure > 0) & (disclosure >= content / policy.alpha)
 
-    padded = F.concat(F.lit(" "), "text", F.lit(" "))
-    near = texts.select("key", "copies", F.inline(with_excerpts(padded, contexts)))
-    near = near.select("key", "copies", "entity", F.explode("terms").alias("term")).distinct()
-    pairs = aggregate(near, ["entity", "term"], together="sum(copies)", texts="count(*)")
-    mentions = texts.select("copies", F.explode(F.array_distinct(F.transform("found", _entity))).alias("entity"))
-    terms = docs.select(F.explode(_with_generalisations(distinct_terms(whole_text()), policy)).alias("term"))
 
-    pairs = pairs.where(pairs.texts >= policy.min_texts)
-    pairs = balanced_join(pairs, aggregate(mentions, ["entity"], entity_rows="sum(copies)"), ["entity"])
-    pairs = balanced_join(pairs, aggregate(terms, ["term"], term_rows="count(*)"), ["term"])
-    content = F.log(docs.count() / pairs.entity_rows)
-    disclosure = content + F.log(pairs.together / pairs.term_rows)
-    return pairs.where((disclosure > 0) & (disclosure >= content / policy.alpha)).select("entity", "term")
+def _candidates(docs: DataFrame, texts: DataFrame, rows: int, policy: Policy) -> DataFrame:
+    """Each mention with each ``term`` or generalisation of its whole text, and the ``term_rows`` that hold it.
+
+    A pair is left out only if the term is so common that it would be safe even if every row of the entity held it.
+    """
+    term = F.explode(_with_generalisations(distinct_terms(whole_text()), policy)).alias("term")
+    frequencies = aggregate(docs.select(term), ["term"], term_rows="count(*)")
+    terms = balanced_join(texts.select("key", term), frequencies, ["term"])
+    pairs = balanced_join(terms, materialize(_mentions(texts), "mentions"), ["key"])
+    return pairs.where(_is_risky(F.least("entity_rows", "term_rows"), rows, policy))
 
 
-def _without_ends(pieces: Column) -> Column:
-    return F.slice(pieces, 2, F.greatest(F.size(pieces) - 2, F.lit(0)))
+def _risky_terms(candidates: DataFrame, rows: int, policy: Policy) -> DataFrame:
+    """Each ``entity`` with each ``term`` or generalisation that discloses too much of it."""
+    pair = ["entity", "term", "entity_rows", "term_rows"]
+    pairs = aggregate(candidates, pair, together="sum(copies)", texts="count(*)")
+    risky = (pairs.texts >= policy.min_texts) & _is_risky(pairs.together, rows, policy)
+    return pairs.where(risky).select("entity", "term")
 
 
-def _replacements(texts: DataFrame, risks: DataFrame, policy: Policy) -> DataFrame:
+def _replacements(texts: DataFrame, candidates: DataFrame, risks: DataFrame, policy: Policy) -> DataFrame:
     """The ``replacement`` of each ``term`` that is risky in the text of a ``key``."""
     broader = risks.withColumn("broader", policy.generalise(risks.term))
     risky_too = risks.selectExpr("entity", "term AS broader", "true AS risky_too")
     risks = balanced_join(broader, risky_too, ["entity", "broader"], "left")
-    exposed = balanced_join(texts.select("key", F.explode(distinct_terms(texts.text)).alias("term")), risks, ["term"])
-    if not policy.everywhere:
-        mentions = texts.select("key", F.explode(F.transform("found", _entity)).alias("entity"))
-        exposed = exposed.join(mentions, ["key", "entity"], "left_semi")
+    if policy.everywhere:
+        terms = texts.select("key", F.explode(distinct_terms(texts.text)).alias("term"))
+        exposed = balanced_join(terms, risks, ["term"])
+    else:
+        exposed = balanced_join(candidates, risks, ["entity", "term"])
     safest = f"coalesce(if(count(risky_too) = 0, min(broader), NULL), '{REMOVED}')"
     return aggregate(exposed, ["key", "term"], replacement=safest)
 
