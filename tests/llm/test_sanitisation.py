@@ -51,7 +51,8 @@ def test_identifiers_equal_the_plain_patterns(spark, sample_tables, tmp_path):
         expected = plain_spans(text)
         listed = ",".join(f"{kind}:{start}:{end}" for kind, start, end in expected)
         assert counts == [sum(span[0] == kind for span in expected) for kind in PLAIN_PATTERNS], text
-        assert (digest, spans.partition(",term")[0]) == (hashlib.sha256(listed.encode()).hexdigest(), listed)
+        before_terms = re.split("(?:^|,)term", spans)[0]
+        assert (digest, before_terms) == (hashlib.sha256(listed.encode()).hexdigest(), listed)
     assert report.where("contains(spans, ',term:')").count() > 20
     assert not re.search("Python|Arrow|Cartesian|NestedLoop", final_plan(report))
 
@@ -78,6 +79,8 @@ def test_revealing_terms_are_generalised_if_that_is_safe_and_removed_if_not(spar
     found = in_id_order(sanitise(frame(spark, texts)), "sanitised")
     assert found[0] == "Note ka: write to [REMOVED] at [EMAIL] in mar*. [REMOVED] waits."
     assert found[2] == f"[EMAIL] {'the ' * 60}mar*"
+    assert found[3:] == ["[REMOVED] alone", "to [REMOVED] [EMAIL]", *crowd]
+    found = in_id_order(sanitise(frame(spark, texts), Policy(everywhere=False)), "sanitised")
     assert found[3:] == ["Quillon alone", "to [REMOVED] [EMAIL]", *crowd]
     found = in_id_order(sanitise(frame(spark, texts), Policy(min_texts=2, everywhere=True)), "sanitised")
     assert found[3:] == ["[REMOVED] alone", "to Xanthe [EMAIL]", *crowd]
@@ -97,6 +100,18 @@ def test_identifiers_that_share_only_some_texts_are_judged_apart(spark):
     assert [text.count("[REMOVED]") for text in found] == [2, 1, 1, 0]
 
 
+def test_a_term_is_hidden_without_its_identifier_once_two_different_texts_link_them(spark, tmp_path):
+    letters = ["Quillon Marlowe zq@example.org", "Marlowe Quillon zq@example.org", *["Xanthe once@example.org"] * 2]
+    others = ["the Quillon", "the Marlowe", "the Marlowe", "Quillon 10.0.0.1", "the Xanthe", "Xanthe 10.0.0.2"]
+    crowd = [f"the market {prose(5, seed)}" for seed in range(200)]
+    corpus = write_corpus(tmp_path, documents=[*letters, *others, *crowd])
+    spans = in_id_order(queries.personal_data(spark, corpus), "spans")
+    assert spans[4:] == [*["term:4:11"] * 3, "ip:8:16,term:0:7", "", "ip:7:15", *[""] * 200]
+    found = in_id_order(sanitise(queries.read_table(spark, corpus, "documents")), "sanitised")
+    assert found[2:4] == ["[REMOVED] [EMAIL]"] * 2
+    assert found[4:] == ["the [REMOVED]", *["the mar*"] * 2, "[REMOVED] [IP]", "the Xanthe", "Xanthe [IP]", *crowd]
+
+
 @pytest.mark.parametrize("alpha", [1, 1.5, 3])
 def test_risky_terms_equal_counting_by_hand(spark, alpha):
     chance, illnesses = random.Random(2), {"gloomrot": "ashen wilt", "fenfever": "marsh chill", "rustlung": "wheeze"}
@@ -120,7 +135,9 @@ def test_risky_terms_equal_counting_by_hand(spark, alpha):
         return len(set(both)) >= 2 and content + math.log(len(both) / holders[term]) >= content / alpha
 
     expected = [{term for name in own & illnesses.keys() for term in own if is_risky(name, term)} for own in terms]
-    policy = Policy([Identifier.listing("illness", illnesses)], alpha, min_texts=2)
-    found = in_id_order(sanitise(frame(spark, texts), policy), "text", "spans")
-    assert [{text[s.start : s.end] for s in spans if s.kind == "term"} for text, spans in found] == expected
+    anywhere = [{term for name in illnesses for term in own if is_risky(name, term)} for own in terms]
+    for everywhere, hidden in [(False, expected), (True, anywhere)]:
+        policy = Policy([Identifier.listing("illness", illnesses)], alpha, min_texts=2, everywhere=everywhere)
+        found = in_id_order(sanitise(frame(spark, texts), policy), "text", "spans")
+        assert [{text[s.start : s.end] for s in spans if s.kind == "term"} for text, spans in found] == hidden
     assert any(expected)

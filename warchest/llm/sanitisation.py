@@ -40,15 +40,19 @@ class Policy:
     ``alpha`` is at least 1: at 1 only terms that determine an entity are risky, and more become so as it rises. A term
     occurs with an entity if one text holds both, however far apart. Once is enough, since a rare name in a letter
     with an address leads straight back to it; ``min_texts`` can ask for more different texts. ``generalise`` maps a
-    lower-case term to a broader one, or to null. Risky terms are hidden in the texts that mention their entity, or with
-    ``everywhere`` in all texts.
+    lower-case term to a broader one, or to null.
+
+    A risky term is hidden in the texts that mention its entity. Unless ``everywhere`` is off, it is hidden in all other
+    texts too once ``min_texts_elsewhere`` different texts hold both: a single text makes all its rare words risky,
+    which says nothing about the unrelated texts that use them.
     """
 
     identifiers: Sequence[Identifier] = PERSONAL_IDENTIFIERS
     alpha: float = 1.25
     min_texts: int = 1
     generalise: Callable[[Column], Column] = first_letters
-    everywhere: bool = False
+    everywhere: bool = True
+    min_texts_elsewhere: int = 2
 
 
 def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
@@ -66,14 +70,19 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
         raise ValueError("A policy needs an alpha of at least 1 and something to protect")
     found = find_identifiers(whole_text(), policy.identifiers)
     texts = docs.select(key_of("text").alias("key"), whole_text().alias("text"), found.alias("found"))
-    texts = texts if policy.everywhere else texts.where("size(found) > 0")
+    texts = texts.where("size(found) > 0")
     texts = aggregate(texts, ["key"], text="first(text)", found="first(found)", copies="count(*)")
     texts = materialize(texts, "identified-texts")
 
     rows = docs.count()
     candidates = materialize(_candidates(docs, texts, rows, policy), "candidate-terms")
-    risks = materialize(_risky_terms(candidates, rows, policy), "risky-terms")
-    texts = texts.join(_term_spans(texts, _replacements(texts, candidates, risks, policy)), "key", "left")
+    risks = _with_broader(materialize(_risky_terms(candidates, rows, policy), "risky-terms"), policy)
+    established = materialize(_established_terms(risks, policy), "established-terms")
+    others = materialize(_other_exposed_texts(docs, texts, established), "exposed-texts")
+    replacements = _replacements(texts, candidates, risks, established)
+    texts = _with_term_spans(texts.drop("copies"), replacements, ["key", "term"])
+    others = others.withColumn("found", F.array().cast(texts.schema["found"].dataType))
+    texts = texts.unionByName(_with_term_spans(others, established, ["term"]))
     spans = F.concat(F.transform("found", _identifier_span), F.coalesce("term_spans", F.array()))
     texts = texts.select("key", "text", F.sort_array(spans).alias("spans"))
     sanitised = replaced(texts.text, texts.spans, lambda span: span.replacement)
@@ -126,31 +135,55 @@ def _risky_terms(candidates: DataFrame, rows: int, policy: Policy) -> DataFrame:
     pair = ["entity", "term", "entity_rows", "term_rows"]
     pairs = aggregate(candidates, pair, together="sum(copies)", texts="count(*)")
     risky = (pairs.texts >= policy.min_texts) & _is_risky(pairs.together, rows, policy)
-    return pairs.where(risky).select("entity", "term")
+    return pairs.where(risky).select("entity", "term", "texts")
 
 
-def _replacements(texts: DataFrame, candidates: DataFrame, risks: DataFrame, policy: Policy) -> DataFrame:
-    """The ``replacement`` of each ``term`` that is risky in the text of a ``key``."""
-    broader = risks.withColumn("broader", policy.generalise(risks.term))
+def _with_broader(risks: DataFrame, policy: Policy) -> DataFrame:
+    """``risks`` with the generalisation of each term as ``broader``; null if it is risky for that entity too."""
     risky_too = risks.selectExpr("entity", "term AS broader", "true AS risky_too")
-    risks = balanced_join(broader, risky_too, ["entity", "broader"], "left")
-    if policy.everywhere:
-        terms = texts.select("key", F.explode(distinct_terms(texts.text)).alias("term"))
-        exposed = balanced_join(terms, risks, ["term"])
-    else:
-        exposed = balanced_join(candidates, risks, ["entity", "term"])
-    safest = f"coalesce(if(count(risky_too) = 0, min(broader), NULL), '{REMOVED}')"
-    return aggregate(exposed, ["key", "term"], replacement=safest)
-
-
-def _term_spans(texts: DataFrame, replacements: DataFrame) -> DataFrame:
-    """By ``key``, the spans of all occurrences of the terms to replace, except those inside an identifier."""
+    risks = risks.withColumn("broader", policy.generalise(risks.term))
+    risks = balanced_join(risks, risky_too, ["entity", "broader"], "left")
+    return risks.selectExpr("entity", "term", "texts", "if(risky_too, NULL, broader) AS broader")
+
+
+def _safest(risks: DataFrame, by: Sequence[str]) -> DataFrame:
+    """One row per ``by``, whose ``broader`` is null unless it is safe for all the entities concerned."""
+    return aggregate(risks, by, broader="if(count(broader) = count(*), min(broader), NULL)")
+
+
+def _established_terms(risks: DataFrame, policy: Policy) -> DataFrame:
+    """Each ``term`` to hide even in texts that do not mention its entity, with its safe ``broader`` term or null."""
+    return _safest(risks.where(F.lit(policy.everywhere) & (risks.texts >= policy.min_texts_elsewhere)), ["term"])
+
+
+def _holders(texts: DataFrame, terms: DataFrame) -> DataFrame:
+    """The rows of ``terms``, each with the ``key`` of every one of ``texts`` that holds its ``term``."""
+    return balanced_join(texts.select("key", F.explode(distinct_terms(texts.text)).alias("term")), terms, ["term"])
+
+
+def _other_exposed_texts(docs: DataFrame, texts: DataFrame, established: DataFrame) -> DataFrame:
+    """The ``key`` and ``text`` of each different text without an identifier that holds an ``established`` term."""
+    corpus = docs.select(key_of("text").alias("key"), whole_text().alias("text"))
+    keys = _holders(corpus, established).select("key").distinct().join(texts, "key", "left_anti")
+    exposed = balanced_join(corpus, materialize(keys, "exposed-keys"), ["key"], "left_semi", nulls_match=True)
+    return aggregate(exposed, ["key"], text="first(text)")
+
+
+def _replacements(texts: DataFrame, candidates: DataFrame, risks: DataFrame, established: DataFrame) -> DataFrame:
+    """Each ``term`` that is risky in the text of a ``key``, with its safe ``broader`` term or null."""
+    own = balanced_join(candidates, risks, ["entity", "term"]).select("key", "term", "broader")
+    return _safest(own.unionByName(_holders(texts, established)), ["key", "term"])
+
+
+def _with_term_spans(texts: DataFrame, replacements: DataFrame, on: Sequence[str]) -> DataFrame:
+    """``texts`` with the ``term_spans`` of all occurrences of the terms to replace, except inside an identifier."""
     remainder = replaced(texts.text, texts.found, lambda span: F.repeat(F.lit(" "), span.end - span.start))
     passages = texts.select("key", F.explode(let(remainder, lambda bound: matches(bound, _PASSAGE))).alias("passage"))
     terms = passages.select("key", F.col("passage.start").alias("at"), F.inline(matches(F.col("passage.value"), TERM)))
     terms = terms.selectExpr("key", "at + start AS start", "at + end AS end", "lower(value) AS term")
-    risky = balanced_join(terms, replacements, ["key", "term"])
-    return aggregate(risky, ["key"], term_spans=f"collect_list(struct(start, end, '{TERM_KIND}' AS kind, replacement))")
+    span = f"struct(start, end, '{TERM_KIND}' AS kind, coalesce(broader, '{REMOVED}') AS replacement)"
+    spans = aggregate(balanced_join(terms, replacements, on), ["key"], term_spans=f"collect_list({span})")
+    return texts.join(spans, "key", "left")
 
 
 def _identifier_span(span: Column) -> Column:
