@@ -9,7 +9,7 @@ from datetime import date, timedelta
 import pytest
 
 from tests.brute_force import exact_harmonic_values, exact_page_rank, groups_of, table_rows
-from tests.support import assert_matches_sql, bag, rows_of, write_tables
+from tests.support import assert_matches_sql, bag, final_plan, rows_of, write_tables
 from warchest.analytics import (
     candidates,
     candidates_sql,
@@ -22,6 +22,7 @@ from warchest.analytics import (
     transfers,
     transfers_sql,
 )
+from warchest.operators import set_joins
 
 JOB_SQL = {
     candidates.candidate_finance_overview: candidates_sql.CANDIDATE_FINANCES,
@@ -197,3 +198,19 @@ def test_frequent_employers_are_all_found_and_closely_counted(spark, many_gifts)
     for key, row in found.items():
         assert row.cycle_rows == sizes[row.cycle_year]
         assert counts[key] >= 0.001 * row.cycle_rows >= abs(row.gifts - counts[key])
+
+
+def test_payee_names_and_their_trigrams_are_never_broadcast(spark, tmp_path, monkeypatch):
+    materialize, plans = set_joins.materialize, []
+
+    def recording(rows, purpose):
+        plans.append(final_plan(rows))
+        return materialize(rows, purpose)
+
+    monkeypatch.setattr(set_joins, "materialize", recording)
+    # A vendor made up for the test.
+    names = ["QUILLON PRES", "QUILLON PRESS", "Quillon Press"]
+    tables = write_tables(tmp_path, operating_expenditures=[{"state": "CA", "name": name} for name in names])
+    found = spending.similar_payee_names(spark, tables)
+    assert rows_of(found) == bag(["CA", *names[:2], 10 / 11], ["CA", *names[::2], 10 / 11], ["CA", *names[1:], 1.0])
+    assert plans and not any("Broadcast" in plan for plan in [*plans, final_plan(found)])

@@ -9,7 +9,7 @@ from warchest.functions.literals import one_of
 from warchest.functions.money import as_total, or_zero, total
 from warchest.functions.text import ascii_upper
 from warchest.operators.changes import current_filings
-from warchest.operators.joins import balanced_join
+from warchest.operators.joins import balanced_join, shuffled_join
 from warchest.operators.rows import aggregate, union_all
 from warchest.operators.set_joins import pairs_within, similar_texts
 from warchest.sources.files import materialize
@@ -31,7 +31,7 @@ def similar_payee_names(spark: SparkSession, data_dir: str, *, threshold: float
     names = materialize(names, "payees").where("length(form) >= 3")
     pairs = similar_texts(names.selectExpr("state", "form AS item").distinct(), ["state"], threshold)
     for side in "ab":
-        pairs = balanced_join(pairs, names.toDF("state", f"name_{side}", side), [side, "state"])
+        pairs = shuffled_join(pairs, names.toDF("state", f"name_{side}", side), [side, "state"])
     respelled = pairs_within(names.withColumnRenamed("name", "item"), ["form", "state"])
     respelled = respelled.selectExpr("state", "a AS name_a", "b AS name_b", "1D AS similarity")
     return union_all([pairs, respelled]).selectExpr(

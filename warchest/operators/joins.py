@@ -30,6 +30,15 @@ def balanced_join(
     return left.join(right.withColumnsRenamed(twins), F.expr(" AND ".join(conditions)), how).drop(*twins.values())
 
 
+def shuffled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """A ``balanced_join`` that never broadcasts, for two sides that both grow with the input.
+
+    Spark judges a side by the compressed files it comes from, and overlooks what an ``explode`` makes of them. A few
+    megabytes of Parquet can so turn into a gigabyte of hash table.
+    """
+    return balanced_join(left, right.hint("merge"), keys, how)
+
+
 def join_dimensions(facts: DataFrame, dimensions: Sequence[Dimension]) -> DataFrame:
     """Inner-join ``facts`` to each (table, keys) in turn. Every match counts, so repeated keys multiply rows."""
     for dimension, keys in dimensions:

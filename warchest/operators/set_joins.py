@@ -11,7 +11,7 @@ from fractions import Fraction
 
 from pyspark.sql import DataFrame
 
-from warchest.operators.joins import balanced_join
+from warchest.operators.joins import balanced_join, shuffled_join
 from warchest.operators.rows import aggregate
 from warchest.sources.files import materialize
 
@@ -65,7 +65,7 @@ def similar_texts(texts: DataFrame, scope: Sequence[str], threshold: float) -> D
         return f"({shared}) * {numerator + denominator}L >= (size_a + size_b) * {numerator}L"
 
     grams = texts.selectExpr(*scope, "item", f"explode({trigrams('item')}) AS gram")
-    counted = balanced_join(grams, aggregate(grams, [*scope, "gram"], texts="count(*)"), ["gram", *scope])
+    counted = shuffled_join(grams, aggregate(grams, [*scope, "gram"], texts="count(*)"), ["gram", *scope])
     rarest_first = "sort_array(collect_list(struct(texts, gram))).gram"
     ordered = aggregate(counted, [*scope, "item"], size="count(*)", grams=rarest_first)
     prefix = f"int(least(size, size * {denominator - numerator} DIV {denominator} + 2))"
@@ -78,7 +78,7 @@ def similar_texts(texts: DataFrame, scope: Sequence[str], threshold: float) -> D
     # The shorter text of a pair can spare fewer trigrams, so it is found by a still shorter prefix.
     early = f"(2 + size - second) * {numerator + denominator}L >= 2 * size * {numerator}L"
     contested = aggregate(keys, [*scope, "key"], holders=f"count_if({early})", texts="count(*)")
-    keys = materialize(balanced_join(keys, contested.where("holders > 0 AND texts > 1"), ["key", *scope]), "contested")
+    keys = materialize(shuffled_join(keys, contested.where("holders > 0 AND texts > 1"), ["key", *scope]), "contested")
     candidates = (
         _meetings(keys, keys.where(early), ["key", *scope], "size", "second")
         .where(enough("2 + least(size_a - second_a, size_b - second_b)"))
@@ -101,7 +101,7 @@ def similar_texts(texts: DataFrame, scope: Sequence[str], threshold: float) -> D
 def pairs_within(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """All pairs ``a < b`` of the ``item`` values that share ``keys``. A large group is paired by many tasks."""
     sizes = aggregate(rows, keys, holders="count(*)").where("holders > 1")
-    grouped = balanced_join(rows, sizes, keys)
+    grouped = shuffled_join(rows, sizes, keys)
     return _meetings(grouped, grouped, keys).where("a < b")
 
 
@@ -153,4 +153,4 @@ def _meetings(probes: DataFrame, indexed: DataFrame, keys: Sequence[str], *carri
         return rows.selectExpr(*keys, *columns).repartition(tasks, *keys, "tile")
 
     in_every_tile = side(probes, "a", f"explode(sequence(0L, {tiles} - 1))")
-    return in_every_tile.join(side(indexed, "b", f"pmod(xxhash64(item), {tiles})"), [*keys, "tile"])
+    return in_every_tile.join(side(indexed, "b", f"pmod(xxhash64(item), {tiles})").hint("merge"), [*keys, "tile"])
