@@ -127,8 +127,8 @@ def partisan_lean_scores(spark: SparkSession, data_dir: str, *, parties: Sequenc
     gifts = donor_gifts(tables).where("cmte_id IS NOT NULL")
     # A donor's key starts with a digit, so it never equals a committee's.
     committee = "concat('committee ', cmte_id)"
-    ties = gifts.selectExpr(f"{committee} AS src", f"{DONOR_KEY} AS dst", "cmte_id", "name", "zip5").distinct()
-    ties = materialize(ties, "ties")
+    ties = materialize(gifts.select("cmte_id", "name", "zip5").distinct(), "ties")
+    ties = ties.selectExpr("*", f"{committee} AS src", f"{DONOR_KEY} AS dst")
     registered = tables.dataset("committee_master").where(one_of("cmte_pty_affiliation", [first, second]))
     end = f"if(cmte_pty_affiliation = {literal(first)}, 1D, 2D)"
     anchors = aggregate(registered, [f"{committee} AS node"], value=f"min({end})", highest=f"max({end})")

@@ -78,6 +78,7 @@ def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
         # An edge of length zero from each node to itself lets it keep the best label it has had.
         nodes = union_all([edges.select("dst"), labels.selectExpr("node AS dst")]).distinct()
         links = linked.advance(union_all([edges, nodes.selectExpr("dst AS src", "dst", "0L AS length")]))
+        labels = labels.selectExpr("node", "hops", "source", "true AS improved")
         for _ in range(STEPS_PER_WRITE):
             labels = _best_offers(links, labels)
         labels = materialize(labels, "labels")
@@ -89,7 +90,8 @@ def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
 
 
 def _best_offers(links: DataFrame, labels: DataFrame) -> DataFrame:
-    offers = balanced_join(links, labels.withColumnRenamed("node", "src"), ["src"])
+    """``labels`` one step on. Only a label that has just ``improved`` is news to the neighbours."""
+    offers = balanced_join(links, labels.withColumnRenamed("node", "src"), ["src"]).where("improved OR length = 0")
     offer = "named_struct('hops', hops + length, 'source', source)"
     best = aggregate(offers, ["dst AS node"], best=f"min({offer})", own=f"min(if(length = 0, {offer}, NULL))")
     return best.selectExpr("node", "best.*", "best IS DISTINCT FROM own AS improved")

@@ -1,8 +1,9 @@
 """Spreading known values over a graph until every other node holds the mean of its neighbours (Zhu et al., 2003).
 
 That is a linear system in the graph's Laplacian. Long chains are first eliminated exactly, a third of their nodes at
-a time. Conjugate gradients solve the rest, with one join on the edges per step. Alongside the values they solve for the
-expected length of a random walk to a known node, which turns the residual into a guaranteed bound on the error.
+a time. So are the relays: nodes of which no two are neighbours, such as one whole side of a bipartite graph. Conjugate
+gradients solve the core that remains. Alongside the values they solve for the expected length of a random walk to a
+known node, which turns the residual into a guaranteed bound on the error.
 """
 
 from __future__ import annotations
@@ -10,23 +11,46 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from warchest.operators.graphs import STEPS_PER_WRITE, nearest_sources
-from warchest.operators.joins import balanced_join
+from warchest.operators.joins import shuffled_join
 from warchest.operators.rows import aggregate, union_all, with_columns
 from warchest.sources.files import Generations, materialize
 
+# One task sees all the arcs of a relay, so a node with more unknown neighbours than this stays in the core.
+RELAY_NEIGHBOURS = 1024
+
 _UNKNOWNS = ("value", "walk")
 
 
 def harmonic_values(edges: DataFrame, anchors: DataFrame, tolerance: float) -> DataFrame:
     """The ``value`` of each ``node`` that is one of ``anchors`` or connected to one, within ``tolerance`` of the truth.
 
-    ``edges`` has each undirected edge once, as ``src`` and ``dst``. ``anchors`` has each known ``node`` once.
+    ``edges`` has each undirected edge once, as ``src`` and ``dst``. ``anchors`` has each known ``node`` once. A
+    bipartite graph is solved fastest with its larger side as ``dst``.
     """
+    nodes = materialize(_numbered(edges, anchors), "nodes")
+    edges = edges.select("src", "dst")
+    for end, other in (("dst", "src"), ("src", "dst")):
+        numbers = nodes.selectExpr(f"node AS {end}", "number")
+        edges = shuffled_join(edges, numbers, [end]).selectExpr(f"number AS {end}", other)
+    known = nodes.where("value IS NOT NULL").selectExpr("number AS node", "value")
+    values = _spread(materialize(edges, "numbered-edges"), known, tolerance).withColumnRenamed("node", "number")
+    return shuffled_join(values, nodes.drop("value"), ["number"]).select("node", "value")
+
+
+def _numbered(edges: DataFrame, anchors: DataFrame) -> DataFrame:
+    """Each ``node`` with its known ``value`` and a ``number`` to shuffle in its place, negative if never ``src``."""
+    ends = edges.selectExpr("stack(2, src, true, dst, false) AS (node, leads)")
+    nodes = aggregate(union_all([ends, anchors]), ["node"], leads="max(leads)", value="max(value)")
+    nodes = nodes.selectExpr("*", "monotonically_increasing_id() AS serial")
+    return nodes.selectExpr("node", "value", "if(leads, serial, -1 - serial) AS number")
+
+
+def _spread(edges: DataFrame, anchors: DataFrame, tolerance: float) -> DataFrame:
+    """``harmonic_values`` of numbered nodes."""
     arcs = edges.selectExpr("inline(array(struct(src, dst), struct(dst AS src, src AS dst)))")
-    reached = nearest_sources(arcs, anchors.select("node"))
-    depth = aggregate(reached, [], depth="coalesce(max(hops), 0)").first().depth
-    free = reached.where("hops > 0").selectExpr("node AS src")
-    arcs = materialize(balanced_join(arcs, free, ["src"], "left_semi").selectExpr("*", "1D AS weight"), "arcs")
+    arcs = materialize(shuffled_join(arcs, anchors.selectExpr("node AS src"), ["src"], "left_anti"), "free-arcs")
+    free, depth = _reached(arcs, anchors)
+    arcs = shuffled_join(arcs, free.toDF("src"), ["src"], "left_semi").selectExpr("*", "1D AS weight")
 
     graph, eliminated = Generations("arcs"), []
     while depth > STEPS_PER_WRITE:
@@ -37,16 +61,34 @@ def harmonic_values(edges: DataFrame, anchors: DataFrame, tolerance: float) -> D
     values = union_all([anchors, _solve(arcs, anchors, tolerance)])
     solved = Generations("values")
     for shares in reversed(eliminated):
-        neighbours = balanced_join(shares, values.withColumnRenamed("node", "dst"), ["dst"])
+        neighbours = shuffled_join(shares, values.withColumnRenamed("node", "dst"), ["dst"])
         values = solved.advance(union_all([values, aggregate(neighbours, ["src AS node"], value="sum(share * value)")]))
     return values
 
 
+def _reached(arcs: DataFrame, anchors: DataFrame) -> tuple[DataFrame, int]:
+    """Each ``node`` from which ``arcs`` lead to an anchor, and the most hops that takes. No arc starts at an anchor.
+
+    Most nodes are near an anchor, and the arcs of each leave the search as soon as it is found.
+    """
+    frontier, found, unexplored = anchors.select("node"), [], Generations("unexplored-arcs")
+    for depth in range(STEPS_PER_WRITE):
+        arriving = shuffled_join(arcs, frontier.toDF("dst"), ["dst"], "left_semi")
+        frontier = materialize(arriving.selectExpr("src AS node").distinct(), "frontier")
+        found.append(frontier)
+        if frontier.isEmpty():
+            return union_all(found), depth
+        arcs = unexplored.advance(shuffled_join(arcs, frontier.toDF("src"), ["src"], "left_anti"))
+    distant = nearest_sources(arcs.selectExpr("dst AS src", "src AS dst"), frontier).where("hops > 0")
+    further = aggregate(distant, [], hops="coalesce(max(hops), 0)").first().hops
+    return union_all([*found, distant.select("node")]), STEPS_PER_WRITE + further
+
+
 def _thin_nodes(arcs: DataFrame, seed: int) -> DataFrame:
     """Nodes with at most three neighbours, none next to another, as the ``share`` of each neighbour in their value."""
     thin = aggregate(arcs, ["src"], degree="sum(weight)", neighbours="count(*)").where("neighbours <= 3")
-    own = balanced_join(arcs, thin, ["src"])
-    own = balanced_join(own, thin.selectExpr("src AS dst", "true AS also_thin"), ["dst"], "left")
+    own = shuffled_join(arcs, thin, ["src"])
+    own = shuffled_join(own, thin.selectExpr("src AS dst", "true AS also_thin"), ["dst"], "left")
     rank = f"named_struct('draw', xxhash64({seed}, {{0}}), 'node', {{0}})".format
     outranked = f"count_if(also_thin AND {rank('dst')} < {rank('src')}) OVER (PARTITION BY src) > 0"
     chosen = own.selectExpr("*", f"{outranked} AS outranked").where("NOT outranked")
@@ -55,23 +97,46 @@ def _thin_nodes(arcs: DataFrame, seed: int) -> DataFrame:
 
 def _bypass(arcs: DataFrame, shares: DataFrame) -> DataFrame:
     """``arcs`` with those into an eliminated node led on to its neighbours. No remaining node's value changes."""
-    remaining = balanced_join(arcs, shares.select("src"), ["src"], "left_anti")
-    onward = balanced_join(remaining, shares.selectExpr("src AS dst", "dst AS beyond", "share"), ["dst"], "left")
+    remaining = shuffled_join(arcs, shares.select("src"), ["src"], "left_anti")
+    onward = shuffled_join(remaining, shares.selectExpr("src AS dst", "dst AS beyond", "share"), ["dst"], "left")
     merged = aggregate(onward, ["src", "coalesce(beyond, dst) AS dst"], weight="sum(weight * coalesce(share, 1))")
     return merged.where("src != dst")
 
 
 def _solve(arcs: DataFrame, anchors: DataFrame, tolerance: float) -> DataFrame:
-    """Conjugate gradients scaled by degree, with one global sum per step (Chronopoulos and Gear, 1989)."""
-    anchored = balanced_join(arcs, anchors.withColumnRenamed("node", "dst"), ["dst"], "left")
-    inner = materialize(anchored.where("value IS NULL").drop("value"), "inner-arcs")
-    state = aggregate(
-        anchored, ["src"], degree="sum(weight)", value_gap="coalesce(sum(weight * value), 0)", walk_gap="sum(weight)"
+    """The ``value`` of each ``node`` with arcs. Those numbered lower than all their unknown neighbours are relays.
+
+    The core solves the Schur complement, whose arcs are never listed: a relay joins each pair of its ``spokes``.
+    """
+    anchored = materialize(shuffled_join(arcs, anchors.toDF("dst", "value"), ["dst"], "left"), "anchored-arcs")
+    nodes = aggregate(
+        anchored,
+        ["src"],
+        degree="sum(weight)",
+        pull="coalesce(sum(weight * value), 0)",
+        neighbours="count_if(value IS NULL)",
+        lowest="every(value IS NOT NULL OR src < dst)",
     )
+    nodes, is_relay = materialize(nodes, "free-nodes"), f"lowest AND neighbours <= {RELAY_NEIGHBOURS}"
+    relays, core = nodes.where(is_relay), nodes.where(f"NOT ({is_relay})")
+    inner = shuffled_join(anchored.where("value IS NULL"), core.selectExpr("src AS dst"), ["dst"], "left_semi")
+    inner = materialize(shuffled_join(inner.drop("value"), nodes, ["src"]), "inner-arcs")
+    spokes, direct = inner.where(is_relay), inner.where(f"NOT ({is_relay})")
+
+    folded = spokes.selectExpr("dst AS src", "-weight * weight / degree AS degree", "weight * pull / degree AS pull")
+    totals = {"degree": "sum(degree)", "value_gap": "sum(pull)", "walk_gap": "sum(degree)"}
+    state = materialize(aggregate(union_all([core, folded]), ["src"], **totals), "core")
+    solved = _gradients(state, direct, spokes.where("neighbours > 1"), tolerance)
+    pulls = shuffled_join(spokes, solved.toDF("dst", "value"), ["dst"]).selectExpr("src", "weight * value AS pull")
+    return union_all([solved, aggregate(union_all([relays, pulls]), ["src AS node"], value="sum(pull) / max(degree)")])
+
+
+def _gradients(state: DataFrame, direct: DataFrame, spokes: DataFrame, tolerance: float) -> DataFrame:
+    """Conjugate gradients scaled by degree, with one global sum per step (Chronopoulos and Gear, 1989)."""
     state = with_columns(state, **{f"{name}{part}": "0D" for name in _UNKNOWNS for part in ("", "_heading", "_effect")})
     generations, earlier = Generations("gradients"), dict.fromkeys(_UNKNOWNS, (0.0, 0.0))
     while True:
-        state = generations.advance(_with_responses(state, inner))
+        state = generations.advance(_with_responses(state, direct, spokes))
         sums = aggregate(
             state,
             [],
@@ -90,13 +155,16 @@ def _solve(arcs: DataFrame, anchors: DataFrame, tolerance: float) -> DataFrame:
             state, earlier[name] = _stepped(state, name, keep, step), (norm, step)
 
 
-def _with_responses(state: DataFrame, inner: DataFrame) -> DataFrame:
+def _with_responses(state: DataFrame, direct: DataFrame, spokes: DataFrame) -> DataFrame:
     """``state`` with the Laplacian applied to each gap over degree."""
     sent = state.selectExpr("src AS dst", *(f"{name}_gap / degree AS {name}" for name in _UNKNOWNS))
+    straight = shuffled_join(direct, sent, ["dst"]).select("src", "weight", *_UNKNOWNS)
+    from_others = "(sum(weight * {0}) OVER (PARTITION BY src) - weight * {0}) / degree AS {0}".format
+    relayed = shuffled_join(spokes, sent, ["dst"]).selectExpr("dst", "weight", *map(from_others, _UNKNOWNS))
     sums = {f"{name}_received": f"sum(weight * {name})" for name in _UNKNOWNS}
-    received = aggregate(balanced_join(inner, sent, ["dst"]), ["src"], **sums)
+    received = aggregate(union_all([straight, relayed.withColumnRenamed("dst", "src")]), ["src"], **sums)
     responses = {f"{name}_response": f"{name}_gap - coalesce({name}_received, 0)" for name in _UNKNOWNS}
-    return with_columns(state.join(received, "src", "left"), **responses).drop(*sums)
+    return with_columns(state.join(received.hint("merge"), "src", "left"), **responses).drop(*sums)
 
 
 def _stepped(state: DataFrame, name: str, keep: float, step: float) -> DataFrame:
