@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import itertools
 import random
+import re
 from collections import Counter, defaultdict
 from pathlib import Path
 
@@ -10,7 +11,7 @@ import pytest
 from pyspark.ml import PipelineModel
 
 from tests.brute_force import table_rows
-from tests.support import bag, duckdb_rows, rows_of, write_tables
+from tests.support import bag, duckdb_rows, final_plan, rows_of, settings, write_tables
 from warchest.analytics.donors import donor_gifts
 from warchest.functions.names import generation, plain_words, surname_first
 from warchest.learning import behaviour, categories, matching
@@ -49,6 +50,24 @@ def test_a_thousand_categories_are_all_learned(spark, tmp_path):
     assert found.where("predicted_category = category_desc").count() == 1000
 
 
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_more_expenditures_are_scored_by_more_tasks(spark, tmp_path, output, monkeypatch, broadcast_limit):
+    filed = [("bus fare", "Travel"), ("bus", "Travel"), ("bus ad", "Media")]
+    rows = [{"purpose": text, "name": None, "transaction_amt": None, "category_desc": label} for text, label in filed]
+    tables = TableFolder(spark, write_tables(tmp_path / "in", operating_expenditures=rows))
+    model = categories.CategoryModel.fit(tables.dataset("operating_expenditures")).save(Warehouse(spark, output))
+    # The known tokens are "bus", "ad" and the size, out of a vocabulary of four.
+    travel, media = 2 / 3 * 2.05 * 0.05 * 2.05 / 5.2**3, 1 / 3 * 1.05**3 / 3.2**3
+
+    monkeypatch.setattr(categories, "SCORES_PER_TASK", 20, raising=False)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        for size in (110, 220):
+            bills = spark.range(size).selectExpr("'bus ad' AS purpose", "string(id) AS name", "NULL AS transaction_amt")
+            found = model.predict(bills)
+            assert set(re.findall(r"input#\d+, (\d+)\), REPARTITION_BY_NUM", final_plan(found))) == {str(size // 10)}
+            assert [row[3:] for row in found.collect()] == [("Media", pytest.approx(media / (travel + media)))] * size
+
+
 def test_a_hundred_committees_count_as_a_hundred(spark, tmp_path):
     tables = write_tables(tmp_path, individual_contributions=[{"cmte_id": f"C{n % 100}"} for n in range(150)])
     assert behaviour.donor_habits(donor_gifts(TableFolder(spark, tables))).first().breadth == pytest.approx(np.log(100))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,9 @@ from warchest.sources.warehouse import Warehouse
 
 SMOOTHING = 0.05
 
+# A task scores about this many pairs of an input and a category at most, which bounds the memory it needs.
+SCORES_PER_TASK = 500_000
+
 _FOLDER = "models/expenditure_category"
 _TOKENS = r"""array_distinct(concat(
     transform(regexp_extract_all(upper(coalesce(purpose, '')), r'(\p{L}+|\p{N}+)'), word -> concat('purpose ', word)),
@@ -99,15 +103,22 @@ class CategoryModel:
         """``expenditures`` with a ``predicted_category`` and the model's ``confidence`` in it.
 
         Equal inputs are scored once, against the categories that have seen any of their tokens. An input that shares
-        no token with any category gets the commonest one.
+        no token with any category gets the commonest one. Scoring multiplies rows, which adaptive execution does not
+        foresee, so the number of tasks follows from the number of scores.
         """
+        needed = math.ceil(expenditures.count() * self.categories.count() / SCORES_PER_TASK)
+        tasks = max(needed, expenditures.sparkSession.sparkContext.defaultParallelism)
         rows = expenditures.selectExpr("*", f"{_TOKENS} AS tokens")
         rows = rows.selectExpr("*", f"{fingerprint(['tokens'])} AS input")
-        tokens = rows.selectExpr("input", "explode(tokens) AS token").distinct()
-        gains = aggregate(balanced_join(tokens, self.evidence, ["token"]), ["input", "category"], gain="sum(gain)")
-        known = balanced_join(tokens, self.evidence.select("token").distinct(), ["token"], "left_semi")
-        scores = balanced_join(gains, self.categories, ["category"])
-        scores = balanced_join(scores, aggregate(known, ["input"], known="count(*)"), ["input"])
+        inputs = rows.select("input", "tokens").repartition(tasks, "input").distinct()
+        tokens = inputs.selectExpr("input", "explode(tokens) AS token")
+        # One row of each token is marked, so that the same join counts the tokens of an input that the model knows.
+        evidence = self.evidence.selectExpr("*", "category = min(category) OVER (PARTITION BY token) AS marked")
+        # Spark leaves this shuffle out where the evidence is small enough to broadcast.
+        matched = balanced_join(tokens, evidence, ["token"]).repartition(tasks, "input")
+        gains = aggregate(matched, ["input", "category"], gain="sum(gain)", marks="count_if(marked)")
+        scores = balanced_join(gains, self.categories, ["category"]).repartition(tasks, "input")
+        scores = scores.selectExpr("*", "sum(marks) OVER (PARTITION BY input) AS known")
         scores = scores.selectExpr("input", "category", "ln(share) + double(known * unseen + gain) AS score")
         odds = scores.selectExpr("*", "exp(score - max(score) OVER (PARTITION BY input)) AS odds")
         best = aggregate(odds, ["input"], best="min(struct(-score, category)).category", posterior="1 / sum(odds)")
