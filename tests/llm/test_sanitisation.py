@@ -11,8 +11,8 @@ from collections import Counter, defaultdict
 import pytest
 
 from tests.llm.support import frame, in_id_order, prose, stored_rows, write_corpus
-from tests.support import final_plan
-from warchest.llm import queries
+from tests.support import final_plan, settings
+from warchest.llm import queries, sanitisation
 from warchest.llm.identifiers import Identifier
 from warchest.llm.sanitisation import Policy, sanitise
 
@@ -141,3 +141,25 @@ def test_risky_terms_equal_counting_by_hand(spark, alpha):
         found = in_id_order(sanitise(frame(spark, texts), policy), "text", "spans")
         assert [{text[s.start : s.end] for s in spans if s.kind == "term"} for text, spans in found] == hidden
     assert any(expected)
+
+
+def test_texts_without_an_identifier_are_neither_shuffled_nor_stored(spark, tmp_path, monkeypatch):
+    moved = set()
+
+    def recording(step):
+        def recorded(rows, *arguments, **options):
+            if "text" in rows.columns:
+                moved.update(row.text for row in rows.select("text").collect())
+            return step(rows, *arguments, **options)
+
+        return recorded
+
+    for name in {"aggregate", "balanced_join", "shuffled_join", "materialize"} & vars(sanitisation).keys():
+        monkeypatch.setattr(sanitisation, name, recording(getattr(sanitisation, name)))
+    letters = ["Quillon zq@example.org", "zq@example.org Quillon"]
+    crowd = [f"the market {prose(5, seed)}" for seed in range(200)]
+    corpus = write_corpus(tmp_path, documents=[*letters, *["the Quillon"] * 2, *crowd])
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        spans = in_id_order(queries.personal_data(spark, corpus), "spans")
+    assert spans[2:] == ["term:4:11"] * 2 + [""] * 200
+    assert moved == set(letters)

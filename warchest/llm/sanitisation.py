@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 from warchest.llm.expressions import BETWEEN_TERMS, TERM, distinct_terms, let, record, whole_text
 from warchest.llm.frames import attach, key_of
 from warchest.llm.identifiers import PERSONAL_IDENTIFIERS, Identifier, find_identifiers
+from warchest.llm.sieve import sieved
 from warchest.llm.spans import matches, replaced
-from warchest.operators.joins import balanced_join
+from warchest.operators.joins import balanced_join, shuffled_join
 from warchest.operators.rows import aggregate
 from warchest.sources.files import materialize
 
@@ -78,16 +79,15 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     candidates = materialize(_candidates(docs, texts, rows, policy), "candidate-terms")
     risks = _with_broader(materialize(_risky_terms(candidates, rows, policy), "risky-terms"), policy)
     established = materialize(_established_terms(risks, policy), "established-terms")
-    others = materialize(_other_exposed_texts(docs, texts, established), "exposed-texts")
-    replacements = _replacements(texts, candidates, risks, established)
-    texts = _with_term_spans(texts.drop("copies"), replacements, ["key", "term"])
-    others = others.withColumn("found", F.array().cast(texts.schema["found"].dataType))
-    texts = texts.unionByName(_with_term_spans(others, established, ["term"]))
-    spans = F.concat(F.transform("found", _identifier_span), F.coalesce("term_spans", F.array()))
-    texts = texts.select("key", "text", F.sort_array(spans).alias("spans"))
-    sanitised = replaced(texts.text, texts.spans, lambda span: span.replacement)
-    docs = attach(docs, key_of("text"), texts.select("key", "spans", sanitised.alias("sanitised")), "left")
-    return docs.withColumns({"spans": F.coalesce("spans", F.array()), "sanitised": F.coalesce("sanitised", "text")})
+    replacements = materialize(_replacements(texts, candidates, risks, established), "replacements")
+    own = texts.select("key", "found").join(_term_spans(_blanked(texts), replacements, ["key", "term"]), "key", "left")
+    hidden = own.unionByName(_term_spans_elsewhere(docs, texts, established), allowMissingColumns=True)
+    identifiers = F.coalesce(F.transform("found", _identifier_span), F.array())
+    spans = F.sort_array(F.concat(identifiers, F.coalesce("term_spans", F.array())))
+    docs = attach(docs, key_of("text"), hidden.select("key", spans.alias("spans")), "left")
+    sanitised = replaced(whole_text(), F.col("spans"), lambda span: span.replacement)
+    sanitised = F.when(F.isnull("spans"), F.col("text")).otherwise(sanitised)
+    return docs.drop("sanitised").withColumns({"spans": F.coalesce("spans", F.array()), "sanitised": sanitised})
 
 
 def _entity(span: Column) -> Column:
@@ -122,11 +122,16 @@ def _candidates(docs: DataFrame, texts: DataFrame, rows: int, policy: Policy) ->
     """Each mention with each ``term`` or generalisation of its whole text, and the ``term_rows`` that hold it.
 
     A pair is left out only if the term is so common that it would be safe even if every row of the entity held it.
+    That limit rises with the entity's rows, so a term beyond it for the commonest entity of a text is never paired.
     """
     term = F.explode(_with_generalisations(distinct_terms(whole_text()), policy)).alias("term")
     frequencies = aggregate(docs.select(term), ["term"], term_rows="count(*)")
-    terms = balanced_join(texts.select("key", term), frequencies, ["term"])
-    pairs = balanced_join(terms, materialize(_mentions(texts), "mentions"), ["key"])
+    mentions = materialize(_mentions(texts), "mentions")
+    # Rounded up, so that the exact test below decides every close case.
+    limit = f"ceil({rows} * pow(max(entity_rows) / {rows or 1}, {1 / policy.alpha}D))"
+    texts = shuffled_join(texts.select("key", "text"), aggregate(mentions, ["key"], most_rows=limit), ["key"])
+    terms = shuffled_join(texts.select("key", "most_rows", term), frequencies, ["term"])
+    pairs = shuffled_join(terms.where("term_rows <= most_rows").drop("most_rows"), mentions, ["key"])
     return pairs.where(_is_risky(F.least("entity_rows", "term_rows"), rows, policy))
 
 
@@ -156,17 +161,25 @@ def _established_terms(risks: DataFrame, policy: Policy) -> DataFrame:
     return _safest(risks.where(F.lit(policy.everywhere) & (risks.texts >= policy.min_texts_elsewhere)), ["term"])
 
 
+def _matching(terms: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFrame:
+    """``terms`` joined to ``wanted``. Nearly all terms are harmless, and those are dropped ahead of the shuffle."""
+    return shuffled_join(sieved(terms, wanted, on), wanted, on)
+
+
 def _holders(texts: DataFrame, terms: DataFrame) -> DataFrame:
     """The rows of ``terms``, each with the ``key`` of every one of ``texts`` that holds its ``term``."""
-    return balanced_join(texts.select("key", F.explode(distinct_terms(texts.text)).alias("term")), terms, ["term"])
+    return _matching(texts.select("key", F.explode(distinct_terms(texts.text)).alias("term")), terms, ["term"])
+
 
+def _term_spans_elsewhere(docs: DataFrame, texts: DataFrame, established: DataFrame) -> DataFrame:
+    """The ``key`` and ``term_spans`` of each text without an identifier that holds an ``established`` term.
 
-def _other_exposed_texts(docs: DataFrame, texts: DataFrame, established: DataFrame) -> DataFrame:
-    """The ``key`` and ``text`` of each different text without an identifier that holds an ``established`` term."""
+    These can be most of the corpus, so they are searched where they are read, and are neither shuffled nor stored.
+    """
     corpus = docs.select(key_of("text").alias("key"), whole_text().alias("text"))
     keys = _holders(corpus, established).select("key").distinct().join(texts, "key", "left_anti")
-    exposed = balanced_join(corpus, materialize(keys, "exposed-keys"), ["key"], "left_semi", nulls_match=True)
-    return aggregate(exposed, ["key"], text="first(text)")
+    keys = materialize(keys, "exposed-keys")
+    return _term_spans(sieved(corpus, keys, ["key"]), established, ["term"]).join(keys, "key")
 
 
 def _replacements(texts: DataFrame, candidates: DataFrame, risks: DataFrame, established: DataFrame) -> DataFrame:
@@ -175,15 +188,20 @@ def _replacements(texts: DataFrame, candidates: DataFrame, risks: DataFrame, est
     return _safest(own.unionByName(_holders(texts, established)), ["key", "term"])
 
 
-def _with_term_spans(texts: DataFrame, replacements: DataFrame, on: Sequence[str]) -> DataFrame:
-    """``texts`` with the ``term_spans`` of all occurrences of the terms to replace, except inside an identifier."""
+def _blanked(texts: DataFrame) -> DataFrame:
+    """The ``key`` of each of ``texts``, and its ``text`` with as many spaces in place of each identifier."""
     remainder = replaced(texts.text, texts.found, lambda span: F.repeat(F.lit(" "), span.end - span.start))
-    passages = texts.select("key", F.explode(let(remainder, lambda bound: matches(bound, _PASSAGE))).alias("passage"))
+    return texts.select("key", remainder.alias("text"))
+
+
+def _term_spans(texts: DataFrame, replacements: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Each ``key`` with the ``term_spans`` of all occurrences of the terms to replace. Texts may repeat."""
+    passage = F.explode(let(texts.text, lambda bound: matches(bound, _PASSAGE)))
+    passages = texts.select("key", passage.alias("passage"))
     terms = passages.select("key", F.col("passage.start").alias("at"), F.inline(matches(F.col("passage.value"), TERM)))
     terms = terms.selectExpr("key", "at + start AS start", "at + end AS end", "lower(value) AS term")
     span = f"struct(start, end, '{TERM_KIND}' AS kind, coalesce(broader, '{REMOVED}') AS replacement)"
-    spans = aggregate(balanced_join(terms, replacements, on), ["key"], term_spans=f"collect_list({span})")
-    return texts.join(spans, "key", "left")
+    return aggregate(_matching(terms, replacements, on), ["key"], term_spans=f"collect_set({span})")
 
 
 def _identifier_span(span: Column) -> Column:
