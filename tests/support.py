@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import io
 import random
+import uuid
 import zipfile
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping
@@ -11,6 +12,7 @@ from contextlib import contextmanager
 from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
+from typing import NamedTuple
 
 import duckdb
 import pyarrow as pa
@@ -169,3 +171,26 @@ def final_plan(frame: DataFrame) -> str:
     with settings(frame.sparkSession, {"spark.sql.maxMetadataStringLength": "10000"}):
         frame.collect()
         return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+class Stage(NamedTuple):
+    rows_read: int
+    rows_shuffled: int
+    bytes_shuffled: int
+
+
+@contextmanager
+def stages_run(spark: SparkSession) -> Iterator[list[Stage]]:
+    """A list that holds, once the block has ended, the stages that ran for it."""
+    context, group, stages = spark.sparkContext, uuid.uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield stages
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    ids = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    for stage in map(store.lastStageAttempt, sorted(ids)):
+        if stage.numCompleteTasks():
+            stages.append(Stage(stage.inputRecords(), stage.shuffleWriteRecords(), stage.shuffleWriteBytes()))

@@ -7,7 +7,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import assert_matches_sql, bag, collected, line, rows_of, write_tables
+from tests.support import assert_matches_sql, bag, collected, line, rows_of, settings, stages_run, write_tables
 from warchest.plans import models_sql
 from warchest.plans.models import Models
 from warchest.sources.inputs import TableFolder
@@ -149,3 +149,44 @@ def test_a_running_stream_publishes_after_each_file_that_lands(spark, tmp_path,
             assert rows_of(totals.live_candidate_totals(warehouse).read(), "total_contributions") == bag([100 * landed])
     finally:
         query.stop()
+
+
+def numbered_gifts(spark, folder, sub_ids):
+    tables = write_tables(folder, individual_contributions=[{"sub_id": sub_id} for sub_id in sub_ids])
+    return TableFolder(spark, tables).dataset(GIFTS)
+
+
+@pytest.mark.parametrize("broadcast_limit", ["-1", "10m"])
+def test_a_batch_of_gifts_is_read_once_and_shuffled_once_without_its_copies(spark, tmp_path, output, broadcast_limit):
+    store = records.distinct_gifts(Warehouse(spark, output))
+    store(numbered_gifts(spark, tmp_path / "a", range(300)), 0)
+    batch = numbered_gifts(spark, tmp_path / "b", [*range(200, 700), *[699] * 1000])
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}), stages_run(spark) as stages:
+        store(batch, 1)
+    assert sorted((stage.rows_read, stage.rows_shuffled) for stage in stages) == [(0, 0), (300, 300), (1500, 500)]
+    assert rows_of(spark.read.parquet(f"{output}/live/distinct_contributions"), "sub_id") == bag(*zip(range(700)))
+
+
+def test_a_small_batch_of_gifts_does_not_shuffle_a_long_history(spark, tmp_path, output):
+    store = records.distinct_gifts(Warehouse(spark, output))
+    store(numbered_gifts(spark, tmp_path / "a", range(20_000)), 0)
+    batch = numbered_gifts(spark, tmp_path / "b", [5, -1, -1])
+    with stages_run(spark) as stages:
+        store(batch, 1)
+    assert sum(stage.rows_shuffled for stage in stages) < 100
+    stored = spark.read.parquet(f"{output}/live/distinct_contributions")
+    assert rows_of(stored.where("batch_id = 1"), "sub_id") == bag([-1])
+
+
+def test_gifts_are_copies_only_if_equal_in_every_column_nulls_included(spark, tmp_path, output):
+    # These gifts are made up for the test.
+    empty = dict.fromkeys("cmte_id amndt_ind rpt_tp state transaction_amt transaction_tp name zip_code".split())
+    varied = [{}, {"employer": ""}, {"employer": "X"}, {"employer": "x"}, {"occupation": "X"}, {"cycle_year": 2022}]
+    gifts = [empty, *({"sub_id": 1, **columns} for columns in varied)]
+    store = records.distinct_gifts(Warehouse(spark, output))
+    for batch_id, rows in enumerate([[], gifts[:3] * 2, [], gifts * 2, gifts]):
+        batch = TableFolder(spark, write_tables(tmp_path / str(batch_id), individual_contributions=rows)).dataset(GIFTS)
+        store(batch, batch_id)
+    stored = spark.read.parquet(f"{output}/live/distinct_contributions")
+    assert rows_of(stored, *batch.columns) == rows_of(batch)
+    assert dict(stored.groupBy("batch_id").count().collect()) == {1: 3, 3: 4}

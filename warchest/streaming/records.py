stream_dedup_contributions: shuffle each batch once

Symptom: Every batch was cached, counted and scanned again for two joins, and its full rows crossed the network twice.
Evidence: On 1.47 million gifts the job ran 32 stages with 8 scans of cached batches and wrote 432 MB of shuffle; rows were dealt by all columns to drop copies, then by fingerprint to meet the earlier rows.
Fix: Drop copies by fingerprint, so the same shuffle serves the join. Cache a batch and filter the earlier fingerprints by it only once they outweigh it.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 922 -> 529 s, shuffle 4.74 -> 4.30 GB, spill 0.00 -> 0.00 GB, read 8.55 -> 1.14 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 226 -> 193 MB; at 6 GB of input CPU 4144 -> 2566 s, shuffle 28.91 -> 26.76 GB, spill 10.63 -> 10.63 GB, read 52.30 -> 7.16 GB, longest task 41 -> 30 s, peak JVM execution memory of a task 885 -> 885 MB; with hot keys, at 1 GB of input CPU 886 -> 532 s, shuffle 4.72 -> 4.29 GB, spill 0.00 -> 0.00 GB, read 8.49 -> 1.14 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 226 -> 193 MB.

@@ -22,6 +22,10 @@ from warchest.sources.warehouse import Warehouse, record_schema
 from warchest.streaming.replay import DELIVERIES, Sink, replay
 
 _GIFTS = "individual_contributions"
+# The halves of a fingerprint. Spark sorts two numbers much faster than one struct.
+_CONTENT = ["high", "low"]
+# The planner puts a source of unknown size at exabytes.
+_UNKNOWN_BYTES = 1 << 50
 
 
 def stream_line_ingest(
@@ -87,25 +91,39 @@ def typed_records(datasets: Sequence[Dataset], warehouse: Warehouse) -> Sink:
 def distinct_gifts(warehouse: Warehouse) -> Sink:
     """A sink that appends each row the first time it is seen, however long ago.
 
-    Copies within a batch are combined before the shuffle. Of the earlier rows only the fingerprints are read, and those
-    are filtered by the batch's own, so that a small batch shuffles none of them.
+    A batch is shuffled once, by fingerprint, and copies within it are combined before that. Of the earlier rows only
+    the fingerprints are read. Once those outweigh the batch they are filtered by its own, so that a small batch
+    shuffles only the ones it repeats.
     """
 
     def store(gifts: DataFrame, batch_id: int) -> None:
         table = _distinct_gift_table(warehouse, gifts.schema)
-        batch = gifts.distinct().selectExpr("*", f"{fingerprint(gifts.columns)} AS content").persist()
+        earlier = table.read().where(f"batch_id < {batch_id}").select("content.*")
+        batch = gifts.selectExpr(f"{fingerprint(gifts.columns)} AS content", "struct(*) AS gift")
+        batch = aggregate(batch.select("content.*", "gift"), _CONTENT, gift="first(gift)")
         try:
-            # Counting fills the cache, which tells the planner the true size of the batch.
-            if batch.count():
-                earlier = table.read().where(f"batch_id < {batch_id}").select("content")
-                first_seen = batch.join(earlier.join(batch, "content", "left_semi"), "content", "left_anti")
-                table.replace(first_seen.selectExpr("*", f"{batch_id}L AS batch_id"))
+            if _planned_bytes(earlier) > _planned_bytes(gifts):
+                # Counting fills the cache, which tells the planner the true size of the batch.
+                if not batch.persist().count():
+                    return
+                earlier = earlier.join(batch, _CONTENT, "left_semi")
+            # The earlier fingerprints grow with the table, so they are never broadcast.
+            seen = earlier.selectExpr("*", "true AS seen").hint("merge")
+            # Spark would move an anti join ahead of the grouping, and so send all copies of a row to one task.
+            first_seen = batch.join(seen, _CONTENT, "left").where("seen IS NULL")
+            table.replace(first_seen.selectExpr("gift.*", "struct(high, low) AS content", f"{batch_id}L AS batch_id"))
         finally:
             batch.unpersist()
 
     return store
 
 
+def _planned_bytes(rows: DataFrame) -> int:
+    """The size that the planner expects of ``rows`` without reading them; 0 if their source reports none."""
+    size = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    return size if size < _UNKNOWN_BYTES else 0
+
+
 def _distinct_gift_table(warehouse: Warehouse, gifts: StructType) -> Table:
     schema = f"{gifts.toNullable().toDDL()}, content STRUCT<high: BIGINT, low: BIGINT>, batch_id BIGINT"
     return warehouse.table("live/distinct_contributions", schema, "batch_id")
