@@ -11,8 +11,8 @@ from collections import Counter, defaultdict
 import pytest
 
 from tests.llm.support import frame, in_id_order, prose, stored_rows, write_corpus
-from tests.support import final_plan, settings
-from warchest.llm import queries, sanitisation
+from tests.support import bag, final_plan, rows_of, settings, stages_run
+from warchest.llm import queries, sanitisation, sieve
 from warchest.llm.identifiers import Identifier
 from warchest.llm.sanitisation import Policy, sanitise
 
@@ -163,3 +163,28 @@ def test_texts_without_an_identifier_are_neither_shuffled_nor_stored(spark, tmp_
         spans = in_id_order(queries.personal_data(spark, corpus), "spans")
     assert spans[2:] == ["term:4:11"] * 2 + [""] * 200
     assert moved == set(letters)
+
+
+def test_neither_common_terms_nor_those_of_other_texts_are_shuffled_text_by_text(spark, tmp_path):
+    common = " ".join(f"word{number}" for number in range(300))
+    letters = [f"n{number}@example.org {common}" for number in range(100)]
+    crowd = [f"example org {common} " + " ".join(f"only{text}x{at}" for at in range(300)) for text in range(100)]
+    corpus = write_corpus(tmp_path, documents=[*letters, *crowd])
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), stages_run(spark) as stages:
+        found = in_id_order(queries.personal_data(spark, corpus), "spans")
+    assert found == [f"email:0:{letter.index(' ')}" for letter in letters] + [""] * 100
+    assert sum(stage.rows_shuffled for stage in stages) < 10_000
+
+
+@pytest.mark.parametrize("overfull", [False, True])
+def test_filters_that_are_too_small_for_the_corpus_change_no_result(spark, monkeypatch, overfull):
+    if overfull:
+        monkeypatch.setattr(sanitisation, "COMMON_TERMS", 2)
+        monkeypatch.setattr(sieve, "SIEVE_WORDS", 1)
+    # Quillon is too common to reveal the address in one text, and still reveals the one in forty.
+    letters = {f"the Quillon{'.' * at} zq@example.org": f"the [REMOVED]{'.' * at} [EMAIL]" for at in range(40)}
+    odd = {"the Quillon Xanthe once@example.org": "the Quillon [REMOVED] [EMAIL]", None: None, "": "", " ": " "}
+    texts = [*letters, *odd, *odd, *[f"the example org {prose(5, seed)}" for seed in range(100)]]
+    docs = frame(spark, [{"doc_id": at % 3 or None, "text": text} for at, text in enumerate(texts)])
+    found = rows_of(sanitise(docs, Policy(everywhere=False)), "doc_id", "sanitised")
+    assert found == bag(*([at % 3 or None, (letters | odd).get(text, text)] for at, text in enumerate(texts)))

personal_data: drop terms that cannot be risky before the shuffle

Symptom: Sanitising 0.51 GB of documents wrote and read 559 MB of shuffle.
Evidence: 305 MB of it served one join: the counts of all 2.5 million terms, shuffled twice, and 6.0 million terms of the texts with an identifier, of which 348,000 were rare enough to keep.
Fix: Filter both sides of that join where they are read. Count only terms that pass a Bloom filter of the texts with an identifier, and drop too common terms from those texts with a list of at most 50,000. Both broadcasts have a fixed bound, and the exact join still decides.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 1211 -> 974 s, shuffle 0.49 -> 0.30 GB, spill 0.00 -> 0.00 GB, read 3.15 -> 3.20 GB, longest task 24 -> 22 s, peak JVM execution memory of a task 186 -> 103 MB; at 6 GB of input CPU 7310 -> 6054 s, shuffle 4.00 -> 2.46 GB, spill 0.00 -> 0.00 GB, read 31.32 -> 31.67 GB, longest task 55 -> 48 s, peak JVM execution memory of a task 319 -> 138 MB; with hot keys, at 0.6 GB of input CPU 620 -> 590 s, shuffle 0.22 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 0.94 -> 0.96 GB, longest task 12 -> 15 s, peak JVM execution memory of a task 118 -> 105 MB.

@@ -25,6 +25,11 @@ from warchest.sources.files import materialize
 TERM_KIND = "term"
 REMOVED = "[REMOVED]"
 
+# The list of common terms is bounded in number and length, so it is safe to broadcast for a corpus of any size.
+COMMON_TERMS, COMMON_TERM_BYTES = 50_000, 32
+# Only terms in this share of the rows are ranked for that list, so the ranking does not grow with the corpus either.
+COMMON_SHARE = 1e-4
+
 # Terms are located passage by passage, so that no row holds all those of a long text.
 _PASSAGE = f"{TERM}(?:{BETWEEN_TERMS}{TERM}){{0,255}}+"
 
@@ -123,18 +128,28 @@ def _candidates(docs: DataFrame, texts: DataFrame, rows: int, policy: Policy) ->
 
     A pair is left out only if the term is so common that it would be safe even if every row of the entity held it.
     That limit rises with the entity's rows, so a term beyond it for the commonest entity of a text is never paired.
+    Terms that none of ``texts`` holds need no count, and are dropped where they are read.
     """
     term = F.explode(_with_generalisations(distinct_terms(whole_text()), policy)).alias("term")
-    frequencies = aggregate(docs.select(term), ["term"], term_rows="count(*)")
+    counted = sieved(docs.select(term), texts.select(term), ["term"])
+    frequencies = materialize(aggregate(counted, ["term"], term_rows="count(*)"), "term-counts")
     mentions = materialize(_mentions(texts), "mentions")
     # Rounded up, so that the exact test below decides every close case.
     limit = f"ceil({rows} * pow(max(entity_rows) / {rows or 1}, {1 / policy.alpha}D))"
     texts = shuffled_join(texts.select("key", "text"), aggregate(mentions, ["key"], most_rows=limit), ["key"])
-    terms = shuffled_join(texts.select("key", "most_rows", term), frequencies, ["term"])
+    terms = _without_common(texts.select("key", "most_rows", term), frequencies, rows)
+    terms = shuffled_join(terms, frequencies, ["term"])
     pairs = shuffled_join(terms.where("term_rows <= most_rows").drop("most_rows"), mentions, ["key"])
     return pairs.where(_is_risky(F.least("entity_rows", "term_rows"), rows, policy))
 
 
+def _without_common(terms: DataFrame, frequencies: DataFrame, rows: int) -> DataFrame:
+    """``terms`` less the commonest ones, where those are in more than ``most_rows``. They make up most of any text."""
+    common = frequencies.where(f"term_rows >= {int(rows * COMMON_SHARE)} AND octet_length(term) <= {COMMON_TERM_BYTES}")
+    common = common.orderBy(F.desc("term_rows"), "term").limit(COMMON_TERMS).withColumnRenamed("term", "common")
+    return terms.join(F.broadcast(common), F.expr("term = common AND term_rows > most_rows"), "left_anti")
+
+
 def _risky_terms(candidates: DataFrame, rows: int, policy: Policy) -> DataFrame:
     """Each ``entity`` with each ``term`` or generalisation that discloses too much of it."""
     pair = ["entity", "term", "entity_rows", "term_rows"]
