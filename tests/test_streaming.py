@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.support import assert_matches_sql, bag, collected, line, rows_of, settings, stages_run, write_tables
+from warchest.datasets import DATASETS
 from warchest.plans import models_sql
 from warchest.plans.models import Models
 from warchest.sources.inputs import TableFolder
@@ -190,3 +191,37 @@ def test_gifts_are_copies_only_if_equal_in_every_column_nulls_included(spark, tm
     stored = spark.read.parquet(f"{output}/live/distinct_contributions")
     assert rows_of(stored, *batch.columns) == rows_of(batch)
     assert dict(stored.groupBy("batch_id").count().collect()) == {1: 3, 3: 4}
+
+
+def test_a_batch_of_lines_is_surveyed_in_one_pass(spark, tmp_path, output):
+    raw_lines = [{"dataset": GIFTS, "raw_line": raw} for raw in (line(GIFTS), b" ")]
+    batch = TableFolder(spark, write_tables(tmp_path / "in", bulk_lines=raw_lines)).lines()
+    store = records.typed_records(list(DATASETS.values()), Warehouse(spark, output))
+    with stages_run(spark) as stages:
+        store(batch, 0)
+    # One stage fills the cache, one surveys it, and one parses the only dataset in it.
+    assert sum(stage.rows_read > 0 for stage in stages) == 3
+
+
+def test_odd_downloads_are_accounted_for_line_by_line(spark, tmp_path, output):
+    # These lines, the corrupted one included, are made up for the test. Day 3,000,000 is in the year 10183.
+    day, far_day, gift = date(2024, 8, 1), 3_000_000, line(GIFTS, transaction_amt=5)
+    downloads = {
+        (GIFTS, 2024, day): [gift, gift, line(GIFTS, state="CAL", transaction_amt=7)],
+        (GIFTS, 2022, day): [b"", b" '\xff\r", b""],
+        (GIFTS, None, None): [gift, b" ", None],
+        (GIFTS, 2020, far_day): [b" "],
+        (GIFTS, 2018, day): [None],
+        ("unknown", 2024, day): [gift, b" "],
+        (None, 2024, day): [gift, b" "],
+    }
+    columns = ["dataset", "cycle_year", "run_date", "raw_line"]
+    lines = [dict(zip(columns, [*key, raw]), line_id=1) for key, raw_lines in downloads.items() for raw in raw_lines]
+    tables = write_tables(tmp_path / "in", bulk_lines=lines)
+    found = records.stream_line_ingest(spark, tables, datasets=[GIFTS], deliveries=2, output=output)
+    assert rows_of(found.withColumn("run_date", found.run_date.cast("string"))) == bag(
+        [GIFTS, 2024, "2024-08-01", 2, 1, 0, 10],
+        [GIFTS, 2022, "2024-08-01", 0, 0, 3, None],
+        [GIFTS, None, None, 1, 0, 1, 5],
+        [GIFTS, 2020, "+10183-09-21", 0, 0, 1, None],
+    )

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.types import StructType
 
 from warchest.datasets import Dataset, select_datasets
@@ -13,7 +13,7 @@ from warchest.functions.money import total
 from warchest.functions.text import holds_record
 from warchest.ingest.loading import IS_LOADED, IS_REJECTED, OUTCOME, record_figures
 from warchest.operators.records import parse_records
-from warchest.operators.rows import aggregate, union_all
+from warchest.operators.rows import aggregate, listed_rows, union_all, with_columns
 from warchest.runs import side_by_side
 from warchest.sources.downloads import DOWNLOAD_COLUMNS, lines_of
 from warchest.sources.inputs import TableFolder, open_tables
@@ -22,6 +22,7 @@ from warchest.sources.warehouse import Warehouse, record_schema
 from warchest.streaming.replay import DELIVERIES, Sink, replay
 
 _GIFTS = "individual_contributions"
+_BLANK_LINES = "dataset STRING, cycle_year INT, run_date DATE, blank_lines BIGINT, batch_id BIGINT"
 # The halves of a fingerprint. Spark sorts two numbers much faster than one struct.
 _CONTENT = ["high", "low"]
 # The planner puts a source of unknown size at exabytes.
@@ -78,9 +79,10 @@ def typed_records(datasets: Sequence[Dataset], warehouse: Warehouse) -> Sink:
             tables[dataset.name].replace(records.selectExpr("*", OUTCOME))
 
         try:
-            blank = batch.where(f"NOT {holds_record('raw_line')}")
-            blank_lines.replace(aggregate(blank, [*DOWNLOAD_COLUMNS, "batch_id"], blank_lines="count(*)"))
-            present = {row.dataset for row in batch.select("dataset").distinct().collect()}
+            downloads = _downloads_in(batch)
+            if blank := [(*download, batch_id) for download in downloads if download.blank_lines]:
+                blank_lines.replace(listed_rows(warehouse.spark, blank, _BLANK_LINES))
+            present = {download.dataset for download in downloads}
             side_by_side(warehouse.spark, store_dataset, [dataset for dataset in datasets if dataset.name in present])
         finally:
             batch.unpersist()
@@ -118,6 +120,13 @@ def distinct_gifts(warehouse: Warehouse) -> Sink:
     return store
 
 
+def _downloads_in(lines: DataFrame) -> list[Row]:
+    """The downloads in ``lines`` with their ``blank_lines``: at most one per dataset, cycle and calendar day."""
+    downloads = aggregate(lines, DOWNLOAD_COLUMNS, blank_lines=f"count_if(NOT {holds_record('raw_line')})")
+    # Python's dates end with the year 9999, and Spark's do not.
+    return with_columns(downloads, run_date="CAST(run_date AS STRING)").collect()
+
+
 def _planned_bytes(rows: DataFrame) -> int:
     """The size that the planner expects of ``rows`` without reading them; 0 if their source reports none."""
     size = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
@@ -135,5 +144,4 @@ def _record_table(warehouse: Warehouse, dataset: Dataset) -> Table:
 
 
 def _blank_line_table(warehouse: Warehouse) -> Table:
-    schema = "dataset STRING, cycle_year INT, run_date DATE, blank_lines BIGINT, batch_id BIGINT"
-    return warehouse.table("live/blank_lines", schema, "batch_id")
+    return warehouse.table("live/blank_lines", _BLANK_LINES, "batch_id")
