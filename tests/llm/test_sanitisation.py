@@ -188,3 +188,12 @@ def test_filters_that_are_too_small_for_the_corpus_change_no_result(spark, monke
     docs = frame(spark, [{"doc_id": at % 3 or None, "text": text} for at, text in enumerate(texts)])
     found = rows_of(sanitise(docs, Policy(everywhere=False)), "doc_id", "sanitised")
     assert found == bag(*([at % 3 or None, (letters | odd).get(text, text)] for at, text in enumerate(texts)))
+
+
+def test_terms_of_an_identifier_in_one_text_are_not_grouped_and_joined_back(spark, tmp_path):
+    letters = [f"n{text}@example.org " + " ".join(f"only{text}x{at}" for at in range(100)) for text in range(50)]
+    corpus = write_corpus(tmp_path, documents=[*letters, letters[0], None])
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), stages_run(spark) as stages:
+        found = in_id_order(queries.personal_data(spark, corpus), "spans")
+    assert [spans.count("term") for spans in found] == [100] * 51 + [0]
+    assert sum(stage.rows_shuffled >= 5000 for stage in stages) <= 10

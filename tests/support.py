@@ -176,7 +176,6 @@ def final_plan(frame: DataFrame) -> str:
 class Stage(NamedTuple):
     rows_read: int
     rows_shuffled: int
-    bytes_shuffled: int
 
 
 @contextmanager
@@ -191,6 +190,7 @@ def stages_run(spark: SparkSession) -> Iterator[list[Stage]]:
     context._jsc.sc().listenerBus().waitUntilEmpty()
     tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
     ids = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
-    for stage in map(store.lastStageAttempt, sorted(ids)):
+    # A long session forgets its skipped stages first.
+    for stage in map(store.lastStageAttempt, filter(tracker.getStageInfo, sorted(ids))):
         if stage.numCompleteTasks():
-            stages.append(Stage(stage.inputRecords(), stage.shuffleWriteRecords(), stage.shuffleWriteBytes()))
+            stages.append(Stage(stage.inputRecords(), stage.shuffleWriteRecords()))

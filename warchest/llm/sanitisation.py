personal_data: stop reshuffling risky pairs that are already settled

Symptom: The pairs of an identifier and a term crossed the network again at each step from counting to replacing.
Evidence: 340,000 pairs cost 71 MB of shuffle: all were grouped and joined back to their texts, though 276,000 belong to an identifier found in one text, and the join for broader terms ran twice.
Fix: Group and join back only the pairs of identifiers that several texts share. Work out the broader terms once, against only the terms that can be one. The stage counter of the tests now copes with long sessions.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 1211 -> 974 s, shuffle 0.49 -> 0.30 GB, spill 0.00 -> 0.00 GB, read 3.15 -> 3.20 GB, longest task 24 -> 22 s, peak JVM execution memory of a task 186 -> 103 MB; at 6 GB of input CPU 7310 -> 6054 s, shuffle 4.00 -> 2.46 GB, spill 0.00 -> 0.00 GB, read 31.32 -> 31.67 GB, longest task 55 -> 48 s, peak JVM execution memory of a task 319 -> 138 MB; with hot keys, at 0.6 GB of input CPU 620 -> 590 s, shuffle 0.22 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 0.94 -> 0.96 GB, longest task 12 -> 15 s, peak JVM execution memory of a task 118 -> 105 MB.

@@ -30,6 +30,9 @@ COMMON_TERMS, COMMON_TERM_BYTES = 50_000, 32
 # Only terms in this share of the rows are ranked for that list, so the ranking does not grow with the corpus either.
 COMMON_SHARE = 1e-4
 
+# True for a mention of an entity that no other text has.
+_ONLY_MENTION = "copies = entity_rows"
+
 # Terms are located passage by passage, so that no row holds all those of a long text.
 _PASSAGE = f"{TERM}(?:{BETWEEN_TERMS}{TERM}){{0,255}}+"
 
@@ -82,7 +85,8 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
 
     rows = docs.count()
     candidates = materialize(_candidates(docs, texts, rows, policy), "candidate-terms")
-    risks = _with_broader(materialize(_risky_terms(candidates, rows, policy), "risky-terms"), policy)
+    risks = materialize(_risky_terms(candidates, rows, policy), "risky-terms")
+    risks = materialize(_with_broader(risks, policy), "broader-terms")
     established = materialize(_established_terms(risks, policy), "established-terms")
     replacements = materialize(_replacements(texts, candidates, risks, established), "replacements")
     own = texts.select("key", "found").join(_term_spans(_blanked(texts), replacements, ["key", "term"]), "key", "left")
@@ -151,19 +155,24 @@ def _without_common(terms: DataFrame, frequencies: DataFrame, rows: int) -> Data
 
 
 def _risky_terms(candidates: DataFrame, rows: int, policy: Policy) -> DataFrame:
-    """Each ``entity`` with each ``term`` or generalisation that discloses too much of it."""
+    """Each ``entity`` with each ``term`` or generalisation that discloses too much of it.
+
+    Most entities occur in only one text. Their pairs need no adding up, and keep its ``key``; the others have none.
+    """
     pair = ["entity", "term", "entity_rows", "term_rows"]
-    pairs = aggregate(candidates, pair, together="sum(copies)", texts="count(*)")
+    single = candidates.where(_ONLY_MENTION).selectExpr(*pair, "copies AS together", "1L AS texts", "key")
+    shared = aggregate(candidates.where(f"NOT {_ONLY_MENTION}"), pair, together="sum(copies)", texts="count(*)")
+    pairs = single.unionByName(shared, allowMissingColumns=True)
     risky = (pairs.texts >= policy.min_texts) & _is_risky(pairs.together, rows, policy)
-    return pairs.where(risky).select("entity", "term", "texts")
+    return pairs.where(risky).select("key", "entity", "term", "texts")
 
 
 def _with_broader(risks: DataFrame, policy: Policy) -> DataFrame:
     """``risks`` with the generalisation of each term as ``broader``; null if it is risky for that entity too."""
     risky_too = risks.selectExpr("entity", "term AS broader", "true AS risky_too")
-    risks = risks.withColumn("broader", policy.generalise(risks.term))
-    risks = balanced_join(risks, risky_too, ["entity", "broader"], "left")
-    return risks.selectExpr("entity", "term", "texts", "if(risky_too, NULL, broader) AS broader")
+    risks = risks.withColumn("broader", policy.generalise(risks.term).cast("string"))
+    risks = balanced_join(risks, sieved(risky_too, risks, ["broader"]), ["entity", "broader"], "left")
+    return risks.selectExpr("key", "entity", "term", "texts", "if(risky_too, NULL, broader) AS broader")
 
 
 def _safest(risks: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -199,7 +208,9 @@ def _term_spans_elsewhere(docs: DataFrame, texts: DataFrame, established: DataFr
 
 def _replacements(texts: DataFrame, candidates: DataFrame, risks: DataFrame, established: DataFrame) -> DataFrame:
     """Each ``term`` that is risky in the text of a ``key``, with its safe ``broader`` term or null."""
-    own = balanced_join(candidates, risks, ["entity", "term"]).select("key", "term", "broader")
+    shared, wanted = candidates.where(f"NOT {_ONLY_MENTION}"), ["key", "term", "broader"]
+    shared = balanced_join(shared, risks.where("key IS NULL").drop("key"), ["entity", "term"])
+    own = risks.where("key IS NOT NULL").select(*wanted).unionByName(shared.select(*wanted))
     return _safest(own.unionByName(_holders(texts, established)), ["key", "term"])
 
 
