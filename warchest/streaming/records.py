stream_dedup_contributions: keep copies of a row out of task memory

Symptom: Grouping a batch by fingerprint made the reading tasks use more memory than before when one row had many copies.
Evidence: Spark plans that grouping as a sort, which holds every copy, while distinct holds one.
Fix: Go back to distinct and accept the second shuffle. Large batches are still neither cached, counted nor scanned again.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 922 -> 529 s, shuffle 4.74 -> 4.30 GB, spill 0.00 -> 0.00 GB, read 8.55 -> 1.14 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 226 -> 193 MB; at 6 GB of input CPU 4144 -> 2566 s, shuffle 28.91 -> 26.76 GB, spill 10.63 -> 10.63 GB, read 52.30 -> 7.16 GB, longest task 41 -> 30 s, peak JVM execution memory of a task 885 -> 885 MB; with hot keys, at 1 GB of input CPU 886 -> 532 s, shuffle 4.72 -> 4.29 GB, spill 0.00 -> 0.00 GB, read 8.49 -> 1.14 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 226 -> 193 MB.

@@ -93,16 +93,17 @@ def typed_records(datasets: Sequence[Dataset], warehouse: Warehouse) -> Sink:
 def distinct_gifts(warehouse: Warehouse) -> Sink:
     """A sink that appends each row the first time it is seen, however long ago.
 
-    A batch is shuffled once, by fingerprint, and copies within it are combined before that. Of the earlier rows only
-    the fingerprints are read. Once those outweigh the batch they are filtered by its own, so that a small batch
-    shuffles only the ones it repeats.
+    A batch is stored in one pass, and copies within it are combined before the shuffle. Of the earlier rows only the
+    fingerprints are read. Once those outweigh the batch they are filtered by its own, so that a small batch shuffles
+    only the ones it repeats.
     """
 
     def store(gifts: DataFrame, batch_id: int) -> None:
         table = _distinct_gift_table(warehouse, gifts.schema)
         earlier = table.read().where(f"batch_id < {batch_id}").select("content.*")
-        batch = gifts.selectExpr(f"{fingerprint(gifts.columns)} AS content", "struct(*) AS gift")
-        batch = aggregate(batch.select("content.*", "gift"), _CONTENT, gift="first(gift)")
+        # Grouping by fingerprint would save a shuffle, but a task would then sort every copy of a row in memory.
+        batch = gifts.distinct().selectExpr("*", f"{fingerprint(gifts.columns)} AS content")
+        batch = batch.select(*gifts.columns, "content.*")
         try:
             if _planned_bytes(earlier) > _planned_bytes(gifts):
                 # Counting fills the cache, which tells the planner the true size of the batch.
@@ -113,7 +114,7 @@ def distinct_gifts(warehouse: Warehouse) -> Sink:
             seen = earlier.selectExpr("*", "true AS seen").hint("merge")
             # Spark would move an anti join ahead of the grouping, and so send all copies of a row to one task.
             first_seen = batch.join(seen, _CONTENT, "left").where("seen IS NULL")
-            table.replace(first_seen.selectExpr("gift.*", "struct(high, low) AS content", f"{batch_id}L AS batch_id"))
+            table.replace(first_seen.selectExpr("*", "struct(high, low) AS content", f"{batch_id}L AS batch_id"))
         finally:
             batch.unpersist()
 
